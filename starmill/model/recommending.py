@@ -130,7 +130,8 @@ def _shortlist(
         lists = recommend_to_some(model, seen, panel.select("customer_id", F.lit(n).alias("wanted")))
         votes = materialize(lists.groupBy("movie_id").count(), "shortlist")
         singles, entries = votes.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
-        if one_in == 1 or (entries and singles <= miss_rate * entries):
+        # By the rule of three, a panel may by luck lack three customers whom it would fail entirely.
+        if one_in == 1 or singles + 3 * n <= miss_rate * (entries or 0):
             return measured(model.movies.join(votes, "movie_id", "semi"))
         one_in = max(1, one_in // PANEL_GROWTH)
 

@@ -50,10 +50,10 @@ def attach_headers(lines: DataFrame) -> DataFrame:
     filled = marked.select(_split_key(), "header", "line").mapInArrow(
         _pass_headers_down, "split bigint, header string, line string"
     )
-    return look_up(filled, measured(_inherited_headers(marked)), "split", "left").select(
-        F.coalesce("file_name", F.raise_error(_FILES_CHANGED)).alias("file_name"),
-        F.coalesce("header", "inherited").alias("header"),
-        "line",
+    return (
+        look_up(filled, measured(_inherited_headers(marked)), "split", "left")
+        .where(F.isnull(F.assert_true(F.isnotnull("file_name"), _FILES_CHANGED)))
+        .select("file_name", F.coalesce("header", "inherited").alias("header"), "line")
     )
 
 
