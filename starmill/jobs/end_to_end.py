@@ -34,7 +34,7 @@ def run_end_to_end(
     settings: AlsSettings = DEFAULT_SETTINGS,
     encoding: str = DEFAULT_ENCODING,
 ) -> DataFrame:
-    """Returns the recommendations, each with the model's `n_train`, `n_scored` and holdout `rmse`."""
+    """Returns the recommendations, each with the model's `n_train`, `n_scored` and `rmse`."""
 
     def stage(name: str, inputs: tuple, work: Callable[[], object]) -> str:
         """Do `work` unless it is already done for these inputs. Returns the id of that run."""
@@ -59,7 +59,9 @@ def run_end_to_end(
     stage("profile", (ingested,), lambda: profiles.replace(profile_subsets(train=train, test=test)))
 
     model_path = f"{output}/model"
-    trained = stage("train", (ingested, settings), lambda: fit_model(train, settings).save(model_path))
+    trained = stage(
+        "train", (ingested, settings), lambda: fit_model(train, settings).save(model_path)
+    )
     model = FactorModel.load(spark, model_path)
     stage("evaluate", (trained,), lambda: evaluate(model, test, f"{output}/evaluation"))
 

@@ -1,4 +1,4 @@
-"""The evaluation stage: score held-out ratings once, then judge the scores in every way."""
+"""The evaluation stage: score held-out ratings once, then derive every metric from the scores."""
 
 from collections.abc import Mapping
 
@@ -17,14 +17,14 @@ def evaluate(model: FactorModel, test: DataFrame, output: str) -> dict[str, Data
     spark = test.sparkSession
     tables = publish_tables(spark, output, {"scored": model.predict(test.select(*PAIR, "rating"))})
     scored = tables["scored"]
-    judgements = {
+    measures = {
         "error": metrics.prediction_error(scored),
         "confusion": metrics.confusion(scored),
         "accuracy": metrics.accuracy(scored),
         "quartiles": spread.five_number_summary(scored),
         "density": spread.binned_density(scored),
     }
-    return tables | publish_tables(spark, output, judgements)
+    return tables | publish_tables(spark, output, measures)
 
 
 def scorecard(tables: Mapping[str, DataFrame], test: DataFrame) -> DataFrame:

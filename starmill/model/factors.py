@@ -47,7 +47,7 @@ class FactorModel:
     def with_vectors(self, pairs: DataFrame, keep_cold: bool = False) -> DataFrame:
         """Add `customer_factors` and `movie_factors` to rows with both ids."""
         for side in SIDES:
-            vectors = self.side(side).select(f"{side}_id", F.col("factors").alias(f"{side}_factors"))
+            vectors = self.side(side).selectExpr(f"{side}_id", f"factors AS {side}_factors")
             pairs = look_up(pairs, vectors, f"{side}_id", "left" if keep_cold else "inner")
         return pairs
 

@@ -47,7 +47,9 @@ def solution(settings: AlsSettings) -> Column:
     return F.arrow_udf(solve, "array<float>")("n_train", "gram", "moment").alias("factors")
 
 
-def best_vectors(ratings: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """`n_train` and `factors` per `key`, from the ratings whose other id has a vector in `fixed`."""
+def best_vectors(
+    ratings: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings
+) -> DataFrame:
+    """`n_train` and `factors` per `key`, from the ratings whose other id is in `fixed`."""
     observed = look_up(ratings, fixed.select(OTHER_ID[key], "factors"), OTHER_ID[key])
     return normal_equations(observed, key, settings.rank).select(key, "n_train", solution(settings))

@@ -28,7 +28,8 @@ def recommend_to_customer(
 ) -> DataFrame:
     """One customer's `n` best-scored unseen movies."""
     is_customer = F.col("customer_id") == customer_id
-    unseen = model.movies.join(seen.where(is_customer).select("movie_id").distinct(), "movie_id", "anti")
+    history = seen.where(is_customer).select("movie_id").distinct()
+    unseen = model.movies.join(history, "movie_id", "anti")
     pairs = unseen.select(F.lit(customer_id).cast("bigint").alias("customer_id"), "movie_id")
     scored = replace(model, customers=model.customers.where(is_customer).limit(1)).predict(pairs)
     best = top_rows(scored, [F.desc("prediction"), "movie_id"], n)
@@ -58,8 +59,9 @@ def answer_requests(model: FactorModel, seen: DataFrame, requests: DataFrame) ->
     longest = lengths.groupBy("customer_id").agg(F.max("wanted").alias("wanted"))
     # A list cannot outgrow the catalogue, and as one array it meets each request only once.
     entries = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "prediction")))
-    lists = recommend_to_some(model, seen, longest).groupBy("customer_id").agg(entries.alias("list"))
-    return look_up(asked, materialize(lists, "lists"), "customer_id").select(
+    by_customer = recommend_to_some(model, seen, longest).groupBy("customer_id")
+    lists = materialize(by_customer.agg(entries.alias("list")), "lists")
+    return look_up(asked, lists, "customer_id").select(
         "request_id", "customer_id", F.inline(F.slice("list", 1, F.least("wanted", F.size("list"))))
     )
 
@@ -105,8 +107,8 @@ def recommend_from_shortlist(
     per_customer = seen_of_shortlist.groupBy("customer_id").count()
     exhausted = per_customer.where(F.col("count") > shortlist.count() - n)
     exhausted = materialize(exhausted.select("customer_id", F.lit(n).alias("wanted")), "exhausted")
-    others = model.customers.join(exhausted, "customer_id", "anti")
-    quick = recommend_to_all(replace(model, customers=others, movies=shortlist), seen_of_shortlist, n)
+    others = model.customers.join(exhausted, "customer_id", "anti").withColumn("wanted", F.lit(n))
+    quick = _lists(others, shortlist, seen_of_shortlist)
     return quick.union(recommend_to_some(model, seen, exhausted))
 
 
@@ -126,11 +128,12 @@ def _shortlist(
     """
     one_in = max(1, model.customers.count() // panel_size)
     while True:
-        panel = model.customers.where(hash_bucket(one_in, "customer_id", F.lit("panel")) == 0)
-        lists = recommend_to_some(model, seen, panel.select("customer_id", F.lit(n).alias("wanted")))
+        on_panel = hash_bucket(one_in, "customer_id", F.lit("panel")) == 0
+        panel = model.customers.where(on_panel).withColumn("wanted", F.lit(n))
+        lists = _lists(panel, model.movies, seen.where(on_panel))
         votes = materialize(lists.groupBy("movie_id").count(), "shortlist")
         singles, entries = votes.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
-        # By the rule of three, a panel may by luck lack three customers whom it would fail entirely.
+        # Rule of three: by luck, a panel can lack three customers whose whole lists are missing.
         if one_in == 1 or singles + 3 * n <= miss_rate * (entries or 0):
             return measured(model.movies.join(votes, "movie_id", "semi"))
         one_in = max(1, one_in // PANEL_GROWTH)

@@ -21,7 +21,10 @@ from starmill.session import map_concurrently
 from starmill.storage.scratch import checkpoint_root, materialize
 
 DEFAULT_SETTINGS = AlsSettings()
-MIN_ROWS_PER_SLOT = 1_000_000
+ROWS_PER_SLOT = 1_500_000
+MIN_ROWS_PER_BLOCK = 40_000
+MAX_ROWS_PER_BLOCK = 10_000_000
+MAX_BLOCKS = 20_000
 # A prime, so that slot numbers spread evenly over any number of ALS blocks.
 NUMBERING_BUCKETS = 4093
 
@@ -41,18 +44,16 @@ class TrainingSet:
     has_split_ids: bool
 
     @classmethod
-    def prepare(cls, ratings: DataFrame, rows_per_slot: int | None = None) -> "TrainingSet":
+    def prepare(cls, ratings: DataFrame, rows_per_slot: int = ROWS_PER_SLOT) -> "TrainingSet":
         """Ids may be of any type that Spark can sort and hash."""
-        spark = ratings.sparkSession
         ratings = ratings.select(*PAIR, "rating")
-        n_rows = ratings.count()
-        # Every block sends a message to every other, so their number grows more slowly than the
-        # data: 10 blocks for a million ratings, 10,000 for a trillion.
-        n_blocks = math.ceil(math.sqrt(n_rows) / 100)
-        limit = rows_per_slot or max(MIN_ROWS_PER_SLOT, n_rows // max(n_blocks, 1))
-        slots = map_concurrently(spark, lambda side: _assign_slots(ratings, side, limit), SIDES)
-        has_split_ids = n_rows > limit and any(not s.where("n_slots > 1").isEmpty() for s in slots)
-        return cls(ratings, dict(zip(SIDES, slots)), n_blocks, has_split_ids)
+        customers, movies = map_concurrently(
+            ratings.sparkSession, lambda side: _assign_slots(ratings, side, rows_per_slot), SIDES
+        )
+        sizes = customers.union(movies).agg(F.sum("n_train") / 2, F.max("n_slots"))
+        n_rows, most_slots = sizes.fillna(0).first()
+        n_blocks = _count_blocks(n_rows, ratings.sparkSession.sparkContext.defaultParallelism)
+        return cls(ratings, {"customer": customers, "movie": movies}, n_blocks, most_slots > 1)
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         if not self.n_blocks:
@@ -104,6 +105,12 @@ class TrainingSet:
         return customers, materialize(movies, "movie-factors")
 
 
+def _count_blocks(n_rows: float, cores: int) -> int:
+    """As few ALS blocks as cores and memory allow: a vector is sent to every block that uses it."""
+    to_use_all_cores = min(cores, n_rows / MIN_ROWS_PER_BLOCK)
+    return min(MAX_BLOCKS, math.ceil(max(to_use_all_cores, n_rows / MAX_ROWS_PER_BLOCK)))
+
+
 def _assign_slots(ratings: DataFrame, side: str, rows_per_slot: int) -> DataFrame:
     """Per id: `n_train`, `n_slots` and `first_slot`.
 

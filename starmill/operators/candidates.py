@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.buckets import each_number, hash_bucket
 from starmill.functions.stars import is_finite
-from starmill.operators.joins import look_up, measured
+from starmill.operators.joins import fan_out, look_up, measured
 from starmill.operators.ordering import Order, by_score, top_per_group, with_row_index
 from starmill.operators.selection import PAIR, usable_ratings, with_titles
 from starmill.storage.scratch import materialize
@@ -48,8 +48,9 @@ def unseen_pairs(offered: DataFrame, ratings: DataFrame, customers: DataFrame) -
         .agg(F.collect_list("movie_id").alias("seen"))
     )
     wanted = customers.select("customer_id", each_number(0, n_blocks - 1).alias("block"))
+    wanted = fan_out(wanted.join(seen, wanted.columns, "left"), *wanted.columns)
     unseen = F.array_except("offered", F.coalesce("seen", F.array()))
-    return look_up(wanted.join(seen, ["customer_id", "block"], "left"), blocks, "block").select(
+    return look_up(wanted, blocks, "block").select(
         "customer_id", F.explode(unseen).alias("movie_id")
     )
 

@@ -1,7 +1,7 @@
 """Sums over the common raters of every two movies: a sparse product of the matrix with itself.
 
 Joining ratings to themselves would make a row of every two ratings by one customer. Instead,
-each history travels as a compact array and products are added up inside tasks, so only a total
+each customer travels as a compact array and products are added up inside tasks, so only a total
 per movie pair comes out. Customers are cut into shards, which spreads a popular movie, and movies
 into stripes, which spreads a customer who rated everything. A task takes one stripe of one shard.
 """
@@ -11,12 +11,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.arrow import list_lengths, list_values
 from starmill.functions.buckets import each_number, hash_bucket
-from starmill.storage.scratch import materialize
 
 CELLS_PER_SHARD = 8_000_000
 PRODUCTS_PER_TASK = 200_000_000
@@ -27,17 +27,17 @@ Powers = Mapping[str, tuple[int, int]]
 
 
 def common_rater_sums(
-    cells: DataFrame, sums: Powers, min_common: int = 1, cells_per_shard: int = CELLS_PER_SHARD
+    rows: DataFrame, sums: Powers, min_common: int = 1, cells_per_shard: int = CELLS_PER_SHARD
 ) -> DataFrame:
     """One row per `movie_a` below `movie_b` with at least `min_common` common raters.
 
-    `cells` holds at most one `rating` per customer and movie. The result has `n_common` and, for
+    `rows` is a stored table of `selection.matrix_rows`. The result has `n_common` and, for
     each entry `name: (i, j)` of `sums`, the sum of `rating_a ** i * rating_b ** j`.
     """
-    histories = _sorted_histories(cells)
     length = F.size("movies").cast("double")
-    n_cells, n_products = histories.agg(F.sum(length), F.sum(length * length / 2)).fillna(1).first()
-    cores = cells.sparkSession.sparkContext.defaultParallelism
+    rows = rows.where(length > 1)
+    n_cells, n_products = rows.agg(F.sum(length), F.sum(length * length / 2)).fillna(1).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_products / PRODUCTS_PER_TASK, min(cores, n_products / MIN_PRODUCTS_PER_TASK))
     n_shards = math.ceil(n_cells / cells_per_shard)
     n_stripes = math.ceil(n_tasks / n_shards)
@@ -52,7 +52,7 @@ def common_rater_sums(
     first_task = hash_bucket(n_shards, "customer_id") * n_stripes
     schema = "movie_a bigint, movie_b bigint, n_common bigint"
     totals = (
-        histories.select(
+        rows.select(
             each_number(first_task, first_task + n_stripes - 1).alias("task"), "movies", "ratings"
         )
         .repartitionById(n_shards * n_stripes, "task")
@@ -66,46 +66,37 @@ def common_rater_sums(
     return totals.where(F.col("n_common") >= min_common)
 
 
-def _sorted_histories(cells: DataFrame) -> DataFrame:
-    """A row per customer with two or more movies. A history cannot outgrow the catalogue."""
-    history = F.sort_array(F.collect_list(F.struct("movie_id", "rating")))
-    histories = (
-        cells.repartition("customer_id")
-        .groupBy("customer_id")
-        .agg(history.alias("history"))
-        .where(F.size("history") > 1)
-        .selectExpr("customer_id", "history.movie_id AS movies", "history.rating AS ratings")
-    )
-    return materialize(histories, "histories")
-
-
 def _stripe_sums(
     shard: pa.Table, stripe: int, n_stripes: int, sums: Powers, floor: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each movie of a stripe, its totals with all later movies in its raters' histories."""
-    movies, movie_of = np.unique(list_values(shard["movies"]), return_inverse=True)
-    movies = movies.astype(np.int64)
-    rating_of = list_values(shard["ratings"]).astype(np.float64)
-    lengths = list_lengths(shard["movies"])
-    history_end = np.repeat(np.cumsum(lengths), lengths)
-    cells_of = np.split(np.argsort(movie_of, kind="stable"), np.cumsum(np.bincount(movie_of)))
-    for movie in range(stripe, len(movies), n_stripes):
-        own = cells_of[movie]
-        n_later = history_end[own] - own - 1
-        later = np.arange(n_later.sum()) + np.repeat(history_end[own] - np.cumsum(n_later), n_later)
-        partner_of = movie_of[later]
+    """For each movie of a stripe, its totals with all later movies in its raters' rows."""
+    coded = pc.list_flatten(shard["movies"]).cast(pa.int64()).combine_chunks().dictionary_encode()
+    movies, movie_of = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    rating_of = list_values(shard["ratings"])
+    row_ends = np.cumsum(list_lengths(shard["movies"]))
+    in_stripe = np.isin(movies, np.sort(movies)[stripe::n_stripes])
+    cells = np.flatnonzero(in_stripe[movie_of])
+    spans = np.stack([cells, row_ends[np.searchsorted(row_ends, cells, side="right")]])
+    spans = spans[:, np.argsort(movie_of[cells], kind="stable")]
+    for own, end in np.hsplit(spans, np.flatnonzero(np.diff(movie_of[spans[0]])) + 1):
+        n_later = end - own - 1
+        later = np.arange(n_later.sum()) + np.repeat(end - np.cumsum(n_later), n_later)
+        partner_of = movie_of[later].astype(np.intp)
         n_common = np.bincount(partner_of)
         partners = np.flatnonzero(n_common >= max(floor, 1))
         if not len(partners):
             continue
         totals = {
-            "movie_a": np.full(len(partners), movies[movie]),
+            "movie_a": np.full(len(partners), movies[movie_of[own[0]]]),
             "movie_b": movies[partners],
             "n_common": n_common[partners],
         }
-        rating_a, rating_b = np.repeat(rating_of[own], n_later), rating_of[later]
+        rating_a, rating_b = rating_of[own].astype(float), rating_of[later].astype(float)
         for name, (i, j) in sums.items():
-            totals[name] = np.bincount(partner_of, rating_a**i * rating_b**j)[partners]
+            products = np.repeat(rating_a**i, n_later)
+            for _ in range(j):
+                products *= rating_b
+            totals[name] = np.bincount(partner_of, products)[partners]
         yield pa.record_batch(totals)
 
 

@@ -42,7 +42,8 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     components as they are and leaves a graph of movies only.
     """
     links = ratings.select(*PAIR)
-    anchors = materialize(links.groupBy("customer_id").agg(F.min("movie_id").alias("low")), "anchors")
+    lowest_movies = links.groupBy("customer_id").agg(F.min("movie_id").alias("low"))
+    anchors = materialize(lowest_movies, "anchors")
     edges = look_up(links, anchors, "customer_id").select(F.col("movie_id").alias("high"), "low")
     roots = _roots(edges.distinct()).withColumnRenamed("low", "component_id")
     members = both_sides(

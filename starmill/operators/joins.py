@@ -1,12 +1,14 @@
 """Joining a large, skewed table to a table with one row per key."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.buckets import each_number, hash_bucket
+from starmill.functions.buckets import DEFAULT_SEED, each_number, hash_bucket
 from starmill.storage.scratch import materialize
 
 ROWS_PER_TASK = 1_000_000
+PROBES_PER_TASK = 200
 MAX_SALTED_KEYS = 10_000
 
 
@@ -47,24 +49,46 @@ def salted_join(
     """A shuffle join that spreads each heavy key, null included, over several tasks.
 
     The salt comes from the input partition, so it separates even identical rows and is the same
-    when a task is retried. Only the list of the heaviest keys is broadcast. A key beyond that
-    list holds a negligible share of the rows and is joined unsalted.
+    when a task is retried.
     """
     keys = [on] if isinstance(on, str) else on
-    heavy = (
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        .select(F.struct(*keys).alias("_heavy"), "_salts")
-    )
+    heavy = _heavy_keys(facts, keys, rows_per_task)
+    if not len(heavy):
+        return facts.join(lookup, keys, how)
+    heavy = F.broadcast(facts.sparkSession.createDataFrame(heavy))
     same_key = [F.col(key).eqNullSafe(F.col("_heavy")[key]) for key in keys]
     salts = F.coalesce("_salts", F.lit(1)).cast("int")
-    spread = facts.join(F.broadcast(heavy), same_key, "left").select(
+    spread = facts.join(heavy, same_key, "left").select(
         *facts.columns, hash_bucket(salts, F.spark_partition_id()).alias("_salt")
     )
-    copies = lookup.join(F.broadcast(heavy), same_key, "left").select(
+    copies = lookup.join(heavy, same_key, "left").select(
         *lookup.columns, each_number(0, salts - 1).alias("_salt")
     )
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply. Spark would pack them by their present size."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _heavy_keys(facts: DataFrame, keys: list[str], rows_per_task: int) -> pa.Table:
+    """The keys that would overfill a task, with the number of tasks each one needs.
+
+    The list is estimated and of bounded length. It decides only where rows are joined, never
+    whether: a key that is not on it holds a negligible share of the rows and goes unsalted.
+    """
+    fraction = min(1.0, PROBES_PER_TASK / rows_per_task)
+    return (
+        facts.select(*keys)
+        .sample(fraction, DEFAULT_SEED)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(MAX_SALTED_KEYS)
+        .select(F.struct(*keys).alias("_heavy"), "_salts")
+        .toArrow()
+    )

@@ -1,7 +1,7 @@
 """How close predictions come to true ratings.
 
 The input is any table with `rating` and `prediction`. `by` names the columns that tell scorers
-apart; without it, the whole table is judged as one.
+apart; without it, the whole table is taken as one.
 """
 
 import math
@@ -29,14 +29,14 @@ SUPPORT_BANDS = (1, 10, 100, 1000)
 WINNING_MARGIN = 1e-9
 
 
-def is_judgeable() -> Column:
+def is_comparable() -> Column:
     """Whether a row has a rating on the scale and a finite prediction. Never null."""
     return (is_star() & is_finite()).eqNullSafe(True)
 
 
 def prediction_error(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """RMSE of the unclamped predictions, with the numbers of rows used and skipped."""
-    used = is_judgeable()
+    used = is_comparable()
     return scored.groupBy(*by).agg(
         F.count_if(used).alias("n"),
         F.count_if(~used).alias("n_skipped"),
@@ -59,7 +59,7 @@ def confusion(scored: DataFrame, by: Sequence[str] = (), rule: str = "truncate")
 
 def accuracy(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The share of predictions that hit the true star, under each rule for making whole stars."""
-    n = F.count_if(is_judgeable())
+    n = F.count_if(is_comparable())
     hits = {rule: F.count_if(predicted_star(rule=rule) == F.col("rating")) for rule in STAR_RULES}
     results = [
         F.struct(
@@ -77,7 +77,7 @@ def error_by_support(scored: DataFrame, ratings: DataFrame, by: Sequence[str] =
     """RMSE by how many ratings the customer and the movie have, in bands of powers of ten."""
     band = F.greatest(*(F.when(F.count("*") >= floor, floor) for floor in SUPPORT_BANDS))
     bands = {"customer_id": "customer_band", "movie_id": "movie_band"}
-    rows = scored.where(is_judgeable())
+    rows = scored.where(is_comparable())
     for key, name in bands.items():
         rows = look_up(rows, measured(ratings.groupBy(key).agg(band.alias(name))), key, "left")
     return (
@@ -94,7 +94,7 @@ def head_to_head(scored: DataFrame) -> DataFrame:
     """
     case = [*PAIR, "rating"]
     best = (
-        scored.where(is_judgeable())
+        scored.where(is_comparable())
         .dropna(subset=PAIR)
         .groupBy(*case, "scorer")
         .agg(F.max("prediction").alias("prediction"))
@@ -123,7 +123,7 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), k: int = 10) -> D
     """Mean precision, recall and NDCG at `k`, over the customers who liked some scored movie."""
     customer = [*by, "customer_id"]
     movies = (
-        scored.where(is_judgeable())
+        scored.where(is_comparable())
         .dropna(subset=PAIR)
         .groupBy(*customer, "movie_id")
         .agg(
@@ -131,7 +131,8 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), k: int = 10) -> D
             (F.max("rating") >= LIKED_STARS).alias("is_liked"),
         )
     )
-    liked = movies.where("is_liked").groupBy(*customer).agg(F.count("*").alias("n_liked"))
+    # Counting `prediction` keeps both uses of `movies` alike, so they share one scan and shuffle.
+    liked = movies.where("is_liked").groupBy(*customer).agg(F.count("prediction").alias("n_liked"))
     hits = (
         top_per_group(movies, customer, [F.desc("prediction"), "movie_id"], k)
         .where("is_liked")

@@ -79,9 +79,19 @@ def filter_ratings(
     return with_titles(ratings, movies)
 
 
-def highest_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per customer and movie, with the highest rating the pair ever got."""
-    return ratings.groupBy(*PAIR).agg(F.max("rating").alias("rating"))
+def matrix_rows(ratings: DataFrame) -> DataFrame:
+    """One row per customer: their distinct `movies`, ascending, and the highest of their `ratings`.
+
+    Repeats collapse before the shuffle, so for usable ratings a row cannot outgrow the catalogue.
+    """
+    cells = F.sort_array(F.collect_set(F.struct("movie_id", "rating")))
+    last_of_each_movie = "filter(cells, (c, i) -> NOT c.movie_id <=> get(cells, i + 1).movie_id)"
+    return (
+        ratings.groupBy("customer_id")
+        .agg(cells.alias("cells"))
+        .withColumn("cells", F.expr(last_of_each_movie))
+        .selectExpr("customer_id", "cells.movie_id AS movies", "cells.rating AS ratings")
+    )
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.arrow import list_lengths, list_values, to_lists
 from starmill.functions.buckets import DEFAULT_SEED, each_number, hash_bucket
-from starmill.operators.joins import look_up
+from starmill.operators.joins import fan_out, look_up
 from starmill.storage.scratch import materialize
 
 HASHES_PER_BAND = 7
@@ -43,9 +43,14 @@ def near_duplicate_customers(
     )
     histories = materialize(distinct, "distinct-histories")
     candidates = _sharing_a_band(histories, n_bands, hashes_per_band, members_per_tile)
-    with_itself = histories.selectExpr("history AS history_a", "history AS history_b")
-    similar = _verified(materialize(candidates, "candidates").union(with_itself), histories)
-    return _customer_pairs(similar.where(F.col("jaccard") >= threshold), customers, histories)
+    compared = _verified(materialize(candidates, "candidates"), histories)
+    identical = histories.selectExpr(
+        *(f"{name} AS {name}_{side}" for name in ("history", "tiles") for side in "ab"),
+        "bigint(size(movies)) AS n_common",
+        "1d AS jaccard",
+    )
+    similar = compared.where(F.col("jaccard") >= threshold).unionByName(identical)
+    return _customer_pairs(similar, customers, histories)
 
 
 def _customer_histories(ratings: DataFrame, min_movies: int) -> DataFrame:
@@ -83,7 +88,8 @@ def _sharing_a_band(
         )
         for side, other in ("ab", "ba")
     )
-    pairs = first.join(second.hint("shuffle_hash"), ["band", "tile_a", "tile_b"])
+    tile = ["band", "tile_a", "tile_b"]
+    pairs = fan_out(first, *tile).join(second, tile)
     return pairs.where("history_a < history_b").select("history_a", "history_b").distinct()
 
 
@@ -100,16 +106,15 @@ def _verified(candidates: DataFrame, histories: DataFrame) -> DataFrame:
 def _customer_pairs(similar: DataFrame, customers: DataFrame, histories: DataFrame) -> DataFrame:
     """Expand pairs of histories into pairs of the customers who have them, tile by tile."""
     members = look_up(customers.drop("movies"), histories.drop("movies"), "history")
-    pairs = similar
+    tiles = {f"tile_{side}": each_number(0, F.col(f"tiles_{side}") - 1) for side in "ab"}
+    pairs = fan_out(similar.withColumns(tiles), "history_a", "history_b", *tiles)
     for side in "ab":
         owners = members.select(
             F.col("history").alias(f"history_{side}"),
             hash_bucket(F.col("tiles"), "customer_id").alias(f"tile_{side}"),
             F.col("customer_id").alias(f"owner_{side}"),
         )
-        tile = [f"history_{side}", f"tile_{side}"]
-        pairs = pairs.withColumn(tile[1], each_number(0, F.col(f"tiles_{side}") - 1))
-        pairs = pairs.join(owners.hint("shuffle_hash"), tile)
+        pairs = pairs.join(owners, [f"history_{side}", f"tile_{side}"])
     return pairs.where("history_a != history_b OR owner_a < owner_b").select(
         F.least("owner_a", "owner_b").alias("customer_a"),
         F.greatest("owner_a", "owner_b").alias("customer_b"),

@@ -9,7 +9,7 @@ from starmill.operators.candidates import LIST_LENGTH, histories
 from starmill.operators.co_ratings import common_rater_sums
 from starmill.operators.joins import look_up, measured
 from starmill.operators.ordering import SCORE_DECIMALS, by_score, top_per_group
-from starmill.operators.selection import PAIR, highest_ratings, usable_ratings
+from starmill.operators.selection import PAIR, matrix_rows, usable_ratings
 from starmill.storage.scratch import materialize
 
 SKETCH_SIZE = 4096
@@ -19,7 +19,7 @@ _PEARSON_SUMS = {"a": (1, 0), "b": (0, 1), "aa": (2, 0), "bb": (0, 2), "ab": (1,
 
 def correlated_movies(ratings: DataFrame, n: int = LIST_LENGTH, min_common: int = 20) -> DataFrame:
     """Each movie's `n` best matches by positive Pearson correlation over their common raters."""
-    sums = common_rater_sums(highest_ratings(ratings), _PEARSON_SUMS, min_common)
+    sums = common_rater_sums(_stored_rows(ratings), _PEARSON_SUMS, min_common)
     correlation = F.try_divide(
         F.expr("n_common * ab - a * b"),
         F.expr("sqrt((n_common * aa - a * a) * (n_common * bb - b * b))"),
@@ -31,8 +31,9 @@ def correlated_movies(ratings: DataFrame, n: int = LIST_LENGTH, min_common: int
 
 def co_liked_movies(ratings: DataFrame, n: int = 20, min_common: int = 5) -> DataFrame:
     """Each movie's `n` best matches by the cosine of the sets of customers who like them."""
-    likes = highest_ratings(ratings.where(F.col("rating") >= LIKED_STARS))
-    likers = measured(likes.groupBy("movie_id").agg(F.count("*").cast("double").alias("likers")))
+    likes = _stored_rows(ratings.where(F.col("rating") >= LIKED_STARS))
+    liked = likes.select(F.explode("movies").alias("movie_id"))
+    likers = measured(liked.groupBy("movie_id").agg(F.count("*").cast("double").alias("likers")))
     pairs = _with_both_movies(common_rater_sums(likes, {}, min_common), likers)
     similarity = F.expr("n_common / sqrt(likers_a * likers_b)").alias("similarity")
     return _closest(pairs.select("movie_a", "movie_b", similarity), n)
@@ -71,7 +72,8 @@ def estimate_similar_pairs(
     it is exact for movies with up to `sketch_size` raters.
     """
     per_movie = (
-        highest_ratings(ratings)
+        ratings.groupBy(*PAIR)
+        .agg(F.max("rating").alias("rating"))
         .groupBy("movie_id")
         .agg(F.count("*").alias("raters"), F.expr("sqrt(sum(rating * rating))").alias("norm"))
         .where(F.col("raters") >= min_raters)
@@ -79,7 +81,7 @@ def estimate_similar_pairs(
     )
     per_movie = materialize(per_movie, "movie-norms")
     draw = F.xxhash64("customer_id", F.lit(seed)) / 2.0**64 + 0.5
-    sketches = highest_ratings(look_up(ratings, per_movie, "movie_id").where(draw <= F.col("rate")))
+    sketches = _stored_rows(look_up(ratings, per_movie, "movie_id").where(draw <= F.col("rate")))
     pairs = _with_both_movies(common_rater_sums(sketches, {"ab": (1, 1)}), per_movie)
     estimate = F.expr("least(ab / least(rate_a, rate_b) / (norm_a * norm_b), 1d)")
     return pairs.select("movie_a", "movie_b", estimate.alias("similarity")).where(
@@ -87,6 +89,10 @@ def estimate_similar_pairs(
     )
 
 
+def _stored_rows(ratings: DataFrame) -> DataFrame:
+    return materialize(matrix_rows(ratings), "matrix-rows")
+
+
 def _with_both_movies(pairs: DataFrame, per_movie: DataFrame) -> DataFrame:
     """Add the columns of `per_movie` for both movies of a pair, suffixed `_a` and `_b`."""
     for side in "ab":

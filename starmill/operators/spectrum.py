@@ -19,7 +19,7 @@ from starmill.functions.arrow import list_lengths, list_values, to_lists, to_mat
 from starmill.functions.buckets import DEFAULT_SEED
 from starmill.functions.vectors import vector_sum
 from starmill.operators.joins import look_up
-from starmill.operators.selection import highest_ratings
+from starmill.operators.selection import matrix_rows
 from starmill.sources.tables import local_table
 from starmill.storage.scratch import LoopState, cached, materialize
 
@@ -38,16 +38,9 @@ def leading_singular_values(
     """
     spark = ratings.sparkSession
     schema = "rank int, singular_value double, share double"
-    # A customer's row cannot outgrow the catalogue.
-    by_customer = (
-        highest_ratings(ratings)
-        .repartition("customer_id")
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("movie_id", "rating")).alias("cells"))
-        .select("customer_id", "cells.movie_id", "cells.rating")
-    )
-    with cached(by_customer) as rows:
-        cells = rows.select("customer_id", F.inline(F.arrays_zip("movie_id", "rating")))
+    with cached(matrix_rows(ratings)) as rows:
+        unpacked = F.inline(F.arrays_zip("movies", "ratings")).alias("movie_id", "rating")
+        cells = rows.select("customer_id", unpacked)
         n_movies, mean, squared_sum = cells.agg(
             F.count_distinct("movie_id"), F.avg("rating"), F.var_pop("rating") * F.count("*")
         ).first()
@@ -107,9 +100,9 @@ def _apply_gram(rows: DataFrame, movies: np.ndarray, mean: float, block: np.ndar
         known, vectors = shared.value
         images = np.zeros_like(vectors)
         for batch in batches:
-            columns = np.searchsorted(known, list_values(batch["movie_id"]))
-            values = list_values(batch["rating"]) - mean
-            lengths = list_lengths(batch["rating"])
+            columns = np.searchsorted(known, list_values(batch["movies"]))
+            values = list_values(batch["ratings"]) - mean
+            lengths = list_lengths(batch["ratings"])
             starts = np.cumsum(lengths) - lengths
             for vector, image in zip(vectors, images):
                 weights = np.repeat(np.add.reduceat(vector[columns] * values, starts), lengths)
@@ -143,7 +136,9 @@ def _subspace_iteration(cells: DataFrame, width: int) -> Iterator[np.ndarray]:
         block = state.advance(_weighted_sums(cells, per_customer, "customer_id", "movie_id", width))
 
 
-def _weighted_sums(cells: DataFrame, vectors: DataFrame, on: str, per: str, width: int) -> DataFrame:
+def _weighted_sums(
+    cells: DataFrame, vectors: DataFrame, on: str, per: str, width: int
+) -> DataFrame:
     total = vector_sum("vector", width, weight="rating")
     return look_up(cells, vectors, on).groupBy(per).agg(total.alias("vector"))
 

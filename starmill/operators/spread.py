@@ -6,13 +6,13 @@ There are few groups and each is huge, so no operator here brings a group into o
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.buckets import each_number
 from starmill.functions.stars import MAX_STARS, MIN_STARS, clamped
 from starmill.operators.joins import look_up, measured
-from starmill.operators.metrics import is_judgeable
+from starmill.operators.metrics import is_comparable
 from starmill.operators.quantiles import exact_quantiles
 
 FIVE_NUMBERS = {"min_value": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_value": 1.0}
@@ -53,9 +53,10 @@ def binned_density(scored: DataFrame, by: Sequence[str] = (), bins: int = 16) ->
     group = [*by, "rating"]
     width = (MAX_STARS - MIN_STARS) / bins
     bin_number = F.least(F.floor((F.col("value") - MIN_STARS) / width) + 1, F.lit(bins))
-    counts = _clamped_values(scored, by).groupBy(*group, bin_number.cast("int").alias("bin")).count()
+    counts = _clamped_values(scored, by).groupBy(*group, bin_number.alias("bin")).count()
     histograms = counts.groupBy(*group).agg(
-        _as_map("bin", "count").alias("counts"), F.sum("count").alias("total")
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"),
+        F.sum("count").alias("total"),
     )
     n = F.coalesce(F.try_element_at("counts", F.col("bin")), F.lit(0))
     return histograms.withColumn("bin", each_number(1, bins)).select(
@@ -108,8 +109,4 @@ def _curve_grids(values: DataFrame, group: list[str], points: int) -> DataFrame:
 
 
 def _clamped_values(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return scored.where(is_judgeable()).select(*by, "rating", clamped().alias("value"))
-
-
-def _as_map(key: str, value: str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+    return scored.where(is_comparable()).select(*by, "rating", clamped().alias("value"))

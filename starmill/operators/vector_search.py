@@ -22,7 +22,7 @@ from starmill.operators.ordering import top_per_group
 
 MAX_BLOCK_SIZE = 50_000
 MIN_SCORES_PER_TILE = 2_000_000
-SCORES_PER_STEP = 500_000
+SCORES_PER_STEP = 250_000
 
 _MATCHES = pa.schema(
     {
@@ -113,9 +113,13 @@ def _best_in_tile(vectors: pa.Table, banned: pa.Table) -> pa.Table:
 
 def _best_per_row(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, rank and column of each row's `wanted` highest finite scores; ties to the left."""
-    k = min(wanted.max(), scores.shape[1])
-    cut = np.maximum(np.partition(scores, -k, axis=1)[:, -k], np.finfo(scores.dtype).min)
-    rows, columns = np.divmod(np.flatnonzero(scores >= cut[:, None]), scores.shape[1])
+    height, width = scores.shape
+    k = min(int(wanted.max()), width)
+    # The k-th highest of some group maxima is a cheap lower bound on the k-th highest score.
+    n_groups = min(16 * k, width)
+    maxima = scores[:, : width - width % n_groups].reshape(height, -1, n_groups).max(axis=1)
+    cut = np.maximum(np.partition(maxima, -k, axis=1)[:, -k], np.finfo(scores.dtype).min)
+    rows, columns = np.divmod(np.flatnonzero(scores >= cut[:, None]), width)
     columns = columns[np.lexsort((-scores[rows, columns], rows))]
     ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
     keep = ranks <= wanted[rows]

@@ -13,8 +13,7 @@ from starmill.storage.scratch import scratch_folder
 
 def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ratings fail each check against the schema, the star scale and the catalogue."""
-    audited = quality.audit(*read_tables(spark, data_dir, "ratings", "movies"))
-    return audited.select("check_name", "n_rows", "n_failed")
+    return quality.audit(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 RATING_AUDIT_SQL = """

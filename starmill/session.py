@@ -31,16 +31,16 @@ def build_session(
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless the session has its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Give settings a value for the length of a block, unless the session has its own."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in missing:
+            spark.conf.unset(key)
 
 
 def map_concurrently(

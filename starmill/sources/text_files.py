@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.session import default_setting
+from starmill.session import default_settings
 
 Paths = str | list[str]
 
@@ -33,7 +33,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stable_splits(spark: SparkSession) -> AbstractContextManager:
     """Within this block, files are cut at the same places even if the cluster changes size."""
     cores = spark.sparkContext.defaultParallelism
-    return default_setting(spark, "spark.sql.files.minPartitionNum", cores)
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": str(cores)})
 
 
 def file_name() -> Column:

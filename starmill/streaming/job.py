@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.model.factors import FactorModel
-from starmill.session import default_setting
+from starmill.session import default_settings
 from starmill.storage.published import PublishedFolder, PublishedTable
 from starmill.storage.scratch import cached
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the number of events, so it is kept on disk and a batch saves only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -52,8 +57,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._evaluate_once if self.is_stateful else self.apply)
         )
-        # State grows with the number of events, so it belongs on disk and not on the heap.
-        with default_setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
+        with default_settings(stream.sparkSession, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from starmill.operators.co_ratings import common_rater_sums
+from starmill.operators.selection import matrix_rows
 from starmill.operators.similar_customers import near_duplicate_customers
 from starmill.operators.similar_movies import estimate_similar_pairs
 from starmill.plans import model_free, profiles, scorers
@@ -58,7 +59,7 @@ def test_common_rater_sums_however_customers_are_sharded(spark, cells_per_shard)
         cells += [(customer, *cell) for cell in history]
         for (a, x), (b, y) in combinations(history, 2):
             expected[a, b] += (1, x, x * y * y)
-    frame = local_table(spark, cells, PAIR_RATINGS)
+    frame = matrix_rows(local_table(spark, cells, PAIR_RATINGS))
     sums = common_rater_sums(frame, {"x": (1, 0), "xyy": (1, 2)}, 3, cells_per_shard)
     assert sorted(rows(sums)) == sorted((*p, *s) for p, s in expected.items() if s[0] >= 3)
 

@@ -51,7 +51,7 @@ def test_salting_spreads_identical_rows_and_null_keys(spark, skewed):
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed):
     small, large = (spark.range(n).toDF("key") for n in (100, 10**9))
     assert "Exchange hashpartitioning" not in plan_of(look_up(skewed, small, "key"))
-    assert "_salt" in plan_of(look_up(skewed, large, "key"))
+    assert "Broadcast" not in plan_of(look_up(skewed, large, "key", "left"))
 
 
 def test_a_group_is_cut_to_its_top_before_the_shuffle(skewed):
