@@ -33,7 +33,7 @@ from starmill.streaming.job import StreamJob
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-STREAMS = ["ingest", "latest", "titles", "daily", "trending", "sessions", "error", "answers", "model"]
+STREAMS = "ingest latest titles daily trending sessions error answers model".split()
 
 # A command takes the options that its function has parameters for.
 OPTIONS = {
@@ -173,7 +173,8 @@ def _stream(spark, job, data, output, model=None, every=None):
         "model": (serving.LiveModel, first_model, history, movies),
     }[job]
     source = "recommendation_requests" if job == "answers" else "rating_feed"
-    return _run_stream(job_type(spark, output, *arguments), stream_table(spark, data, source), every)
+    stream = stream_table(spark, data, source)
+    return _run_stream(job_type(spark, output, *arguments), stream, every)
 
 
 def _run_stream(job: StreamJob, stream: DataFrame, every: str | None) -> DataFrame:

@@ -40,8 +40,9 @@ def run_end_to_end(
         """Do `work` unless it is already done for these inputs. Returns the id of that run."""
         marker = PublishedFolder(spark, f"{output}/_stages/{name}")
         if marker.fact("finished_for") != repr(inputs):
-            marker.publish(lambda _: None, finished_for=None)
-            marker.publish(lambda _: work(), finished_for=repr(inputs), run=uuid.uuid4().hex)
+            marker.record(finished_for=None)
+            work()
+            marker.record(finished_for=repr(inputs), run=uuid.uuid4().hex)
         return marker.fact("run")
 
     files = (_fingerprint(spark, block_files), _fingerprint(spark, titles_file), encoding)

@@ -13,9 +13,9 @@ from starmill.functions.buckets import hash_bucket
 from starmill.functions.vectors import unit_vector
 from starmill.model.factors import FactorModel
 from starmill.operators.candidates import LIST_LENGTH
-from starmill.operators.joins import look_up, measured
+from starmill.operators.joins import look_up
 from starmill.operators.ordering import top_rows
-from starmill.operators.selection import with_titles
+from starmill.operators.selection import listed_ratings, with_titles
 from starmill.operators.vector_search import best_matches
 from starmill.storage.scratch import materialize
 
@@ -68,10 +68,11 @@ def answer_requests(model: FactorModel, seen: DataFrame, requests: DataFrame) ->
 
 def best_audiences(model: FactorModel, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """For every movie, the `n` customers with the highest score who have not seen it."""
+    raters = listed_ratings(seen, model.movies)
     matches = best_matches(
         model.movies.selectExpr("movie_id AS seeker", "factors AS vector", f"{n:d} AS wanted"),
         model.customers.selectExpr("customer_id AS target", "factors AS vector"),
-        seen.selectExpr("movie_id AS seeker", "customer_id AS target"),
+        raters.selectExpr("movie_id AS seeker", "customer_id AS target"),
     )
     return matches.toDF("movie_id", "rank", "customer_id", "prediction")
 
@@ -103,13 +104,11 @@ def recommend_from_shortlist(
     so much of the shortlist that fewer than `n` movies are left is scored against all movies.
     """
     shortlist = _shortlist(model, seen, n, miss_rate, panel_size)
-    seen_of_shortlist = look_up(seen, shortlist.select("movie_id"), "movie_id", "semi")
-    per_customer = seen_of_shortlist.groupBy("customer_id").count()
+    per_customer = listed_ratings(seen, shortlist).groupBy("customer_id").count()
     exhausted = per_customer.where(F.col("count") > shortlist.count() - n)
     exhausted = materialize(exhausted.select("customer_id", F.lit(n).alias("wanted")), "exhausted")
     others = model.customers.join(exhausted, "customer_id", "anti").withColumn("wanted", F.lit(n))
-    quick = _lists(others, shortlist, seen_of_shortlist)
-    return quick.union(recommend_to_some(model, seen, exhausted))
+    return _lists(others, shortlist, seen).union(recommend_to_some(model, seen, exhausted))
 
 
 def titled(lists: DataFrame, movies: DataFrame) -> DataFrame:
@@ -135,7 +134,7 @@ def _shortlist(
         singles, entries = votes.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
         # Rule of three: by luck, a panel can lack three customers whose whole lists are missing.
         if one_in == 1 or singles + 3 * n <= miss_rate * (entries or 0):
-            return measured(model.movies.join(votes, "movie_id", "semi"))
+            return model.movies.join(votes, "movie_id", "semi")
         one_in = max(1, one_in // PANEL_GROWTH)
 
 
@@ -143,6 +142,6 @@ def _lists(customers: DataFrame, movies: DataFrame, seen: DataFrame) -> DataFram
     matches = best_matches(
         customers.selectExpr("customer_id AS seeker", "factors AS vector", "wanted"),
         movies.selectExpr("movie_id AS target", "factors AS vector"),
-        seen.selectExpr("customer_id AS seeker", "movie_id AS target"),
+        listed_ratings(seen, movies).selectExpr("customer_id AS seeker", "movie_id AS target"),
     )
     return matches.toDF("customer_id", "rank", "movie_id", "prediction")

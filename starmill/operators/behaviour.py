@@ -58,6 +58,7 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
         .groupBy("movie_id", F.trunc("rated_on", "month").alias("month_start"))
         .agg(*_count_and_stars())
     )
+    # Both windows see monthly totals only: a row per month, or a row per catalogue movie.
     to_date = Window.partitionBy("movie_id").orderBy("month_start")
     chart = Window.partitionBy("month_start").orderBy(F.desc("n"), "movie_id")
     return monthly.select(

@@ -48,7 +48,7 @@ def unseen_pairs(offered: DataFrame, ratings: DataFrame, customers: DataFrame) -
         .agg(F.collect_list("movie_id").alias("seen"))
     )
     wanted = customers.select("customer_id", each_number(0, n_blocks - 1).alias("block"))
-    wanted = fan_out(wanted.join(seen, wanted.columns, "left"), *wanted.columns)
+    wanted = fan_out(wanted, *wanted.columns).join(seen, wanted.columns, "left")
     unseen = F.array_except("offered", F.coalesce("seen", F.array()))
     return look_up(wanted, blocks, "block").select(
         "customer_id", F.explode(unseen).alias("movie_id")

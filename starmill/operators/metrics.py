@@ -124,7 +124,7 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), k: int = 10) -> D
     customer = [*by, "customer_id"]
     movies = (
         scored.where(is_comparable())
-        .dropna(subset=PAIR)
+        .where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*by, *PAIR]))
         .groupBy(*customer, "movie_id")
         .agg(
             F.max("prediction").alias("prediction"),

@@ -24,7 +24,7 @@ from starmill.sources.tables import local_table
 from starmill.storage.scratch import LoopState, cached, materialize
 
 SPARE_VECTORS = 22
-MAX_BROADCAST_MOVIES = 100_000
+MAX_BROADCAST_MOVIES = 50_000
 TOLERANCE = 1e-10
 NEGLIGIBLE = 1e-12
 

@@ -23,8 +23,10 @@ MAX_PENDING_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Version:
+    """`parts` maps each data folder to its bytes, oldest first."""
+
     number: int
-    parts: list[str]
+    parts: dict[str, int]
     facts: dict
 
     @property
@@ -62,16 +64,23 @@ class PublishedFolder:
 
         With `extend` the new folder is added to the current ones instead of replacing them.
         """
-        previous = self.current() if self.exists() else Version(0, [], {})
         part = self.folder.reserve("data")
         write(self.folder.child(part))
-        version = Version(previous.number + 1, [*previous.parts, part] if extend else [part], facts)
+        earlier = self.current().parts if extend and self.exists() else {}
+        self._commit({**earlier, part: self.folder.size(part)}, facts)
+        return self.folder.child(part)
+
+    def record(self, **facts) -> None:
+        """Publish a version that has facts but no data."""
+        self._commit({}, facts)
+
+    def _commit(self, parts: dict[str, int], facts: dict) -> None:
+        version = Version(self.current().number + 1 if self.exists() else 1, parts, facts)
         self.folder.create_text(version.file_name, json.dumps(asdict(version)))
         self._recent = [*self._recent, version][-VERSIONS_KEPT:]
         self.folder.discard_own(
             keep={name for kept in self._recent for name in (kept.file_name, *kept.parts)}
         )
-        return self.folder.child(part)
 
     def _version_files(self) -> list[str]:
         return self.folder.names("_version-*.json")
@@ -147,7 +156,7 @@ class MergedTable(PublishedTable):
             self._write(self._combine(changes), batch, extend=True)
 
     def _rewrite_is_due(self, version: Version) -> bool:
-        base, *pending = (self.folder.size(part) for part in version.parts)
+        base, *pending = version.parts.values()
         return base <= self._small_table_bytes or sum(pending) >= MAX_PENDING_SHARE * base
 
 

@@ -78,7 +78,8 @@ def test_the_scorecard_describes_the_published_scores(spark, fitted, tmp_path):
     card = rows(scorecard(tables, test))
     assert sorted(row[0] for row in card) == [1, 2, 3, 4, 5]
     for rating, *counts, rmse, accuracy in card:
-        assert counts == [tested[rating,], n_scored[rating], *(cells[rating, s] for s in range(1, 6))]
+        assert counts[:2] == [tested[(rating,)], n_scored[rating]]
+        assert counts[2:] == [cells[rating, star] for star in range(1, 6)]
         assert rmse == pytest.approx(brute_force.root_mean_square(r - p for r, p in scored))
         assert accuracy == pytest.approx(sum(cells[s, s] for s in range(1, 6)) / len(scored))
     assert dict(rows(tables["quartiles"].select("rating", "n"))) == n_scored

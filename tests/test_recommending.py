@@ -73,9 +73,9 @@ def test_each_request_gets_a_list_of_its_own_length(spark, fitted, ratings, seen
     requests = read_table(spark, fitted.data_dir, "recommendation_requests")
     expected = [
         (request, *entry)
-        for request, customer, n, _ in rows(requests)
+        for request, customer, n, _ in rows(requests.fillna(10, "n_wanted"))
         if customer in customers
-        for entry in best_lists({customer: customers[customer]}, movies, seen, 10 if n is None else n)
+        for entry in best_lists({customer: customers[customer]}, movies, seen, n)
     ]
     answers = recommending.answer_requests(fitted.model, ratings, requests)
     assert sorted(rows(answers)) == sorted(expected) != []

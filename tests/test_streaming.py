@@ -94,7 +94,8 @@ def test_each_event_is_stored_or_quarantined_once(spark, awkward_dir, tmp_path):
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     start, pause, tick = datetime(2006, 1, 1), timedelta(minutes=30), timedelta(microseconds=1)
     sessions = []
-    for piece, times in enumerate([[start, start + 2 * pause, start + 3 * pause + tick], [start + pause]]):
+    on_time, late = [start, start + 2 * pause, start + 3 * pause + tick], [start + pause]
+    for piece, times in enumerate([on_time, late]):
         events = [(10 * piece + i, None, 1, 3, at, at) for i, at in enumerate(times)]
         write_table(tmp_path / "rating_feed.parquet" / f"{piece}.parquet", "rating_feed", events)
         feed = stream_table(spark, str(tmp_path), "rating_feed")
@@ -121,8 +122,8 @@ def test_each_block_file_is_loaded_once(spark, tmp_path):
 
 
 def test_model_error_comes_from_one_saved_model(spark, fitted, tmp_path):
-    source, output = only_once(fitted.model), f"{tmp_path}/out"
-    job = run_with_stops(spark, tmp_path, fitted.data_dir, lambda: ModelError(spark, output, source))
+    source, out = only_once(fitted.model), f"{tmp_path}/out"
+    job = run_with_stops(spark, tmp_path, fitted.data_dir, lambda: ModelError(spark, out, source))
     u, v = brute_force.vectors_of(fitted.model)
     errors = defaultdict(list)
     for _, m, c, rating, _, at in set(sql_rows(fitted.data_dir, "SELECT * FROM rating_feed")):
@@ -133,7 +134,8 @@ def test_model_error_comes_from_one_saved_model(spark, fitted, tmp_path):
     for day, n_events, n_scored, rmse in days:
         known = [error for error in errors[day] if error is not None]
         assert (n_events, n_scored) == (len(errors[day]), len(known))
-        assert rmse == (pytest.approx(brute_force.root_mean_square(known), abs=1e-5) if known else None)
+        expected = brute_force.root_mean_square(known) if known else None
+        assert rmse == pytest.approx(expected, abs=1e-5)
 
 
 def test_each_request_is_answered_once(spark, fitted, tmp_path):
@@ -173,7 +175,8 @@ def test_the_live_model_counts_each_event_once_and_moves_only_its_ids(spark, fit
 
 def test_the_live_model_predicts_later_events_for_more_customers(spark, small_dir, tmp_path):
     history, movies = read_usable(spark, small_dir), read_table(spark, small_dir, "movies")
-    events = sql_rows(small_dir, "SELECT DISTINCT * FROM rating_feed ORDER BY received_at, event_id")
+    by_arrival = "SELECT DISTINCT * FROM rating_feed ORDER BY received_at, event_id"
+    events = sql_rows(small_dir, by_arrival)
     cut = 2 * len(events) // 3
     write_table(tmp_path / "rating_feed.parquet", "rating_feed", events[:cut])
     later = usable_ratings(table(spark, "rating_feed", events[cut:]), movies)
