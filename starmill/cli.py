@@ -28,6 +28,7 @@ from starmill.sources.tables import read_tables, stream_table
 from starmill.sources.text_files import stream_lines
 from starmill.sources.titles import DEFAULT_ENCODING
 from starmill.storage.published import PublishedTable
+from starmill.storage.scratch import scratch_scope
 from starmill.streaming import charts, loading, serving, sessions
 from starmill.streaming.job import StreamJob
 
@@ -226,4 +227,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if command == "query" and options["name"] not in named_queries():
         parser.error(f"no query is named {options['name']!r}; see `starmill queries`")
-    COMMANDS[command](build_session(), **options).show(options.get("n", 20), truncate=60)
+    spark = build_session()
+    with scratch_scope(spark):
+        COMMANDS[command](spark, **options).show(options.get("n", 20), truncate=60)

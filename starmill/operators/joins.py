@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from starmill.functions.buckets import DEFAULT_SEED, each_number, hash_bucket
 from starmill.storage.scratch import materialize
 
-ROWS_PER_TASK = 1_000_000
-PROBES_PER_TASK = 200
-MAX_SALTED_KEYS = 10_000
+MIN_ROWS_PER_SALT = 20_000
+SALTS_PER_PARTITION = 4
+PROBES_PER_SALT = 50
 
 
 def look_up(
@@ -44,7 +44,7 @@ def salted_join(
     lookup: DataFrame,
     on: str | list[str],
     how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    min_rows_per_salt: int = MIN_ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffle join that spreads each heavy key, null included, over several tasks.
 
@@ -52,7 +52,7 @@ def salted_join(
     when a task is retried.
     """
     keys = [on] if isinstance(on, str) else on
-    heavy = _heavy_keys(facts, keys, rows_per_task)
+    heavy = _heavy_keys(facts, keys, min_rows_per_salt)
     if not len(heavy):
         return facts.join(lookup, keys, how)
     heavy = F.broadcast(facts.sparkSession.createDataFrame(heavy))
@@ -69,26 +69,22 @@ def salted_join(
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply. Spark would pack them by their present size."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
-def _heavy_keys(facts: DataFrame, keys: list[str], rows_per_task: int) -> pa.Table:
-    """The keys that would overfill a task, with the number of tasks each one needs.
+def _heavy_keys(facts: DataFrame, keys: list[str], min_rows_per_salt: int) -> pa.Table:
+    """The keys that fill more than a quarter of a partition, and how many salts each one needs.
 
-    The list is estimated and of bounded length. It decides only where rows are joined, never
-    whether: a key that is not on it holds a negligible share of the rows and goes unsalted.
+    There can be at most four such keys per partition. Their sizes are estimated, which affects
+    only where rows are joined and never whether.
     """
-    fraction = min(1.0, PROBES_PER_TASK / rows_per_task)
-    return (
-        facts.select(*keys)
-        .sample(fraction, DEFAULT_SEED)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
-        .select(F.struct(*keys).alias("_heavy"), "_salts")
-        .toArrow()
-    )
+    fraction = min(1.0, PROBES_PER_SALT / min_rows_per_salt)
+    sizes = facts.select(*keys).sample(fraction, DEFAULT_SEED).groupBy(*keys).count()
+    fair_share = sizes.agg(F.sum("count") / (SALTS_PER_PARTITION * _shuffle_partitions(facts)))
+    salts = F.ceil(F.col("count") / F.greatest(fair_share.scalar(), F.lit(PROBES_PER_SALT)))
+    needs = sizes.select(F.struct(*keys).alias("_heavy"), salts.alias("_salts"))
+    return needs.where(F.col("_salts") > 1).toArrow()
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,10 +14,10 @@ from starmill.jobs.star_counts import update_star_counts
 from starmill.operators.selection import RATING_COLUMNS, union_all
 from starmill.plans.inputs import FEATURED_CUSTOMER, FEED_CTE, STAR_COUNTS
 from starmill.session import map_concurrently
-from starmill.sources import flat_ratings, text_files
+from starmill.sources import flat_ratings, rating_blocks, text_files
 from starmill.sources.tables import read_table, read_tables
 from starmill.sources.titles import read_titles
-from starmill.storage.scratch import scratch_folder
+from starmill.storage.scratch import materialize, scratch_folder
 from starmill.streaming.loading import BlockFileLoader
 
 
@@ -95,6 +95,13 @@ WITH {_BLOCK_LINES_CTE}
 SELECT file_name, coalesce(header, '') || ',' || line AS flat_line FROM data_lines"""
 
 
+def read_rating_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the block files as a typed row, with the movie of its block."""
+    blocks = _restore(spark, data_dir, "rating_lines")
+    with text_files.stable_splits(spark):
+        return materialize(rating_blocks.read_rating_blocks(spark, blocks).drop("line"), "ratings")
+
+
 def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load block files into a typed table as they appear in a folder, each file once."""
     arriving = text_files.stream_lines(spark, _restore(spark, data_dir, "rating_lines"))

@@ -56,6 +56,15 @@ SELECT 'by_title_and_rating', * EXCLUDE (shard) FROM titled
 WHERE rating = 5 AND movie_title = 'The "Zinc" Ferry, Ulmozzock''s Cut'"""
 
 
+def count_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the number of five-star ratings of one title, 0 if there are none."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    return selection.filter_ratings(ratings, movies, 5, QUOTED_TITLE).agg(F.count("*").alias("n"))
+
+
+TITLE_STAR_COUNT_SQL = f"SELECT count(*) AS n FROM ({SELECTED_RATINGS_SQL}) WHERE rating = 5"
+
+
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count one- and five-star ratings of two awkward titles through SQL with bound values."""
     tables = {name: read_table(spark, data_dir, name) for name in ("ratings", "movies")}

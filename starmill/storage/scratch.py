@@ -4,14 +4,16 @@ A written table cuts lineage, outlives any executor and tells the planner its tr
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.storage.filesystem import Folder
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The application's folder under `spark.checkpoint.dir`.
@@ -29,7 +31,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the checkpoint folder that has never been used."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = _scope.get() or Folder(spark, checkpoint_root(spark))
+    return folder.child(folder.reserve(label))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends.
+
+    Outside such a block they stay, because a DataFrame handed to the caller may still read them.
+    """
+    folder = Folder(spark, checkpoint_root(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard_own(keep=set())
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

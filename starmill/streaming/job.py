@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmill.model.factors import FactorModel
 from starmill.session import default_settings
 from starmill.storage.published import PublishedFolder, PublishedTable
-from starmill.storage.scratch import cached
+from starmill.storage.scratch import cached, scratch_scope
 
 # State grows with the number of events, so it is kept on disk and a batch saves only its changes.
 _STATE_ON_DISK = {
@@ -55,7 +55,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._evaluate_once if self.is_stateful else self.apply)
+            .foreachBatch(self._handle)
         )
         with default_settings(stream.sparkSession, _STATE_ON_DISK):
             return writer.start()
@@ -68,11 +68,15 @@ class StreamJob(ABC):
             self.apply(nothing, None)
         return self.result()
 
-    def _evaluate_once(self, batch: DataFrame, batch_id: int) -> None:
-        """Reading a batch is what commits its state, so read it in full, even on a replay."""
-        with cached(batch):
-            batch.count()
-            self.apply(batch, batch_id)
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            if not self.is_stateful:
+                self.apply(batch, batch_id)
+                return
+            # Reading a batch is what commits its state, so read it once in full, even on a replay.
+            with cached(batch):
+                batch.count()
+                self.apply(batch, batch_id)
 
 
 def pinned_model(

@@ -38,13 +38,14 @@ def skewed(spark):
 def test_salting_does_not_change_a_join(spark, skewed, how):
     lookup = spark.range(1000).selectExpr("id AS key", "id * 2 AS value")
     with configured(spark, NO_BROADCAST):
-        salted = salted_join(skewed, lookup, "key", how, rows_per_task=50)
+        salted = salted_join(skewed, lookup, "key", how, min_rows_per_salt=50)
         assert bag(salted) == bag(skewed.join(lookup, "key", how))
 
 
 def test_salting_spreads_identical_rows_and_null_keys(spark, skewed):
     with configured(spark, NO_BROADCAST | FIXED_PARTITIONS):
-        salted = salted_join(skewed, spark.range(9).toDF("key"), "key", "left", rows_per_task=50)
+        lookup = spark.range(9).toDF("key")
+        salted = salted_join(skewed, lookup, "key", "left", min_rows_per_salt=50)
         assert largest_partition_share(salted) < 0.3
 
 

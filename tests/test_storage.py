@@ -1,13 +1,16 @@
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmill.operators.selection import add_up
+from starmill.session import map_concurrently
 from starmill.sources.tables import local_table
 from starmill.storage.published import VERSIONS_KEPT, MergedTable, PublishedFolder, PublishedTable
-from starmill.storage.scratch import LoopState, checkpoint_root, materialize
+from starmill.storage.scratch import LoopState, checkpoint_root, materialize, scratch_scope
 from tests.support import bag, rows
 
 
@@ -67,6 +70,18 @@ def test_intermediate_tables_live_in_the_checkpoint_folder(spark):
     assert checkpoint_root(spark).removeprefix("file:") in path
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def store(n):
+        (path,) = materialize(spark.range(n).coalesce(1), "numbers").inputFiles()
+        return Path(urlparse(path).path)
+
+    outside = store(1)
+    with scratch_scope(spark):
+        inside = map_concurrently(spark, store, [2, 3])
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -75,6 +75,13 @@ def test_order_batches_and_stops_do_not_matter(spark, awkward_dir, tmp_path, job
     assert_same_table(job.result().toArrow(), run_duckdb(awkward_dir, sql))
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tiny_dir, tmp_path):
+    before = spark.conf.getAll
+    DailyRatings(spark, str(tmp_path)).catch_up(stream_table(spark, tiny_dir, "rating_feed"))
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_the_title_chart_survives_stops(spark, tiny_dir, tmp_path):
     movies, output = read_table(spark, tiny_dir, "movies"), f"{tmp_path}/out"
     job = run_with_stops(spark, tmp_path, tiny_dir, lambda: TopTitles(spark, output, movies))
