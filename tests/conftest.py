@@ -13,6 +13,9 @@ from tests.support import write_table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", jvm_options)
     session = build_session(
         "local[*]",
         {
