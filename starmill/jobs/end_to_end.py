@@ -6,6 +6,7 @@ Under the output folder: `delivery`, `reports/*`, `profiles`, `model`, `evaluati
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from starmill.model.training import DEFAULT_SETTINGS, fit_model
 from starmill.operators.candidates import LIST_LENGTH
 from starmill.operators.quality import profile_subsets
 from starmill.operators.splitting import train_test_split
+from starmill.session import map_concurrently
 from starmill.sources.text_files import Paths
 from starmill.sources.titles import DEFAULT_ENCODING
 from starmill.storage.published import PublishedFolder, PublishedTable
@@ -35,35 +37,25 @@ def run_end_to_end(
     encoding: str = DEFAULT_ENCODING,
 ) -> DataFrame:
     """Returns the recommendations, each with the model's `n_train`, `n_scored` and `rmse`."""
-
-    def stage(name: str, inputs: tuple, work: Callable[[], object]) -> str:
-        """Do `work` unless it is already done for these inputs. Returns the id of that run."""
-        marker = PublishedFolder(spark, f"{output}/_stages/{name}")
-        if marker.fact("finished_for") != repr(inputs):
-            marker.record(finished_for=None)
-            work()
-            marker.record(finished_for=repr(inputs), run=uuid.uuid4().hex)
-        return marker.fact("run")
-
-    files = (_fingerprint(spark, block_files), _fingerprint(spark, titles_file), encoding)
+    stage = partial(_run_stage, spark, output)
     ingested = stage(
         "ingest",
-        files,
+        (_fingerprint(spark, block_files), _fingerprint(spark, titles_file), encoding),
         lambda: ingest_delivery(spark, block_files, titles_file, f"{output}/delivery", encoding),
     )
     delivery = Delivery.load(spark, f"{output}/delivery")
     ratings, movies = delivery.ratings, delivery.movies
-    stage("explore", (ingested,), lambda: publish_reports(ratings, movies, f"{output}/reports"))
 
     train, test = train_test_split(ratings)
     profiles = PublishedTable(spark, f"{output}/profiles")
-    stage("profile", (ingested,), lambda: profiles.replace(profile_subsets(train=train, test=test)))
+    independent_stages = [
+        ("train", (ingested, settings), lambda: fit_model(train, settings).save(f"{output}/model")),
+        ("explore", (ingested,), lambda: publish_reports(ratings, movies, f"{output}/reports")),
+        ("profile", (ingested,), lambda: profiles.replace(profile_subsets(train=train, test=test))),
+    ]
+    trained, *_ = map_concurrently(spark, lambda arguments: stage(*arguments), independent_stages)
 
-    model_path = f"{output}/model"
-    trained = stage(
-        "train", (ingested, settings), lambda: fit_model(train, settings).save(model_path)
-    )
-    model = FactorModel.load(spark, model_path)
+    model = FactorModel.load(spark, f"{output}/model")
     stage("evaluate", (trained,), lambda: evaluate(model, test, f"{output}/evaluation"))
 
     error = PublishedTable(spark, f"{output}/evaluation/error").read()
@@ -79,6 +71,18 @@ def run_end_to_end(
     return recommendations.read().orderBy("rank")
 
 
+def _run_stage(
+    spark: SparkSession, output: str, name: str, inputs: tuple, work: Callable[[], object]
+) -> str:
+    """Do `work` unless it has finished for these inputs. Returns an id of the run that did it."""
+    marker = PublishedFolder(spark, f"{output}/_stages/{name}")
+    if marker.fact("finished_for") != repr(inputs):
+        marker.record(finished_for=None)
+        work()
+        marker.record(finished_for=repr(inputs), run=uuid.uuid4().hex)
+    return marker.fact("run")
+
+
 def _fingerprint(spark: SparkSession, paths: Paths) -> int | None:
     """Changes when a file at `paths` is added, removed or rewritten. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)

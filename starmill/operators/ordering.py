@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import look_up
+from starmill.session import map_concurrently
 from starmill.sources.tables import local_table
 from starmill.storage.scratch import materialize
 
@@ -79,4 +80,6 @@ def zip_by_position(
     shared = set(left.columns) & set(right.columns)
     if shared:
         raise ValueError(f"Both tables have the columns {sorted(shared)}; rename them on one side")
-    return with_row_index(left, left_order).join(with_row_index(right, right_order), "row_idx")
+    sides = [(left, left_order), (right, right_order)]
+    left, right = map_concurrently(left.sparkSession, lambda side: with_row_index(*side), sides)
+    return left.join(right, "row_idx")

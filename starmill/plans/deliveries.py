@@ -85,9 +85,8 @@ def flatten_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite block files as flat `movie,customer,rating,date` files, and return their lines."""
     blocks = _restore(spark, data_dir, "rating_lines")
     flat = flat_ratings.flatten_block_files(spark, blocks, scratch_folder(spark, "flat"))
-    return text_files.read_lines(spark, flat).select(
-        text_files.file_name().alias("file_name"), F.col("text").alias("flat_line")
-    )
+    lines = text_files.with_file(text_files.read_lines(spark, flat))
+    return lines.select("file_name", F.col("text").alias("flat_line"))
 
 
 FLAT_LINES_SQL = f"""

@@ -20,9 +20,8 @@ def read_flat_ratings(spark: SparkSession, paths: text_files.Paths) -> DataFrame
     because Spark's CSV reader gives quotes a meaning and accepts loosely written dates.
     """
     lines = text_files.read_lines(spark, paths).where(unpadded("text") != "")
-    return lines.withColumn("fields", F.split("text", ",")).select(
-        text_files.file_name().alias("file_name"), *parse_fields("fields", FLAT_FIELDS)
-    )
+    fields = text_files.with_file(lines).withColumn("fields", F.split("text", ","))
+    return fields.select("file_name", *parse_fields("fields", FLAT_FIELDS))
 
 
 def flatten_block_files(spark: SparkSession, paths: text_files.Paths, output: str) -> str:

@@ -9,7 +9,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,11 +46,11 @@ def attach_headers(lines: DataFrame) -> DataFrame:
     marked = lines.select("path", "offset", unpadded("text").alias("line")).withColumn(
         "header", F.when(is_header, F.substring_index(line, ":", 1))
     )
-    filled = marked.select(_split_key(), "header", "line").mapInArrow(
-        _pass_headers_down, "split bigint, header string, line string"
-    )
+    pass_down = F.arrow_udf(_pass_headers_down, "string").asNondeterministic()
+    filled = marked.select(_split_key(), "line", pass_down(_split_key(), "header").alias("header"))
+    data_lines = filled.where((line != "") & ~is_header)
     return (
-        look_up(filled, measured(_inherited_headers(marked)), "split", "left")
+        look_up(data_lines, measured(_inherited_headers(marked)), "split", "left")
         .where(F.isnull(F.assert_true(F.isnotnull("file_name"), _FILES_CHANGED)))
         .select("file_name", F.coalesce("header", "inherited").alias("header"), "line")
     )
@@ -71,28 +70,25 @@ def _inherited_headers(marked: DataFrame) -> DataFrame:
         .agg(F.max_by("header", "position").alias("last_header"))
     )
     earlier = (
-        Window.partitionBy(text_files.file_identity())
+        Window.partitionBy("file_id")
         .orderBy(*text_files.split_order())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return splits.select(
+    return text_files.with_file(splits).select(
         _split_key(),
-        text_files.file_name().alias("file_name"),
+        "file_name",
         F.last("last_header", ignorenulls=True).over(earlier).alias("inherited"),
     )
 
 
-def _pass_headers_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy each header to the lines below it in the same split, and keep only data lines."""
-    last_row: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*last_row, batch])
-        split = rows["split"].to_numpy()
-        is_header = rows["header"].is_valid().to_numpy()
-        begins_run = is_header | (split != np.roll(split, 1))
-        run_start = np.maximum.accumulate(np.where(begins_run, np.arange(len(rows)), 0))
-        rows = rows.set_column(1, "header", rows["header"].take(run_start))
-        is_data = ~is_header & (pc.binary_length(rows["line"]).to_numpy() > 0)
-        is_data[: len(last_row)] = False
-        last_row = rows.slice(len(rows) - 1).to_batches()
-        yield from rows.filter(is_data).to_batches()
+def _pass_headers_down(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """From each line's split and own header, the nearest header at or above it in that split."""
+    last_split, last_header = 0, pa.nulls(1)
+    for splits, headers in batches:
+        splits = np.append(last_split, splits)
+        headers = pa.concat_arrays([last_header.cast(headers.type), headers])
+        begins_run = np.asarray(headers.is_valid()) | (splits != np.roll(splits, 1))
+        run_start = np.maximum.accumulate(np.where(begins_run, np.arange(len(splits)), 0))
+        filled = headers.take(run_start)
+        last_split, last_header = splits[-1], filled[-1:]
+        yield filled[1:]

@@ -13,7 +13,7 @@ from starmill.session import default_settings
 
 Paths = str | list[str]
 
-_PIECES_PREFIX = "file_name="
+_PIECE = "/file_name=([^/]+)/part-"
 _SCAN_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
@@ -36,17 +36,21 @@ def stable_splits(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, {"spark.sql.files.minPartitionNum": str(cores)})
 
 
-def file_name() -> Column:
-    """The name of the delivered file that `path` is, or is a piece of."""
-    own_name = _unescaped(F.substring_index("path", "/", -1))
-    # A folder name is escaped twice: as a partition value, and again as part of a URI.
-    escaped = F.substr(_parent_folder(), F.lit(len(_PIECES_PREFIX) + 1))
-    return F.when(_is_piece(), _unescaped(_unescaped(escaped))).otherwise(own_name)
-
+def with_file(lines: DataFrame) -> DataFrame:
+    """Add the `file_name` of the delivered file that `path` is, or is a piece of.
 
-def file_identity() -> Column:
-    """A value shared by all pieces of one delivered file, and by no other file."""
-    return F.when(_is_piece(), F.regexp_replace("path", "[^/]+$", "")).otherwise(F.col("path"))
+    `file_id` tells files of the same name in different folders apart.
+    """
+    is_piece = F.col("pieces_of") != ""
+    # A folder name is escaped twice: as a partition value, and again as part of a URI.
+    name = F.when(is_piece, _unescaped(_unescaped(F.col("pieces_of"))))
+    identity = F.when(is_piece, F.regexp_replace("path", "[^/]+$", ""))
+    return (
+        lines.withColumn("pieces_of", F.regexp_extract("path", _PIECE, 1))
+        .withColumn("file_name", name.otherwise(_unescaped(F.substring_index("path", "/", -1))))
+        .withColumn("file_id", identity.otherwise(F.col("path")))
+        .drop("pieces_of")
+    )
 
 
 def split_order() -> list[Column]:
@@ -78,14 +82,6 @@ def _located(scan: DataFrame) -> DataFrame:
     )
 
 
-def _parent_folder() -> Column:
-    return F.substring_index(F.substring_index("path", "/", -2), "/", 1)
-
-
-def _is_piece() -> Column:
-    return _parent_folder().startswith(_PIECES_PREFIX)
-
-
 def _unescaped(name: Column) -> Column:
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name)

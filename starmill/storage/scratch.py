@@ -10,8 +10,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.session import default_settings
 from starmill.storage.filesystem import Folder
 
+_PARTITIONS_FOLLOW_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -72,8 +75,10 @@ class LoopState:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache for a block. Lost blocks are recomputed."""
+    with default_settings(rows.sparkSession, _PARTITIONS_FOLLOW_SIZE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
