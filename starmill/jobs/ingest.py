@@ -10,6 +10,7 @@ from starmill.functions.stars import is_star
 from starmill.operators.selection import RATING_COLUMNS, TITLE_COLUMNS, with_listing
 from starmill.schemas import FLAT_RATINGS, TABLES
 from starmill.sources.rating_blocks import read_rating_blocks
+from starmill.sources.tables import write_partitioned
 from starmill.sources.text_files import Paths, stable_splits
 from starmill.sources.titles import DEFAULT_ENCODING, read_catalogue
 from starmill.storage.published import PublishedFolder
@@ -57,13 +58,14 @@ def ingest_delivery(
             read_rating_blocks(spark, block_files), _stored_movies(spark, folder)
         )
         rejected = F.isnotnull("reason")
-        lines.select(
+        outcome = lines.select(
             *RATING_COLUMNS,
             *TITLE_COLUMNS,
             *(F.when(rejected, F.col(name)).alias(name) for name in ("file_name", "line")),
             "reason",
             F.when(rejected, "quarantined").otherwise("stored").alias("verdict"),
-        ).write.partitionBy("verdict").parquet(f"{folder}/lines")
+        )
+        write_partitioned(outcome, "verdict", "parquet", f"{folder}/lines")
 
     with stable_splits(spark):
         PublishedFolder(spark, output).publish(write)

@@ -4,13 +4,11 @@
 and movies that the model does not know get no list and appear in none.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.buckets import hash_bucket
-from starmill.functions.vectors import unit_vector
+from starmill.functions.vectors import dot, unit_vector
 from starmill.model.factors import FactorModel
 from starmill.operators.candidates import LIST_LENGTH
 from starmill.operators.joins import look_up
@@ -30,8 +28,12 @@ def recommend_to_customer(
     is_customer = F.col("customer_id") == customer_id
     history = seen.where(is_customer).select("movie_id").distinct()
     unseen = model.movies.join(history, "movie_id", "anti")
-    pairs = unseen.select(F.lit(customer_id).cast("bigint").alias("customer_id"), "movie_id")
-    scored = replace(model, customers=model.customers.where(is_customer).limit(1)).predict(pairs)
+    taste = model.customers.where(is_customer).select("factors").first()
+    if taste is None:
+        scored = unseen.limit(0).withColumn("prediction", F.lit(None).cast("float"))
+    else:
+        score = dot("taste", "factors", model.settings.rank).cast("float")
+        scored = unseen.withColumn("taste", F.lit(taste.factors)).withColumn("prediction", score)
     best = top_rows(scored, [F.desc("prediction"), "movie_id"], n)
     return best.select("rank", "movie_id", "prediction")
 
@@ -104,8 +106,11 @@ def recommend_from_shortlist(
     so much of the shortlist that fewer than `n` movies are left is scored against all movies.
     """
     shortlist = _shortlist(model, seen, n, miss_rate, panel_size)
+    n_spare = shortlist.count() - n
+    if n_spare < 0:
+        return recommend_to_all(model, seen, n)
     per_customer = listed_ratings(seen, shortlist).groupBy("customer_id").count()
-    exhausted = per_customer.where(F.col("count") > shortlist.count() - n)
+    exhausted = per_customer.where(F.col("count") > n_spare)
     exhausted = materialize(exhausted.select("customer_id", F.lit(n).alias("wanted")), "exhausted")
     others = model.customers.join(exhausted, "customer_id", "anti").withColumn("wanted", F.lit(n))
     return _lists(others, shortlist, seen).union(recommend_to_some(model, seen, exhausted))

@@ -107,8 +107,9 @@ class TrainingSet:
 
 def _count_blocks(n_rows: float, cores: int) -> int:
     """As few ALS blocks as cores and memory allow: a vector is sent to every block that uses it."""
-    to_use_all_cores = min(cores, n_rows / MIN_ROWS_PER_BLOCK)
-    return min(MAX_BLOCKS, math.ceil(max(to_use_all_cores, n_rows / MAX_ROWS_PER_BLOCK)))
+    if n_rows < cores * MIN_ROWS_PER_BLOCK:
+        return math.ceil(n_rows / MIN_ROWS_PER_BLOCK)
+    return min(MAX_BLOCKS, cores * math.ceil(n_rows / (cores * MAX_ROWS_PER_BLOCK)))
 
 
 def _assign_slots(ratings: DataFrame, side: str, rows_per_slot: int) -> DataFrame:

@@ -58,11 +58,6 @@ def split_order() -> list[Column]:
     return [F.length("path"), F.col("path"), F.col("offset")]
 
 
-def write_files(lines: DataFrame, text: Column | str, folder: str) -> None:
-    """Write one file, in pieces, per `file_name`. Lines keep the order they have in `lines`."""
-    lines.select("file_name", text).write.partitionBy("file_name").text(folder)
-
-
 def restore_files(archive: DataFrame, folder: str, content: str = "line_text") -> str:
     """Turn an archive with a row per `file_name` and `line_no` back into files in a new folder.
 
@@ -70,7 +65,8 @@ def restore_files(archive: DataFrame, folder: str, content: str = "line_text") -
     """
     position = ["file_name", "line_no"]
     in_order = archive.repartitionByRange(*position).sortWithinPartitions(*position)
-    write_files(in_order, F.col(content).cast("string"), folder)
+    lines = in_order.select("file_name", F.col(content).cast("string"))
+    lines.write.partitionBy("file_name").text(folder)
     return folder
 
 
