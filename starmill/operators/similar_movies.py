@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.buckets import DEFAULT_SEED
-from starmill.functions.stars import LIKED_STARS
+from starmill.functions.stars import LIKED_STARS, MAX_STARS
 from starmill.operators.candidates import LIST_LENGTH, histories
 from starmill.operators.co_ratings import common_rater_sums
 from starmill.operators.joins import look_up, measured
@@ -67,23 +67,30 @@ def estimate_similar_pairs(
 
     Vector lengths are exact. Dot products come from coordinated sample sketches (Daliri et al.,
     "Sampling Methods for Inner Product Sketching", 2024): every customer has one fixed draw, and
-    a movie's sketch holds the raters whose draw is below `sketch_size / its raters`. The estimate
-    is unbiased, its error is about `1 / sqrt(sketch_size)` however many customers there are, and
-    it is exact for movies with up to `sketch_size` raters.
+    a movie's sketch holds the raters whose draw is below `sketch_size / its raters`. The error is
+    about `1 / sqrt(sketch_size)` however many customers there are, and there is none for movies
+    with up to `sketch_size` raters.
     """
+    raters = F.count("*")
     per_movie = (
         ratings.groupBy(*PAIR)
         .agg(F.max("rating").alias("rating"))
         .groupBy("movie_id")
-        .agg(F.count("*").alias("raters"), F.expr("sqrt(sum(rating * rating))").alias("norm"))
-        .where(F.col("raters") >= min_raters)
-        .select("movie_id", "norm", F.least(sketch_size / F.col("raters"), F.lit(1)).alias("rate"))
+        .agg(
+            raters.alias("raters"),
+            F.sum("rating").alias("stars"),
+            F.expr("sqrt(sum(rating * rating))").alias("norm"),
+            F.least(sketch_size / raters, F.lit(1)).alias("rate"),
+        )
     )
-    per_movie = materialize(per_movie, "movie-norms")
+    per_movie = materialize(per_movie.where(F.col("raters") >= min_raters), "movie-norms")
     draw = F.xxhash64("customer_id", F.lit(seed)) / 2.0**64 + 0.5
     sketches = _stored_rows(look_up(ratings, per_movie, "movie_id").where(draw <= F.col("rate")))
     pairs = _with_both_movies(common_rater_sums(sketches, {"ab": (1, 1)}), per_movie)
-    estimate = F.expr("least(ab / least(rate_a, rate_b) / (norm_a * norm_b), 1d)")
+    # One lucky draw weighs a lot between a tiny and a huge movie; the true product is bounded.
+    at_most = MAX_STARS * F.least("stars_a", "stars_b")
+    product = F.least(F.col("ab") / F.least("rate_a", "rate_b"), at_most)
+    estimate = F.least(product / (F.col("norm_a") * F.col("norm_b")), F.lit(1))
     return pairs.select("movie_a", "movie_b", estimate.alias("similarity")).where(
         F.col("similarity") >= threshold
     )

@@ -81,6 +81,12 @@ def test_similar_movies_with_far_more_raters_than_a_sketch_holds(spark):
     check_cosines(estimates, true_cosines(ratings))
 
 
+def test_a_lucky_draw_does_not_pair_a_tiny_movie_with_a_huge_one(spark):
+    ratings = [(customer, movie, 5) for customer in range(8000) for movie in (-1, customer // 20)]
+    frame = local_table(spark, ratings, PAIR_RATINGS)
+    assert rows(estimate_similar_pairs(frame, sketch_size=40)) == []
+
+
 def test_similar_customers_in_the_sample(spark, small_dir):
     found = rows(model_free.approx_similar_customers(spark, small_dir))
     truth = true_duplicates(usable_rows(small_dir))
