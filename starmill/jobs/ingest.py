@@ -10,7 +10,6 @@ from starmill.functions.stars import is_star
 from starmill.operators.selection import RATING_COLUMNS, TITLE_COLUMNS, with_listing
 from starmill.schemas import FLAT_RATINGS, TABLES
 from starmill.sources.rating_blocks import read_rating_blocks
-from starmill.sources.tables import write_partitioned
 from starmill.sources.text_files import Paths, stable_splits
 from starmill.sources.titles import DEFAULT_ENCODING, read_catalogue
 from starmill.storage.published import PublishedFolder
@@ -65,7 +64,7 @@ def ingest_delivery(
             "reason",
             F.when(rejected, "quarantined").otherwise("stored").alias("verdict"),
         )
-        write_partitioned(outcome, "verdict", "parquet", f"{folder}/lines")
+        outcome.write.partitionBy("verdict").parquet(f"{folder}/lines")
 
     with stable_splits(spark):
         PublishedFolder(spark, output).publish(write)

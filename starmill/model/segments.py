@@ -20,6 +20,8 @@ def taste_segments(model: FactorModel, n_segments: int = 8, max_iterations: int
         k=n_segments,
         maxIter=max_iterations,
         seed=model.settings.seed,
+        # The block solver fails when there are fewer distinct vectors than segments.
+        solver="row",
     )
     points = customers.withColumn("features", array_to_vector(F.col("factors")))
     assigned = clustering.fit(points).transform(points)

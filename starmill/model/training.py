@@ -18,7 +18,7 @@ from starmill.model.least_squares import best_vectors
 from starmill.operators.joins import look_up
 from starmill.operators.selection import PAIR
 from starmill.session import map_concurrently
-from starmill.storage.scratch import checkpoint_root, materialize
+from starmill.storage.scratch import materialize
 
 DEFAULT_SETTINGS = AlsSettings()
 ROWS_PER_SLOT = 1_500_000
@@ -40,6 +40,7 @@ class TrainingSet:
 
     ratings: DataFrame
     slots: dict[str, DataFrame]
+    in_slots: DataFrame
     n_blocks: int
     has_split_ids: bool
 
@@ -53,7 +54,10 @@ class TrainingSet:
         sizes = customers.union(movies).agg(F.sum("n_train") / 2, F.max("n_slots"))
         n_rows, most_slots = sizes.fillna(0).first()
         n_blocks = _count_blocks(n_rows, ratings.sparkSession.sparkContext.defaultParallelism)
-        return cls(ratings, {"customer": customers, "movie": movies}, n_blocks, most_slots > 1)
+        slots = {"customer": customers, "movie": movies}
+        # Stored, because MLlib runs the plan of its input twice for every fit.
+        in_slots = materialize(_in_slots(ratings, slots), "training-rows")
+        return cls(ratings, slots, in_slots, n_blocks, most_slots > 1)
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         if not self.n_blocks:
@@ -61,7 +65,6 @@ class TrainingSet:
             empty = (self.slots[side].select(f"{side}_id", "n_train", no_factors) for side in SIDES)
             return FactorModel(*empty, settings)
         spark = self.ratings.sparkSession
-        checkpoint_root(spark)
         fitted = ALS(
             userCol="customer_slot",
             itemCol="movie_slot",
@@ -71,7 +74,7 @@ class TrainingSet:
             seed=settings.seed,
             numUserBlocks=self.n_blocks,
             numItemBlocks=self.n_blocks,
-        ).fit(self._in_slots())
+        ).fit(self.in_slots)
         by_slot = {"customer": fitted.userFactors, "movie": fitted.itemFactors}
 
         def under_own_ids(side: str) -> DataFrame:
@@ -84,14 +87,6 @@ class TrainingSet:
         customers, movies = (side.drop("first_slot", "n_slots") for side in (customers, movies))
         return FactorModel(customers, movies, settings)
 
-    def _in_slots(self) -> DataFrame:
-        rows = self.ratings.withColumn("origin", F.spark_partition_id())
-        for side in SIDES:
-            share = hash_bucket(F.col("n_slots"), *PAIR, "origin")
-            slot = (F.col("first_slot") + share * NUMBERING_BUCKETS).alias(f"{side}_slot")
-            rows = look_up(rows, self.slots[side], f"{side}_id").select(*rows.columns, slot)
-        return rows.select("customer_slot", "movie_slot", "rating")
-
     def _reunite(
         self, customers: DataFrame, movies: DataFrame, settings: AlsSettings
     ) -> tuple[DataFrame, DataFrame]:
@@ -119,10 +114,19 @@ def _assign_slots(ratings: DataFrame, side: str, rows_per_slot: int) -> DataFram
     gives the same numbers however the ratings are stored.
     """
     key = f"{side}_id"
-    counted = ratings.groupBy(key).agg(
-        F.count("*").alias("n_train"), F.ceil(F.count("*") / rows_per_slot).alias("n_slots")
-    )
+    n_slots = F.least(F.ceil(F.count("*") / rows_per_slot), F.lit(MAX_BLOCKS))
+    counted = ratings.groupBy(key).agg(F.count("*").alias("n_train"), n_slots.alias("n_slots"))
     bucket = hash_bucket(NUMBERING_BUCKETS, key)
     so_far = Window.partitionBy(bucket).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     first_slot = (F.sum("n_slots").over(so_far) - F.col("n_slots")) * NUMBERING_BUCKETS + bucket
     return materialize(counted.withColumn("first_slot", first_slot), f"{side}-slots")
+
+
+def _in_slots(ratings: DataFrame, slots: dict[str, DataFrame]) -> DataFrame:
+    """The ratings under slot numbers. The input partition spreads even identical rows."""
+    rows = ratings.withColumn("origin", F.spark_partition_id())
+    for side in SIDES:
+        share = hash_bucket(F.col("n_slots"), *PAIR, "origin")
+        slot = (F.col("first_slot") + share * NUMBERING_BUCKETS).alias(f"{side}_slot")
+        rows = look_up(rows, slots[side], f"{side}_id").select(*rows.columns, slot)
+    return rows.select("customer_slot", "movie_slot", "rating")

@@ -11,12 +11,15 @@ from starmill.storage.scratch import LoopState, cached, materialize
 
 def baseline_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     """Holdout RMSE of four mean-based predictors, on the test rows that a model could score."""
-    scored = test.select(*PAIR, "rating")
-    for side in ("customer", "movie"):
-        means = train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean"))
-        scored = look_up(scored, measured(means), f"{side}_id")
-    scored = scored.withColumn("global_mean", train.agg(F.avg("rating")).scalar()).withColumn(
-        "both_means", F.col("movie_mean") + F.col("customer_mean") - F.col("global_mean")
+    by_customer = train.groupBy("customer_id").agg(F.avg("rating").alias("customer_mean"))
+    by_movie = measured(
+        train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"), F.count("*").alias("n"))
+    )
+    global_mean = by_movie.agg(F.expr("sum(n * movie_mean) / sum(n)")).scalar()
+    scored = (
+        look_up(look_up(test, measured(by_customer), "customer_id"), by_movie, "movie_id")
+        .withColumn("global_mean", global_mean)
+        .withColumn("both_means", F.expr("movie_mean + customer_mean - global_mean"))
     )
     baselines = ["global_mean", "movie_mean", "customer_mean", "both_means"]
     errors = scored.agg(F.count("*").alias("n"), *(rmse(name).alias(name) for name in baselines))

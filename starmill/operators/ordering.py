@@ -38,9 +38,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str])
 
 
 def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
-    """The first `n` rows of a table, with `rank` from 1. The window sees only those rows."""
-    best = rows.orderBy(*order).limit(max(n, 0))
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    """The first `n` rows of a table, with `rank` from 1. Only those meet in one task."""
+    best = rows.orderBy(*order).limit(max(n, 0)).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def with_row_index(rows: DataFrame, order: Order, name: str = "row_idx") -> DataFrame:

@@ -1,5 +1,7 @@
 """Session set-up, and running independent Spark jobs side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +16,9 @@ MAX_CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_lock = threading.Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -24,6 +29,7 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.maxConcurrentOutputFileWriters": "8",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -33,15 +39,24 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Give settings a value for the length of a block, unless the session has its own."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
+    """Give settings a value for the length of a block, unless the session has its own.
+
+    Jobs in several threads share a session, so a value stays until the last of them has left.
+    """
+    with _lock:
+        borrowed = [k for k in defaults if _borrowers[spark, k] or spark.conf.get(k, None) is None]
+        for key in borrowed:
+            _borrowers[spark, key] += 1
+            spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        with _lock:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def map_concurrently(

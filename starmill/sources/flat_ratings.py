@@ -1,7 +1,5 @@
 """Flat rating files: headerless `movie,customer,rating,date` lines, or the same as Parquet."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from starmill.functions.parsing import parse_fields, unpadded
 from starmill.schemas import TABLES
 from starmill.sources import text_files
 from starmill.sources.rating_blocks import DATA_FIELDS, attach_headers
-from starmill.sources.tables import write_partitioned
 from starmill.storage.published import PublishedFolder
 
 FLAT_FIELDS = {"movie_id": "bigint", **DATA_FIELDS}
@@ -35,17 +32,16 @@ def flatten_block_files(spark: SparkSession, paths: text_files.Paths, output: st
     with text_files.stable_splits(spark):
         lines = attach_headers(text_files.read_lines(spark, paths))
         flat_line = F.concat_ws(",", F.coalesce("header", F.lit("")), "line")
-        flat = lines.select("file_name", flat_line)
-        write = partial(write_partitioned, flat, "file_name", "text")
-        return PublishedFolder(spark, output).publish(write)
+        writer = lines.select("file_name", flat_line).write.partitionBy("file_name")
+        return PublishedFolder(spark, output).publish(writer.text)
 
 
 def export_ratings(ratings: DataFrame, output: str, file_format: str = "parquet") -> None:
     """Publish the ratings with one folder per shard, replacing an earlier export."""
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"file_format must be one of {EXPORT_FORMATS}, not {file_format!r}")
-    write = partial(write_partitioned, ratings.select(*FLAT_FIELDS, "shard"), "shard", file_format)
-    PublishedFolder(ratings.sparkSession, output).publish(write, file_format=file_format)
+    writer = ratings.select(*FLAT_FIELDS, "shard").write.partitionBy("shard").format(file_format)
+    PublishedFolder(ratings.sparkSession, output).publish(writer.save, file_format=file_format)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmill.schemas import TABLES
-from starmill.session import default_settings
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -30,15 +29,6 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def write_partitioned(rows: DataFrame, column: str, file_format: str, folder: str) -> None:
-    """Write a new folder with a subfolder per value of `column`.
-
-    A task meets few values, so it keeps a file open for each instead of sorting its rows first.
-    """
-    with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
-        rows.write.partitionBy(column).format(file_format).save(folder)
-
-
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A small table from Python values. Arrow hands it over without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -144,6 +144,12 @@ def test_segments_are_tight_and_numbered_by_size(fitted):
     assert np.mean(nearest == segments) >= 0.95
 
 
+def test_fewer_distinct_tastes_than_segments(spark):
+    model = fit_model(local_table(spark, [(1, 1, 2), (2, 1, 5), (3, 1, 5)], PAIR_RATINGS))
+    segments = taste_segments(model).select("customer_id", "segment")
+    assert dict(rows(segments)) == {1: 2, 2: 1, 3: 1}
+
+
 @pytest.mark.parametrize(
     "query, expected",
     [
