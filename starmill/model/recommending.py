@@ -57,8 +57,7 @@ def answer_requests(model: FactorModel, seen: DataFrame, requests: DataFrame) ->
     """
     wanted = F.coalesce("n_wanted", F.lit(LIST_LENGTH)).alias("wanted")
     asked = requests.select("request_id", "customer_id", wanted).where("wanted > 0")
-    lengths = asked.select("customer_id", "wanted").distinct()
-    longest = lengths.groupBy("customer_id").agg(F.max("wanted").alias("wanted"))
+    longest = asked.groupBy("customer_id").agg(F.max("wanted").alias("wanted"))
     # A list cannot outgrow the catalogue, and as one array it meets each request only once.
     entries = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "prediction")))
     by_customer = recommend_to_some(model, seen, longest).groupBy("customer_id")
@@ -102,7 +101,7 @@ def recommend_from_shortlist(
 ) -> DataFrame:
     """Near-best lists for every customer, scoring only the movies that can make a list at all.
 
-    About `miss_rate` of the entries at most differ from the exact lists. A customer who has seen
+    At most about `miss_rate` of the entries differ from the exact lists. A customer who has seen
     so much of the shortlist that fewer than `n` movies are left is scored against all movies.
     """
     shortlist = _shortlist(model, seen, n, miss_rate, panel_size)

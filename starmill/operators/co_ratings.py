@@ -75,10 +75,9 @@ def _stripe_sums(
     rating_of = list_values(shard["ratings"])
     row_ends = np.cumsum(list_lengths(shard["movies"]))
     in_stripe = np.isin(movies, np.sort(movies)[stripe::n_stripes])
-    cells = np.flatnonzero(in_stripe[movie_of])
-    spans = np.stack([cells, row_ends[np.searchsorted(row_ends, cells, side="right")]])
-    spans = spans[:, np.argsort(movie_of[cells], kind="stable")]
-    for own, end in np.hsplit(spans, np.flatnonzero(np.diff(movie_of[spans[0]])) + 1):
+    for own in _cells_of_each_movie(movie_of, in_stripe):
+        # A rater's later movies are the cells from this one to the end of the rater's row.
+        end = row_ends[np.searchsorted(row_ends, own, side="right")]
         n_later = end - own - 1
         later = np.arange(n_later.sum()) + np.repeat(end - np.cumsum(n_later), n_later)
         partner_of = movie_of[later].astype(np.intp)
@@ -100,6 +99,12 @@ def _stripe_sums(
         yield pa.record_batch(totals)
 
 
+def _cells_of_each_movie(movie_of: np.ndarray, is_wanted: np.ndarray) -> list[np.ndarray]:
+    cells = np.flatnonzero(is_wanted[movie_of])
+    cells = cells[np.argsort(movie_of[cells], kind="stable")]
+    return np.split(cells, np.flatnonzero(np.diff(movie_of[cells])) + 1)
+
+
 def _in_large_batches(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, n_rows = [], 0
     for piece in pieces:

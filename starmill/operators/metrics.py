@@ -131,7 +131,7 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), k: int = 10) -> D
             (F.max("rating") >= LIKED_STARS).alias("is_liked"),
         )
     )
-    # Counting `prediction` keeps both uses of `movies` alike, so they share one scan and shuffle.
+    # Both uses of `movies` need the same columns, so they share one scan and one shuffle.
     liked = movies.where("is_liked").groupBy(*customer).agg(F.count("prediction").alias("n_liked"))
     hits = (
         top_per_group(movies, customer, [F.desc("prediction"), "movie_id"], k)

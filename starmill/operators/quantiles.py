@@ -4,6 +4,9 @@ Spark's `percentile` gathers all distinct values of a group in one place. Here a
 which bin holds each wanted position, and only that bin is looked at again, more finely, until
 the position's value is known. Each pass is a scan that shuffles nothing but bin counts, and each
 narrows the search 16,384-fold, so two or three passes settle most data.
+
+A search is a row that says: the value at `position` of this group's sorted values lies between
+`low` and `high`, and `low` stands at position `start`.
 """
 
 from collections.abc import Mapping

@@ -17,7 +17,8 @@ from starmill.functions.buckets import DEFAULT_SEED, each_number, hash_bucket
 from starmill.operators.joins import fan_out, look_up
 from starmill.storage.scratch import materialize
 
-HASHES_PER_BAND = 7
+# Roughly how similar two unrelated customers are, just from having rated popular movies.
+CHANCE_SIMILARITY = 0.2
 MEMBERS_PER_TILE = 500
 
 
@@ -26,22 +27,21 @@ def near_duplicate_customers(
     threshold: float = 0.7,
     min_movies: int = 20,
     miss_rate: float = 0.02,
-    hashes_per_band: int = HASHES_PER_BAND,
     members_per_tile: int = MEMBERS_PER_TILE,
 ) -> DataFrame:
     """Pairs of customers whose sets of movies have a Jaccard similarity of at least `threshold`.
 
     Reported figures are exact. A pair right at the threshold is missed with probability
-    `miss_rate`, and a closer one far more rarely. A low threshold wants fewer hashes per band.
+    `miss_rate`, and a closer one far more rarely.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
-    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes_per_band)))
     customers = materialize(_customer_histories(ratings, min_movies), "histories")
     distinct = customers.groupBy("history").agg(
         F.first("movies").alias("movies"), _tiles(members_per_tile)
     )
     histories = materialize(distinct, "distinct-histories")
+    n_bands, hashes_per_band = _banding(histories.count(), threshold, miss_rate)
     candidates = _sharing_a_band(histories, n_bands, hashes_per_band, members_per_tile)
     compared = _verified(materialize(candidates, "candidates"), histories)
     identical = histories.selectExpr(
@@ -64,6 +64,13 @@ def _customer_histories(ratings: DataFrame, min_movies: int) -> DataFrame:
     )
 
 
+def _banding(n_histories: int, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """Bands and hashes per band. Bands lengthen with the data, which keeps chance matches rare."""
+    hashes_per_band = max(4, math.ceil(math.log(n_histories + 1, 1 / CHANCE_SIMILARITY)))
+    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes_per_band)))
+    return n_bands, hashes_per_band
+
+
 def _sharing_a_band(
     histories: DataFrame, n_bands: int, hashes_per_band: int, members_per_tile: int
 ) -> DataFrame:
@@ -107,14 +114,15 @@ def _customer_pairs(similar: DataFrame, customers: DataFrame, histories: DataFra
     """Expand pairs of histories into pairs of the customers who have them, tile by tile."""
     members = look_up(customers.drop("movies"), histories.drop("movies"), "history")
     tiles = {f"tile_{side}": each_number(0, F.col(f"tiles_{side}") - 1) for side in "ab"}
-    pairs = fan_out(similar.withColumns(tiles), "history_a", "history_b", *tiles)
+    pairs = similar.withColumns(tiles)
     for side in "ab":
         owners = members.select(
             F.col("history").alias(f"history_{side}"),
             hash_bucket(F.col("tiles"), "customer_id").alias(f"tile_{side}"),
             F.col("customer_id").alias(f"owner_{side}"),
         )
-        pairs = pairs.join(owners, [f"history_{side}", f"tile_{side}"])
+        tile = [f"history_{side}", f"tile_{side}"]
+        pairs = fan_out(pairs, *tile).join(owners, tile)
     return pairs.where("history_a != history_b OR owner_a < owner_b").select(
         F.least("owner_a", "owner_b").alias("customer_a"),
         F.greatest("owner_a", "owner_b").alias("customer_b"),

@@ -20,7 +20,8 @@ from starmill.functions.arrow import to_matrix
 from starmill.functions.buckets import hash_bucket
 from starmill.operators.ordering import top_per_group
 
-MAX_BLOCK_SIZE = 50_000
+MAX_VECTORS_PER_TILE = 100_000
+MAX_SCORES_PER_TILE = 200_000_000
 MIN_SCORES_PER_TILE = 2_000_000
 SCORES_PER_STEP = 250_000
 
@@ -36,7 +37,10 @@ _MATCHES = pa.schema(
 
 
 def best_matches(
-    seekers: DataFrame, targets: DataFrame, excluded: DataFrame, block_size: int = MAX_BLOCK_SIZE
+    seekers: DataFrame,
+    targets: DataFrame,
+    excluded: DataFrame,
+    scores_per_tile: int = MAX_SCORES_PER_TILE,
 ) -> DataFrame:
     """Each seeker's best targets as `seeker`, `rank`, `target`, `score`; ties to the lower target.
 
@@ -45,7 +49,7 @@ def best_matches(
     """
     n_seekers, longest = seekers.agg(F.count("*"), F.max("wanted")).first()
     cores = seekers.sparkSession.sparkContext.defaultParallelism
-    height, width = _grid_shape(n_seekers, targets.count(), block_size, cores)
+    height, width = _grid_shape(n_seekers, targets.count(), scores_per_tile, cores)
     row_start, column = hash_bucket(height, "seeker") * width, hash_bucket(width, "target")
     vector = F.col("vector").cast("array<float>")
     vectors = seekers.select(
@@ -68,13 +72,16 @@ def best_matches(
     return matches.drop("wanted")
 
 
-def _grid_shape(n_seekers: int, n_targets: int, block_size: int, cores: int) -> tuple[int, int]:
-    """Blocks per side. The longer side is cut further if cores would otherwise stand idle."""
-    height, width = (max(1, math.ceil(n / block_size)) for n in (n_seekers, n_targets))
-    n_tiles = min(cores, n_seekers * n_targets // MIN_SCORES_PER_TILE)
-    if n_seekers >= n_targets:
-        return max(height, n_tiles // width), width
-    return height, max(width, n_tiles // height)
+def _grid_shape(n_seekers: int, n_targets: int, tile_scores: int, cores: int) -> tuple[int, int]:
+    """Blocks of seekers and of targets. Tiles are near square, which copies the fewest vectors."""
+    n_scores = n_seekers * n_targets
+    if not n_scores:
+        return 1, 1
+    to_fit_memory = max(n_scores / tile_scores, (n_seekers + n_targets) / MAX_VECTORS_PER_TILE)
+    to_use_all_cores = min(cores, n_scores / MIN_SCORES_PER_TILE)
+    n_tiles = math.ceil(max(to_fit_memory, to_use_all_cores))
+    width = min(n_tiles, max(1, math.isqrt(n_tiles * n_targets // n_seekers)))
+    return math.ceil(n_tiles / width), width
 
 
 def _each_tile(first: Column, count: int, step: int) -> Column:
@@ -82,6 +89,7 @@ def _each_tile(first: Column, count: int, step: int) -> Column:
 
 
 def _best_in_tile(vectors: pa.Table, banned: pa.Table) -> pa.Table:
+    """`vectors` holds the tile's seekers, and its targets as the rows without `wanted`."""
     seekers = vectors.filter(pc.greater(vectors["wanted"], 0)).sort_by("wanted")
     targets = vectors.filter(vectors["wanted"].is_null()).sort_by("id")
     if not len(seekers) or not len(targets):

@@ -59,15 +59,19 @@ def profile_split_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_subsets(train=train, test=test)
 
 
-SPLIT_PROFILES_SQL = f"WITH {SPLIT_CTE} " + " UNION ALL ".join(
-    f"""
+def _profile_sql(subset: str, column: str) -> str:
+    number = "NULL::DOUBLE" if column == "movie_title" else column
+    return f"""
     SELECT '{subset}' AS subset, '{column}' AS column_name, count({column}) AS n,
         avg({number}) AS mean, stddev_samp({number}) AS stddev,
         min({column})::VARCHAR AS min_value, max({column})::VARCHAR AS max_value
     FROM {subset}"""
+
+
+SPLIT_PROFILES_SQL = f"WITH {SPLIT_CTE} " + " UNION ALL ".join(
+    _profile_sql(subset, column)
     for subset in ("train", "test")
     for column in ("movie_id", "customer_id", "rating", "release_year", "movie_title")
-    for number in ["NULL::DOUBLE" if column == "movie_title" else column]
 )
 
 

@@ -17,7 +17,7 @@ from starmill.session import map_concurrently
 from starmill.storage.filesystem import Folder
 
 VERSIONS_KEPT = 10
-SMALL_TABLE_BYTES = 256 * 2**20
+SMALL_TABLE_BYTES = 32 * 2**20
 MAX_PENDING_SHARE = 0.25
 
 

@@ -25,8 +25,8 @@ def seen(fitted) -> set:
     return set(sql_rows(fitted.data_dir, "SELECT customer_id, movie_id FROM ratings"))
 
 
-@pytest.mark.parametrize("block_size", [13, 1000])
-def test_best_matches_with_many_ties_in_any_tiling(spark, block_size):
+@pytest.mark.parametrize("scores_per_tile", [13**2, 1000**2])
+def test_best_matches_with_many_ties_in_any_tiling(spark, scores_per_tile):
     generator = np.random.default_rng(1)
     seekers = {2**40 + i: generator.integers(-2, 3, 3).astype(float) for i in range(30)}
     targets = {i - 20: generator.integers(-2, 3, 3).astype(float) for i in range(45)}
@@ -48,7 +48,7 @@ def test_best_matches_with_many_ties_in_any_tiling(spark, block_size):
             [*excluded * 2, (None, 1), (2**40 + 1, None), (5, 5), (2**40 + 1, 999)],
             "seeker bigint, target bigint",
         ),
-        block_size,
+        scores_per_tile,
     )
     everything = best_lists(seekers, targets, set(excluded), len(targets))
     assert sorted(rows(matches)) == [entry for entry in everything if entry[1] <= wanted[entry[0]]]

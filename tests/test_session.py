@@ -5,7 +5,7 @@ import pytest
 from starmill.session import default_settings, map_concurrently
 from tests.support import configured
 
-KEY = "spark.sql.maxConcurrentOutputFileWriters"
+KEY = "spark.sql.files.minPartitionNum"
 
 
 def test_a_default_never_overrides_the_session(spark):
