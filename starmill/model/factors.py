@@ -24,6 +24,10 @@ class AlsSettings:
     regularisation: float = 0.1
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self):
+        if min(self.rank, self.iterations, self.regularisation) <= 0:
+            raise ValueError(f"Rank, iterations and regularisation must be positive: {self}")
+
 
 @dataclass(frozen=True)
 class FactorModel:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions.arrow import to_lists, to_matrix
 from starmill.functions.vectors import vector_sum
-from starmill.model.factors import AlsSettings
+from starmill.model.factors import AlsSettings, FactorModel
 from starmill.operators.joins import look_up
+from starmill.storage.scratch import LoopState
 
 OTHER_ID = {"customer_id": "movie_id", "movie_id": "customer_id"}
 
@@ -53,3 +54,14 @@ def best_vectors(
     """`n_train` and `factors` per `key`, from the ratings whose other id is in `fixed`."""
     observed = look_up(ratings, fixed.select(OTHER_ID[key], "factors"), OTHER_ID[key])
     return normal_equations(observed, key, settings.rank).select(key, "n_train", solution(settings))
+
+
+def alternate(ratings: DataFrame, movies: DataFrame, settings: AlsSettings) -> FactorModel:
+    """Fit a model by solving customers and the rated `movies` in turn, from a seeded start."""
+    noise = (F.xxhash64("movie_id", F.lit(settings.seed), F.lit(i)) for i in range(settings.rank))
+    movies = movies.withColumn("factors", F.array(*(value / 2.0**63 for value in noise)))
+    customer_state, movie_state = (LoopState(ratings.sparkSession, "factors") for _ in range(2))
+    for _ in range(settings.iterations):
+        customers = customer_state.advance(best_vectors(ratings, "customer_id", movies, settings))
+        movies = movie_state.advance(best_vectors(ratings, "movie_id", customers, settings))
+    return FactorModel(customers, movies, settings)

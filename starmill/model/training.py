@@ -3,6 +3,9 @@
 MLlib takes only 32-bit ids, and it solves each id in a single task. So every id is given a small
 slot number first, and an id with too many ratings for one task gets several slots, each with a
 share of its ratings. Such an id gets its one final vector from an exact solve over all its ratings.
+
+Data with more ids than slot numbers, or more ratings than MLlib's in-memory blocks can hold, is
+fitted by the same method written as joins and aggregations, which is slower but has no such limit.
 """
 
 import math
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.buckets import hash_bucket
 from starmill.model.factors import SIDES, AlsSettings, FactorModel
-from starmill.model.least_squares import best_vectors
+from starmill.model.least_squares import alternate, best_vectors
 from starmill.operators.joins import look_up
 from starmill.operators.selection import PAIR
 from starmill.session import map_concurrently
@@ -25,6 +28,7 @@ ROWS_PER_SLOT = 1_500_000
 MIN_ROWS_PER_BLOCK = 40_000
 MAX_ROWS_PER_BLOCK = 10_000_000
 MAX_BLOCKS = 20_000
+MAX_SLOT = 2**31 - 1
 # A prime, so that slot numbers spread evenly over any number of ALS blocks.
 NUMBERING_BUCKETS = 4093
 
@@ -36,11 +40,11 @@ def fit_model(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> F
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings together with the slot numbers under which MLlib sees them."""
+    """Ratings and the slot numbers under which MLlib sees them, unless they are beyond it."""
 
     ratings: DataFrame
     slots: dict[str, DataFrame]
-    in_slots: DataFrame
+    in_slots: DataFrame | None
     n_blocks: int
     has_split_ids: bool
 
@@ -51,12 +55,14 @@ class TrainingSet:
         customers, movies = map_concurrently(
             ratings.sparkSession, lambda side: _assign_slots(ratings, side, rows_per_slot), SIDES
         )
-        sizes = customers.union(movies).agg(F.sum("n_train") / 2, F.max("n_slots"))
-        n_rows, most_slots = sizes.fillna(0).first()
+        last_slot = F.col("first_slot") + (F.col("n_slots") - 1) * NUMBERING_BUCKETS
+        sizes = [F.sum("n_train") / 2, F.max("n_slots"), F.max(last_slot)]
+        n_rows, most_slots, highest_slot = customers.union(movies).agg(*sizes).fillna(0).first()
         n_blocks = _count_blocks(n_rows, ratings.sparkSession.sparkContext.defaultParallelism)
         slots = {"customer": customers, "movie": movies}
+        within_mllib = highest_slot <= MAX_SLOT and n_blocks <= MAX_BLOCKS
         # Stored, because MLlib runs the plan of its input twice for every fit.
-        in_slots = materialize(_in_slots(ratings, slots), "training-rows")
+        in_slots = materialize(_in_slots(ratings, slots), "training-rows") if within_mllib else None
         return cls(ratings, slots, in_slots, n_blocks, most_slots > 1)
 
     def fit(self, settings: AlsSettings) -> FactorModel:
@@ -64,6 +70,8 @@ class TrainingSet:
             no_factors = F.lit(None).cast("array<float>").alias("factors")
             empty = (self.slots[side].select(f"{side}_id", "n_train", no_factors) for side in SIDES)
             return FactorModel(*empty, settings)
+        if self.in_slots is None:
+            return alternate(self.ratings, self.slots["movie"], settings)
         spark = self.ratings.sparkSession
         fitted = ALS(
             userCol="customer_slot",
@@ -104,7 +112,7 @@ def _count_blocks(n_rows: float, cores: int) -> int:
     """As few ALS blocks as cores and memory allow: a vector is sent to every block that uses it."""
     if n_rows < cores * MIN_ROWS_PER_BLOCK:
         return math.ceil(n_rows / MIN_ROWS_PER_BLOCK)
-    return min(MAX_BLOCKS, cores * math.ceil(n_rows / (cores * MAX_ROWS_PER_BLOCK)))
+    return cores * math.ceil(n_rows / (cores * MAX_ROWS_PER_BLOCK))
 
 
 def _assign_slots(ratings: DataFrame, side: str, rows_per_slot: int) -> DataFrame:

@@ -21,7 +21,23 @@ from starmill.streaming.loading import BlockFileLoader, EventIngest, LatestRatin
 from starmill.streaming.serving import LiveModel, ModelError, RequestAnswers
 from starmill.streaming.sessions import RatingSessions
 from tests import brute_force
-from tests.support import assert_same_table, bag, rows, run_duckdb, sql_rows, table, write_table
+from tests.support import (
+    assert_same_table,
+    bag,
+    configured,
+    rows,
+    run_duckdb,
+    sql_rows,
+    table,
+    write_table,
+)
+
+
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every restart opens a state store per partition."""
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
 
 
 def stop_during_a_batch(job, stream, after_storing: bool) -> None:

@@ -57,10 +57,14 @@ def test_a_saved_model_comes_back_unchanged(spark, fitted, tmp_path):
     assert sorted(rows(loaded.vectors())) == sorted(rows(fitted.model.vectors()))
 
 
-def test_heavy_ids_are_split_for_training_and_solved_whole(spark, small_dir):
+@pytest.mark.parametrize("beyond_mllib", [False, True])
+def test_heavy_ids_are_solved_whole_on_either_route(spark, small_dir, monkeypatch, beyond_mllib):
+    if beyond_mllib:
+        monkeypatch.setattr("starmill.model.training.MAX_SLOT", 100)
     train, test = read_split(spark, small_dir)
     training_set = TrainingSet.prepare(train, rows_per_slot=500)
     assert training_set.has_split_ids
+    assert (training_set.in_slots is None) == beyond_mllib
     model = training_set.fit(AlsSettings())
     train_rows, test_rows = brute_force.split(usable_rows(small_dir))
     customers, movies = brute_force.vectors_of(model)
