@@ -46,6 +46,7 @@ def attach_headers(lines: DataFrame) -> DataFrame:
     marked = lines.select("path", "offset", unpadded("text").alias("line")).withColumn(
         "header", F.when(is_header, F.substring_index(line, ":", 1))
     )
+    # The result depends on neighbouring rows, so Spark must not move a filter in front of it.
     pass_down = F.arrow_udf(_pass_headers_down, "string").asNondeterministic()
     filled = marked.select(_split_key(), "line", pass_down(_split_key(), "header").alias("header"))
     data_lines = filled.where((line != "") & ~is_header)

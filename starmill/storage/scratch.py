@@ -24,12 +24,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    # MLlib checkpoints through the context, so the context needs to know a folder too.
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="starmill-"))
-    return context.getCheckpointDir()
+    if not shared:
+        return context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/starmill-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -82,6 +82,12 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_the_sessions_setting_names_the_checkpoint_folder():
+    context = SimpleNamespace(applicationId="app-1", getCheckpointDir=lambda: "file:/elsewhere")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/shared/"})
+    assert checkpoint_root(session) == "hdfs:/shared/starmill-app-1"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
