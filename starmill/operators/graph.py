@@ -45,7 +45,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     lowest_movies = links.groupBy("customer_id").agg(F.min("movie_id").alias("low"))
     anchors = materialize(lowest_movies, "anchors")
     edges = look_up(links, anchors, "customer_id").select(F.col("movie_id").alias("high"), "low")
-    roots = _roots(edges.distinct()).withColumnRenamed("low", "component_id")
+    roots = component_roots(edges.distinct()).withColumnRenamed("low", "component_id")
     members = both_sides(
         look_up(anchors.withColumnRenamed("low", "high"), roots, "high").drop("high"),
         roots.withColumnRenamed("high", "movie_id"),
@@ -60,13 +60,13 @@ def _degrees(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(key).agg(F.count("*").alias("n_links"))
 
 
-def _roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """Rewire edges (`high` >= `low`) until each node's only `low` is its component's lowest node.
 
     This alternates the two star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). They shorten a chain geometrically and never increase the number of edges.
     """
-    given = materialize(edges, "movie-graph")
+    given = materialize(edges, "edges")
     state = LoopState(edges.sparkSession, "components")
     edges = given.where("high != low")
     while not _are_stars(edges):

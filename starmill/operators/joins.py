@@ -69,7 +69,7 @@ def salted_join(
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply. Spark would pack them by their present size."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def _heavy_keys(facts: DataFrame, keys: list[str], min_rows_per_salt: int) -> pa.Table:
@@ -80,11 +80,11 @@ def _heavy_keys(facts: DataFrame, keys: list[str], min_rows_per_salt: int) -> pa
     """
     fraction = min(1.0, PROBES_PER_SALT / min_rows_per_salt)
     sizes = facts.select(*keys).sample(fraction, DEFAULT_SEED).groupBy(*keys).count()
-    fair_share = sizes.agg(F.sum("count") / (SALTS_PER_PARTITION * _shuffle_partitions(facts)))
+    fair_share = sizes.agg(F.sum("count") / (SALTS_PER_PARTITION * shuffle_partitions(facts)))
     salts = F.ceil(F.col("count") / F.greatest(fair_share.scalar(), F.lit(PROBES_PER_SALT)))
     needs = sizes.select(F.struct(*keys).alias("_heavy"), salts.alias("_salts"))
     return needs.where(F.col("_salts") > 1).toArrow()
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

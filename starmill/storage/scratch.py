@@ -56,9 +56,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard_own(keep=set())
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **write_options: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label), **write_options)
 
 
 class LoopState:
@@ -86,6 +86,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, **write_options: str) -> DataFrame:
+    rows.write.options(**write_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
