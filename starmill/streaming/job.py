@@ -26,10 +26,14 @@ _STATE_ON_DISK = {
 
 
 class StreamJob(ABC):
-    """A streaming query whose batches are applied to the published table `table`."""
+    """A streaming query whose batches are applied to the published table `table`.
+
+    Reading a batch is what commits its state. A job may turn `needs_full_read` off if it has no
+    state, or if its `apply` always reads the whole batch exactly once.
+    """
 
     output_mode = "append"
-    is_stateful = True
+    needs_full_read = True
 
     def __init__(self, output: str, table: PublishedTable):
         self.output = output
@@ -70,10 +74,9 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            if not self.is_stateful:
+            if not self.needs_full_read:
                 self.apply(batch, batch_id)
                 return
-            # Reading a batch is what commits its state, so read it once in full, even on a replay.
             with cached(batch):
                 batch.count()
                 self.apply(batch, batch_id)

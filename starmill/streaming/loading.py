@@ -18,7 +18,7 @@ class BlockFileLoader(StreamJob):
     A file must appear whole, so write it elsewhere and move it into the watched folder.
     """
 
-    is_stateful = False
+    needs_full_read = False
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(output, PublishedTable(spark, f"{output}/ratings"))
@@ -55,7 +55,7 @@ class LatestRatings(StreamJob):
     A redelivered event can at most tie with itself, so no state is needed to recognise it.
     """
 
-    is_stateful = False
+    needs_full_read = False
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(output, MergedTable(spark, f"{output}/latest", self._newest))
