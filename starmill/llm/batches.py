@@ -146,17 +146,23 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where runs of words start and end in their texts, in code points."""
-        if not len(first):
-            return first, last
+    def code_points(self, text: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """Offsets into `data` as positions in their texts, counted in code points."""
+        if not len(offset):
+            return offset
         trailing = np.flatnonzero(self.data & 0xC0 == 0x80)
-        origin = self.text_starts[np.searchsorted(self.bounds, first, "right") - 1]
-        origin, start, end = (
-            offset - np.searchsorted(trailing, offset)
-            for offset in (origin, self.starts[first], self.ends[last])
-        )
-        return start - origin, end - origin
+        origin = self.text_starts[text]
+        skipped = np.searchsorted(trailing, offset) - np.searchsorted(trailing, origin)
+        return offset - origin - skipped
+
+    def lists_per_text(self, text: np.ndarray, **fields: pa.Array | np.ndarray) -> pa.Array:
+        """Records that are ordered by their `text`, as one list of structs for each text."""
+        bounds = np.searchsorted(text, np.arange(len(self.bounds))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, structs(**fields))
+
+
+def structs(**fields: pa.Array | np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _classify(data: np.ndarray, table: bytes) -> np.ndarray:

@@ -5,12 +5,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import exact_dedup, licences, packing, sharding
+from starmill.llm import exact_dedup, licences, near_dedup, packing, pii, sharding, toxicity
 from starmill.llm.columns import text_or_empty
+from starmill.llm.minhash import Similarity
+from starmill.llm.pii_patterns import PATTERN_KINDS
+from starmill.llm.toxicity_training import fit_toxicity
 from starmill.storage.scratch import scratch_folder
 
 END_OF_DOCUMENT = 2
 N_SHARDS = 40
+NEAR_COPIES = Similarity(threshold=0.85, shingle_words=3)
 
 # The phrases whose places the licence report counts, by label.
 BASE_PHRASES = {
@@ -85,5 +89,53 @@ def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and its toxic passages."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "toxic_passages",
+    )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the pattern matches."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    matches = F.filter("pii", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("bigint")
+
+    def joined(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return pii.find_pii(docs, pii.bootstrap_tagger(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(joined(matches), 256).alias("base_sha256"),
+        joined(F.col("pii")).alias("spans"),
+    )
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of texts linked by 85% of their three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicate_components(docs, NEAR_COPIES)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _listed(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values)), ",")
