@@ -5,15 +5,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import exact_dedup, licences, near_dedup, packing, pii, sharding, toxicity
+from starmill.llm import (
+    exact_dedup,
+    extraction,
+    licences,
+    near_dedup,
+    neighbours,
+    packing,
+    pieces,
+    pii,
+    sharding,
+    toxicity,
+)
 from starmill.llm.columns import text_or_empty
 from starmill.llm.minhash import Similarity
 from starmill.llm.pii_patterns import PATTERN_KINDS
 from starmill.llm.toxicity_training import fit_toxicity
-from starmill.storage.scratch import scratch_folder
+from starmill.storage.scratch import materialize, scratch_folder
 
 END_OF_DOCUMENT = 2
 N_SHARDS = 40
+QUERY_STRIDE = 100
 NEAR_COPIES = Similarity(threshold=0.85, shingle_words=3)
 
 # The phrases whose places the licence report counts, by label.
@@ -62,6 +74,19 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    index = materialize(neighbours.build_index(embeddings), "index")
+    return neighbours.search(index, embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    texts = extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def report_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences and best score, and the places of the three base phrases."""
     base = [licences.Notice(label, f"{{{phrase}}}") for label, phrase in BASE_PHRASES.items()]
@@ -133,6 +158,19 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_components(docs, NEAR_COPIES)
 
 
+def encode_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    codec = pieces.PieceCodec(tokenizer_file("piece_bpe_32k.model"))
+    return pieces.round_trip(docs, codec).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("bigint").alias("n_pieces"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == text_or_empty()).alias("round_trip"),
+    )
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
