@@ -22,7 +22,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of texts linked by 80% of their five-word shingles. Wordless ones stay."""
+    """Keep the smallest id of texts linked by 80% of five-word shingles. Wordless ones stay."""
     return near_dedup.drop_near_copies(docs)
 
 

@@ -78,6 +78,7 @@ class ExactDeduplicator(StreamJob):
         arrivals = self._spark.read.schema(batch.schema).parquet(log)
         paired = materialize(look_up(arrivals, originals, "digest"), "paired")
         self.table.append(self._verified(paired), batch_id)
+        self._arrivals.discard_own(keep=set())
 
     def result(self) -> DataFrame:
         """A row per document so far: `doc_id`, `keep_id`, `group_size`, `kept`, `digest`, locator.
@@ -106,7 +107,7 @@ class ExactDeduplicator(StreamJob):
         hits = paired.where(is_hit)
         wanted = hits.select(F.inline(F.array(F.struct(*LOCATOR), "original")))
         texts = materialize(self._fetch(wanted), "texts")
-        originals = texts.select(F.struct(*LOCATOR).alias("original"), F.col("content").alias("was"))
+        originals = texts.select(F.struct(*LOCATOR), "content").toDF("original", "was")
         compared = look_up(hits, originals, "original", "left").join(texts, [*LOCATOR], "left")
         variant = (
             F.when(F.col("content") == F.col("was"), "")

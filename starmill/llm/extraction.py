@@ -70,7 +70,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Per row of `page_id`, `url` and `html`: `page_id`, `url` and the main `text` of the whole page.
+    """The `page_id` and `url` of every row, with the main `text` of its whole `html`.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds. `templates` default to those of `pages` themselves. A page without a host

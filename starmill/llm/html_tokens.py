@@ -20,8 +20,8 @@ _BOXES = set("body center div form main section td".split())
 _PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _BLOCKS = _BOXES.union(
     _PROSE,
-    "address article aside caption dd details dialog dl dt fieldset figcaption figure footer header "
-    "hgroup html li menu nav ol summary table tbody tfoot th thead tr ul".split(),
+    "address article aside caption dd details dialog dl dt fieldset figcaption figure footer "
+    "header hgroup html li menu nav ol summary table tbody tfoot th thead tr ul".split(),
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag closes, innermost first.
@@ -106,6 +106,10 @@ class _Page:
         self._size = self._landmarks = 0
 
     def add_text(self, text: str) -> None:
+        """Extend the current block, unless the text is inline furniture within it."""
+        owner = self._top.furniture
+        if owner and owner.tag not in _BLOCKS and owner.role == self._top.role:
+            return
         self._pieces.append(unescape(text))
         if self._open["a"]:
             self._links.append(self._pieces[-1].strip())

@@ -34,14 +34,16 @@ def near_duplicate_components(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     sketched = sketch(similarity.shingle_words, similarity.n_hashes()).alias("sketch")
-    sketches = materialize(texts.select("doc_id", sketched).select("doc_id", "sketch.*"), "sketches")
+    sketches = texts.select("doc_id", sketched).select("doc_id", "sketch.*")
+    sketches = materialize(sketches, "sketches")
     sets = materialize(_distinct_sets(sketches), "sets")
     members = _bucket_members(sets, similarity)
     crowd = keep_listed(texts, members, ["doc_id"]).distinct()
     crowd = materialize(crowd.withColumn("signature", sketched["signature"]), "crowd")
 
     def links_in(groups: DataFrame) -> DataFrame:
-        return confirmed_links(materialize(groups, "groups"), crowd, similarity, documents_per_block)
+        stored = materialize(groups, "groups")
+        return confirmed_links(stored, crowd, similarity, documents_per_block)
 
     roots = component_roots(links_in(_stars(members)))
     roots = component_roots(links_in(_unsettled(members, roots)).union(roots))
@@ -81,8 +83,8 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     banded = sets.select("doc_id", "n_shingles", keys)
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     company = F.sum("size").over(Window.partitionBy("doc_id"))
-    members = look_up(banded, materialize(shared, "buckets"), "bucket").withColumn("company", company)
-    members = materialize(members, "members")
+    members = look_up(banded, materialize(shared, "buckets"), "bucket")
+    members = materialize(members.withColumn("company", company), "members")
     leader = F.max_by("doc_id", F.struct("company", "doc_id")).alias("leader")
     leaders = measured(members.groupBy("bucket").agg(leader))
     return materialize(look_up(members.drop("company"), leaders, "bucket"), "members")
@@ -118,5 +120,5 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("group", F.col("largest.component").alias("largest"))
     )
-    is_probe = F.col("component") != F.col("largest")
-    return look_up(placed, measured(mixed), "group").withColumn("is_probe", is_probe).drop("largest")
+    is_probe = (F.col("component") != F.col("largest")).alias("is_probe")
+    return look_up(placed, measured(mixed), "group").select(*placed.columns, is_probe)

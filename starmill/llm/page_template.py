@@ -56,7 +56,7 @@ class Template:
                 reached[number] = rank
 
     def slots(self, roles: Sequence[int], kinds: Sequence[int], sizes: Sequence[int]) -> list[Slot]:
-        """The page's nested slots. A box that the template does not know has one if it is single."""
+        """The page's nested slots. A box outside the template has one if it occurs once."""
         counts, seen = Counter(roles), Counter()
         slots = [Slot(0, 0, len(roles))]
         stack = [(slots[0], 1.0, False)]
@@ -93,7 +93,7 @@ class Template:
         heaviest = max(slots, key=lambda slot: slot.weight).key
         main = next((key for key in self._main_slots if key in present), heaviest)
         extents = [slot.article or slot for slot in slots if slot.key == main]
-        inside = {i for start, end in {(e.start, e.end) for e in extents} for i in range(start, end)}
+        inside = set().union(*{range(extent.start, extent.end) for extent in extents})
         data = [i for i, kind in enumerate(kinds) if kind >= TEXT and roles[i] not in self._place]
         blocks = [i for i in data if i in inside]
         if blocks and all(kinds[i] != HEADLINE for i in blocks):

@@ -133,7 +133,8 @@ def _annotated_labels(words: Words, examples: Sequence[Example]) -> np.ndarray:
         for kind, start, end in example.spans
     ]
     text = words.text_of_word()
-    starts, ends = (origins[text] + words.code_points(text, at) for at in (words.starts, words.ends))
+    starts = origins[text] + words.code_points(text, words.starts)
+    ends = origins[text] + words.code_points(text, words.ends)
     return label_tokens(starts, ends, np.array(spans, np.int64).reshape(-1, 3))
 
 
@@ -146,5 +147,6 @@ def _cue_words(words: Words, labels: np.ndarray) -> pa.Array:
     plain = np.flatnonzero(labels == 0)
     codes = lower.indices.to_numpy()[words.codes[plain]]
     precedes = np.any([labels.take(plain + ahead, mode="clip") for ahead in (1, 2, 3)], axis=0)
-    seen, near = (np.bincount(codes, weights, len(lower.dictionary)) for weights in (None, precedes))
+    seen = np.bincount(codes, minlength=len(lower.dictionary))
+    near = np.bincount(codes, precedes, len(seen))
     return lower.dictionary.filter((near >= _MIN_CUE_COUNT) & (near >= _MIN_CUE_SHARE * seen))

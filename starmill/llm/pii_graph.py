@@ -87,7 +87,7 @@ def build_graph(texts: pa.Array, vocabulary: pa.Array) -> TokenGraph:
     edges, n_repeats = _skip_edges(words, nodes, family[nodes], shape)
     # However often a token is repeated, its form counts once, and so does each distinct cue.
     values = [
-        *(_once_each(family[nodes], row, cue < len(vocabulary)) for row, cue in zip(features, cues)),
+        *(_once_each(family[nodes], *rows) for rows in zip(features, cues < len(vocabulary))),
         *[1 / n_repeats] * len(forms),
     ]
 
@@ -104,7 +104,8 @@ def build_graph(texts: pa.Array, vocabulary: pa.Array) -> TokenGraph:
 def label_tokens(starts: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """Each token's label from rows of label, start and end. The earlier of two spans wins."""
     labels = np.zeros(len(starts), np.int64)
-    firsts, stops = np.searchsorted(ends, spans[:, 1], "right"), np.searchsorted(starts, spans[:, 2])
+    firsts = np.searchsorted(ends, spans[:, 1], "right")
+    stops = np.searchsorted(starts, spans[:, 2])
     for label, first, stop in zip(spans[::-1, 0], firsts[::-1], stops[::-1]):
         labels[first:stop] = label
     return labels

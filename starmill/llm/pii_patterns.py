@@ -37,7 +37,7 @@ PATTERN_KINDS = tuple(_PATTERNS)
 
 
 def pattern_spans(text: bytes) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end in bytes of the leftmost non-overlapping matches that pass their check."""
+    """Kind, start and end in bytes of the leftmost non-overlapping matches that are valid."""
     for kind, (needed, pattern, is_valid) in _PATTERNS.items():
         if needed in text:
             for match in re.finditer(pattern, text):

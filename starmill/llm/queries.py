@@ -1,6 +1,10 @@
-"""Ready-made corpus queries, each a function of `(spark, data_dir)` over a whole table."""
+"""Ready-made corpus queries, each a function of `(spark, data_dir)` over a whole table.
+
+A constant ending in `_SQL` states the same result in DuckDB SQL, and the tests compare the two.
+"""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +118,17 @@ def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+_LOWERED_CTE = f"""lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents)"""
+
+EXACT_COPY_GROUPS_SQL = f"""
+WITH {_LOWERED_CTE}
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = keep_id AS kept, sha256(text) AS text_sha256
+FROM lowered WINDOW copies AS (PARTITION BY text)"""
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A model of the labelled documents that are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
@@ -158,6 +173,27 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_components(docs, NEAR_COPIES)
 
 
+NEAR_COPY_COMPONENTS_SQL = rf"""
+WITH RECURSIVE {_LOWERED_CTE},
+worded AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered),
+sets AS (
+    SELECT doc_id, list_distinct([
+        concat_ws(' ', words[i], words[i + 1], words[i + 2])
+        FOR i IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))]) AS shingles
+    FROM worded),
+postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM postings a JOIN postings b USING (shingle) GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached(doc_id, node) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT doc_id, other FROM reached JOIN links ON node = one)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(node) AS component_id FROM reached GROUP BY ALL) USING (doc_id)
+"""
+
+
 def encode_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -84,9 +84,10 @@ class Lexicon:
         others_before = positions - positions[0] - np.arange(len(positions))
         after = np.cumsum(scores) + self.background * others_before
         chance = math.log(self.k * n_tokens)
+        segments = maximal_segments((after - scores).tolist(), after.tolist())
         return [
             (positions[first], positions[last], high - low, high - low - chance)
-            for first, last, low, high in maximal_segments((after - scores).tolist(), after.tolist())
+            for first, last, low, high in segments
             if chance - (high - low) <= math.log(MAX_E_VALUE)
         ]
 

@@ -59,8 +59,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").withColumn("fold", hash_bucket(FOLDS, "doc_id"))
+    fold = hash_bucket(FOLDS, "doc_id").alias("fold")
+    texts = docs.select("doc_id", text_or_empty().alias("text"), fold)
+    return texts.join(F.broadcast(chosen), "doc_id")
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:

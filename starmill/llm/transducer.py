@@ -53,7 +53,8 @@ class Normaliser:
             texts = from_raw_bytes(data, bounds[words.bounds], pa.string())
         if self._squeezes_spaces:
             texts = pc.ascii_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
-        texts = pc.replace_substring(pc.binary_join_element_wise(prefix, texts, ""), SPACE_MARK, " ")
+        texts = pc.binary_join_element_wise(prefix, texts, "")
+        texts = pc.replace_substring(texts, SPACE_MARK, " ")
         return pc.ascii_rtrim(texts, " ") if self._squeezes_spaces else texts
 
     def _rewrite(self, text: str) -> str:

@@ -76,7 +76,8 @@ def _tiles(groups: DataFrame, documents_per_block: int) -> DataFrame:
         return F.greatest(F.ceil(F.sum(F.when(which, load))), F.lit(1)).cast("int")
 
     sizes = groups.groupBy("group").agg(blocks(is_probe).alias("p"), blocks(~is_probe).alias("q"))
-    sized = look_up(groups, measured(sizes.where("p + q > 2")), "group", "left").fillna(1, ["p", "q"])
+    large = measured(sizes.where("p + q > 2"))
+    sized = look_up(groups, large, "group", "left").fillna(1, ["p", "q"])
     p, q = F.col("p"), F.col("q")
     block = F.when(is_probe, hash_bucket(p, "doc_id")).otherwise(p + hash_bucket(q, "doc_id"))
     return (
