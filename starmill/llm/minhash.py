@@ -20,7 +20,9 @@ from starmill.llm.batches import Words, bounds_of, from_raw_bytes, structs, text
 
 HASHES_PER_BATCH = 32
 
-_MAX_BAND_WIDTH = 8
+# Bands of fewer than four bytes would put unrelated texts into one bucket by chance.
+_BAND_WIDTHS = (8, 7, 6, 5, 4)
+_MIN_BATCHES = 4
 _MAX_BANDS = 48
 # 2**64 and 2**32 divided by the golden ratio, the usual multipliers for mixing bits.
 _GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
@@ -50,7 +52,7 @@ class Similarity:
 
     def banding(self) -> tuple[int, int]:
         """Bands and hashes per band: the widest bands that do not take too many."""
-        for width in range(_MAX_BAND_WIDTH, 0, -1):
+        for width in _BAND_WIDTHS:
             band_miss = max(1 - self.threshold**width, self.miss_probability)
             bands = math.ceil(math.log(self.miss_probability) / math.log(band_miss))
             if bands <= _MAX_BANDS:
@@ -58,7 +60,8 @@ class Similarity:
         return bands, width
 
     def n_hashes(self) -> int:
-        return math.ceil(math.prod(self.banding()) / HASHES_PER_BATCH) * HASHES_PER_BATCH
+        batches = math.ceil(math.prod(self.banding()) / HASHES_PER_BATCH)
+        return max(batches, _MIN_BATCHES) * HASHES_PER_BATCH
 
     def least_matches(self) -> list[int]:
         """After each batch of hashes, the fewest matches so far with which a pair stays in.
