@@ -3,28 +3,35 @@
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import plans
+from starmill.functions.buckets import DEFAULT_SEED
 from starmill.jobs import publishing
+from starmill.jobs.append import append_delivery
 from starmill.jobs.current_ratings import update_current_ratings
 from starmill.jobs.end_to_end import run_end_to_end
 from starmill.jobs.evaluate import evaluate, scorecard
+from starmill.jobs.experiment import SPLIT_KINDS, Split, run_experiment
 from starmill.jobs.explore import explore
 from starmill.jobs.ingest import ingest_delivery
+from starmill.jobs.sql_script import run_script
 from starmill.jobs.star_counts import update_star_counts
 from starmill.model.factors import AlsSettings, FactorModel
 from starmill.model.recommending import recommend_to_customer, titled
 from starmill.model.training import DEFAULT_SETTINGS, fit_model
 from starmill.operators.candidates import LIST_LENGTH
-from starmill.plans.inputs import read_split, read_usable
+from starmill.operators.splitting import TRAIN_SHARE, sides_of
+from starmill.plans.inputs import read_usable
 from starmill.session import build_session
 from starmill.sources.flat_ratings import flatten_block_files, read_flat_ratings
-from starmill.sources.tables import read_tables, stream_table
+from starmill.sources.tables import read_table, read_tables, stream_table
 from starmill.sources.text_files import stream_lines
 from starmill.sources.titles import DEFAULT_ENCODING
 from starmill.storage.published import PublishedTable
@@ -50,6 +57,11 @@ OPTIONS = {
     "rank": {"help": "numbers per vector", "type": int},
     "iterations": {"help": "ALS iterations", "type": int},
     "regularisation": {"help": "ALS regularisation", "type": float},
+    "split": {"help": "how rows are held out", "choices": list(SPLIT_KINDS)},
+    "share": {"help": "share of the rows that train", "type": float},
+    "seed": {"help": "seed of the split", "type": int},
+    "script": {"help": "SQL file with '-- name: <table>' above each statement", "type": Path},
+    "values": {"help": "JSON object with the values of the :name markers", "type": json.loads},
     "cutoff": {"help": "events from this day on are test data", "type": date.fromisoformat},
     "job": {"help": "the streaming job", "choices": STREAMS},
     "every": {"help": "keep running with this batch interval, such as '1 minute'"},
@@ -89,6 +101,18 @@ def _ingest(spark, blocks, titles, output, encoding=DEFAULT_ENCODING):
     return delivery.quarantine.groupBy("reason").count()
 
 
+def _append(spark, blocks, titles, output, data=None, encoding=DEFAULT_ENCODING):
+    """Add a raw delivery to the tables in the output, which then serves as --data."""
+    append_delivery(spark, blocks, titles, output, data, encoding)
+    return read_table(spark, output, "ratings").groupBy("shard").count().orderBy("shard")
+
+
+def _sql(spark, data, script, output, values=None):
+    """Run a SQL script, publish each statement's result and show the last."""
+    *_, last = run_script(spark, data, script.read_text("utf-8"), output, values).values()
+    return last
+
+
 def _explore(spark, data, output):
     """Publish the exploration reports."""
     return explore(spark, data, output)["summary"]
@@ -101,16 +125,35 @@ def _train(
     rank=DEFAULT_SETTINGS.rank,
     iterations=DEFAULT_SETTINGS.iterations,
     regularisation=DEFAULT_SETTINGS.regularisation,
+    split="hash",
+    share=TRAIN_SHARE,
+    seed=DEFAULT_SEED,
 ):
     """Fit a model to the training rows and save it."""
-    train, _ = read_split(spark, data)
+    train, _ = _sides(spark, data, output, Split(split, share, seed), draw_anew=True)
     model = fit_model(train, AlsSettings(rank, iterations, regularisation))
     return model.save(output).training_rows()
 
 
-def _evaluate(spark, data, model, output):
-    """Publish a saved model's metrics on the test rows."""
-    _, test = read_split(spark, data)
+def _sides(spark, data, model, split: Split, draw_anew: bool) -> tuple[DataFrame, DataFrame]:
+    """A random split cannot be drawn twice, so it is stored beside its model."""
+    flagged = split.flagged(read_usable(spark, data))
+    if split.kind == "random":
+        stored = PublishedTable(spark, f"{model}/split-{split.train_share}-{split.seed}")
+        flagged = stored.replace(flagged) if draw_anew else stored.read()
+    return sides_of(flagged)
+
+
+def _experiment(spark, data, output, split="random", share=TRAIN_SHARE, seed=DEFAULT_SEED):
+    """Store a split, and publish its profiles, its model and that one's evaluation."""
+    ratings, movies = read_tables(spark, data, "ratings", "movies")
+    run_experiment(ratings, movies, output, Split(split, share, seed))
+    return PublishedTable(spark, f"{output}/evaluation/error").read()
+
+
+def _evaluate(spark, data, model, output, split="hash", share=TRAIN_SHARE, seed=DEFAULT_SEED):
+    """Publish a saved model's metrics on the test rows of the split that it was trained on."""
+    _, test = _sides(spark, data, model, Split(split, share, seed), draw_anew=False)
     return scorecard(evaluate(FactorModel.load(spark, model), test, output), test).orderBy("rating")
 
 
@@ -138,9 +181,8 @@ def _merge_feed(spark, data, output):
 
 
 def _count_stars(spark, data, output):
-    """Add the feed's finished months to the stored star counts."""
-    ratings, feed = read_tables(spark, data, "ratings", "rating_feed")
-    return update_star_counts(ratings, feed, output, open_month=date.today())
+    """Add the feed's new events to the stored star counts."""
+    return update_star_counts(*read_tables(spark, data, "ratings", "rating_feed"), output)
 
 
 def _retrain(spark, data, cutoff, output):
@@ -189,9 +231,12 @@ COMMANDS = {
     "query": _query,
     "flatten": _flatten,
     "ingest": _ingest,
+    "append": _append,
     "explore": _explore,
+    "sql": _sql,
     "train": _train,
     "evaluate": _evaluate,
+    "experiment": _experiment,
     "recommend": _recommend,
     "recommend-all": _recommend_all,
     "end-to-end": _end_to_end,

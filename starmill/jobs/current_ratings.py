@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmill.functions.stars import is_star
 from starmill.operators.ordering import last_per_key
 from starmill.operators.selection import PAIR
-from starmill.storage.published import MergedTable
+from starmill.storage.keyed import MergedTable
 
 # The row that is greatest in these columns, compared in this order, is the current one.
 _PRECEDENCE = ["rated_on", "from_feed", "rated_at", "event_id", "rating"]
@@ -16,7 +16,9 @@ class CurrentRatings:
     """Stored rows keep all that decides precedence, so merges can be repeated and reordered."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, lambda rows: last_per_key(rows, PAIR, _PRECEDENCE))
+        self._table = MergedTable(
+            spark, path, PAIR, lambda rows: last_per_key(rows, PAIR, _PRECEDENCE)
+        )
 
     def exists(self) -> bool:
         return self._table.exists()

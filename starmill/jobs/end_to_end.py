@@ -18,8 +18,8 @@ from starmill.model.factors import AlsSettings, FactorModel
 from starmill.model.recommending import recommend_to_customer, titled
 from starmill.model.training import DEFAULT_SETTINGS, fit_model
 from starmill.operators.candidates import LIST_LENGTH
-from starmill.operators.quality import profile_subsets
-from starmill.operators.splitting import train_test_split
+from starmill.operators.quality import profile_split
+from starmill.operators.splitting import sides_of, with_holdout_flag
 from starmill.session import map_concurrently
 from starmill.sources.text_files import Paths
 from starmill.sources.titles import DEFAULT_ENCODING
@@ -46,12 +46,13 @@ def run_end_to_end(
     delivery = Delivery.load(spark, f"{output}/delivery")
     ratings, movies = delivery.ratings, delivery.movies
 
-    train, test = train_test_split(ratings)
+    flagged = with_holdout_flag(ratings)
+    train, test = sides_of(flagged)
     profiles = PublishedTable(spark, f"{output}/profiles")
     independent_stages = [
         ("train", (ingested, settings), lambda: fit_model(train, settings).save(f"{output}/model")),
         ("explore", (ingested,), lambda: publish_reports(ratings, movies, f"{output}/reports")),
-        ("profile", (ingested,), lambda: profiles.replace(profile_subsets(train=train, test=test))),
+        ("profile", (ingested,), lambda: profiles.replace(profile_split(flagged))),
     ]
     trained, *_ = map_concurrently(spark, lambda arguments: stage(*arguments), independent_stages)
 

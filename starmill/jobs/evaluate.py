@@ -23,6 +23,7 @@ def evaluate(model: FactorModel, test: DataFrame, output: str) -> dict[str, Data
         "accuracy": metrics.accuracy(scored),
         "quartiles": spread.five_number_summary(scored),
         "density": spread.binned_density(scored),
+        "violin": spread.smoothed_density(scored),
     }
     return tables | publish_tables(spark, output, measures)
 

@@ -22,8 +22,9 @@ _CHECKED_LINES = (
 
 @dataclass(frozen=True)
 class Delivery:
-    """Every data line of a delivery is in either `ratings` or `quarantine`."""
+    """Every data line of a delivery is in either `ratings` or `quarantine`, and in `lines`."""
 
+    lines: DataFrame
     ratings: DataFrame
     quarantine: DataFrame
     movies: DataFrame
@@ -33,6 +34,7 @@ class Delivery:
         (folder,) = PublishedFolder(spark, path).paths()
         lines = spark.read.schema(_CHECKED_LINES).parquet(f"{folder}/lines")
         return cls(
+            lines=lines.drop("verdict"),
             ratings=lines.where("verdict = 'stored'").select(*RATING_COLUMNS, *TITLE_COLUMNS),
             quarantine=lines.where("verdict = 'quarantined'").select("file_name", "line", "reason"),
             movies=_stored_movies(spark, folder),
@@ -60,7 +62,8 @@ def ingest_delivery(
         outcome = lines.select(
             *RATING_COLUMNS,
             *TITLE_COLUMNS,
-            *(F.when(rejected, F.col(name)).alias(name) for name in ("file_name", "line")),
+            "file_name",
+            F.when(rejected, F.col("line")).alias("line"),
             "reason",
             F.when(rejected, "quarantined").otherwise("stored").alias("verdict"),
         )

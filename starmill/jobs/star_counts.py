@@ -1,39 +1,39 @@
 """Stored star counts per movie, brought up to date month by month without recounting history."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.stars import is_star, star_counts
+from starmill.operators.ordering import last_per_key
 from starmill.operators.selection import add_up, distinct_events
-from starmill.storage.published import MergedTable
+from starmill.storage.keyed import MergedTable
+from starmill.storage.published import PublishedTable
 from starmill.storage.scratch import materialize
 
+_HISTORY = 0
+_KEY = ["month", "movie_id"]
+
 
-def update_star_counts(
-    ratings: DataFrame, feed: DataFrame, path: str, open_month: date | None = None
-) -> DataFrame:
-    """Add each month of `feed` that the table at `path` still lacks, and return the table.
+def update_star_counts(ratings: DataFrame, feed: DataFrame, path: str) -> DataFrame:
+    """Apply each month of `feed` that has news for the table at `path`, and return the table.
 
-    `ratings` is read only to start a table that does not exist yet. A month is applied once, so
-    while events are still arriving pass today's date as `open_month` to leave that month out.
+    `ratings` is read only to start a table that does not exist yet. Each month's counts are kept,
+    and a fuller count replaces them, so a month may be applied while it is still open. `feed` may
+    leave out months that are finished, but must hold any other from its start.
     """
-    table = MergedTable(feed.sparkSession, path, lambda rows: add_up(rows, "movie_id"))
-    if not table.exists():
-        table.replace(_count_stars(ratings))
+    spark = feed.sparkSession
+    months = MergedTable(spark, f"{path}/months", _KEY, lambda r: last_per_key(r, _KEY, ["total"]))
+    if not months.exists():
+        months.merge(_count_stars(ratings.withColumn("month", F.lit(_HISTORY))))
 
     events = feed.withColumn("month", F.year("received_at") * 100 + F.month("received_at"))
-    if (last_applied := table.fact("batch")) is not None:
-        events = events.where(F.col("month") > last_applied)
-    if open_month is not None:
-        events = events.where(F.col("month") < open_month.year * 100 + open_month.month)
-    monthly = materialize(_count_stars(distinct_events(events), "month"), "monthly-counts")
-    for (month,) in sorted(monthly.select("month").distinct().collect()):
-        table.merge(monthly.where(F.col("month") == month).drop("month"), batch=month)
-    return table.read()
+    counted = _count_stars(distinct_events(events))
+    news = materialize(counted.join(months.read(), [*_KEY, "total"], "anti"), "monthly-counts")
+    for (month,) in sorted(news.select("month").distinct().collect()):
+        months.merge(news.where(F.col("month") == month))
+    return PublishedTable(spark, path).replace(add_up(months.read().drop("month"), "movie_id"))
 
 
-def _count_stars(ratings: DataFrame, *also_by: str) -> DataFrame:
+def _count_stars(ratings: DataFrame) -> DataFrame:
     countable = ratings.where(is_star() & F.isnotnull("movie_id"))
-    return countable.groupBy(*also_by, "movie_id").agg(F.count("*").alias("total"), *star_counts())
+    return countable.groupBy(*_KEY).agg(F.count("*").alias("total"), *star_counts())

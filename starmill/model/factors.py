@@ -1,6 +1,6 @@
 """A fitted recommender: one taste vector per customer and per movie, under their own ids."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ class AlsSettings:
         if min(self.rank, self.iterations, self.regularisation) <= 0:
             raise ValueError(f"Rank, iterations and regularisation must be positive: {self}")
 
+    def after(self, iterations: int) -> "AlsSettings":
+        return replace(self, iterations=iterations)
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -52,7 +55,8 @@ class FactorModel:
         """Add `customer_factors` and `movie_factors` to rows with both ids."""
         for side in SIDES:
             vectors = self.side(side).selectExpr(f"{side}_id", f"factors AS {side}_factors")
-            pairs = look_up(pairs, vectors, f"{side}_id", "left" if keep_cold else "inner")
+            sizes = self.side(side).selectExpr(f"{side}_id", "n_train AS count")
+            pairs = look_up(pairs, vectors, f"{side}_id", "left" if keep_cold else "inner", sizes)
         return pairs
 
     def predict(self, pairs: DataFrame, keep_cold: bool = False) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.arrow import to_lists, to_matrix
 from starmill.functions.vectors import vector_sum
-from starmill.model.factors import AlsSettings, FactorModel
+from starmill.model.factors import AlsSettings
 from starmill.operators.joins import look_up
-from starmill.storage.scratch import LoopState
 
 OTHER_ID = {"customer_id": "movie_id", "movie_id": "customer_id"}
 
@@ -33,19 +32,28 @@ def normal_equations(observed: DataFrame, key: str, rank: int) -> DataFrame:
     )
 
 
+def solve(
+    n_train: np.ndarray, gram: np.ndarray, moment: np.ndarray, regularisation: float
+) -> np.ndarray:
+    """The vector that solves each row of normal equations."""
+    rank = moment.shape[1]
+    i, j = np.triu_indices(rank)
+    cell = np.empty((rank, rank), np.intp)
+    cell[i, j] = cell[j, i] = np.arange(len(i))
+    systems = np.ascontiguousarray(gram).take(cell, axis=1)
+    systems[:, range(rank), range(rank)] += regularisation * n_train[:, None]
+    return np.linalg.solve(systems, moment[:, :, None])[:, :, 0]
+
+
 def solution(settings: AlsSettings) -> Column:
     """The `factors` that solve a row of `normal_equations`."""
-    rank, regularisation = settings.rank, settings.regularisation
+    regularisation = settings.regularisation
 
-    def solve(n_train: pa.Array, gram: pa.Array, moment: pa.Array) -> pa.Array:
-        systems = np.zeros((len(n_train), rank, rank))
-        i, j = np.triu_indices(rank)
-        systems[:, i, j] = systems[:, j, i] = to_matrix(gram)
-        systems[:, range(rank), range(rank)] += regularisation * n_train.to_numpy()[:, None]
-        solved = np.linalg.solve(systems, to_matrix(moment)[:, :, None])
-        return to_lists(solved[:, :, 0].astype(np.float32))
+    def factors(n_train: pa.Array, gram: pa.Array, moment: pa.Array) -> pa.Array:
+        solved = solve(n_train.to_numpy(), to_matrix(gram), to_matrix(moment), regularisation)
+        return to_lists(solved.astype(np.float32))
 
-    return F.arrow_udf(solve, "array<float>")("n_train", "gram", "moment").alias("factors")
+    return F.arrow_udf(factors, "array<float>")("n_train", "gram", "moment").alias("factors")
 
 
 def best_vectors(
@@ -54,14 +62,3 @@ def best_vectors(
     """`n_train` and `factors` per `key`, from the ratings whose other id is in `fixed`."""
     observed = look_up(ratings, fixed.select(OTHER_ID[key], "factors"), OTHER_ID[key])
     return normal_equations(observed, key, settings.rank).select(key, "n_train", solution(settings))
-
-
-def alternate(ratings: DataFrame, movies: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Fit a model by solving customers and the rated `movies` in turn, from a seeded start."""
-    noise = (F.xxhash64("movie_id", F.lit(settings.seed), F.lit(i)) for i in range(settings.rank))
-    movies = movies.withColumn("factors", F.array(*(value / 2.0**63 for value in noise)))
-    customer_state, movie_state = (LoopState(ratings.sparkSession, "factors") for _ in range(2))
-    for _ in range(settings.iterations):
-        customers = customer_state.advance(best_vectors(ratings, "customer_id", movies, settings))
-        movies = movie_state.advance(best_vectors(ratings, "movie_id", customers, settings))
-    return FactorModel(customers, movies, settings)

@@ -7,7 +7,6 @@ and movies that the model does not know get no list and appear in none.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.buckets import hash_bucket
 from starmill.functions.vectors import dot, unit_vector
 from starmill.model.factors import FactorModel
 from starmill.operators.candidates import LIST_LENGTH
@@ -17,8 +16,7 @@ from starmill.operators.selection import listed_ratings, with_titles
 from starmill.operators.vector_search import best_matches
 from starmill.storage.scratch import materialize
 
-PANEL_SIZE = 4096
-PANEL_GROWTH = 4
+REACH = 0.6
 
 
 def recommend_to_customer(
@@ -92,27 +90,14 @@ def nearest_movies(model: FactorModel, n: int = LIST_LENGTH) -> DataFrame:
     )
 
 
-def recommend_from_shortlist(
-    model: FactorModel,
-    seen: DataFrame,
-    n: int = LIST_LENGTH,
-    miss_rate: float = 0.02,
-    panel_size: int = PANEL_SIZE,
+def recommend_approximately(
+    model: FactorModel, seen: DataFrame, n: int = LIST_LENGTH, reach: float = REACH
 ) -> DataFrame:
-    """Near-best lists for every customer, scoring only the movies that can make a list at all.
+    """Near-best lists for every customer, from the clusters of movies that suit their own taste.
 
-    At most about `miss_rate` of the entries differ from the exact lists. A customer who has seen
-    so much of the shortlist that fewer than `n` movies are left is scored against all movies.
+    Every movie can be reached, and lists are as long as exact ones. A `reach` of 1 misses nothing.
     """
-    shortlist = _shortlist(model, seen, n, miss_rate, panel_size)
-    n_spare = shortlist.count() - n
-    if n_spare < 0:
-        return recommend_to_all(model, seen, n)
-    per_customer = listed_ratings(seen, shortlist).groupBy("customer_id").count()
-    exhausted = per_customer.where(F.col("count") > n_spare)
-    exhausted = materialize(exhausted.select("customer_id", F.lit(n).alias("wanted")), "exhausted")
-    others = model.customers.join(exhausted, "customer_id", "anti").withColumn("wanted", F.lit(n))
-    return _lists(others, shortlist, seen).union(recommend_to_some(model, seen, exhausted))
+    return _lists(model.customers.withColumn("wanted", F.lit(n)), model.movies, seen, reach)
 
 
 def titled(lists: DataFrame, movies: DataFrame) -> DataFrame:
@@ -121,31 +106,13 @@ def titled(lists: DataFrame, movies: DataFrame) -> DataFrame:
     return with_titles(lists, movies).select(*leading, "movie_title", "prediction")
 
 
-def _shortlist(
-    model: FactorModel, seen: DataFrame, n: int, miss_rate: float, panel_size: int
+def _lists(
+    customers: DataFrame, movies: DataFrame, seen: DataFrame, reach: float | None = None
 ) -> DataFrame:
-    """The movies on the exact lists of a random panel of customers.
-
-    The share of the panel's entries that name a movie nobody else on it got estimates how often
-    the shortlist fails other customers (Good-Turing). The panel grows until that share is small.
-    """
-    one_in = max(1, model.customers.count() // panel_size)
-    while True:
-        on_panel = hash_bucket(one_in, "customer_id", F.lit("panel")) == 0
-        panel = model.customers.where(on_panel).withColumn("wanted", F.lit(n))
-        lists = _lists(panel, model.movies, seen.where(on_panel))
-        votes = materialize(lists.groupBy("movie_id").count(), "shortlist")
-        singles, entries = votes.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
-        # Rule of three: by luck, a panel can lack three customers whose whole lists are missing.
-        if one_in == 1 or singles + 3 * n <= miss_rate * (entries or 0):
-            return model.movies.join(votes, "movie_id", "semi")
-        one_in = max(1, one_in // PANEL_GROWTH)
-
-
-def _lists(customers: DataFrame, movies: DataFrame, seen: DataFrame) -> DataFrame:
     matches = best_matches(
         customers.selectExpr("customer_id AS seeker", "factors AS vector", "wanted"),
         movies.selectExpr("movie_id AS target", "factors AS vector"),
         listed_ratings(seen, movies).selectExpr("customer_id AS seeker", "movie_id AS target"),
+        reach=reach,
     )
     return matches.toDF("customer_id", "rank", "movie_id", "prediction")

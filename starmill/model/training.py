@@ -1,140 +1,168 @@
-"""Fitting the recommender with MLlib's explicit-feedback ALS.
+"""Fitting the recommender by explicit-feedback alternating least squares.
 
-MLlib takes only 32-bit ids, and it solves each id in a single task. So every id is given a small
-slot number first, and an id with too many ratings for one task gets several slots, each with a
-share of its ratings. Such an id gets its one final vector from an exact solve over all its ratings.
+In one iteration, each block of customers solves its own vectors and adds up its share of every
+movie's normal equations; the shares are summed per movie, solved and sent back. Ratings and
+customer vectors never move. Sums are exact however they are split, and the start depends on ids
+and seed alone, so the model is the same for any storage layout and any cluster.
 
-Data with more ids than slot numbers, or more ratings than MLlib's in-memory blocks can hold, is
-fitted by the same method written as joins and aggregations, which is slower but has no such limit.
+MLlib's ALS would need 32-bit ids, solves each movie in a single task and starts from its layout.
 """
 
-import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.buckets import hash_bucket
-from starmill.model.factors import SIDES, AlsSettings, FactorModel
-from starmill.model.least_squares import alternate, best_vectors
-from starmill.operators.joins import look_up
+from starmill.functions.arrow import to_lists, to_matrix
+from starmill.model.factors import AlsSettings, FactorModel
+from starmill.model.least_squares import solve
+from starmill.operators.customer_blocks import (
+    MAX_ROWS_PER_BLOCK,
+    CustomerBlocks,
+    Slab,
+    customer_blocks,
+    slabs,
+)
 from starmill.operators.selection import PAIR
 from starmill.session import map_concurrently
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import LoopState, materialize
 
 DEFAULT_SETTINGS = AlsSettings()
-ROWS_PER_SLOT = 1_500_000
-MIN_ROWS_PER_BLOCK = 40_000
-MAX_ROWS_PER_BLOCK = 10_000_000
-MAX_BLOCKS = 20_000
-MAX_SLOT = 2**31 - 1
-# A prime, so that slot numbers spread evenly over any number of ALS blocks.
-NUMBERING_BUCKETS = 4093
+ITERATIONS_PER_CHECKPOINT = 5
 
 
 def fit_model(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Fit to rows with non-null `customer_id`, `movie_id` and `rating`. Repeats count."""
-    return TrainingSet.prepare(ratings).fit(settings)
+    with training_set(ratings) as prepared:
+        return prepared.fit(settings)
+
+
+@contextmanager
+def training_set(
+    ratings: DataFrame, rows_per_block: int = MAX_ROWS_PER_BLOCK
+) -> Iterator["TrainingSet"]:
+    """Ratings made ready for any number of fits. Ids may be integers or strings."""
+    cells = ratings.groupBy(*PAIR).agg(
+        F.count("*").cast("double").alias("n"), F.sum("rating").cast("double").alias("stars")
+    )
+    with customer_blocks(cells, ratings.count(), rows_per_block) as blocks:
+        yield TrainingSet(blocks)
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Ratings and the slot numbers under which MLlib sees them, unless they are beyond it."""
-
-    ratings: DataFrame
-    slots: dict[str, DataFrame]
-    in_slots: DataFrame | None
-    n_blocks: int
-    has_split_ids: bool
-
-    @classmethod
-    def prepare(cls, ratings: DataFrame, rows_per_slot: int = ROWS_PER_SLOT) -> "TrainingSet":
-        """Ids may be of any type that Spark can sort and hash."""
-        ratings = ratings.select(*PAIR, "rating")
-        customers, movies = map_concurrently(
-            ratings.sparkSession, lambda side: _assign_slots(ratings, side, rows_per_slot), SIDES
-        )
-        last_slot = F.col("first_slot") + (F.col("n_slots") - 1) * NUMBERING_BUCKETS
-        sizes = [F.sum("n_train") / 2, F.max("n_slots"), F.max(last_slot)]
-        n_rows, most_slots, highest_slot = customers.union(movies).agg(*sizes).fillna(0).first()
-        n_blocks = _count_blocks(n_rows, ratings.sparkSession.sparkContext.defaultParallelism)
-        slots = {"customer": customers, "movie": movies}
-        within_mllib = highest_slot <= MAX_SLOT and n_blocks <= MAX_BLOCKS
-        # Stored, because MLlib runs the plan of its input twice for every fit.
-        in_slots = materialize(_in_slots(ratings, slots), "training-rows") if within_mllib else None
-        return cls(ratings, slots, in_slots, n_blocks, most_slots > 1)
+    def __init__(self, blocks: CustomerBlocks):
+        self._blocks = blocks
+        self._id = {name: f"{name} {kind}" for name, kind in blocks.cells.select(*PAIR).dtypes}
 
     def fit(self, settings: AlsSettings) -> FactorModel:
-        if not self.n_blocks:
-            no_factors = F.lit(None).cast("array<float>").alias("factors")
-            empty = (self.slots[side].select(f"{side}_id", "n_train", no_factors) for side in SIDES)
-            return FactorModel(*empty, settings)
-        if self.in_slots is None:
-            return alternate(self.ratings, self.slots["movie"], settings)
-        spark = self.ratings.sparkSession
-        fitted = ALS(
-            userCol="customer_slot",
-            itemCol="movie_slot",
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            numUserBlocks=self.n_blocks,
-            numItemBlocks=self.n_blocks,
-        ).fit(self.in_slots)
-        by_slot = {"customer": fitted.userFactors, "movie": fitted.itemFactors}
-
-        def under_own_ids(side: str) -> DataFrame:
-            vectors = by_slot[side].toDF("first_slot", "factors")
-            return materialize(self.slots[side].join(vectors, "first_slot"), f"{side}-factors")
-
-        customers, movies = map_concurrently(spark, under_own_ids, SIDES)
-        if self.has_split_ids:
-            customers, movies = self._reunite(customers, movies, settings)
-        customers, movies = (side.drop("first_slot", "n_slots") for side in (customers, movies))
-        return FactorModel(customers, movies, settings)
-
-    def _reunite(
-        self, customers: DataFrame, movies: DataFrame, settings: AlsSettings
-    ) -> tuple[DataFrame, DataFrame]:
-        """Solve the split customers over all their ratings, and then every movie likewise."""
-        split = customers.where("n_slots > 1").select("customer_id")
-        theirs = look_up(self.ratings, materialize(split, "split-ids"), "customer_id", "semi")
-        solved = best_vectors(theirs, "customer_id", movies, settings)
-        whole = customers.where("n_slots = 1").select(*solved.columns)
-        customers = materialize(whole.union(solved), "customer-factors")
-        movies = best_vectors(self.ratings, "movie_id", customers, settings)
-        return customers, materialize(movies, "movie-factors")
-
-
-def _count_blocks(n_rows: float, cores: int) -> int:
-    """As few ALS blocks as cores and memory allow: a vector is sent to every block that uses it."""
-    if n_rows < cores * MIN_ROWS_PER_BLOCK:
-        return math.ceil(n_rows / MIN_ROWS_PER_BLOCK)
-    return cores * math.ceil(n_rows / (cores * MAX_ROWS_PER_BLOCK))
-
-
-def _assign_slots(ratings: DataFrame, side: str, rows_per_slot: int) -> DataFrame:
-    """Per id: `n_train`, `n_slots` and `first_slot`.
-
-    Ids are numbered inside hash buckets whose numbers interleave. That needs no global sort, and
-    gives the same numbers however the ratings are stored.
-    """
-    key = f"{side}_id"
-    n_slots = F.least(F.ceil(F.count("*") / rows_per_slot), F.lit(MAX_BLOCKS))
-    counted = ratings.groupBy(key).agg(F.count("*").alias("n_train"), n_slots.alias("n_slots"))
-    bucket = hash_bucket(NUMBERING_BUCKETS, key)
-    so_far = Window.partitionBy(bucket).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    first_slot = (F.sum("n_slots").over(so_far) - F.col("n_slots")) * NUMBERING_BUCKETS + bucket
-    return materialize(counted.withColumn("first_slot", first_slot), f"{side}-slots")
-
-
-def _in_slots(ratings: DataFrame, slots: dict[str, DataFrame]) -> DataFrame:
-    """The ratings under slot numbers. The input partition spreads even identical rows."""
-    rows = ratings.withColumn("origin", F.spark_partition_id())
-    for side in SIDES:
-        share = hash_bucket(F.col("n_slots"), *PAIR, "origin")
-        slot = (F.col("first_slot") + share * NUMBERING_BUCKETS).alias(f"{side}_slot")
-        rows = look_up(rows, slots[side], f"{side}_id").select(*rows.columns, slot)
-    return rows.select("customer_slot", "movie_slot", "rating")
+        return self.fit_in_steps(settings, [settings.iterations])[0]
+
+    def fit_in_steps(self, settings: AlsSettings, iterations: Sequence[int]) -> list[FactorModel]:
+        """The model after each number of `iterations` of one run."""
+        seed = F.lit(settings.seed)
+        noise = (F.xxhash64("movie_id", seed, F.lit(i)) for i in range(settings.rank))
+        start = F.array(*(value / 2.0**64 + int(i == 0) for i, value in enumerate(noise)))
+        vectors, models = self._blocks.movie_links().withColumn("factors", start), {}
+        state = LoopState(vectors.sparkSession, "factors")
+        for done in range(1, max(iterations) + 1):
+            vectors = self._iterate(vectors, settings)
+            if done in iterations or done % ITERATIONS_PER_CHECKPOINT == 0:
+                vectors = state.advance(vectors)
+            if done in iterations:
+                models[done] = self._model(vectors, settings.after(done))
+        state.discard()
+        return [models[done] for done in iterations]
+
+    def _iterate(self, vectors: DataFrame, settings: AlsSettings) -> DataFrame:
+        penalty = settings.regularisation
+        link = f"block int, {self._id['movie_id']}, n_train bigint"
+        shares = self._blocks.meet(
+            vectors.select("block", "movie_id", "factors"),
+            lambda cells, movies: _movie_shares(cells, movies, penalty),
+            f"{link}, gram array<double>, moment array<double>",
+        )
+        return self._blocks.by_movie(
+            shares,
+            lambda rows: _movie_vectors(rows, penalty),
+            f"{link}, factors array<double>, is_first boolean",
+        )
+
+    def _model(self, vectors: DataFrame, settings: AlsSettings) -> FactorModel:
+        penalty = settings.regularisation
+        vectors = vectors.withColumn("factors", F.col("factors").cast("array<float>"))
+        customers = self._blocks.meet(
+            vectors,
+            lambda cells, movies: _customer_vectors(cells, movies, penalty),
+            f"{self._id['customer_id']}, n_train bigint, factors array<float>",
+        )
+        movies = vectors.where("is_first").select("movie_id", "n_train", "factors")
+        stored = map_concurrently(
+            vectors.sparkSession, lambda side: materialize(side, "factors"), [customers, movies]
+        )
+        return FactorModel(*stored, settings)
+
+
+def _solved_slabs(
+    cells: pa.Table, movies: pa.Table, penalty: float
+) -> Iterator[tuple[Slab, np.ndarray, np.ndarray]]:
+    """Each slab of a block with its customers' numbers of ratings and best vectors."""
+    terms = _terms(to_matrix(movies["factors"]))
+    for slab in slabs(cells, movies):
+        n_train, gram, moment = _sums(
+            slab, terms, slab.movie, lambda values: np.add.reduceat(values, slab.starts)
+        )
+        yield slab, n_train, solve(n_train, gram, moment, penalty)
+
+
+def _customer_vectors(cells: pa.Table, movies: pa.Table, penalty: float) -> pa.Table:
+    return pa.concat_tables(
+        pa.table(
+            [slab.customers, n_train.astype(np.int64), to_lists(factors.astype(np.float32))],
+            ["customer_id", "n_train", "factors"],
+        )
+        for slab, n_train, factors in _solved_slabs(cells, movies, penalty)
+    )
+
+
+def _movie_shares(cells: pa.Table, movies: pa.Table, penalty: float) -> pa.Table:
+    totals = [0, 0, 0]
+    for slab, _, factors in _solved_slabs(cells, movies, penalty):
+        added = _sums(
+            slab, _terms(factors), slab.customer, lambda v: np.bincount(slab.movie, v, len(movies))
+        )
+        totals = [total + more for total, more in zip(totals, added)]
+    n_train, gram, moment = totals
+    sums = {"n_train": n_train.astype(np.int64), "gram": to_lists(gram), "moment": to_lists(moment)}
+    return pa.table({"block": movies["block"], "movie_id": movies["movie_id"], **sums})
+
+
+def _movie_vectors(shares: pa.Table, penalty: float) -> pa.Table:
+    """Answer each block's share of a movie with that movie's new vector."""
+    shares = shares.sort_by([("movie_id", "ascending"), ("block", "ascending")])
+    movie = shares["movie_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_first = np.diff(movie, prepend=-1) > 0
+    parts = shares["n_train"].to_numpy(), to_matrix(shares["gram"]), to_matrix(shares["moment"])
+    n_train, gram, moment = (np.add.reduceat(part, np.flatnonzero(is_first)) for part in parts)
+    factors = to_lists(solve(n_train, gram, moment, penalty)[movie])
+    answers = {"n_train": n_train[movie], "factors": factors, "is_first": is_first}
+    return pa.table({"block": shares["block"], "movie_id": shares["movie_id"], **answers})
+
+
+def _terms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper triangle of each vector's outer product, and the vector, as a column per vector."""
+    numbers = np.ascontiguousarray(vectors.T)
+    i, j = np.triu_indices(len(numbers))
+    return numbers[i] * numbers[j], numbers
+
+
+def _sums(slab: Slab, terms: tuple, other: np.ndarray, add_up) -> tuple[np.ndarray, ...]:
+    """One side's normal equations, from the `terms` of the `other` id of each cell."""
+    weights = slab.cells["n"].to_numpy(), slab.cells["stars"].to_numpy()
+    gram, moment = (
+        np.array([add_up(row.take(other) * weight) for row in rows]).T
+        for rows, weight in zip(terms, weights)
+    )
+    return add_up(weights[0]), gram, moment

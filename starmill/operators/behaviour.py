@@ -72,6 +72,33 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(ratings: DataFrame) -> DataFrame:
+    """How many of the customers who first rated in one month rate in each later one, and how."""
+    monthly = (
+        _dated(ratings)
+        .groupBy("customer_id", F.trunc("rated_on", "month").alias("month_start"))
+        .agg(*_count_and_stars())
+    )
+    # Both windows see one row per month at most, however much a customer or a cohort rates.
+    first = F.min("month_start").over(Window.partitionBy("customer_id"))
+    elapsed = 12 * (F.year("month_start") - F.year(first)) + F.month("month_start") - F.month(first)
+    cohorts = (
+        monthly.withColumns({"cohort_month": first, "months_since": elapsed})
+        .groupBy("cohort_month", "months_since")
+        .agg(F.count("*").alias("n_active"), F.sum("n").alias("n"), F.sum("stars").alias("stars"))
+    )
+    n_cohort = F.max("n_active").over(Window.partitionBy("cohort_month"))
+    return cohorts.select(
+        "cohort_month",
+        "months_since",
+        n_cohort.alias("n_cohort"),
+        "n_active",
+        (F.col("n_active") / n_cohort).alias("retention"),
+        "n",
+        (F.col("stars") / F.col("n")).alias("mean"),
+    )
+
+
 def by_movie_age(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Number and level of ratings by release decade and by the movie's age when it was rated."""
     yearly = (

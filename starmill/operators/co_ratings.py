@@ -4,6 +4,8 @@ Joining ratings to themselves would make a row of every two ratings by one custo
 each customer travels as a compact array and products are added up inside tasks, so only a total
 per movie pair comes out. Customers are cut into shards, which spreads a popular movie, and movies
 into stripes, which spreads a customer who rated everything. A task takes one stripe of one shard.
+It streams its rows through one table of totals, so memory limits only the width of a stripe, and
+shards are so large that a task emits far fewer pairs than it multiplies.
 """
 
 import math
@@ -16,18 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.arrow import list_lengths, list_values
-from starmill.functions.buckets import each_number, hash_bucket
+from starmill.functions.buckets import hash_bucket
 
-CELLS_PER_SHARD = 8_000_000
-PRODUCTS_PER_TASK = 200_000_000
+CELLS_PER_STEP = 8_000_000
+PAIRS_PER_STRIPE = 2_000_000
+PRODUCTS_PER_TASK = 2_000_000_000
 MIN_PRODUCTS_PER_TASK = 1_000_000
+MIN_STRIPES = 8
 ROWS_PER_BATCH = 100_000
 
 Powers = Mapping[str, tuple[int, int]]
 
 
 def common_rater_sums(
-    rows: DataFrame, sums: Powers, min_common: int = 1, cells_per_shard: int = CELLS_PER_SHARD
+    rows: DataFrame,
+    sums: Powers,
+    min_common: int = 1,
+    cells_per_step: int = CELLS_PER_STEP,
+    products_per_task: int = PRODUCTS_PER_TASK,
 ) -> DataFrame:
     """One row per `movie_a` below `movie_b` with at least `min_common` common raters.
 
@@ -36,25 +44,28 @@ def common_rater_sums(
     """
     length = F.size("movies").cast("double")
     rows = rows.where(length > 1)
-    n_cells, n_products = rows.agg(F.sum(length), F.sum(length * length / 2)).fillna(1).first()
+    movies = rows.select(F.explode("movies").alias("movie")).agg(F.approx_count_distinct("movie"))
+    products = rows.agg(F.sum(length * length / 2)).fillna(1)
+    n_products, n_movies = products.select("*", movies.scalar()).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_products / PRODUCTS_PER_TASK, min(cores, n_products / MIN_PRODUCTS_PER_TASK))
-    n_shards = math.ceil(n_cells / cells_per_shard)
-    n_stripes = math.ceil(n_tasks / n_shards)
+    n_tasks = max(n_products / products_per_task, min(cores, n_products / MIN_PRODUCTS_PER_TASK))
+    n_pairs = min(n_movies**2 / 2, n_products)
+    n_stripes = math.ceil(max(n_pairs / PAIRS_PER_STRIPE, min(n_tasks, MIN_STRIPES)))
+    n_shards = math.ceil(n_tasks / n_stripes)
     # With a single shard a task's totals are final, so it can apply the threshold itself.
     task_floor = min_common if n_shards == 1 else 1
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches)
-        stripe = key[0].as_py() % n_stripes
-        yield from _in_large_batches(_stripe_sums(shard, stripe, n_stripes, sums, task_floor))
+        steps = _in_steps(batches, cells_per_step)
+        yield from _running_sums(steps, key[0].as_py() % n_stripes, sums, task_floor)
 
-    first_task = hash_bucket(n_shards, "customer_id") * n_stripes
+    stripes = F.transform("movies", lambda movie: hash_bucket(n_stripes, movie))
     schema = "movie_a bigint, movie_b bigint, n_common bigint"
     totals = (
-        rows.select(
-            each_number(first_task, first_task + n_stripes - 1).alias("task"), "movies", "ratings"
-        )
+        rows.withColumn("stripes", stripes)
+        .withColumn("stripe", F.explode(F.array_distinct("stripes")))
+        .withColumn("task", hash_bucket(n_shards, "customer_id") * n_stripes + F.col("stripe"))
+        .select("task", "movies", "ratings", "stripes")
         .repartitionById(n_shards * n_stripes, "task")
         .groupBy("task")
         .applyInArrow(add_up, schema + "".join(f", {name} double" for name in sums))
@@ -66,16 +77,43 @@ def common_rater_sums(
     return totals.where(F.col("n_common") >= min_common)
 
 
+def _in_steps(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Tables of about `n_cells` cells, each with whether it is the last."""
+    waiting, size = [], 0
+    for batch in batches:
+        if size >= n_cells:
+            yield pa.Table.from_batches(waiting), False
+            waiting, size = [], 0
+        waiting.append(batch)
+        size += list_lengths(batch["movies"]).sum()
+    yield pa.Table.from_batches(waiting), True
+
+
+def _running_sums(
+    steps: Iterator[tuple[pa.Table, bool]], stripe: int, sums: Powers, floor: int
+) -> Iterator[pa.RecordBatch]:
+    """The totals of a stripe over all steps, for the pairs with `floor` common raters."""
+    pair, totals = ["movie_a", "movie_b"], []
+    for rows, is_last in steps:
+        is_whole = is_last and not totals
+        totals += _in_large_batches(_stripe_sums(rows, stripe, sums, floor if is_whole else 1))
+        if totals and not is_whole:
+            both = pa.Table.from_batches(totals)
+            added = [(name, "sum") for name in both.column_names[len(pair) :]]
+            merged = both.group_by(pair, use_threads=False).aggregate(added)
+            totals = merged.rename_columns(both.column_names).to_batches(ROWS_PER_BATCH)
+    return (batch.filter(pc.greater_equal(batch["n_common"], floor)) for batch in totals)
+
+
 def _stripe_sums(
-    shard: pa.Table, stripe: int, n_stripes: int, sums: Powers, floor: int
+    shard: pa.Table, stripe: int, sums: Powers, floor: int
 ) -> Iterator[pa.RecordBatch]:
     """For each movie of a stripe, its totals with all later movies in its raters' rows."""
     coded = pc.list_flatten(shard["movies"]).cast(pa.int64()).combine_chunks().dictionary_encode()
     movies, movie_of = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     rating_of = list_values(shard["ratings"])
     row_ends = np.cumsum(list_lengths(shard["movies"]))
-    in_stripe = np.isin(movies, np.sort(movies)[stripe::n_stripes])
-    for own in _cells_of_each_movie(movie_of, in_stripe):
+    for own in _cells_of_each_movie(movie_of, list_values(shard["stripes"]) == stripe):
         # A rater's later movies are the cells from this one to the end of the rater's row.
         end = row_ends[np.searchsorted(row_ends, own, side="right")]
         n_later = end - own - 1
@@ -100,7 +138,7 @@ def _stripe_sums(
 
 
 def _cells_of_each_movie(movie_of: np.ndarray, is_wanted: np.ndarray) -> list[np.ndarray]:
-    cells = np.flatnonzero(is_wanted[movie_of])
+    cells = np.flatnonzero(is_wanted)
     cells = cells[np.argsort(movie_of[cells], kind="stable")]
     return np.split(cells, np.flatnonzero(np.diff(movie_of[cells])) + 1)
 

@@ -13,16 +13,21 @@ PROBES_PER_SALT = 50
 
 
 def look_up(
-    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join `lookup` to `facts`, however many of the facts share one key.
 
     A lookup within the session's broadcast limit is broadcast, and the facts are not shuffled.
     A larger one goes through `salted_join`. `how` is 'inner', 'left', 'semi' or 'anti'.
+    If the `count` of facts per key is roughly known, pass it as `sizes` to save a pass over them.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
-    return salted_join(facts, lookup, on, how)
+    return salted_join(facts, lookup, on, how, sizes)
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -44,6 +49,7 @@ def salted_join(
     lookup: DataFrame,
     on: str | list[str],
     how: str = "inner",
+    sizes: DataFrame | None = None,
     min_rows_per_salt: int = MIN_ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffle join that spreads each heavy key, null included, over several tasks.
@@ -52,7 +58,8 @@ def salted_join(
     when a task is retried.
     """
     keys = [on] if isinstance(on, str) else on
-    heavy = _heavy_keys(facts, keys, min_rows_per_salt)
+    sizes = _sampled_sizes(facts, keys, min_rows_per_salt) if sizes is None else sizes
+    heavy = _heavy_keys(sizes, keys, min_rows_per_salt)
     if not len(heavy):
         return facts.join(lookup, keys, how)
     heavy = F.broadcast(facts.sparkSession.createDataFrame(heavy))
@@ -72,16 +79,20 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def _heavy_keys(facts: DataFrame, keys: list[str], min_rows_per_salt: int) -> pa.Table:
+def _sampled_sizes(facts: DataFrame, keys: list[str], min_rows_per_salt: int) -> DataFrame:
+    fraction = min(1.0, PROBES_PER_SALT / min_rows_per_salt)
+    probes = facts.select(*keys).sample(fraction, DEFAULT_SEED)
+    return probes.groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
+
+
+def _heavy_keys(sizes: DataFrame, keys: list[str], min_rows_per_salt: int) -> pa.Table:
     """The keys that fill more than a quarter of a partition, and how many salts each one needs.
 
     There can be at most four such keys per partition. Their sizes are estimated, which affects
     only where rows are joined and never whether.
     """
-    fraction = min(1.0, PROBES_PER_SALT / min_rows_per_salt)
-    sizes = facts.select(*keys).sample(fraction, DEFAULT_SEED).groupBy(*keys).count()
-    fair_share = sizes.agg(F.sum("count") / (SALTS_PER_PARTITION * shuffle_partitions(facts)))
-    salts = F.ceil(F.col("count") / F.greatest(fair_share.scalar(), F.lit(PROBES_PER_SALT)))
+    fair_share = sizes.agg(F.sum("count") / (SALTS_PER_PARTITION * shuffle_partitions(sizes)))
+    salts = F.ceil(F.col("count") / F.greatest(fair_share.scalar(), F.lit(min_rows_per_salt)))
     needs = sizes.select(F.struct(*keys).alias("_heavy"), salts.alias("_salts"))
     return needs.where(F.col("_salts") > 1).toArrow()
 

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.calendar import month_name, weekday_name, weekday_number
@@ -39,9 +39,14 @@ def listed_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return look_up(ratings, movies.select("movie_id"), "movie_id", "semi")
 
 
+def is_complete() -> Column:
+    """Whether a row has a customer and one to five stars."""
+    return F.col("customer_id").isNotNull() & is_star()
+
+
 def usable_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The rows a model can learn from: a customer gave a listed movie one to five stars."""
-    return listed_ratings(ratings.where(F.col("customer_id").isNotNull() & is_star()), movies)
+    return listed_ratings(ratings.where(is_complete()), movies)
 
 
 def with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:

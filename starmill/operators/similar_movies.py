@@ -1,25 +1,29 @@
 """Movies that the same customers rate alike, and recommendations that follow from them."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.buckets import DEFAULT_SEED
-from starmill.functions.stars import LIKED_STARS, MAX_STARS
+from starmill.functions.stars import LIKED_STARS, is_finite
 from starmill.operators.candidates import LIST_LENGTH, histories
 from starmill.operators.co_ratings import common_rater_sums
-from starmill.operators.joins import look_up, measured
+from starmill.operators.joins import fan_out, look_up, measured
 from starmill.operators.ordering import SCORE_DECIMALS, by_score, top_per_group
-from starmill.operators.selection import PAIR, matrix_rows, usable_ratings
+from starmill.operators.selection import PAIR, listed_ratings, matrix_rows, usable_ratings
 from starmill.storage.scratch import materialize
 
-SKETCH_SIZE = 4096
+# A candidate is missed only if its estimate is this many standard deviations too low.
+SAFE_DEVIATIONS = 4
 
 _PEARSON_SUMS = {"a": (1, 0), "b": (0, 1), "aa": (2, 0), "bb": (0, 2), "ab": (1, 1)}
 
 
 def correlated_movies(ratings: DataFrame, n: int = LIST_LENGTH, min_common: int = 20) -> DataFrame:
     """Each movie's `n` best matches by positive Pearson correlation over their common raters."""
-    sums = common_rater_sums(_stored_rows(ratings), _PEARSON_SUMS, min_common)
+    rows = _stored_rows(_supported(ratings, min_common))
+    sums = common_rater_sums(rows, _PEARSON_SUMS, min_common)
     correlation = F.try_divide(
         F.expr("n_common * ab - a * b"),
         F.expr("sqrt((n_common * aa - a * a) * (n_common * bb - b * b))"),
@@ -31,12 +35,17 @@ def correlated_movies(ratings: DataFrame, n: int = LIST_LENGTH, min_common: int
 
 def co_liked_movies(ratings: DataFrame, n: int = 20, min_common: int = 5) -> DataFrame:
     """Each movie's `n` best matches by the cosine of the sets of customers who like them."""
-    likes = _stored_rows(ratings.where(F.col("rating") >= LIKED_STARS))
+    return _closest(co_liked_pairs(ratings, min_common).drop("n_common"), n)
+
+
+def co_liked_pairs(ratings: DataFrame, min_common: int = 5) -> DataFrame:
+    """`n_common` and the cosine `similarity` of the likers of each `movie_a` below `movie_b`."""
+    likes = _stored_rows(_supported(ratings.where(F.col("rating") >= LIKED_STARS), min_common))
     liked = likes.select(F.explode("movies").alias("movie_id"))
     likers = measured(liked.groupBy("movie_id").agg(F.count("*").cast("double").alias("likers")))
     pairs = _with_both_movies(common_rater_sums(likes, {}, min_common), likers)
     similarity = F.expr("n_common / sqrt(likers_a * likers_b)").alias("similarity")
-    return _closest(pairs.select("movie_a", "movie_b", similarity), n)
+    return pairs.select("movie_a", "movie_b", "n_common", similarity)
 
 
 def recommend_from_neighbours(
@@ -56,44 +65,71 @@ def recommend_from_neighbours(
     return ranked.select("customer_id", "rank", "movie_id", "score")
 
 
+def explain_scores(scores: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """For each scored movie that its customer has not rated, the most similar one that they liked.
+
+    Scored pairs are spread out before they meet the likes, so the longest history is shared among
+    all tasks. The reason is null if no liked movie has enough likers in common with the movie.
+    """
+    usable = usable_ratings(ratings, movies)
+    scored = listed_ratings(scores.where(is_finite()).select(*PAIR).dropna(), movies).distinct()
+    unseen = materialize(scored.join(ratings.select(*PAIR).distinct(), PAIR, "anti"), "unseen")
+    likes = usable.where(F.col("rating") >= LIKED_STARS).groupBy("customer_id")
+    likes = measured(likes.agg(F.collect_set("movie_id").alias("liked")))
+    options = fan_out(look_up(unseen, likes, "customer_id"), *PAIR).select(
+        *PAIR, F.explode("liked").alias("because_movie_id")
+    )
+    both = ("movie_id", "because_movie_id")
+    options = options.withColumns({"movie_a": F.least(*both), "movie_b": F.greatest(*both)})
+    reasons = look_up(options, materialize(co_liked_pairs(usable), "pairs"), ["movie_a", "movie_b"])
+    best = top_per_group(reasons, PAIR, by_score("similarity", "because_movie_id"), 1)
+    titles = movies.selectExpr("movie_id AS because_movie_id", "movie_title AS because_title")
+    titled = look_up(materialize(best, "reasons"), titles, "because_movie_id")
+    explained = unseen.join(titled, PAIR, "left")
+    return explained.select(*PAIR, *titles.columns, "n_common", "similarity")
+
+
 def estimate_similar_pairs(
     ratings: DataFrame,
     threshold: float = 0.25,
     min_raters: int = 20,
-    sketch_size: int = SKETCH_SIZE,
+    margin: float = 0.05,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Movie pairs whose rating vectors have an estimated cosine of at least `threshold`.
+    """Movie pairs whose rating vectors have a cosine of at least `threshold`, with that cosine.
 
-    Vector lengths are exact. Dot products come from coordinated sample sketches (Daliri et al.,
-    "Sampling Methods for Inner Product Sketching", 2024): every customer has one fixed draw, and
-    a movie's sketch holds the raters whose draw is below `sketch_size / its raters`. The error is
-    about `1 / sqrt(sketch_size)` however many customers there are, and there is none for movies
-    with up to `sketch_size` raters.
+    A sample only nominates movies, whose cosines are then computed from all their raters. A cell of
+    a unit vector is drawn with a chance of `gain` times its value, at most 1, and weighted back up
+    (after Zadeh and Carlsson, "Dimension Independent Matrix Square using MapReduce", 2013). The
+    estimate of a cosine c then has a variance below (c + 1/2) / gain ** 2, whatever the ratings.
+    `gain` is set so that a pair that is `margin` above the threshold is all but sure to be found.
     """
-    raters = F.count("*")
-    per_movie = (
-        ratings.groupBy(*PAIR)
-        .agg(F.max("rating").alias("rating"))
-        .groupBy("movie_id")
-        .agg(
-            raters.alias("raters"),
-            F.sum("rating").alias("stars"),
-            F.expr("sqrt(sum(rating * rating))").alias("norm"),
-            F.least(sketch_size / raters, F.lit(1)).alias("rate"),
-        )
-    )
-    per_movie = materialize(per_movie.where(F.col("raters") >= min_raters), "movie-norms")
-    draw = F.xxhash64("customer_id", F.lit(seed)) / 2.0**64 + 0.5
-    sketches = _stored_rows(look_up(ratings, per_movie, "movie_id").where(draw <= F.col("rate")))
-    pairs = _with_both_movies(common_rater_sums(sketches, {"ab": (1, 1)}), per_movie)
-    # One lucky draw weighs a lot between a tiny and a huge movie; the true product is bounded.
-    at_most = MAX_STARS * F.least("stars_a", "stars_b")
-    product = F.least(F.col("ab") / F.least("rate_a", "rate_b"), at_most)
-    estimate = F.least(product / (F.col("norm_a") * F.col("norm_b")), F.lit(1))
-    return pairs.select("movie_a", "movie_b", estimate.alias("similarity")).where(
-        F.col("similarity") >= threshold
+    gain = SAFE_DEVIATIONS * math.sqrt(threshold + margin + 0.5) / (2 * margin)
+    cells = _supported(ratings, min_raters).groupBy(*PAIR).agg(F.max("rating").alias("rating"))
+    cells = materialize(cells, "cells")
+    norms = cells.groupBy("movie_id").agg(
+        F.count("*").alias("raters"), F.expr("sqrt(sum(rating * rating))").alias("norm")
     )
+    norms = materialize(norms.where(F.col("raters") >= min_raters), "movie-norms")
+    unit = look_up(cells, norms, "movie_id").withColumn("rating", F.col("rating") / F.col("norm"))
+
+    def cosines(vectors: DataFrame, at_least: float) -> DataFrame:
+        sums = common_rater_sums(_stored_rows(vectors), {"cosine": (1, 1)})
+        similarity = F.least("cosine", F.lit(1.0)).alias("similarity")
+        return sums.where(F.col("cosine") >= at_least).select("movie_a", "movie_b", similarity)
+
+    draw = F.xxhash64(*PAIR, F.lit(seed)) / 2.0**64 + 0.5
+    sample = unit.where(draw < gain * F.col("rating"))
+    weighted = sample.withColumn("rating", F.greatest("rating", F.lit(1 / gain)))
+    either = F.explode(F.array("movie_a", "movie_b")).alias("movie_id")
+    nominated = cosines(weighted, threshold - margin).select(either).distinct()
+    return cosines(listed_ratings(unit, materialize(nominated, "nominated")), threshold)
+
+
+def _supported(ratings: DataFrame, min_rows: int) -> DataFrame:
+    """Leave out the movies with too few rows to have that many raters, let alone share them."""
+    counts = ratings.groupBy("movie_id").count()
+    return listed_ratings(ratings, measured(counts.where(F.col("count") >= min_rows)))
 
 
 def _stored_rows(ratings: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """The leading singular values of the mean-centred rating matrix.
 
-They are the square roots of the leading eigenvalues of A'A, which is never formed. Each pass
-over the ratings applies it to a whole block of trial vectors, so about ten passes do what
-MLlib's one-vector-at-a-time solver needs a hundred for. Trial vectors have one number per movie.
-While they are small enough they are broadcast; beyond that they stay a table and are joined.
+They are the square roots of the leading eigenvalues of A'A, which is never formed. Each pass over
+the ratings applies it to a whole block of residuals (block Davidson with thick restarts), so about
+ten passes do what MLlib's one-vector-at-a-time solver needs a hundred for. The trial vectors are a
+table with a row per movie. The driver sees only their inner products, whose number depends on `k`.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -15,46 +14,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.arrow import list_lengths, list_values, to_lists, to_matrix
-from starmill.functions.buckets import DEFAULT_SEED
-from starmill.functions.vectors import vector_sum
-from starmill.operators.joins import look_up
-from starmill.operators.selection import matrix_rows
+from starmill.functions.arrow import to_lists, to_matrix
+from starmill.operators.customer_blocks import CustomerBlocks, customer_blocks, slabs
+from starmill.operators.selection import PAIR
 from starmill.sources.tables import local_table
-from starmill.storage.scratch import LoopState, cached, materialize
+from starmill.storage.scratch import LoopState
 
 SPARE_VECTORS = 22
-MAX_BROADCAST_MOVIES = 50_000
+BLOCKS_KEPT = 3
 TOLERANCE = 1e-10
 NEGLIGIBLE = 1e-12
+DEPENDENT = 1e-8
 
 
-def leading_singular_values(
-    ratings: DataFrame, k: int = 10, max_broadcast_movies: int = MAX_BROADCAST_MOVIES
-) -> DataFrame:
+def leading_singular_values(ratings: DataFrame, k: int = 10) -> DataFrame:
     """The `k` largest singular values, each with its share of the matrix's squared sum.
 
     A rated cell holds the pair's highest rating less the mean of all cells; the others are 0.
     """
     spark = ratings.sparkSession
     schema = "rank int, singular_value double, share double"
-    with cached(matrix_rows(ratings)) as rows:
-        unpacked = F.inline(F.arrays_zip("movies", "ratings")).alias("movie_id", "rating")
-        cells = rows.select("customer_id", unpacked)
-        n_movies, mean, squared_sum = cells.agg(
-            F.count_distinct("movie_id"), F.avg("rating"), F.var_pop("rating") * F.count("*")
+    cells = ratings.groupBy(*PAIR).agg(F.max("rating").alias("rating"))
+    with customer_blocks(cells, ratings.count()) as blocks:
+        *sides, mean, squared_sum = blocks.cells.agg(
+            *map(F.count_distinct, PAIR), F.avg("rating"), F.var_pop("rating") * F.count("*")
         ).first()
-        k = min(k, n_movies, rows.count())
-        width = min(k + SPARE_VECTORS, n_movies)
+        k = min(k, *sides)
         if not squared_sum:
             return local_table(spark, [(rank + 1, 0.0, None) for rank in range(k)], schema)
-        if n_movies <= max_broadcast_movies:
-            movies = np.sort(cells.select("movie_id").distinct().toArrow()["movie_id"])
-            estimates = _block_lanczos(rows.drop("customer_id"), movies, mean, width)
-        else:
-            centred = cells.withColumn("rating", F.col("rating") - mean)
-            estimates = _subspace_iteration(centred, width)
-        squares = _when_settled(estimates, k).tolist()
+        state = LoopState(spark, "spectrum")
+        squares = _when_settled(_estimates(blocks, mean, k + SPARE_VECTORS, state), k).tolist()
+        state.discard()
     return local_table(
         spark,
         [(rank, math.sqrt(square), square / squared_sum) for rank, square in enumerate(squares, 1)],
@@ -63,102 +53,86 @@ def leading_singular_values(
 
 
 def _when_settled(estimates: Iterator[np.ndarray], k: int) -> np.ndarray:
-    """Follow rising estimates of the eigenvalues until the top `k` stop moving, or are exact."""
+    """Follow rising estimates of the eigenvalues until none of the top `k` rises any more."""
     leading = np.zeros(k)
     for eigenvalues in estimates:
-        before, leading = leading, -np.sort(-np.append(eigenvalues, np.zeros(k)))[:k]
+        before, leading = leading, np.append(eigenvalues, np.zeros(k))[:k]
         leading[leading < NEGLIGIBLE * leading[0]] = 0.0
-        if np.allclose(leading, before, rtol=TOLERANCE, atol=NEGLIGIBLE * leading[0]):
+        if all(leading - before <= TOLERANCE * leading + NEGLIGIBLE * leading[0]):
             break
     return leading
 
 
-def _block_lanczos(
-    rows: DataFrame, movies: np.ndarray, mean: float, width: int
+def _estimates(
+    blocks: CustomerBlocks, mean: float, width: int, state: LoopState
 ) -> Iterator[np.ndarray]:
-    """Eigenvalues of A'A within a space that every pass extends by one orthogonal block."""
-    start = np.random.default_rng(DEFAULT_SEED).standard_normal((len(movies), width))
-    block = np.linalg.qr(start).Q
-    basis, projected = np.empty((len(movies), 0)), np.empty((0, 0))
-    while block.size:
-        image = _apply_gram(rows, movies, mean, block)
-        basis = np.hstack([basis, block])
-        overlap = basis.T @ image
-        projected = np.hstack([np.pad(projected, ((0, block.shape[1]), (0, 0))), overlap])
-        eigenvalues = np.linalg.eigvalsh(projected, UPLO="U")
-        yield eigenvalues
-        directions, weights, _ = np.linalg.svd(image - basis @ overlap, full_matrices=False)
-        fresh = directions[:, weights > TOLERANCE * eigenvalues.max()]
-        block = np.linalg.qr(fresh - basis @ (basis.T @ fresh)).Q
-
-
-def _apply_gram(rows: DataFrame, movies: np.ndarray, mean: float, block: np.ndarray) -> np.ndarray:
-    """A'A times `block`: each task adds up its customers' share, and Spark adds up the tasks."""
-    shared = rows.sparkSession.sparkContext.broadcast((movies, np.ascontiguousarray(block.T)))
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, vectors = shared.value
+    """Eigenvalues of A'A within the span of `basis`, whose `image` under A'A is stored with it."""
+    noise = F.array(*(F.xxhash64("movie_id", F.lit(i)) / 2.0**63 for i in range(width)))
+    nothing = F.array().cast("array<double>")
+    movies = blocks.movie_links().groupBy("movie_id").agg(F.collect_list("block").alias("blocks"))
+    basis, image, fresh = nothing, nothing, noise
+    while True:
+        images = _apply_gram(blocks, mean, movies.withColumn("fresh", fresh))
+        extended = {"basis": F.concat(basis, fresh), "image": F.concat(image, "vector")}
+        movies = state.advance(movies.join(images, "movie_id").withColumns(extended).drop("vector"))
+        values, weights = _ritz_pairs(*_inner_products(movies))
+        yield values
+        kept, best = weights[:, : BLOCKS_KEPT * width], weights[:, :width]
+        basis, image = _times(F.col("basis"), kept), _times(F.col("image"), kept)
+        fresh = _times(F.concat("image", "basis"), np.vstack([best, -best * values[:width]]))
+
+
+def _ritz_pairs(overlaps: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Falling eigenvalues within the span, and the weights of the basis that give their vectors."""
+    lengths = np.sqrt(np.diag(overlaps))
+    scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)[:, None]
+    squares, axes = np.linalg.eigh(scale * overlaps * scale.T)
+    orthonormal = scale * axes[:, squares > DEPENDENT] / np.sqrt(squares[squares > DEPENDENT])
+    values, vectors = np.linalg.eigh(orthonormal.T @ (projected + projected.T) / 2 @ orthonormal)
+    return values[::-1], orthonormal @ vectors[:, ::-1]
+
+
+def _apply_gram(blocks: CustomerBlocks, mean: float, movies: DataFrame) -> DataFrame:
+    """A'A times `fresh`: each task adds up its customers' share, and Spark adds up the tasks."""
+
+    def multiply(cells: pa.Table, sent: pa.Table) -> pa.Table:
+        vectors = np.ascontiguousarray(to_matrix(sent["fresh"]).T)
         images = np.zeros_like(vectors)
-        for batch in batches:
-            columns = np.searchsorted(known, list_values(batch["movies"]))
-            values = list_values(batch["ratings"]) - mean
-            lengths = list_lengths(batch["ratings"])
-            starts = np.cumsum(lengths) - lengths
+        for slab in slabs(cells, sent):
+            values = slab.cells["rating"].to_numpy() - mean
             for vector, image in zip(vectors, images):
-                weights = np.repeat(np.add.reduceat(vector[columns] * values, starts), lengths)
-                image += np.bincount(columns, weights * values, len(known))
-        yield pa.record_batch({"movie_id": known.astype(np.int64), "vector": to_lists(images.T)})
-
-    try:
-        summed = (
-            rows.mapInArrow(multiply, "movie_id bigint, vector array<double>")
-            .groupBy("movie_id")
-            .agg(vector_sum("vector", block.shape[1]).alias("vector"))
-        )
-        return to_matrix(summed.toArrow().sort_by("movie_id")["vector"])
-    finally:
-        shared.destroy()
-
-
-def _subspace_iteration(cells: DataFrame, width: int) -> Iterator[np.ndarray]:
-    """The same estimates from trial vectors that stay distributed. It takes more passes."""
-    noise = F.array(*(F.xxhash64("movie_id", F.lit(i)) / 2.0**63 for i in range(width)))
-    state = LoopState(cells.sparkSession, "spectrum")
-    block = materialize(cells.select("movie_id").distinct().withColumn("vector", noise), "start")
-    for passes_done in itertools.count():
-        squares, axes = np.linalg.eigh(_gram_matrix(block))
-        kept = squares > NEGLIGIBLE * squares.max()
-        if passes_done:
-            yield np.sqrt(squares[kept])
-        width = int(kept.sum())
-        block = block.withColumn("vector", _times(axes[:, kept] / np.sqrt(squares[kept])))
-        per_customer = _weighted_sums(cells, block, "movie_id", "customer_id", width)
-        block = state.advance(_weighted_sums(cells, per_customer, "customer_id", "movie_id", width))
+                per_customer = np.add.reduceat(vector[slab.movie] * values, slab.starts)
+                image += np.bincount(slab.movie, per_customer[slab.customer] * values, len(sent))
+        return pa.table({"movie_id": sent["movie_id"], "vector": to_lists(images.T)})
 
+    def add_up(shares: pa.Table) -> pa.Table:
+        shares = shares.sort_by("movie_id")
+        ids, starts = np.unique(shares["movie_id"], return_index=True)
+        totals = np.add.reduceat(to_matrix(shares["vector"]), starts)
+        return pa.table({"movie_id": ids, "vector": to_lists(totals)})
 
-def _weighted_sums(
-    cells: DataFrame, vectors: DataFrame, on: str, per: str, width: int
-) -> DataFrame:
-    total = vector_sum("vector", width, weight="rating")
-    return look_up(cells, vectors, on).groupBy(per).agg(total.alias("vector"))
+    schema = f"movie_id {dict(movies.dtypes)['movie_id']}, vector array<double>"
+    sent = movies.select(F.explode("blocks").alias("block"), "movie_id", "fresh")
+    return blocks.by_movie(blocks.meet(sent, multiply, schema), add_up, schema)
 
 
-def _times(matrix: np.ndarray) -> Column:
-    def multiply(vectors: pa.Array) -> pa.Array:
-        return to_lists(to_matrix(vectors) @ matrix)
+def _times(vectors: Column, matrix: np.ndarray) -> Column:
+    def multiply(rows: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(rows) @ matrix)
 
-    return F.arrow_udf(multiply, "array<double>")("vector")
+    return F.arrow_udf(multiply, "array<double>")(vectors)
 
 
-def _gram_matrix(block: DataFrame) -> np.ndarray:
-    """The inner products of the trial vectors with each other."""
+def _inner_products(movies: DataFrame) -> list[np.ndarray]:
+    """The products of the basis with itself and with its image."""
 
     def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = to_matrix(batch["vector"])
-            products = (vectors.T @ vectors).ravel()
+            basis = to_matrix(batch["basis"])
+            products = (np.hstack([basis, to_matrix(batch["image"])]).T @ basis).ravel()
             yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
 
-    partial = block.mapInArrow(partial_products, "cell bigint, product double")
+    partial = movies.mapInArrow(partial_products, "cell bigint, product double")
     summed = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    return summed.sort_by("cell")["product"].to_numpy().reshape(math.isqrt(len(summed)), -1)
+    size = math.isqrt(len(summed) // 2)
+    return list(summed.sort_by("cell")["product"].to_numpy().reshape(2, size, size))

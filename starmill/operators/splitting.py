@@ -40,7 +40,11 @@ def train_test_split(
     ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
     """The training rows and the test rows of `with_holdout_flag`."""
-    flagged = with_holdout_flag(ratings, train_share, seed)
+    return sides_of(with_holdout_flag(ratings, train_share, seed))
+
+
+def sides_of(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the test rows of a table with `is_train`."""
     train, test = flagged.where("is_train"), flagged.where("NOT is_train")
     return train.drop("is_train"), test.drop("is_train")
 

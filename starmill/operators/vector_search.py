@@ -9,6 +9,7 @@ many extra movies as the longest history holds.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.arrow import to_matrix
 from starmill.functions.buckets import hash_bucket
+from starmill.operators.cluster_search import SEEKERS_PER_STEP, Clusters
 from starmill.operators.ordering import top_per_group
 
 MAX_VECTORS_PER_TILE = 100_000
@@ -41,11 +43,13 @@ def best_matches(
     targets: DataFrame,
     excluded: DataFrame,
     scores_per_tile: int = MAX_SCORES_PER_TILE,
+    reach: float | None = None,
 ) -> DataFrame:
     """Each seeker's best targets as `seeker`, `rank`, `target`, `score`; ties to the lower target.
 
     `seekers` has one row per `seeker` with a `vector` and the number of matches `wanted`,
     `targets` one row per `target` with a `vector`, and `excluded` any `seeker`, `target` pairs.
+    With a `reach`, a tile skips the targets that `cluster_search.Clusters` rules out.
     """
     n_seekers, longest = seekers.agg(F.count("*"), F.max("wanted")).first()
     cores = seekers.sparkSession.sparkContext.defaultParallelism
@@ -58,13 +62,15 @@ def best_matches(
         targets.select(_each_tile(column, height, step=width), F.col("target").alias("id"), vector),
         allowMissingColumns=True,
     )
-    banned = excluded.select("seeker", "target").dropna().distinct()
+    banned = excluded.select("seeker", "target").dropna()
+    banned = banned.mapInArrow(_without_repeats, banned.schema)
     banned = banned.withColumn("tile", row_start + column)
     vectors_by_tile, banned_by_tile = (
         rows.repartitionById(height * width, "tile").groupBy("tile") for rows in (vectors, banned)
     )
     matches = vectors_by_tile.cogroup(banned_by_tile).applyInArrow(
-        _best_in_tile, "seeker bigint, wanted int, rank int, target bigint, score float"
+        lambda vectors, banned: _best_in_tile(vectors, banned, reach),
+        "seeker bigint, wanted int, rank int, target bigint, score float",
     )
     if width > 1:
         merged = top_per_group(matches, ["seeker"], [F.desc("score"), "target"], longest or 0)
@@ -88,7 +94,14 @@ def _each_tile(first: Column, count: int, step: int) -> Column:
     return F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step))).alias("tile")
 
 
-def _best_in_tile(vectors: pa.Table, banned: pa.Table) -> pa.Table:
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of an input partition, so that a much-repeated one floods no tile."""
+    if held := list(batches):
+        pairs = pa.Table.from_batches(held)
+        yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _best_in_tile(vectors: pa.Table, banned: pa.Table, reach: float | None) -> pa.Table:
     """`vectors` holds the tile's seekers, and its targets as the rows without `wanted`."""
     seekers = vectors.filter(pc.greater(vectors["wanted"], 0)).sort_by("wanted")
     targets = vectors.filter(vectors["wanted"].is_null()).sort_by("id")
@@ -102,16 +115,18 @@ def _best_in_tile(vectors: pa.Table, banned: pa.Table) -> pa.Table:
 
     left, right = to_matrix(seekers["vector"]), to_matrix(targets["vector"]).T.copy()
     wanted = seekers["wanted"].to_numpy()
-    step = max(1, SCORES_PER_STEP // len(targets))
+    clusters = None if reach is None else Clusters(right.T, reach)
+    step = SEEKERS_PER_STEP if clusters else max(1, SCORES_PER_STEP // len(targets))
     found = []
     for start in range(0, len(seekers), step):
-        # Rounding a double-precision product makes a score independent of the tile's shape.
-        scores = (left[start : start + step] @ right).astype(np.float32)
-        first_cell = start * len(targets)
-        low, high = np.searchsorted(banned_cells, [first_cell, first_cell + scores.size])
-        scores.ravel()[banned_cells[low:high] - first_cell] = -np.inf
-        rows, ranks, columns = _best_per_row(scores, wanted[start : start + step])
-        found.append((rows + start, ranks, columns, scores[rows, columns]))
+        part, k = left[start : start + step], int(wanted[start : start + step].max())
+        low, high = np.searchsorted(banned_cells, np.array([start, start + step]) * len(targets))
+        own_banned = np.divmod(banned_cells[low:high] - start * len(targets), len(targets))
+        if clusters:
+            rows, columns, scores = clusters.candidates(part, k, *own_banned)
+        else:
+            rows, columns, scores = _candidates(part @ right, k, own_banned)
+        found.append(_ranked(rows + start, columns, scores, wanted))
     rows, ranks, columns, scores = (np.concatenate(part) for part in zip(*found))
     return pa.table(
         [seeker_ids.take(rows), wanted[rows], ranks, target_ids.take(columns), scores],
@@ -119,16 +134,26 @@ def _best_in_tile(vectors: pa.Table, banned: pa.Table) -> pa.Table:
     )
 
 
-def _best_per_row(scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, rank and column of each row's `wanted` highest finite scores; ties to the left."""
+def _candidates(products: np.ndarray, k: int, banned: tuple) -> tuple[np.ndarray, ...]:
+    """Rows, columns and scores that include the `k` highest of each row that are not banned."""
+    # Rounding a double-precision product makes a score independent of the tile's shape.
+    scores = products.astype(np.float32)
+    scores[banned] = -np.inf
     height, width = scores.shape
-    k = min(int(wanted.max()), width)
+    k = min(k, width)
     # The k-th highest of some group maxima is a cheap lower bound on the k-th highest score.
     n_groups = min(16 * k, width)
     maxima = scores[:, : width - width % n_groups].reshape(height, -1, n_groups).max(axis=1)
     cut = np.maximum(np.partition(maxima, -k, axis=1)[:, -k], np.finfo(scores.dtype).min)
     rows, columns = np.divmod(np.flatnonzero(scores >= cut[:, None]), width)
-    columns = columns[np.lexsort((-scores[rows, columns], rows))]
-    ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-    keep = ranks <= wanted[rows]
-    return rows[keep], ranks[keep], columns[keep]
+    return rows, columns, scores[rows, columns]
+
+
+def _ranked(
+    rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Row, rank, column and score of each row's `wanted` best candidates; ties to the left."""
+    order = np.lexsort((columns, -scores, rows))
+    ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows[order], rows[order])
+    keep = ranks <= wanted[rows[order]]
+    return rows[order[keep]], ranks[keep], columns[order[keep]], scores[order[keep]]

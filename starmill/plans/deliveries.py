@@ -7,11 +7,12 @@ and then run the same file-reading jobs that a live delivery goes through.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.jobs.append import append_delivery
 from starmill.jobs.current_ratings import update_current_ratings
 from starmill.jobs.end_to_end import run_end_to_end
 from starmill.jobs.ingest import Delivery, ingest_delivery
 from starmill.jobs.star_counts import update_star_counts
-from starmill.operators.selection import RATING_COLUMNS, union_all
+from starmill.operators.selection import RATING_COLUMNS, TITLE_COLUMNS, union_all, with_listing
 from starmill.plans.inputs import FEATURED_CUSTOMER, FEED_CTE, STAR_COUNTS
 from starmill.session import map_concurrently
 from starmill.sources import flat_ratings, rating_blocks, text_files
@@ -214,3 +215,37 @@ SELECT movie_id, count(*) AS total, {STAR_COUNTS}
 FROM (SELECT movie_id, rating FROM ratings UNION ALL SELECT movie_id, rating FROM feed)
 WHERE movie_id IS NOT NULL AND rating BETWEEN 1 AND 5
 GROUP BY movie_id"""
+
+
+def append_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a raw delivery to the loaded tables, and return all stored ratings and movies."""
+    output = scratch_folder(spark, "tables")
+    append_delivery(spark, *_restore_delivery(spark, data_dir), output, data_dir)
+    ratings, movies = read_tables(spark, output, "ratings", "movies")
+    unrated = movies.join(ratings.select("movie_id").distinct(), "movie_id", "anti")
+    everything = with_listing(ratings, movies).unionByName(unrated, allowMissingColumns=True)
+    return everything.select("shard", *RATING_COLUMNS, *TITLE_COLUMNS)
+
+
+RATINGS_AFTER_DELIVERY_SQL = f"""
+WITH {_BLOCK_LINES_CTE}, {_TITLE_LINES_CTE},
+files AS (
+    SELECT file_name, row_number() OVER (ORDER BY file_name) AS place
+    FROM (SELECT DISTINCT file_name FROM rating_lines)),
+free AS (
+    SELECT shard::INT AS shard, row_number() OVER (ORDER BY shard) AS place
+    FROM (SELECT unnest(generate_series(
+        1, (SELECT count(*) FROM files) + (SELECT count(DISTINCT shard) FROM ratings))) AS shard)
+    ANTI JOIN ratings USING (shard)),
+all_ratings AS (
+    SELECT * FROM ratings UNION ALL
+    SELECT movie_id, customer_id, rating, rated_on, shard
+    FROM typed_lines JOIN catalogue USING (movie_id)
+        JOIN files USING (file_name) JOIN free USING (place)
+    WHERE customer_id IS NOT NULL AND rated_on IS NOT NULL AND rating BETWEEN 1 AND 5),
+all_movies AS (
+    SELECT * FROM movies UNION ALL
+    SELECT movie_id, release_year, movie_title
+    FROM catalogue ANTI JOIN movies USING (movie_id) WHERE movie_id IS NOT NULL)
+SELECT shard, movie_id, customer_id, rating, rated_on, release_year, movie_title
+FROM all_ratings FULL JOIN all_movies USING (movie_id)"""

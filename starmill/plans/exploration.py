@@ -1,9 +1,12 @@
 """The exploration reports over all ratings of listed movies, one by one and together."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.functions.stars import STAR_COLUMNS, is_star
 from starmill.jobs.explore import as_figures, explore
+from starmill.jobs.sql_script import run_script
 from starmill.operators import reports
 from starmill.plans.inputs import STAR_COUNTS, TITLED_CTE
 from starmill.sources.tables import read_tables
@@ -128,3 +131,20 @@ UNION ALL SELECT 'top_titles', movie_title, NULL, total FROM ({MOST_RATED_TITLES
 UNION ALL SELECT 'top_title_stars', movie_title, unnest([1, 2, 3, 4, 5]),
     unnest([rating_1, rating_2, rating_3, rating_4, rating_5])
 FROM ({TOP_TITLE_BREAKDOWN_SQL})"""
+
+
+def run_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a script of three statements on when the ten most-rated titles are rated."""
+    script = resources.files(__package__).joinpath("top_title_calendar.sql").read_text("utf-8")
+    output, values = scratch_folder(spark, "script"), {"n_titles": reports.TOP_TITLES}
+    return run_script(spark, data_dir, script, output, values)["top_title_calendar"]
+
+
+TOP_TITLE_CALENDAR_SQL = f"""
+WITH {TITLED_CTE},
+best AS (
+    SELECT movie_title AS title, count(*) AS total
+    FROM titled GROUP BY ALL ORDER BY total DESC, title NULLS LAST LIMIT 10)
+SELECT movie_title, strftime(rated_on, '%B') AS month, strftime(rated_on, '%a') AS weekday,
+    count(*) AS n, total
+FROM titled JOIN best ON movie_title IS NOT DISTINCT FROM title GROUP BY ALL"""

@@ -155,3 +155,32 @@ def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customers with 20 or more movies and a Jaccard similarity of 0.7 or more."""
     return near_duplicate_customers(read_usable(spark, data_dir))
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unrated movie scored for a customer, the most similar movie that they liked."""
+    tables = read_tables(spark, data_dir, "score_log", "ratings", "movies")
+    return similar_movies.explain_scores(*tables)
+
+
+RECOMMENDATION_REASONS_SQL = f"""
+WITH {USABLE_CTE},
+likes AS (
+    SELECT *, count(*) OVER (PARTITION BY movie_id) AS likers
+    FROM (SELECT DISTINCT customer_id, movie_id, movie_title FROM usable WHERE rating >= 4)),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS liked, count(*) AS n_common,
+        count(*) / sqrt(a.likers * b.likers) AS similarity
+    FROM likes a JOIN likes b ON a.customer_id = b.customer_id AND a.movie_id <> b.movie_id
+    GROUP BY a.movie_id, b.movie_id, a.likers, b.likers HAVING count(*) >= 5),
+unseen AS (
+    SELECT DISTINCT customer_id, movie_id
+    FROM score_log SEMI JOIN movies USING (movie_id) ANTI JOIN ratings USING (customer_id, movie_id)
+    WHERE customer_id IS NOT NULL AND isfinite(prediction)),
+reasons AS (
+    SELECT u.*, liked AS because_movie_id, movie_title AS because_title, n_common, similarity
+    FROM unseen u JOIN likes l USING (customer_id)
+        JOIN pairs p ON p.movie_id = u.movie_id AND liked = l.movie_id
+    QUALIFY row_number() OVER (PARTITION BY u.customer_id, u.movie_id
+        ORDER BY round(similarity, 9) DESC, liked) = 1)
+SELECT * FROM unseen LEFT JOIN reasons USING (customer_id, movie_id)"""

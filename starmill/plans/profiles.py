@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators import behaviour, quality, rater_sketches
-from starmill.operators.selection import with_titles
-from starmill.operators.splitting import train_test_split
+from starmill.operators.selection import is_complete, with_titles
+from starmill.operators.splitting import with_holdout_flag
 from starmill.plans.inputs import SPLIT_CTE, USABLE_CTE, read_usable
 from starmill.sources.tables import read_table, read_tables
 from starmill.storage.published import PublishedTable
@@ -54,9 +54,9 @@ GROUP BY ROLLUP (shard)"""
 
 def profile_split_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of the training and test sets' columns, to see that the two look alike."""
-    titled = with_titles(read_usable(spark, data_dir), read_table(spark, data_dir, "movies"))
-    train, test = train_test_split(titled.drop("shard"))
-    return quality.profile_subsets(train=train, test=test)
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    titled = with_titles(ratings.where(is_complete()).drop("shard"), movies)
+    return quality.profile_split(with_holdout_flag(titled))
 
 
 def _profile_sql(subset: str, column: str) -> str:
@@ -155,3 +155,21 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = rater_sketches.sketch_raters(read_table(spark, data_dir, "ratings"))
     stored = PublishedTable(spark, scratch_folder(spark, "rater-sketches")).replace(sketches)
     return rater_sketches.estimate_raters(stored)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first rating, followed through all later months."""
+    return behaviour.cohort_retention(read_usable(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH {USABLE_CTE},
+cohorts AS (
+    SELECT *, count(*) OVER (PARTITION BY cohort_month) AS n_cohort
+    FROM (SELECT customer_id, date_trunc('month', min(rated_on))::DATE AS cohort_month
+        FROM usable GROUP BY customer_id))
+SELECT cohort_month, date_diff('month', cohort_month, rated_on)::INT AS months_since, n_cohort,
+    count(DISTINCT customer_id) AS n_active, n_active / n_cohort AS retention, count(*) AS n,
+    avg(rating) AS mean
+FROM usable JOIN cohorts USING (customer_id) WHERE rated_on IS NOT NULL
+GROUP BY cohort_month, months_since, n_cohort"""

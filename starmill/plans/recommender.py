@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.jobs import publishing
 from starmill.jobs.evaluate import evaluate, scorecard
+from starmill.jobs.experiment import Split, run_experiment
 from starmill.model import recommending, validation
 from starmill.model.factors import FactorModel
 from starmill.model.segments import taste_segments
@@ -89,9 +90,9 @@ def recommend_for_all_customers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-best lists for every customer from a saved model, scoring only a shortlist."""
+    """Near-best lists for every customer from a saved model, scoring only promising movies."""
     model = fit_model(read_usable(spark, data_dir)).save(scratch_folder(spark, "model"))
-    return recommending.recommend_from_shortlist(model, read_table(spark, data_dir, "ratings"))
+    return recommending.recommend_approximately(model, read_table(spark, data_dir, "ratings"))
 
 
 def audience_for_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +124,11 @@ def retrain_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, "ratings", "movies", "rating_feed")
     output = scratch_folder(spark, "models")
     return publishing.retrain_and_publish(*tables, RETRAINING_CUTOFF, output)
+
+
+def random_holdout_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split at random, train, publish the evaluation, and return every row with its prediction."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    output = scratch_folder(spark, "experiment")
+    flagged, model = run_experiment(ratings, movies, output, Split("random"))
+    return model.predict(flagged, keep_cold=True)

@@ -15,11 +15,13 @@ HOSTILE_TITLE = 'x" OR "1"="1'
 _COUNTS_FOR_TITLES_AND_STARS = """
 WITH asked AS (
     SELECT movie_title, explode(:stars) AS rating FROM (SELECT explode(:titles) AS movie_title)),
+per_movie AS (
+    SELECT movie_id, rating, count(*) AS n
+    FROM ratings WHERE array_contains(:stars, rating) GROUP BY movie_id, rating),
 counted AS (
-    SELECT movie_title, rating, count(*) AS n
-    FROM ratings JOIN movies USING (movie_id)
-    WHERE array_contains(:titles, movie_title) AND array_contains(:stars, rating)
-    GROUP BY movie_title, rating)
+    SELECT movie_title, rating, sum(n) AS n
+    FROM per_movie JOIN movies USING (movie_id)
+    WHERE array_contains(:titles, movie_title) GROUP BY movie_title, rating)
 SELECT movie_title, rating, coalesce(n, 0) AS n
 FROM asked LEFT JOIN counted USING (movie_title, rating)"""
 

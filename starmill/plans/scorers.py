@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.functions.stars import clamped, predicted_star
+from starmill.model.blending import Blend
 from starmill.operators import metrics, spread
 from starmill.sources.tables import read_table
+from starmill.storage.published import PublishedTable
+from starmill.storage.scratch import scratch_folder
 
 BY_SCORER = ["scorer"]
 
@@ -190,3 +193,10 @@ customers AS (
 SELECT scorer, count(*) AS n_customers, avg(hits / 10) AS precision_at_10,
     avg(hits / n_liked) AS recall_at_10, avg(gain / ideal_gain) AS ndcg_at_10
 FROM customers GROUP BY scorer"""
+
+
+def blend_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the scorers' weights, publish the blended scores and report the test errors."""
+    blend = Blend.fit(_scores(spark, data_dir))
+    PublishedTable(spark, scratch_folder(spark, "blended-scores")).replace(blend.scores())
+    return blend.report()

@@ -8,12 +8,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmill.schemas import TABLES
+from starmill.storage.published import current_paths
 
 BYTES_PER_BATCH = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A plain Parquet table, or the current version of one that a job publishes there."""
+    paths = current_paths(spark, f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(*paths)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

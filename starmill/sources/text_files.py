@@ -10,19 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.session import default_settings
+from starmill.sources.tables import local_table
+from starmill.storage.published import current_paths
 
 Paths = str | list[str]
 
-_PIECE = "/file_name=([^/]+)/part-"
 _SCAN_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each line at or below `paths` as `text`, with the `path` and `offset` of its file split.
 
-    Only a line feed ends a line. The bytes are not decoded.
+    Only a line feed ends a line. The bytes are not decoded. Of a job's output folder, only the
+    current version is read.
     """
-    return _located(spark.read.text(paths, **_SCAN_OPTIONS))
+    given = [paths] if isinstance(paths, str) else paths
+    current = [folder for path in given for folder in current_paths(spark, path)]
+    return _located(spark.read.text(current, **_SCAN_OPTIONS))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,16 +45,21 @@ def with_file(lines: DataFrame) -> DataFrame:
 
     `file_id` tells files of the same name in different folders apart.
     """
-    is_piece = F.col("pieces_of") != ""
+    # This can run on every line, so it looks only at the end of the path and uses no patterns.
+    leaf = F.substring_index("path", "/", -1)
+    folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+    is_piece = folder.startswith("file_name=") & leaf.startswith("part-")
     # A folder name is escaped twice: as a partition value, and again as part of a URI.
-    name = F.when(is_piece, _unescaped(_unescaped(F.col("pieces_of"))))
-    identity = F.when(is_piece, F.regexp_replace("path", "[^/]+$", ""))
-    return (
-        lines.withColumn("pieces_of", F.regexp_extract("path", _PIECE, 1))
-        .withColumn("file_name", name.otherwise(_unescaped(F.substring_index("path", "/", -1))))
-        .withColumn("file_id", identity.otherwise(F.col("path")))
-        .drop("pieces_of")
-    )
+    escaped = F.when(is_piece, _unescaped(F.substring_index(folder, "=", -1))).otherwise(leaf)
+    identity = F.when(is_piece, F.left("path", F.length("path") - F.length(leaf)))
+    named = lines.withColumns({"file_name": escaped, "file_id": identity.otherwise(F.col("path"))})
+    return named.withColumn("file_name", _unescaped(F.col("file_name")))
+
+
+def file_names(lines: DataFrame) -> list[str]:
+    """The sorted names of the delivered files behind `read_lines`, from Spark's listing of them."""
+    paths = local_table(lines.sparkSession, [(path,) for path in lines.inputFiles()], "path string")
+    return sorted(name for (name,) in with_file(paths).select("file_name").distinct().collect())
 
 
 def split_order() -> list[Column]:

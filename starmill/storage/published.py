@@ -8,7 +8,7 @@ is never deleted.
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,8 +17,7 @@ from starmill.session import map_concurrently
 from starmill.storage.filesystem import Folder
 
 VERSIONS_KEPT = 10
-SMALL_TABLE_BYTES = 32 * 2**20
-MAX_PENDING_SHARE = 0.25
+MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -59,15 +58,16 @@ class PublishedFolder:
         """The data folders of a version, by default the current one."""
         return [self.folder.child(part) for part in (version or self.current()).parts]
 
-    def publish(self, write: Callable[[str], object], *, extend: bool = False, **facts) -> str:
+    def publish(
+        self, write: Callable[[str], object], *, keep: dict[str, int] | None = None, **facts
+    ) -> str:
         """Call `write` with a new data folder, make that the current version and return it.
 
-        With `extend` the new folder is added to the current ones instead of replacing them.
+        The new folder replaces all current ones but the parts in `keep`.
         """
         part = self.folder.reserve("data")
         write(self.folder.child(part))
-        earlier = self.current().parts if extend and self.exists() else {}
-        self._commit({**earlier, part: self.folder.size(part)}, facts)
+        self._commit({**(keep or {}), part: self.folder.size(part)}, facts)
         return self.folder.child(part)
 
     def record(self, **facts) -> None:
@@ -78,9 +78,8 @@ class PublishedFolder:
         version = Version(self.current().number + 1 if self.exists() else 1, parts, facts)
         self.folder.create_text(version.file_name, json.dumps(asdict(version)))
         self._recent = [*self._recent, version][-VERSIONS_KEPT:]
-        self.folder.discard_own(
-            keep={name for kept in self._recent for name in (kept.file_name, *kept.parts)}
-        )
+        needed = (name for kept in self._recent for name in (kept.file_name, *kept.parts))
+        self.folder.discard_own(keep={name.split("/")[0] for name in needed})
 
     def _version_files(self) -> list[str]:
         return self.folder.names("_version-*.json")
@@ -94,13 +93,17 @@ class PublishedTable(PublishedFolder):
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return it as read back."""
-        self._write(rows, batch, extend=False)
+        self.publish(rows.write.parquet, **self._next_facts(rows, batch))
         return self.read()
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows, unless `batch` has been applied before."""
-        if not self.has_applied(batch):
-            self._write(rows, batch, extend=True)
+    def append(self, rows: DataFrame, batch: int | None = None, **facts) -> None:
+        """Add rows and record `facts` with them, unless `batch` has been applied before."""
+        if self.has_applied(batch):
+            return
+        earlier = self.current().parts if self.exists() else {}
+        self.publish(rows.write.parquet, keep=earlier, **self._next_facts(rows, batch) | facts)
+        if len(earlier) >= MAX_PARTS:
+            self._compact()
 
     def has_applied(self, batch: int | None) -> bool:
         """Batches are numbered in the order in which they are applied."""
@@ -111,53 +114,28 @@ class PublishedTable(PublishedFolder):
         schema = StructType.fromJson(version.facts["schema"])
         return self.spark.read.schema(schema).parquet(*self.paths(version))
 
-    def _write(self, rows: DataFrame, batch: int | None, extend: bool) -> None:
-        last = self.fact("batch") if batch is None else batch
-        self.publish(rows.write.parquet, extend=extend, schema=rows.schema.jsonValue(), batch=last)
-
+    def _next_facts(self, rows: DataFrame, batch: int | None) -> dict:
+        facts = self.current().facts if self.exists() else {}
+        applied = {} if batch is None else {"batch": batch}
+        return facts | applied | {"schema": rows.schema.jsonValue()}
 
-class MergedTable(PublishedTable):
-    """A table with one row per key, kept up to date by merging changes into it.
+    def _compact(self) -> None:
+        """Join the newest parts, as far back as one is outweighed by all that follow it.
 
-    `combine` reduces any rows to one per key, by adding counts or keeping the newest, and must
-    not depend on how the rows were batched. A small table is rewritten by every merge. A large
-    one keeps changes beside it and combines them on reading until they reach a quarter of its
-    size, so that the cost of a merge follows the size of the change.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame],
-        small_table_bytes: int = SMALL_TABLE_BYTES,
-    ):
-        super().__init__(spark, path)
-        self._combine = combine
-        self._small_table_bytes = small_table_bytes
-
-    def read(self) -> DataFrame:
-        return self.read_subset(lambda rows: rows)
-
-    def read_subset(self, pick_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Read only the keys that `pick_keys` lets through, without combining the others."""
+        A row is therefore rewritten only when its part doubles in size.
+        """
         version = self.current()
-        rows = pick_keys(self._scan(version))
-        return rows if len(version.parts) == 1 else self._combine(rows)
+        parts, sizes = list(version.parts.items()), list(version.parts.values())
+        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        if (first := next(outweighed, None)) is not None:
+            newest = self._scan(replace(version, parts=dict(parts[first:])))
+            self.publish(newest.write.parquet, keep=dict(parts[:first]), **version.facts)
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Update and insert, unless `batch` has been applied before."""
-        if self.has_applied(batch):
-            return
-        if self.exists() and self._rewrite_is_due(version := self.current()):
-            merged = self._combine(self._scan(version).unionByName(changes))
-            self._write(merged, batch, extend=False)
-        else:
-            self._write(self._combine(changes), batch, extend=True)
-
-    def _rewrite_is_due(self, version: Version) -> bool:
-        base, *pending = version.parts.values()
-        return base <= self._small_table_bytes or sum(pending) >= MAX_PENDING_SHARE * base
+
+def current_paths(spark: SparkSession, path: str) -> list[str]:
+    """The data folders that are published at `path`, or else just `path`."""
+    output = PublishedFolder(spark, path)
+    return output.paths() if output.exists() else [path]
 
 
 def publish_tables(

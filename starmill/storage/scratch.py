@@ -3,6 +3,7 @@
 A written table cuts lineage, outlives any executor and tells the planner its true size.
 """
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,18 +22,19 @@ _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 def checkpoint_root(spark: SparkSession) -> str:
     """The application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None)
-    # MLlib checkpoints through the context, so the context needs to know a folder too.
+    if shared:
+        return f"{shared.rstrip('/')}/starmill-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        if not shared and not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="starmill-"))
-    if not shared:
-        return context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/starmill-{context.applicationId}"
+        folder = tempfile.TemporaryDirectory(prefix="starmill-", ignore_cleanup_errors=True)
+        atexit.register(folder.cleanup)
+        context.setCheckpointDir(folder.name)
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -74,6 +76,10 @@ class LoopState:
         self._folder.discard_own(keep={name})
         return stored
 
+    def discard(self) -> None:
+        """Remove the last state too, once nothing reads it any more."""
+        self._folder.discard_own(keep=set())
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -8,7 +8,8 @@ from starmill.functions.stars import is_star, star_counts
 from starmill.operators import reports
 from starmill.operators.ordering import last_per_key, top_per_group
 from starmill.operators.selection import distinct_events
-from starmill.storage.published import MergedTable, PublishedTable
+from starmill.storage.keyed import MergedTable
+from starmill.storage.published import PublishedTable
 from starmill.streaming.job import StreamJob
 
 
@@ -63,7 +64,8 @@ class TrendingMovies(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, days: int = 7, n: int = 10):
-        super().__init__(output, MergedTable(spark, f"{output}/charts", self._charts))
+        charts = MergedTable(spark, f"{output}/charts", ["window_start"], self._charts)
+        super().__init__(output, charts)
         self._days = days
         self._n = n
 

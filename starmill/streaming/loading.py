@@ -8,7 +8,8 @@ from starmill.jobs.ingest import with_rejection_reason
 from starmill.operators.ordering import last_per_key
 from starmill.operators.selection import PAIR, RATING_COLUMNS, TITLE_COLUMNS, distinct_events
 from starmill.sources.rating_blocks import parse_blocks
-from starmill.storage.published import MergedTable, PublishedTable
+from starmill.storage.keyed import MergedTable
+from starmill.storage.published import PublishedTable
 from starmill.streaming.job import StreamJob
 
 
@@ -58,7 +59,7 @@ class LatestRatings(StreamJob):
     needs_full_read = False
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(output, MergedTable(spark, f"{output}/latest", self._newest))
+        super().__init__(output, MergedTable(spark, f"{output}/latest", PAIR, self._newest))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         complete = stream.where(is_star()).dropna(subset=[*PAIR, "rated_at"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.stars import is_star
 from starmill.operators.selection import distinct_events
-from starmill.storage.published import MergedTable
+from starmill.storage.keyed import MergedTable
 from starmill.streaming.job import StreamJob
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -21,7 +21,9 @@ class RatingSessions(StreamJob):
     """One row per sitting, open ones included. A late event can join two sittings into one."""
 
     def __init__(self, spark: SparkSession, output: str, pause: timedelta = LONGEST_PAUSE):
-        sessions = MergedTable(spark, f"{output}/sessions", lambda rows: merge_spans(rows, pause))
+        sessions = MergedTable(
+            spark, f"{output}/sessions", ["customer_id"], lambda rows: merge_spans(rows, pause)
+        )
         super().__init__(output, sessions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

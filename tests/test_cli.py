@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from starmill import cli
@@ -43,3 +45,34 @@ def test_block_files_can_be_flattened_and_watched(run, tmp_path):
     flattened = run("flatten", blocks=tmp_path / "in", output=tmp_path / "flat")
     assert "2004-02-29" in flattened
     assert run("watch", folder=tmp_path / "in", output=tmp_path / "loaded") == flattened
+
+
+def test_raw_files_feed_the_single_stages(spark, run, tmp_path):
+    blocks, titles, data, model = (tmp_path / n for n in ("in", "titles.csv", "tables", "model"))
+    blocks.mkdir()
+    titles.write_text("".join(f"{movie},1999,Title {movie}\n" for movie in range(6)))
+    for movie in range(6):
+        lines = (f"{c},{1 + (c * movie) % 5},2004-03-01\n" for c in range(movie, 40))
+        (blocks / f"{movie}.txt").write_text(f"{movie}:\n" + "".join(lines))
+    assert "|    6|   35|" in run("append", blocks=blocks, titles=titles, output=data)
+    assert "225" in run("explore", data=data, output=tmp_path / "reports")
+    run("train", data=data, output=model, iterations=2, split="random", share=0.5)
+    run("evaluate", data=data, model=model, output=tmp_path / "scores", split="random", share=0.5)
+    assert "Title 5" in run("recommend", data=data, model=model, customer=4)
+    assert PublishedTable(spark, f"{tmp_path}/scores/violin").read().count() == 500
+
+
+def test_a_script_takes_values_and_a_rerun_replaces_its_results(spark, run, tiny_dir, tmp_path):
+    script = tmp_path / "script.sql"
+    script.write_text(
+        "-- name: chosen\nSELECT * FROM ratings WHERE rating = :stars;\n"
+        "-- name: labelled\nSELECT DISTINCT rating, :label AS label FROM chosen"
+    )
+    for stars in (1, 4):
+        values = json.dumps({"stars": stars, "label": "it's; -- data"})
+        run("sql", data=tiny_dir, script=script, output=tmp_path, values=values)
+        stored = PublishedTable(spark, f"{tmp_path}/labelled").read()
+        assert stored.collect() == [(stars, "it's; -- data")]
+    script.write_text("SELECT 1")
+    with pytest.raises(ValueError, match="needs a name"):
+        run("sql", data=tiny_dir, script=script, output=tmp_path)

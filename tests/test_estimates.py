@@ -49,8 +49,8 @@ def check_cosines(estimates, truth):
     assert np.mean(errors <= 0.05) >= 0.95 and errors.max() <= 0.15
 
 
-@pytest.mark.parametrize("cells_per_shard", [100, 10**6])
-def test_common_rater_sums_however_customers_are_sharded(spark, cells_per_shard):
+@pytest.mark.parametrize("sizes", [(30, 20), (30, 10**6), (10**6, 10**6)])
+def test_common_rater_sums_however_customers_are_sharded(spark, sizes):
     generator = random.Random(2)
     movies = [-(2**63), 2**40, *range(25)]
     cells, expected = [], defaultdict(lambda: np.zeros(3))
@@ -60,8 +60,9 @@ def test_common_rater_sums_however_customers_are_sharded(spark, cells_per_shard)
         for (a, x), (b, y) in combinations(history, 2):
             expected[a, b] += (1, x, x * y * y)
     frame = matrix_rows(local_table(spark, cells, PAIR_RATINGS))
-    sums = common_rater_sums(frame, {"x": (1, 0), "xyy": (1, 2)}, 3, cells_per_shard)
-    assert sorted(rows(sums)) == sorted((*p, *s) for p, s in expected.items() if s[0] >= 3)
+    sums = common_rater_sums(frame, {"x": (1, 0), "xyy": (1, 2)}, 3, *sizes)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        assert sorted(rows(sums)) == sorted((*p, *s) for p, s in expected.items() if s[0] >= 3)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
@@ -71,7 +72,7 @@ def test_similar_movies(spark, request, folder):
     check_cosines(estimates, true_cosines(usable_rows(data_dir)))
 
 
-def test_similar_movies_with_far_more_raters_than_a_sketch_holds(spark):
+def test_similar_movies_with_far_more_raters_than_are_sampled(spark):
     generator = np.random.default_rng(3)
     reach = np.geomspace(0.02, 0.9, 12)
     customers, movies = np.nonzero(generator.random((60_000, len(reach))) < reach)
@@ -84,7 +85,15 @@ def test_similar_movies_with_far_more_raters_than_a_sketch_holds(spark):
 def test_a_lucky_draw_does_not_pair_a_tiny_movie_with_a_huge_one(spark):
     ratings = [(customer, movie, 5) for customer in range(8000) for movie in (-1, customer // 20)]
     frame = local_table(spark, ratings, PAIR_RATINGS)
-    assert rows(estimate_similar_pairs(frame, sketch_size=40)) == []
+    assert rows(estimate_similar_pairs(frame, margin=0.2)) == []
+
+
+def test_the_fans_of_a_polarised_movie_are_not_sampled_away(spark):
+    ratings = [(customer, 0, 5 if customer < 8000 else 1) for customer in range(400_000)]
+    ratings += [(1800 * movie + fan, movie + 1, 5) for movie in range(4) for fan in range(2400)]
+    found = rows(estimate_similar_pairs(local_table(spark, ratings, PAIR_RATINGS)))
+    with_the_big_one = {b: similarity for a, b, similarity in found if a == 0}
+    assert with_the_big_one == pytest.approx(dict.fromkeys([1, 2, 3, 4], 0.318), abs=1e-3)
 
 
 def test_similar_customers_in_the_sample(spark, small_dir):

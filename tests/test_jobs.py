@@ -60,10 +60,12 @@ def test_the_feed_can_be_merged_in_pieces_and_twice(spark, awkward_dir, tmp_path
     assert_same_table(merged.toArrow(), run_duckdb(awkward_dir, CURRENT_RATINGS_SQL))
 
 
-def test_star_counts_go_on_with_the_first_missing_month(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("day", ["2006-02-01", "2006-02-02", "2006-01-29"])
+def test_star_counts_go_on_after_a_whole_or_an_open_month(spark, awkward_dir, tmp_path, day):
     ratings, feed = read_tables(spark, awkward_dir, "ratings", "rating_feed")
-    update_star_counts(ratings, feed, str(tmp_path), open_month=date(2006, 2, 10))
-    assert PublishedTable(spark, str(tmp_path)).fact("batch") == 200601
+    so_far = feed.where(f"received_at < DATE '{day}'")
+    assert 0 < so_far.count() < feed.count()
+    update_star_counts(ratings, so_far, str(tmp_path))
     for _ in range(2):
         counts = update_star_counts(ratings.limit(0), feed, str(tmp_path))
         assert_same_table(counts.toArrow(), run_duckdb(awkward_dir, MOVIE_STAR_COUNTS_SQL))

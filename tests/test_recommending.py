@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from starmill.model import recommending
+from starmill.model.factors import AlsSettings, FactorModel
 from starmill.model.validation import compare_with_popularity
 from starmill.operators.vector_search import best_matches
 from starmill.plans.inputs import read_split
 from starmill.sources.tables import local_table, read_table
 from tests import brute_force
 from tests.brute_force import best_lists, vectors_of
-from tests.support import plan_of, rows, sql_rows, usable_rows
+from tests.support import PAIR_RATINGS, plan_of, rows, sql_rows, usable_rows
 
 
 @pytest.fixture
@@ -98,18 +99,35 @@ def test_nearest_movies(fitted):
         assert similarity == pytest.approx(best_possible, abs=1e-6)
 
 
-@pytest.mark.parametrize("panel_size", [8, 4096])
-def test_shortlist_lists_are_full_and_nearly_best(fitted, ratings, seen, panel_size):
+@pytest.mark.parametrize("reach, share", [(recommending.REACH, 0.9), (1.0, 1.0)])
+def test_approximate_lists_are_full_and_nearly_best(fitted, ratings, seen, reach, share):
     customers, movies = vectors_of(fitted.model)
     exact = best_lists(customers, movies, seen)
-    quick = recommending.recommend_from_shortlist(fitted.model, ratings, panel_size=panel_size)
+    quick = recommending.recommend_approximately(fitted.model, ratings, reach=reach)
     found = sorted(rows(quick))
     assert [entry[:2] for entry in found] == [entry[:2] for entry in exact]
     for customer, _, movie, prediction in found:
         assert (customer, movie) not in seen
         assert prediction == pytest.approx(customers[customer] @ movies[movie], abs=1e-5)
     last_score = {customer: score for customer, _, _, score in exact}
-    assert np.mean([score >= last_score[customer] for customer, _, _, score in found]) >= 0.9
+    assert np.mean([score >= last_score[customer] for customer, _, _, score in found]) >= share
+
+
+def test_a_few_customers_with_a_niche_taste_get_their_own_best_movies(spark):
+    generator = np.random.default_rng(5)
+    common, niche = np.eye(10)[:2] * 2
+
+    def side(name, n, n_niche):
+        vectors = generator.normal(0, 0.2, (n, 10)).astype(np.float32)
+        vectors += np.where(np.arange(n)[:, None] < n_niche, niche, common).astype(np.float32)
+        values = [(i, 1, vector.tolist()) for i, vector in enumerate(vectors)]
+        return local_table(spark, values, f"{name}_id bigint, n_train bigint, factors array<float>")
+
+    model = FactorModel(side("customer", 20_000, 3), side("movie", 3000, 12), AlsSettings())
+    seen = local_table(spark, [(0, 1, 5)], PAIR_RATINGS)
+    lists = recommending.recommend_approximately(model, seen).where("customer_id < 3")
+    customers, movies = vectors_of(model)
+    assert sorted(rows(lists)) == best_lists({c: customers[c] for c in range(3)}, movies, {(0, 1)})
 
 
 def test_lists_against_popularity(spark, fitted):

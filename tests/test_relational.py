@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import look_up, salted_join
 from starmill.operators.ordering import top_per_group, with_row_index, zip_by_position
+from starmill.operators.quality import profile_split
 from starmill.operators.quantiles import exact_quantiles
 from starmill.operators.splitting import train_validation_split, with_holdout_flag
 from starmill.plans import rows as row_queries
@@ -49,6 +50,29 @@ def test_salting_spreads_identical_rows_and_null_keys(spark, skewed):
         assert largest_partition_share(salted) < 0.3
 
 
+def test_known_sizes_save_the_pass_that_finds_heavy_keys(spark, skewed):
+    sizes = local_table(spark, [(1, 1500), (None, 1200), (9, 1)], "key bigint, count bigint")
+    lookup = spark.range(9).toDF("key")
+    unreadable = skewed.where(F.raise_error("read too early").isNull())
+    salted_join(unreadable, lookup, "key", "left", sizes, min_rows_per_salt=50)
+    with configured(spark, NO_BROADCAST | FIXED_PARTITIONS):
+        salted = salted_join(skewed, lookup, "key", "left", sizes, min_rows_per_salt=50)
+        assert largest_partition_share(salted) < 0.3
+
+
+def test_a_profile_reads_its_rows_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    flagged = spark.range(100).selectExpr("id", "string(id % 7) AS title", "id < 80 AS is_train")
+    profile = profile_split(flagged.mapInArrow(counted, flagged.schema))
+    assert bag(profile.select("n")) == {(80,): 2, (20,): 2} and rows_read.value == 100
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed):
     small, large = (spark.range(n).toDF("key") for n in (100, 10**9))
     assert "Exchange hashpartitioning" not in plan_of(look_up(skewed, small, "key"))

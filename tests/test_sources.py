@@ -96,6 +96,8 @@ def test_flattening_again_replaces_the_output(spark, tmp_path):
         assert bag(read_flat_ratings(spark, flat)) == Counter(
             [("a.txt", movie, 101, 4, date(2004, 2, 29)), ("a.txt", movie, 102, None, None)]
         )
+        whole_output = read_flat_ratings(spark, f"{tmp_path}/flat")
+        assert bag(whole_output) == bag(read_flat_ratings(spark, flat))
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from starmill.operators.selection import add_up
 from starmill.session import map_concurrently
 from starmill.sources.tables import local_table
-from starmill.storage.published import VERSIONS_KEPT, MergedTable, PublishedFolder, PublishedTable
+from starmill.storage.keyed import MergedTable
+from starmill.storage.published import MAX_PARTS, VERSIONS_KEPT, PublishedFolder, PublishedTable
 from starmill.storage.scratch import LoopState, checkpoint_root, materialize, scratch_scope
-from tests.support import bag, rows
+from tests.support import NO_BROADCAST, bag, configured, plan_of, rows
 
 
 def counts(spark, *values):
@@ -38,18 +39,41 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert bag(PublishedTable(spark, str(tmp_path)).read()) == Counter([("a", 0), ("a", 1)])
 
 
-def test_a_large_table_is_rewritten_only_after_enough_changes(spark, tmp_path):
-    stored = MergedTable(spark, str(tmp_path), lambda r: add_up(r, "key"), small_table_bytes=0)
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_a_merge_rewrites_only_the_buckets_that_change(spark, tmp_path, settings):
+    stored = MergedTable(spark, str(tmp_path), ["key"], lambda r: add_up(r, "key"))
     stored.merge(counts(spark, *[(str(key), 1) for key in range(1000)]))
-    parts = []
+    first_parts = stored.current().parts.keys()
     for batch in range(5):
-        for _ in range(2):
-            stored.merge(counts(spark, ("0", 1), ("new", 1)), batch)
-        parts.append(len(stored.current().parts))
-        changed = stored.read().where("n > 1 OR key = 'new'")
-        assert dict(rows(changed)) == {"0": batch + 2, "new": batch + 1}
-    assert parts[:2] == [2, 3] and 1 in parts
+        with configured(spark, settings):
+            for _ in range(2):
+                stored.merge(counts(spark, ("0", 1), ("new", 1)), batch)
+        changed = PublishedTable(spark, str(tmp_path)).read().where("n > 1 OR key = 'new'")
+        assert sorted(rows(changed)) == [("0", batch + 2), ("new", batch + 1)]
     assert stored.read().count() == 1001
+    assert len(first_parts) == 8 and len(first_parts - stored.current().parts.keys()) <= 2
+    one_key = stored.read_keys(counts(spark, ("7", 0), (None, 0)))
+    assert rows(one_key) == [("7", 1)]
+
+
+def test_a_large_merged_table_reads_as_one_row_per_key_without_a_shuffle(spark, tmp_path):
+    def table(n):
+        return spark.range(n).select(F.sha2(F.col("id").cast("string"), 512).alias("key"), "id")
+
+    stored = MergedTable(spark, str(tmp_path), ["key"], lambda r: add_up(r, "key"))
+    stored.merge(table(300_000))
+    stored.merge(table(1000))
+    assert sum(stored.current().parts.values()) > 32 * 2**20
+    plain = PublishedTable(spark, str(tmp_path)).read()
+    assert plain.count() == 300_000 and "Exchange" not in plan_of(plain)
+
+
+def test_appended_parts_are_compacted(spark, tmp_path):
+    stored = PublishedTable(spark, str(tmp_path))
+    for batch in range(MAX_PARTS + 3):
+        stored.append(counts(spark, ("a", batch)), batch)
+    assert len(stored.current().parts) < MAX_PARTS and stored.has_applied(MAX_PARTS + 2)
+    assert sorted(n for _, n in rows(stored.read())) == list(range(MAX_PARTS + 3))
 
 
 def test_only_versions_of_the_same_run_are_tidied_up(spark, tmp_path):

@@ -16,6 +16,7 @@ from starmill.plans import streams
 from starmill.plans.inputs import read_split, read_usable
 from starmill.sources.tables import read_table, read_tables, stream_table
 from starmill.sources.text_files import stream_lines
+from starmill.storage.keyed import KeyedTable
 from starmill.streaming.charts import DailyRatings, TopTitles, TrendingMovies
 from starmill.streaming.loading import BlockFileLoader, EventIngest, LatestRatings
 from starmill.streaming.serving import LiveModel, ModelError, RequestAnswers
@@ -173,6 +174,21 @@ def test_each_request_is_answered_once(spark, fitted, tmp_path):
     assert bag(job.result()) == bag(in_one_batch)
 
 
+def test_a_batch_of_one_request_reads_only_its_own_buckets(spark, fitted, tmp_path, monkeypatch):
+    ratings, movies = read_tables(spark, fitted.data_dir, "ratings", "movies")
+    with configured(spark, {"spark.sql.shuffle.partitions": 16}):
+        job = RequestAnswers(spark, str(tmp_path), lambda: fitted.model, ratings, movies)
+    scan, shares_read = KeyedTable._scan, []
+
+    def watched_scan(stored, version):
+        shares_read.append(len(version.parts) / len(stored.current().parts))
+        return scan(stored, version)
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched_scan)
+    job.apply(table(spark, "recommendation_requests", [(1, 2442, 3, datetime(2006, 1, 1))]), 0)
+    assert job.result().count() == 3 and 0 < max(shares_read) < 0.1
+
+
 def test_the_live_model_counts_each_event_once_and_moves_only_its_ids(spark, fitted, tmp_path):
     train, _ = read_split(spark, fitted.data_dir)
     source, movies = only_once(fitted.model), read_table(spark, fitted.data_dir, "movies")

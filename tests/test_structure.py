@@ -82,13 +82,13 @@ def test_a_long_shuffled_chain_among_random_islands(spark):
     assert sorted(found) == islands(ratings)
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
+@pytest.mark.parametrize("folder", ["tiny_dir", "small_dir", "awkward_dir"])
 def test_spectrum_of_whole_tables(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     check_spectrum(structure.rating_matrix_spectrum(spark, data_dir), usable_rows(data_dir))
 
 
-@pytest.mark.parametrize("max_broadcast_movies", [0, 1000])
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
 @pytest.mark.parametrize(
     "ratings",
     [
@@ -98,9 +98,10 @@ def test_spectrum_of_whole_tables(spark, request, folder):
     ],
     ids=["random", "three customers", "rank one"],
 )
-def test_spectrum_with_and_without_broadcast(spark, ratings, max_broadcast_movies):
+def test_spectrum_with_and_without_broadcast(spark, ratings, settings):
     frame = local_table(spark, ratings, PAIR_RATINGS)
-    check_spectrum(leading_singular_values(frame, 10, max_broadcast_movies), ratings)
+    with configured(spark, settings):
+        check_spectrum(leading_singular_values(frame), ratings)
 
 
 def test_spectrum_without_variation(spark, empty_dir):

@@ -8,14 +8,15 @@ from pyspark.ml.evaluation import RegressionEvaluator
 
 from starmill.model.factors import AlsSettings, FactorModel
 from starmill.model.segments import taste_segments
-from starmill.model.training import TrainingSet, fit_model
+from starmill.model.training import fit_model, training_set
 from starmill.model.updating import fold_in_customers
 from starmill.model.validation import score_model
+from starmill.operators.customer_blocks import customer_blocks
 from starmill.plans import recommender
 from starmill.plans.inputs import read_split
 from starmill.sources.tables import local_table
 from tests import brute_force
-from tests.support import PAIR_RATINGS, bag, rows, trains, usable_rows
+from tests.support import PAIR_RATINGS, bag, plan_of, rows, trains, usable_rows
 
 
 def test_every_training_id_gets_its_best_vector(fitted):
@@ -57,24 +58,38 @@ def test_a_saved_model_comes_back_unchanged(spark, fitted, tmp_path):
     assert sorted(rows(loaded.vectors())) == sorted(rows(fitted.model.vectors()))
 
 
-@pytest.mark.parametrize("beyond_mllib", [False, True])
-def test_heavy_ids_are_solved_whole_on_either_route(spark, small_dir, monkeypatch, beyond_mllib):
-    if beyond_mllib:
-        monkeypatch.setattr("starmill.model.training.MAX_SLOT", 100)
-    train, test = read_split(spark, small_dir)
-    training_set = TrainingSet.prepare(train, rows_per_slot=500)
-    assert training_set.has_split_ids
-    assert (training_set.in_slots is None) == beyond_mllib
-    model = training_set.fit(AlsSettings())
+def test_one_huge_movie_gives_the_same_exact_model_in_any_blocks(spark, small_dir):
     train_rows, test_rows = brute_force.split(usable_rows(small_dir))
+    train_rows += [(customer, -(2**40), rating) for customer, _, rating in train_rows[::2]]
+    train = local_table(spark, train_rows, PAIR_RATINGS)
+    with training_set(train.repartition(7), rows_per_block=9000) as prepared:
+        model = prepared.fit(AlsSettings())
     customers, movies = brute_force.vectors_of(model)
-    by_movie = [(movie, customer, rating) for customer, movie, rating in train_rows]
-    brute_force.assert_close(movies, brute_force.ridge_solutions(by_movie, customers))
-    score = score_model(model, test)
+    for first, second in zip((customers, movies), brute_force.vectors_of(fit_model(train))):
+        brute_force.assert_close(second, first)
+    brute_force.assert_close(customers, brute_force.ridge_solutions(train_rows, movies))
+    score = score_model(model, read_split(spark, small_dir)[1])
     assert score.n_train == len(train_rows)
     assert score.rmse < 0.85 * brute_force.error_of_the_mean(train_rows, test_rows)
 
 
+def test_an_iteration_solves_every_movie_over_all_its_ratings(spark, fitted):
+    with training_set(read_split(spark, fitted.data_dir)[0], rows_per_block=1500) as prepared:
+        before, after = map(brute_force.vectors_of, prepared.fit_in_steps(AlsSettings(), [1, 2]))
+    train, _ = brute_force.split(usable_rows(fitted.data_dir))
+    by_movie = [(movie, customer, rating) for customer, movie, rating in train]
+    brute_force.assert_close(after[1], brute_force.ridge_solutions(by_movie, before[0]))
+
+
+def test_a_pass_over_the_blocks_does_not_shuffle_the_ratings(spark, tiny_dir):
+    cells = read_split(spark, tiny_dir)[0].select("customer_id", "movie_id").distinct()
+    with customer_blocks(cells, n_rows=3, rows_per_block=1) as blocks:
+        vectors = local_table(spark, [(0, 1)], "block int, movie_id bigint")
+        met = blocks.meet(vectors, lambda _, sent: sent, "block int, movie_id bigint")
+        plan = plan_of(met)
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+
+
 def test_holdout_predictions_beat_the_mean(spark, small_dir):
     scored = rows(recommender.predict_holdout_ratings(spark, small_dir))
     error = brute_force.root_mean_square(rating - guess for _, _, rating, guess in scored)
@@ -167,6 +182,7 @@ def test_fewer_distinct_tastes_than_segments(spark):
         (recommender.similar_movies_by_factors, []),
         (recommender.customer_taste_segments, []),
         (recommender.fold_in_new_customers, []),
+        (recommender.random_holdout_experiment, []),
         (recommender.compare_shard_models, [("all", 0, 0, 0, None, None)]),
         (recommender.evaluate_als_model, [(s, *[0] * 7, None, None) for s in range(1, 6)]),
         (recommender.evaluate_als_recommendations, [(m, *[0] * 5) for m in ("als", "popular")]),
