@@ -64,7 +64,8 @@ class ExactDeduplicator(StreamJob):
         self._originals = _Originals(spark, f"{output}/state")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("doc_id", self._digest(self._content).alias("digest"), *_locator())
+        digest = self._digest(self._content).alias("digest")
+        return stream.select("doc_id", digest, *_locator(stream))
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
         """Log the batch's digests, pass them through the state, and check the hits."""
@@ -123,10 +124,9 @@ class ExactDeduplicator(StreamJob):
         files = [unquote(file) for (file,) in locators.select("file").distinct().collect()]
         if not files:
             return locators.withColumn("content", F.lit(""))
-        stored = self._spark.read.schema(_DOCUMENTS).parquet(*files).select("text", *_locator())
-        return keep_listed(stored, locators, LOCATOR).select(
-            *LOCATOR, self._content.alias("content")
-        )
+        stored = self._spark.read.schema(_DOCUMENTS).parquet(*files)
+        found = keep_listed(stored.select("text", *_locator(stored)), locators, LOCATOR)
+        return found.select(*LOCATOR, self._content.alias("content"))
 
 
 class _Originals(StreamJob):
@@ -158,12 +158,13 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     job = ExactDeduplicator(spark, scratch_folder(spark, "exact-copies"))
     copies = job.catch_up(stream_documents(spark, path)).where(~F.col("kept"))
     stored = spark.read.schema(docs.schema).parquet(path)
-    located = stored.select(F.struct("*").alias("document"), *_locator())
+    located = stored.select(F.struct("*").alias("document"), *_locator(stored))
     return drop_listed(located, copies, LOCATOR).select("document.*")
 
 
-def _locator() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+def _locator(scan: DataFrame) -> list[Column]:
+    metadata = scan.metadataColumn("_metadata")
+    return [metadata["file_path"].alias("file"), metadata["row_index"].alias("row")]
 
 
 def _stored_at(docs: DataFrame) -> str:

@@ -1,5 +1,5 @@
 from hypothesis import settings
 
 # The first call of an Arrow function loads its kernels, which takes longer than any deadline.
-settings.register_profile("no deadline", deadline=None)
+settings.register_profile("no deadline", deadline=None, derandomize=True)
 settings.load_profile("no deadline")

@@ -11,7 +11,7 @@ from starmill.sources.tables import local_table
 # Names that the operators use for their own results or along the way.
 CLASHING = (
     "bucket component_id digest file high ids kept licences n_words part pii position row shard "
-    "slot start toxic toxicity _chunk _mask _row"
+    "slot start toxic toxicity _chunk _mask _metadata _row"
 ).split()
 
 LONG_TEXT = " ".join(f"word{i % 9973} and {i}" for i in range(30_000))
