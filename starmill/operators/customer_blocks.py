@@ -69,7 +69,8 @@ def customer_blocks(
 ) -> Iterator[CustomerBlocks]:
     """Keep `cells`, at most `n_rows` rows with distinct pairs of ids, in blocks for a while."""
     cores = cells.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(max(n_rows / rows_per_block, min(cores, n_rows / MIN_ROWS_PER_BLOCK), 1))
+    # With a single partition, Spark would not take the blocks as being in place.
+    n_blocks = math.ceil(max(n_rows / rows_per_block, min(cores, n_rows / MIN_ROWS_PER_BLOCK), 2))
     dealt = cells.withColumn("block", hash_bucket(n_blocks, "customer_id"))
     in_order = dealt.repartitionById(n_blocks, "block").sortWithinPartitions("block", "customer_id")
     with cached(in_order):
