@@ -28,6 +28,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def bounded_sample(rows: DataFrame, n: int) -> DataFrame:
+    """The `n` rows, or all if fewer, whose `doc_id` has the lowest hash.
+
+    About `2 * n` rows pass the filter, so the tasks send no more however many of them there are.
+    """
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = rows.where(draw <= (2 * n + 100) / max(rows.count(), 1))
+    return likely.orderBy(draw, "doc_id").limit(n)
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose `key` occurs in `listed`. The last key column is an integer."""
     return _where_listed(rows, listed, key, True)

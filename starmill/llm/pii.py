@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.buckets import DEFAULT_SEED
 from starmill.llm.batches import Words, bounds_of, per_worker, text_function
-from starmill.llm.columns import text_or_empty
+from starmill.llm.columns import bounded_sample, text_or_empty
 from starmill.llm.crf import Field
 from starmill.llm.pii_examples import Example, planted_examples
 from starmill.llm.pii_graph import LABELS, TokenGraph, blank_field, build_graph, label_tokens
@@ -98,7 +98,8 @@ def bootstrap_tagger(
     The sample is at most `max_lines` whole lines of up to 500 characters, chosen by hash. An empty
     corpus gives a tagger that knows the planted wordings alone.
     """
-    lines = docs.select("doc_id", F.explode(F.split(text_or_empty(), "\n")).alias("line"))
+    texts = bounded_sample(docs.select("doc_id", "text"), max_lines)
+    lines = texts.select("doc_id", F.explode(F.split(text_or_empty(), "\n")).alias("line"))
     sample = (
         lines.where(F.length("line").between(1, 500))
         .orderBy(F.xxhash64(F.lit(seed), "doc_id", "line"), "line")

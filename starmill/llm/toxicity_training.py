@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.buckets import hash_bucket
 from starmill.llm.batches import Words, text_slices
-from starmill.llm.columns import text_or_empty
+from starmill.llm.columns import bounded_sample, text_or_empty
 from starmill.llm.minhash import band_keys, sketch
 from starmill.llm.toxicity import STEM_LENGTH, STEM_MARK, Calibration, Lexicon, ToxicityModel
 from starmill.storage.scratch import materialize
@@ -52,13 +52,8 @@ def fit_toxicity(
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Texts with their label and fold. The labels that are broadcast are `max_examples` at most."""
     toxic = F.col("toxic").cast("int")
-    chosen = (
-        labels.where(toxic.isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(toxic).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    labelled = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
+    chosen = bounded_sample(labelled, max_examples)
     fold = hash_bucket(FOLDS, "doc_id").alias("fold")
     texts = docs.select("doc_id", text_or_empty().alias("text"), fold)
     return texts.join(F.broadcast(chosen), "doc_id")
