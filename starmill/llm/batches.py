@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from starmill.llm.columns import text_or_empty
 
+BATCH_BYTES = 900_000
 SLICE_BYTES = 2**20
-MEMO_BYTES = 96 * 2**20
+MEMO_SLOTS = 800_000
+# 2**64 divided by the golden ratio, the usual multiplier for mixing bits.
+GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
 
 Value = TypeVar("Value")
 
 _ROW_OVERHEAD = 64
-_MEMO_ENTRY_OVERHEAD = 130
+_KEY_BYTES, _IDS_PER_SLOT = 24, 9
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IS_NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() or byte >= 128 for byte in range(256))
 
@@ -28,6 +32,16 @@ _IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() or byte >= 128 for byte in rang
 _SYMBOL_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python about a slice at a time, unless the session has its own batch size.
+
+    Spark's 64 MiB would be held several times over on both sides. The setting stays in the session,
+    because a DataFrame runs only after its operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text"
 ) -> Column:
@@ -175,28 +189,51 @@ def to_python(values: pa.Array) -> list:
 
 
 class WordMemo:
-    """Remembers the token ids of words, in about `MEMO_BYTES` at most."""
+    """Remembers the token ids of short words in a fixed number of slots of 61 bytes.
+
+    A word has one possible slot, which it takes over. Keys are whole words, so no hit is false.
+    """
 
-    def __init__(self):
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+    def __init__(self, n_slots: int = MEMO_SLOTS):
+        self._n_slots = n_slots
+        self._keys = self._ids = self._counts = None
 
     def encode(
         self, words: Words, encode_new: Callable[[list[str]], list[bytes]]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds. `encode_new` gives words' ids as packed uint32."""
-        vocabulary = to_python(words.vocabulary)
-        found = list(map(self._known.get, vocabulary))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(missing, encode_new([vocabulary[i] for i in missing]), strict=True):
-            found[i] = self._known[vocabulary[i]] = ids
-            self._size += len(vocabulary[i]) + len(ids) + _MEMO_ENTRY_OVERHEAD
-        if self._size > MEMO_BYTES:
-            self._forget_newest()
-        data, word_bounds = raw_bytes(pa.array(found, pa.large_binary()).take(words.codes))
+        if self._keys is None:
+            self._keys = np.zeros((self._n_slots, _KEY_BYTES // 8), np.uint64)
+            self._ids = np.zeros((self._n_slots, _IDS_PER_SLOT), np.uint32)
+            self._counts = np.zeros(self._n_slots, np.uint8)
+        keys, slots, is_short = self._keys_and_slots(words.vocabulary)
+        is_known = is_short & (self._keys[slots] == keys).all(1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        encoded = pa.array(encode_new(to_python(words.vocabulary.take(new))), pa.large_binary())
+        both = pa.concat_arrays([self._recall(slots[known]), encoded])
+        fits = is_short[new] & (pc.binary_length(encoded).to_numpy() <= 4 * _IDS_PER_SLOT)
+        chosen = np.flatnonzero(fits)[np.unique(slots[new[fits]], return_index=True)[1]]
+        self._remember(slots[new[chosen]], keys[new[chosen]], encoded.take(chosen))
+        data, word_bounds = raw_bytes(both.take(np.argsort(np.append(known, new))[words.codes]))
         return data.view(np.uint32), word_bounds[words.bounds] // 4
 
-    def _forget_newest(self) -> None:
-        """Frequent words are met first, so the oldest entries are the ones worth keeping."""
-        for word in list(islice(reversed(self._known), len(self._known) // 4 + 1)):
-            self._size -= len(word) + len(self._known.pop(word)) + _MEMO_ENTRY_OVERHEAD
+    def _keys_and_slots(self, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+        """A key is a word filled up with a byte that UTF-8 never uses."""
+        data, bounds = raw_bytes(vocabulary)
+        at = bounds[:-1, None] + np.arange(_KEY_BYTES)
+        keys = np.where(at < bounds[1:, None], data.take(at, mode="clip"), 0xFF).view(np.uint64)
+        mixed = np.zeros(len(keys), np.uint64)
+        for part in keys.T:
+            mixed = (mixed ^ mixed >> 32 ^ part) * GOLDEN_64
+        return keys, (mixed >> 32).astype(np.intp) % self._n_slots, np.diff(bounds) < _KEY_BYTES
+
+    def _recall(self, slots: np.ndarray) -> pa.Array:
+        counts = self._counts[slots]
+        ids = self._ids[slots][np.arange(_IDS_PER_SLOT) < counts[:, None]]
+        return from_raw_bytes(ids, 4 * bounds_of(counts), pa.binary()).cast(pa.large_binary())
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, encoded: pa.Array) -> None:
+        data, bounds = raw_bytes(encoded)
+        counts, ids = np.diff(bounds) // 4, np.zeros((len(slots), _IDS_PER_SLOT), np.uint32)
+        ids[np.arange(_IDS_PER_SLOT) < counts[:, None]] = data.view(np.uint32)
+        self._keys[slots], self._ids[slots], self._counts[slots] = keys, ids, counts

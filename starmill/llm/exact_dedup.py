@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.columns import ascii_lower, drop_listed, keep_listed
 from starmill.operators.joins import look_up, measured
-from starmill.sources.tables import BYTES_PER_BATCH
+from starmill.session import default_settings
 from starmill.storage.filesystem import Folder
 from starmill.storage.published import PublishedTable
 from starmill.storage.scratch import materialize, scratch_folder
@@ -23,6 +23,7 @@ from starmill.streaming.job import StreamJob
 LOCATOR = ("file", "row")
 
 _DOCUMENTS = "doc_id bigint, text string"
+_CLOSE_STATE_AFTER_USE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def sha256(text: Column) -> Column:
@@ -30,11 +31,16 @@ def sha256(text: Column) -> Column:
 
 
 def stream_documents(
-    spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, path: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file or folder as a stream: its files, and any that are added later."""
+    """A Parquet file or folder as a stream: its files, and any that are added later.
+
+    By default a batch is all that has arrived, since every batch opens the state anew.
+    """
     parent, _, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(_DOCUMENTS).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(_DOCUMENTS)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a plain path only for a folder; a glob matches a single file as well.
     return reader.parquet(f"{parent}/{{{name}}}")
 
@@ -75,7 +81,8 @@ class ExactDeduplicator(StreamJob):
         numbered = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
         numbered.write.parquet(log)
         logs = self._spark.readStream.schema(numbered.schema).parquet(self._arrivals.child("*"))
-        originals = self._originals.catch_up(logs)
+        with default_settings(self._spark, _CLOSE_STATE_AFTER_USE):
+            originals = self._originals.catch_up(logs)
         arrivals = self._spark.read.schema(batch.schema).parquet(log)
         paired = materialize(look_up(arrivals, originals, "digest"), "paired")
         self.table.append(self._verified(paired), batch_id)

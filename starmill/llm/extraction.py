@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from starmill.llm.batches import text_function, text_slices, to_python
+from starmill.llm.batches import text_function, text_slices, to_python, use_small_batches
 from starmill.llm.columns import text_or_empty
 from starmill.llm.html_tokens import tokenise
 from starmill.llm.page_template import Template
@@ -42,6 +42,7 @@ def host_of(url: str = "url") -> Column:
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """A row per `host` with a template: its valid `classes`, and its `main_slots`, best first."""
+    use_small_batches(pages.sparkSession)
     hosted = pages.select(host_of().alias("host"), F.xxhash64("page_id").alias("page"), "html")
     outlined = hosted.where("host IS NOT NULL").withColumn("outline", _outline())
     outlines = materialize(outlined.select("host", "page", "outline.*"), "outlines")
@@ -77,6 +78,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     or template is judged by its own slots. Null or empty HTML gives the empty text. Repeated rows
     each get their row, other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(pages.sparkSession)
     templates = deduce_templates(pages) if templates is None else templates
     wanted = pages.select(
         F.col("page_id").cast("bigint"),

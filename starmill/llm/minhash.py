@@ -16,7 +16,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starmill.functions.buckets import DEFAULT_SEED
-from starmill.llm.batches import Words, bounds_of, from_raw_bytes, structs, text_function, to_python
+from starmill.llm.batches import (
+    GOLDEN_64,
+    Words,
+    bounds_of,
+    from_raw_bytes,
+    structs,
+    text_function,
+    to_python,
+)
 
 HASHES_PER_BATCH = 32
 
@@ -24,9 +32,7 @@ HASHES_PER_BATCH = 32
 _BAND_WIDTHS = (8, 7, 6, 5, 4)
 _MIN_BATCHES = 4
 _MAX_BANDS = 48
-# 2**64 and 2**32 divided by the golden ratio, the usual multipliers for mixing bits.
-_GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
-_GOLDEN_32 = np.uint32(0x9E3779B9)
+_GOLDEN_32 = np.uint32(GOLDEN_64 >> 32)
 
 
 @dataclass(frozen=True)
@@ -122,7 +128,7 @@ def _hashed_shingles(texts: pa.Array, size: int) -> list[np.ndarray]:
     padded = np.insert(word_hashes[words.codes], np.repeat(words.bounds[1:], size), 0)
     hashes = np.zeros(len(padded) - size, np.uint64)
     for i in range(size):
-        hashes = hashes * _GOLDEN_64 + padded[i : i + len(hashes)]
+        hashes = hashes * GOLDEN_64 + padded[i : i + len(hashes)]
     n_words = np.diff(words.bounds)
     starts = words.bounds[:-1] + size * np.arange(len(texts))
     ends = starts + np.maximum(n_words - size + 1, n_words > 0)

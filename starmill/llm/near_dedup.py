@@ -10,6 +10,7 @@ unless it is connected already.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.llm.batches import use_small_batches
 from starmill.llm.columns import drop_listed, keep_listed, text_or_empty
 from starmill.llm.minhash import Similarity, band_keys, sketch
 from starmill.llm.verification import DOCUMENTS_PER_BLOCK, confirmed_links
@@ -32,6 +33,7 @@ def near_duplicate_components(
     is kept. Rows that share an id count as one document, and each gets its row. Other columns are
     ignored, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     sketched = sketch(similarity.shingle_words, similarity.n_hashes()).alias("sketch")
     sketches = texts.select("doc_id", sketched).select("doc_id", "sketch.*")

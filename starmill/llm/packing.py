@@ -26,6 +26,7 @@ from starmill.llm.batches import (
     raw_bytes,
     text_slices,
     to_python,
+    use_small_batches,
 )
 from starmill.llm.columns import text_or_empty
 from starmill.operators.joins import look_up
@@ -126,6 +127,7 @@ def assemble(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0)
 
 
 def _tokenise(docs: DataFrame, encoder: DocumentEncoder) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     own_encoder = per_worker(docs.sparkSession, encoder)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

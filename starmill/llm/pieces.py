@@ -22,6 +22,7 @@ from starmill.llm.batches import (
     structs,
     text_function,
     to_python,
+    use_small_batches,
 )
 from starmill.llm.piece_model import Kind, Piece, PieceModel
 from starmill.llm.transducer import Lexicon, Normaliser, split_before_spaces
@@ -74,6 +75,7 @@ def encode(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     A null or empty text has no ids. Rows are independent, so repeats stay and an empty table stays
     empty. A column named `ids` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     own = per_worker(docs.sparkSession, codec)
     return docs.withColumn("ids", text_function(lambda texts: own().encode(texts), "array<int>"))
 
@@ -84,6 +86,7 @@ def decode(rows: DataFrame, codec: PieceCodec) -> DataFrame:
     A null list gives the empty text, and control ids give nothing. An id that is null or not in the
     model reads as the unknown piece, and a byte that is not part of a character as U+FFFD.
     """
+    use_small_batches(rows.sparkSession)
     own = per_worker(rows.sparkSession, codec)
 
     @F.arrow_udf("string")
@@ -97,6 +100,7 @@ def decode(rows: DataFrame, codec: PieceCodec) -> DataFrame:
 
 def round_trip(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """`decode` after `encode`, in one pass. A text comes back as the model normalises it."""
+    use_small_batches(docs.sparkSession)
     own = per_worker(docs.sparkSession, codec)
     both = text_function(lambda texts: own().round_trip(texts), "ids array<int>, decoded string")
     return docs.withColumn("ids", both).withColumns(

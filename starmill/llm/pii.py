@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.buckets import DEFAULT_SEED
-from starmill.llm.batches import Words, bounds_of, per_worker, text_function
+from starmill.llm.batches import Words, bounds_of, per_worker, text_function, use_small_batches
 from starmill.llm.columns import bounded_sample, text_or_empty
 from starmill.llm.crf import Field
 from starmill.llm.pii_examples import Example, planted_examples
@@ -115,12 +115,14 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     A null or empty text has no spans. Rows are independent, so repeats stay and an empty table
     stays empty. A column named `pii` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     own_tagger = per_worker(docs.sparkSession, tagger)
     return docs.withColumn("pii", text_function(lambda texts: own_tagger().spans(texts), _SPANS))
 
 
 def redact_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     """Replace the spans in `text` by marks. Other texts, null included, stay as they are."""
+    use_small_batches(docs.sparkSession)
     own_tagger = per_worker(docs.sparkSession, tagger)
     redacted = text_function(lambda texts: own_tagger().redacted(texts), "string")
     return docs.withColumn("text", F.coalesce(redacted, "text"))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.batches import Words, structs, text_function
+from starmill.llm.batches import Words, structs, text_function, use_small_batches
 from starmill.llm.segments import joint_surprise, maximal_segments
 
 THRESHOLD = 0.7
@@ -118,6 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Rows are independent, so repeats stay and an empty table stays empty. Columns with the two
     names are replaced.
     """
+    use_small_batches(docs.sparkSession)
     scan = F.col("toxicity")
     return docs.withColumn("toxicity", text_function(model.lexicon.scan, _SCAN)).withColumns(
         {

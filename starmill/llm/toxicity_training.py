@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.buckets import hash_bucket
-from starmill.llm.batches import Words, text_slices
+from starmill.llm.batches import Words, text_slices, use_small_batches
 from starmill.llm.columns import bounded_sample, text_or_empty
 from starmill.llm.minhash import band_keys, sketch
 from starmill.llm.toxicity import STEM_LENGTH, STEM_MARK, Calibration, Lexicon, ToxicityModel
@@ -44,6 +44,7 @@ def fit_toxicity(
     for a document the highest counts. The lexicon keeps about `max_entries` entries at most.
     Without examples of both classes it is empty, and no text scores above one half.
     """
+    use_small_batches(docs.sparkSession)
     examples = _without_copies(materialize(_examples(docs, labels, max_examples), "examples"))
     *held_back, whole = _lexicons(materialize(_word_counts(examples), "counts"), max_entries)
     return ToxicityModel(whole, _calibrate(_surprises(examples, held_back)))

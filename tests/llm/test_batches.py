@@ -4,7 +4,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starmill.llm import batches
 from starmill.llm.batches import WordMemo, Words, text_slices
 from starmill.llm.columns import drop_listed, keep_listed
 from starmill.sources.tables import local_table
@@ -28,14 +27,18 @@ def test_slices_are_small_but_never_cut_a_text():
     assert sum(slices, []) == texts and max(map(len, slices)) == 4
 
 
-def test_a_full_memo_forgets_words_but_not_results(monkeypatch):
-    monkeypatch.setattr(batches, "MEMO_BYTES", 1000)
-    memo = WordMemo()
+def test_a_full_memo_forgets_words_but_not_results():
+    memo, asked = WordMemo(n_slots=13), []
+
+    def encode_new(new):
+        asked.extend(new)
+        return [np.uint32(word).tobytes() for word in new]
+
     for start in range(0, 100, 5):
         words = Words.between_spaces(pa.array([" ".join(map(str, range(start, start + 10))), ""]))
-        ids, bounds = memo.encode(words, lambda new: [np.uint32(word).tobytes() for word in new])
+        ids, bounds = memo.encode(words, encode_new)
         assert (ids.tolist(), bounds.tolist()) == ([*range(start, start + 10)], [0, 10, 10])
-    assert len(memo._known) < 30
+    assert 105 < len(asked) < 200
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
