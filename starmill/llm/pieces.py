@@ -41,7 +41,8 @@ class PieceCodec:
         opening = [piece._replace(text=piece.text.removeprefix(prefix)) for piece in pieces]
         self._n_ids = len(model.pieces)
         self._surfaces = pa.array([_surface(piece, model) for piece in (*pieces, *opening)])
-        self._is_visible = np.array([piece.kind != Kind.CONTROL for piece in pieces])
+        blank = " " if model.squeezes_spaces else None
+        self._is_visible = np.array([p.kind != Kind.CONTROL and p.text != blank for p in pieces])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = split_before_spaces(self._normaliser.apply(texts), self._lexicon.may_split)
@@ -49,13 +50,13 @@ class PieceCodec:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        """The inverse transducer. It has two states: at the first visible piece, and after it."""
+        """The inverse transducer. It has two states: up to the first visible piece, and after."""
         bounds = bounds_of(pc.list_value_length(lists).fill_null(0))
         ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
         ids = np.where((ids < 0) | (ids > self._n_ids), self._n_ids, ids)
         visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
         first = visible[np.searchsorted(visible, bounds[:-1])]
-        ids[first[first < bounds[1:]]] += self._n_ids + 1
+        ids[np.arange(len(ids)) <= np.repeat(first, np.diff(bounds))] += self._n_ids + 1
         data, piece_bounds = raw_bytes(self._surfaces.take(ids))
         raw = from_raw_bytes(data, piece_bounds[bounds], pa.binary())
         try:

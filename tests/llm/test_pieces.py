@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
@@ -61,6 +61,7 @@ def model():
 
 
 @settings(max_examples=300, deadline=None)
+@example(texts=["\u2581\u25810", "", " a"])
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_the_shortest_path_is_the_models_own_encoding(both, texts):
     codec, published = both
