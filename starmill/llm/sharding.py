@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from starmill.functions.buckets import DEFAULT_SEED, hash_bucket
 from starmill.llm.columns import let
-from starmill.operators.joins import shuffle_partitions
 
 BUCKET_BYTES = 16 * 2**20
 RECORD_OVERHEAD = 16
 
-_BUCKETS_PER_TASK = 2
 _BUCKETS_PER_RUN = 4096
 # A record is moved about ln(bucket size) times at most; 64 moves have a chance below 1e-20.
 _MAX_MOVES = 64
@@ -44,16 +42,17 @@ def shuffle_into_shards(
         raise ValueError("There must be at least one shard")
     n_rows, n_bytes = docs.agg(F.count("*"), F.sum(record_size())).first()
     n_buckets = max(n_shards, ceil((n_bytes or 0) / bucket_bytes))
-    n_tasks = max(shuffle_partitions(docs), n_buckets // _BUCKETS_PER_TASK)
+    n_tasks = max(n_shards, ceil((n_bytes or 0) / max(bucket_bytes, BUCKET_BYTES)))
     scattered = docs.drop("shard", "slot").select(
         hash_bucket(n_buckets, F.lit(seed), "doc_id").alias("bucket"),
         F.struct("doc_id", F.struct("*").alias("row")).alias("record"),
     )
+    offsets = _bucket_offsets(scattered).repartitionById(n_tasks, "bucket")
     buckets = (
-        scattered.repartition(n_tasks, "bucket")
+        scattered.repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_list("record")).alias("records"))
-        .join(_bucket_offsets(scattered).hint("shuffle_hash"), "bucket")
+        .join(offsets.hint("shuffle_hash"), "bucket")
     )
     order = fisher_yates(F.size("records"), F.xxhash64(F.lit(seed), "bucket"))
     shuffled = F.transform(order, lambda source: F.col("records")[source]["row"])
