@@ -43,15 +43,16 @@ def shuffle_into_shards(
     n_rows, n_bytes = docs.agg(F.count("*"), F.sum(record_size())).first()
     n_buckets = max(n_shards, ceil((n_bytes or 0) / bucket_bytes))
     n_tasks = max(n_shards, ceil((n_bytes or 0) / max(bucket_bytes, BUCKET_BYTES)))
+    key = F.struct("doc_id", F.xxhash64("text"))
     scattered = docs.drop("shard", "slot").select(
         hash_bucket(n_buckets, F.lit(seed), "doc_id").alias("bucket"),
-        F.struct("doc_id", F.struct("*").alias("row")).alias("record"),
+        F.struct(key.alias("key"), F.struct("*").alias("row")).alias("record"),
     )
     offsets = _bucket_offsets(scattered).repartitionById(n_tasks, "bucket")
     buckets = (
         scattered.repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
-        .agg(F.sort_array(F.collect_list("record")).alias("records"))
+        .agg(F.array_sort(F.collect_list("record"), _by_key).alias("records"))
         .join(offsets.hint("shuffle_hash"), "bucket")
     )
     order = fisher_yates(F.size("records"), F.xxhash64(F.lit(seed), "bucket"))
@@ -107,6 +108,11 @@ def fisher_yates(n: Column, seed: Column) -> Column:
     )
 
 
+def _by_key(left: Column, right: Column) -> Column:
+    """Records arrive in any order, and their other columns need not be comparable."""
+    return (left["key"] > right["key"]).cast("int") - (left["key"] < right["key"]).cast("int")
+
+
 def _previous_equal(values: Column) -> Column:
     """For each element, the index of the nearest earlier equal one, or null."""
 

@@ -44,6 +44,7 @@ def test_written_shards_hold_every_row_once(spark, tmp_path, values, n_shards):
 def test_the_seed_decides_and_the_layout_does_not(spark):
     def order(partitions, seed):
         docs = documents(spark, [(i, "a copy") for i in range(9000)], partitions)
+        docs = docs.selectExpr("doc_id", "text", "map('cannot be', 'sorted') AS extra")
         sharded = shuffle_into_shards(docs, 7, seed, bucket_bytes=40)
         assert not re.search("Python|Pandas|Arrow", plan_of(sharded))
         return sorted(rows(sharded.select("shard", "slot", "doc_id")))
