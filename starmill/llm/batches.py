@@ -26,6 +26,7 @@ _ROW_OVERHEAD = 64
 _KEY_BYTES, _IDS_PER_SLOT = 24, 9
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IS_NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
+_IS_ASCII_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 _IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() or byte >= 128 for byte in range(256))
 
 # UTF-8 lead bytes and lengths of Latin-1 signs, general punctuation and symbols, and emoji.
@@ -121,10 +122,14 @@ class Words:
     text_starts: np.ndarray
 
     @classmethod
-    def between_spaces(cls, texts: pa.Array) -> "Words":
-        """Runs of anything but ASCII white space."""
+    def between_spaces(cls, texts: pa.Array, marks: bytes = b"") -> "Words":
+        """Runs of anything but ASCII white space, cut where one of `marks` follows a letter."""
         data, text_starts = raw_bytes(texts)
-        return cls.from_mask(data, text_starts, _classify(data, _IS_NOT_SPACE))
+        cuts = None
+        if marks:
+            cuts = np.flatnonzero(_classify(data, bytes(byte in marks for byte in range(256))))
+            cuts = cuts[_classify(data[cuts - 1], _IS_ASCII_LETTER)]
+        return cls.from_mask(data, text_starts, _classify(data, _IS_NOT_SPACE), cuts)
 
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> "Words":

@@ -5,6 +5,7 @@ over the partitions' totals turns those starts into offsets in one global stream
 the second pass cuts at multiples of the sequence length. No token is shuffled.
 """
 
+import os
 from array import array
 from collections.abc import Iterator
 from itertools import accumulate
@@ -37,13 +38,16 @@ SEQUENCE_LENGTH = 4096
 ID_BYTES = 4
 
 _TEXTS_PER_CALL = 2048
+# Marks that end a word. Those that occur in special tokens or contractions are left out.
+_PUNCTUATION = b'!"#$%&()*+,-./:;=?@'
 
 
 class DocumentEncoder:
     """A `tokenizers` file, and the id that closes every document.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. It then runs
-    once per distinct word, which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that drops white space, and looks neither across it nor from a
+    letter to the punctuation after it. It then runs once per distinct word, which gives the same
+    ids several times faster.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False):
@@ -55,7 +59,8 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their bounds."""
         if self._memo:
-            ids, bounds = self._memo.encode(Words.between_spaces(texts), self._packed_ids)
+            words = Words.between_spaces(texts, _PUNCTUATION)
+            ids, bounds = self._memo.encode(words, self._packed_ids)
         else:
             packed = pa.array(self._packed_ids(to_python(texts)), pa.large_binary())
             data, byte_bounds = raw_bytes(packed)
@@ -64,6 +69,8 @@ class DocumentEncoder:
 
     def _packed_ids(self, texts: list[str]) -> list[bytes]:
         if self._tokenizer is None:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()

@@ -2,7 +2,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starmill.llm import queries
@@ -17,6 +20,12 @@ def expected_ids(vocabulary: str, values) -> list[tuple]:
     return [(i, np.array([*e.ids, 2], "<u4").tobytes()) for (i, _), e in zip(values, encoded)]
 
 
+@pytest.fixture(scope="module")
+def both_encoders():
+    vocabulary = queries.tokenizer_file("word_bpe_49k.json")
+    return [DocumentEncoder(vocabulary, 2, by_word) for by_word in (False, True)]
+
+
 @pytest.mark.parametrize(
     "vocabulary, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
@@ -40,6 +49,12 @@ def test_pieces_fill_the_sequences_and_give_every_document_back(spark, vocabular
     assert sum(record.length for s in sequences for record in s.boundaries) == position
 
 
+@given(st.lists(st.sampled_from([*"aZ7 .,!'-|<\n\u0301\xa0", "'s", "<|endoftext|>"]) | st.text()))
+def test_encoding_by_word_changes_no_id(both_encoders, parts):
+    whole, by_word = (encoder.encode(pa.array(["".join(parts)]))[0] for encoder in both_encoders)
+    assert whole.tolist() == by_word.tolist()
+
+
 def test_the_report_has_the_checksums_of_the_tokenizers_ids(spark, tiny_dir):
     texts = sample_rows(tiny_dir, "documents", "doc_id", "text")
     expected = dict(expected_ids("word_bpe_49k.json", texts))
