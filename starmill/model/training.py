@@ -28,6 +28,7 @@ from starmill.operators.customer_blocks import (
 )
 from starmill.operators.selection import PAIR
 from starmill.session import map_concurrently
+from starmill.sources.tables import local_table
 from starmill.storage.scratch import LoopState, materialize
 
 DEFAULT_SETTINGS = AlsSettings()
@@ -48,7 +49,7 @@ def training_set(
     cells = ratings.groupBy(*PAIR).agg(
         F.count("*").cast("double").alias("n"), F.sum("rating").cast("double").alias("stars")
     )
-    with customer_blocks(cells, ratings.count(), rows_per_block) as blocks:
+    with customer_blocks(cells, rows_per_block) as blocks:
         yield TrainingSet(blocks)
 
 
@@ -62,6 +63,8 @@ class TrainingSet:
 
     def fit_in_steps(self, settings: AlsSettings, iterations: Sequence[int]) -> list[FactorModel]:
         """The model after each number of `iterations` of one run."""
+        if not self._blocks.n_cells:
+            return [self._empty_model(settings.after(done)) for done in iterations]
         seed = F.lit(settings.seed)
         noise = (F.xxhash64("movie_id", seed, F.lit(i)) for i in range(settings.rank))
         start = F.array(*(value / 2.0**64 + int(i == 0) for i, value in enumerate(noise)))
@@ -80,7 +83,7 @@ class TrainingSet:
         penalty = settings.regularisation
         link = f"block int, {self._id['movie_id']}, n_train bigint"
         shares = self._blocks.meet(
-            vectors.select("block", "movie_id", "factors"),
+            vectors,
             lambda cells, movies: _movie_shares(cells, movies, penalty),
             f"{link}, gram array<double>, moment array<double>",
         )
@@ -96,7 +99,7 @@ class TrainingSet:
         customers = self._blocks.meet(
             vectors,
             lambda cells, movies: _customer_vectors(cells, movies, penalty),
-            f"{self._id['customer_id']}, n_train bigint, factors array<float>",
+            self._schema("customer_id"),
         )
         movies = vectors.where("is_first").select("movie_id", "n_train", "factors")
         stored = map_concurrently(
@@ -104,6 +107,13 @@ class TrainingSet:
         )
         return FactorModel(*stored, settings)
 
+    def _empty_model(self, settings: AlsSettings) -> FactorModel:
+        spark = self._blocks.cells.sparkSession
+        return FactorModel(*(local_table(spark, [], self._schema(key)) for key in PAIR), settings)
+
+    def _schema(self, key: str) -> str:
+        return f"{self._id[key]}, n_train bigint, factors array<float>"
+
 
 def _solved_slabs(
     cells: pa.Table, movies: pa.Table, penalty: float
@@ -162,7 +172,7 @@ def _sums(slab: Slab, terms: tuple, other: np.ndarray, add_up) -> tuple[np.ndarr
     """One side's normal equations, from the `terms` of the `other` id of each cell."""
     weights = slab.cells["n"].to_numpy(), slab.cells["stars"].to_numpy()
     gram, moment = (
-        np.array([add_up(row.take(other) * weight) for row in rows]).T
+        np.array([add_up(row[other] * weight) for row in rows]).T
         for rows, weight in zip(terms, weights)
     )
     return add_up(weights[0]), gram, moment

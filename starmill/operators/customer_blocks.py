@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.buckets import hash_bucket
-from starmill.storage.scratch import cached
+from starmill.storage.scratch import LoopState, cached
 
 MIN_ROWS_PER_BLOCK = 40_000
 MAX_ROWS_PER_BLOCK = 4_000_000
@@ -39,6 +39,7 @@ class Slab(NamedTuple):
 @dataclass(frozen=True)
 class CustomerBlocks:
     cells: DataFrame
+    n_cells: int
     n_blocks: int
 
     def movie_links(self) -> DataFrame:
@@ -65,10 +66,15 @@ class CustomerBlocks:
 
 @contextmanager
 def customer_blocks(
-    cells: DataFrame, n_rows: int, rows_per_block: int = MAX_ROWS_PER_BLOCK
+    cells: DataFrame, rows_per_block: int = MAX_ROWS_PER_BLOCK
 ) -> Iterator[CustomerBlocks]:
-    """Keep `cells`, at most `n_rows` rows with distinct pairs of ids, in blocks for a while."""
-    cores = cells.sparkSession.sparkContext.defaultParallelism
+    """Keep `cells`, which have distinct pairs of ids, in blocks for a while.
+
+    They are stored first. That keeps the plan of a pass short, and a lost block cheap to rebuild.
+    """
+    store = LoopState(cells.sparkSession, "cells")
+    cells = store.advance(cells)
+    n_rows, cores = cells.count(), cells.sparkSession.sparkContext.defaultParallelism
     # With a single partition, Spark would not take the blocks as being in place.
     n_blocks = math.ceil(max(n_rows / rows_per_block, min(cores, n_rows / MIN_ROWS_PER_BLOCK), 2))
     dealt = cells.withColumn("block", hash_bucket(n_blocks, "customer_id"))
@@ -76,7 +82,8 @@ def customer_blocks(
     with cached(in_order):
         # Only a filled cache tells the planner that its rows are in place already.
         in_order.agg(F.count("*")).first()
-        yield CustomerBlocks(in_order, n_blocks)
+        yield CustomerBlocks(in_order, n_rows, n_blocks)
+    store.discard()
 
 
 def slabs(cells: pa.Table, vectors: pa.Table) -> Iterator[Slab]:

@@ -35,7 +35,7 @@ def leading_singular_values(ratings: DataFrame, k: int = 10) -> DataFrame:
     spark = ratings.sparkSession
     schema = "rank int, singular_value double, share double"
     cells = ratings.groupBy(*PAIR).agg(F.max("rating").alias("rating"))
-    with customer_blocks(cells, ratings.count()) as blocks:
+    with customer_blocks(cells) as blocks:
         *sides, mean, squared_sum = blocks.cells.agg(
             *map(F.count_distinct, PAIR), F.avg("rating"), F.var_pop("rating") * F.count("*")
         ).first()

@@ -83,7 +83,7 @@ def test_an_iteration_solves_every_movie_over_all_its_ratings(spark, fitted):
 
 def test_a_pass_over_the_blocks_does_not_shuffle_the_ratings(spark, tiny_dir):
     cells = read_split(spark, tiny_dir)[0].select("customer_id", "movie_id").distinct()
-    with customer_blocks(cells, n_rows=3, rows_per_block=1) as blocks:
+    with customer_blocks(cells, rows_per_block=2000) as blocks:
         vectors = local_table(spark, [(0, 1)], "block int, movie_id bigint")
         met = blocks.meet(vectors, lambda _, sent: sent, "block int, movie_id bigint")
         plan = plan_of(met)
