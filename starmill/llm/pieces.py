@@ -25,7 +25,7 @@ from starmill.llm.batches import (
     use_small_batches,
 )
 from starmill.llm.piece_model import Kind, Piece, PieceModel
-from starmill.llm.transducer import Lexicon, Normaliser, split_before_spaces
+from starmill.llm.transducer import Lexicon, Normaliser
 
 _ROWS_PER_SLICE = 256
 
@@ -45,7 +45,7 @@ class PieceCodec:
         self._is_visible = np.array([p.kind != Kind.CONTROL and p.text != blank for p in pieces])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        words = split_before_spaces(self._normaliser.apply(texts), self._lexicon.may_split)
+        words = self._lexicon.junctions.split(self._normaliser.apply(texts))
         ids, bounds = self._memo.encode(words, lambda new: list(map(self._lexicon.encode, new)))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
 

@@ -28,12 +28,21 @@ _UNKNOWN_PENALTY = 10.0
 _PAIRS_REMEMBERED = 300_000
 
 
-def split_before_spaces(texts: pa.Array, may_split: bool) -> Words:
-    """Cut before each run of spaces, if no arc can span such a point. All paths then meet there."""
-    data, text_starts = raw_bytes(texts)
-    is_space = data == ord(" ")
-    cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1 if may_split else None
-    return Words.from_mask(data, text_starts, np.ones(len(data), bool), cuts)
+class Junctions:
+    """The pairs of neighbouring bytes that no arc spans. All paths through a lattice meet there."""
+
+    def __init__(self, arcs: list[str]):
+        self.is_junction = np.ones((256, 256), bool)
+        self.is_junction[:, 0x80:0xC0] = False
+        data, bounds = raw_bytes(pa.array(arcs, pa.string()))
+        inner = np.setdiff1d(np.arange(len(data)), bounds)
+        self.is_junction[data[inner - 1], data[inner]] = False
+
+    def split(self, texts: pa.Array) -> Words:
+        """The stretches between junctions, which can be transduced one by one."""
+        data, text_starts = raw_bytes(texts)
+        cuts = np.flatnonzero(self.is_junction.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
+        return Words.from_mask(data, text_starts, np.ones(len(data), bool), cuts + 1)
 
 
 class Normaliser:
@@ -41,13 +50,13 @@ class Normaliser:
 
     def __init__(self, model: PieceModel):
         self._states = _trie(model.rewrites, None)
-        self._may_split = not any(" " in source.lstrip(" ") for source in model.rewrites)
+        self._junctions = Junctions(list(model.rewrites))
         self._adds_prefix, self._squeezes_spaces = model.adds_prefix, model.squeezes_spaces
 
     def apply(self, texts: pa.Array) -> pa.Array:
         prefix = pc.if_else(pc.equal(texts, ""), "", " " * self._adds_prefix)
         if self._states:
-            words = split_before_spaces(texts, self._may_split)
+            words = self._junctions.split(texts)
             rewritten = pa.array(map(self._rewrite, to_python(words.vocabulary)), pa.string())
             data, bounds = raw_bytes(rewritten.take(words.codes))
             texts = from_raw_bytes(data, bounds[words.bounds], pa.string())
@@ -86,7 +95,10 @@ class Lexicon:
         self._fallback_weight = 0.0 if model.is_bpe else _UNKNOWN_PENALTY - min(scores.values())
         whole = sorted(ids[Kind.USER_DEFINED], key=len, reverse=True)
         self._whole_pieces = re.compile(f"({'|'.join(map(re.escape, whole))})") if whole else None
-        self.may_split = not any(" " in text.lstrip(" ") for text in self._ids)
+        self.junctions = Junctions(list(self._ids))
+        if not self._byte_ids:
+            # A run of unknown characters is then a single arc.
+            self.junctions.is_junction &= [i < 128 and chr(i) in self._ids for i in range(256)]
 
     def encode(self, text: str) -> bytes:
         """The output labels of the shortest path, as packed unsigned 32-bit integers."""
