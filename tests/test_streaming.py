@@ -178,6 +178,7 @@ def test_a_batch_of_one_request_reads_only_its_own_buckets(spark, fitted, tmp_pa
     ratings, movies = read_tables(spark, fitted.data_dir, "ratings", "movies")
     with configured(spark, {"spark.sql.shuffle.partitions": 16}):
         job = RequestAnswers(spark, str(tmp_path), lambda: fitted.model, ratings, movies)
+    customer = fitted.model.customers.orderBy("n_train", "customer_id").first().customer_id
     scan, shares_read = KeyedTable._scan, []
 
     def watched_scan(stored, version):
@@ -185,7 +186,7 @@ def test_a_batch_of_one_request_reads_only_its_own_buckets(spark, fitted, tmp_pa
         return scan(stored, version)
 
     monkeypatch.setattr(KeyedTable, "_scan", watched_scan)
-    job.apply(table(spark, "recommendation_requests", [(1, 2442, 3, datetime(2006, 1, 1))]), 0)
+    job.apply(table(spark, "recommendation_requests", [(1, customer, 3, datetime(2006, 1, 1))]), 0)
     assert job.result().count() == 3 and 0 < max(shares_read) < 0.1
 
 
