@@ -23,7 +23,7 @@ class Blend:
 
     @classmethod
     def fit(cls, scores: DataFrame, penalty: float = 1.0) -> "Blend":
-        """Only the scorers' names and the sums of products of their inputs reach the driver."""
+        """Only the scorers' names and the sums of products of their inputs are collected."""
         used = scores.where(is_finite()).dropna(subset=PAIR)
         scorers = sorted(name for (name,) in used.select("scorer").distinct().collect())
         pairs = materialize(_inputs(used, scorers), "blend-inputs")

@@ -3,7 +3,7 @@
 They are the square roots of the leading eigenvalues of A'A, which is never formed. Each pass over
 the ratings applies it to a whole block of residuals (block Davidson with thick restarts), so about
 ten passes do what MLlib's one-vector-at-a-time solver needs a hundred for. The trial vectors are a
-table with a row per movie. The driver sees only their inner products, whose number depends on `k`.
+table with a row per movie. Only their inner products are collected, whose number depends on `k`.
 """
 
 import math
