@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from starmill.functions.buckets import DEFAULT_SEED, hash_bucket
 from starmill.llm.columns import let
+from starmill.operators.joins import look_up
+from starmill.operators.ordering import with_row_index
+from starmill.storage.scratch import materialize
 
 BUCKET_BYTES = 16 * 2**20
 RECORD_OVERHEAD = 16
 
 _BUCKETS_PER_RUN = 4096
+# Chance alone does not give a bucket twice its share of the records and this many more.
+_SPARE_RECORDS = 64
 # A record is moved about ln(bucket size) times at most; 64 moves have a chance below 1e-20.
 _MAX_MOVES = 64
 
@@ -35,8 +40,9 @@ def shuffle_into_shards(
     the rows are stored. `docs` is scanned three times, once for `doc_id` alone, and shuffled once.
 
     Null and empty texts are records like any other, and so are copies of a text, which scatter by
-    their ids. Rows with the same or a null `doc_id` share a bucket and get separate slots. Columns
-    named `shard` or `slot` are replaced. With fewer rows than shards, some shards stay empty.
+    their ids. Rows with the same or a null `doc_id` get separate slots, and are scattered again if
+    they overfill a bucket. Columns named `shard` or `slot` are replaced. With fewer rows than
+    shards, some shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
@@ -48,7 +54,12 @@ def shuffle_into_shards(
         hash_bucket(n_buckets, F.lit(seed), "doc_id").alias("bucket"),
         F.struct(key.alias("key"), F.struct("*").alias("row")).alias("record"),
     )
-    offsets = _bucket_offsets(scattered).repartitionById(n_tasks, "bucket")
+    sizes = _bucket_sizes(scattered)
+    overfull = sizes.where(F.col("n") > 2 * n_rows / n_buckets + _SPARE_RECORDS).select("bucket")
+    if not overfull.isEmpty():
+        scattered = _scattered_again(scattered, overfull, n_buckets, seed)
+        sizes = _bucket_sizes(scattered)
+    offsets = _bucket_offsets(sizes).repartitionById(n_tasks, "bucket")
     buckets = (
         scattered.repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
@@ -128,9 +139,28 @@ def _previous_equal(values: Column) -> Column:
     return let(F.sort_array(entries), link)
 
 
-def _bucket_offsets(scattered: DataFrame) -> DataFrame:
+def _bucket_sizes(scattered: DataFrame) -> DataFrame:
+    return materialize(scattered.groupBy("bucket").agg(F.count("*").alias("n")), "buckets")
+
+
+def _scattered_again(
+    scattered: DataFrame, overfull: DataFrame, n_buckets: int, seed: int
+) -> DataFrame:
+    """Deal out the repeated ids of `overfull` buckets by rank, which parts even equal rows.
+
+    The other records of such a bucket stay, or it would end up with little else than repeats.
+    """
+    keyed = scattered.withColumn("id_hash", F.xxhash64("record.key.doc_id"))
+    counts = look_up(keyed, overfull, "bucket", "semi").groupBy("id_hash").count()
+    repeated = materialize(counts.where("count > 1"), "repeated")
+    crowd, others = (look_up(keyed, repeated, "id_hash", how) for how in ("semi", "anti"))
+    ranked = with_row_index(crowd, ["record.key"], "rank")
+    bucket = hash_bucket(n_buckets, F.lit(seed), "id_hash", "rank")
+    return others.select("bucket", "record").union(ranked.select(bucket, "record"))
+
+
+def _bucket_offsets(sizes: DataFrame) -> DataFrame:
     """The records `before` each bucket, summed within runs of buckets and then across runs."""
-    sizes = scattered.groupBy("bucket").agg(F.count("*").alias("n"))
     sizes = sizes.withColumn("run", F.floor(F.col("bucket") / _BUCKETS_PER_RUN))
     runs = sizes.groupBy("run").agg(F.sum("n").alias("n"))
     before_run = F.sum("n").over(Window.orderBy("run")) - F.col("n")

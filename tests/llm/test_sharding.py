@@ -54,6 +54,23 @@ def test_the_seed_decides_and_the_layout_does_not(spark):
     assert_even_and_gapless([row[:2] for row in first], 7)
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_a_third_of_the_rows_under_one_id_spreads_over_all_shards(spark, hot_id):
+    values = [(i, "a text") for i in range(100, 4100)] + [(hot_id, "a repeat")] * 2000
+
+    def order(partitions):
+        sharded = shuffle_into_shards(documents(spark, values, partitions), 10)
+        assert not re.search("Python|Pandas|Arrow", plan_of(sharded))
+        return sorted(rows(sharded.select("shard", "slot", "doc_id", "text")))
+
+    placed = order(2)
+    assert placed == order(5)
+    assert Counter(row[2:] for row in placed) == Counter(values)
+    assert_even_and_gapless([row[:2] for row in placed], 10)
+    repeats = Counter(shard for shard, _, doc_id, _ in placed if doc_id == hot_id)
+    assert len(repeats) == 10 and max(repeats.values()) < 260
+
+
 def test_the_report_describes_the_stored_texts(spark, tiny_dir):
     report = rows(queries.shard_documents(spark, tiny_dir))
     texts = {i: text.encode() for i, text in sample_rows(tiny_dir, "documents", "doc_id", "text")}
