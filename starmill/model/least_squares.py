@@ -17,6 +17,8 @@ from starmill.operators.joins import look_up
 
 OTHER_ID = {"customer_id": "movie_id", "movie_id": "customer_id"}
 
+_MAX_PADDING = 1.25
+
 
 def normal_equations(observed: DataFrame, key: str, rank: int) -> DataFrame:
     """Per `key`, from rows with a `rating` and the other side's `factors`.
@@ -32,6 +34,31 @@ def normal_equations(observed: DataFrame, key: str, rank: int) -> DataFrame:
     )
 
 
+def sums_of_runs(
+    starts: np.ndarray, partners: np.ndarray, n: np.ndarray, stars: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sums of `normal_equations` inside a task, for runs of cells that begin at `starts`.
+
+    A cell has its partner's vector, and `n` ratings that add up to `stars`. Runs of similar length
+    are padded with zeros and stacked, so that one matrix product gives all their sums.
+    """
+    rank, scale = partners.shape[1], np.sqrt(n)
+    rows = np.zeros((len(n) + 1, rank + 1))
+    np.multiply(partners, scale[:, None], out=rows[:-1, :rank])
+    rows[:-1, rank] = stars / scale
+    lengths = np.diff(starts, append=len(n))
+    tiers = np.ceil(np.log(lengths) / np.log(_MAX_PADDING))
+    products = np.empty((len(starts), rank, rank + 1))
+    for tier in np.unique(tiers):
+        runs = np.flatnonzero(tiers == tier)
+        steps = np.arange(lengths[runs].max())
+        stack = rows.take(np.where(steps < lengths[runs, None], starts[runs, None] + steps, -1), 0)
+        products[runs] = stack[:, :, :rank].transpose(0, 2, 1) @ stack
+    i, j = np.triu_indices(rank)
+    gram = products.reshape(len(starts), -1).take(i * (rank + 1) + j, axis=1)
+    return np.add.reduceat(n, starts), gram, products[:, :, rank]
+
+
 def solve(
     n_train: np.ndarray, gram: np.ndarray, moment: np.ndarray, regularisation: float
 ) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.arrow import to_lists, to_matrix
 from starmill.model.factors import AlsSettings, FactorModel
-from starmill.model.least_squares import solve
+from starmill.model.least_squares import solve, sums_of_runs
 from starmill.operators.customer_blocks import (
     MAX_ROWS_PER_BLOCK,
     CustomerBlocks,
@@ -119,11 +119,10 @@ def _solved_slabs(
     cells: pa.Table, movies: pa.Table, penalty: float
 ) -> Iterator[tuple[Slab, np.ndarray, np.ndarray]]:
     """Each slab of a block with its customers' numbers of ratings and best vectors."""
-    terms = _terms(to_matrix(movies["factors"]))
+    vectors = to_matrix(movies["factors"])
     for slab in slabs(cells, movies):
-        n_train, gram, moment = _sums(
-            slab, terms, slab.movie, lambda values: np.add.reduceat(values, slab.starts)
-        )
+        partners = vectors.take(slab.movie, axis=0)
+        n_train, gram, moment = sums_of_runs(slab.starts, partners, *_weights(slab.cells))
         yield slab, n_train, solve(n_train, gram, moment, penalty)
 
 
@@ -138,12 +137,15 @@ def _customer_vectors(cells: pa.Table, movies: pa.Table, penalty: float) -> pa.T
 
 
 def _movie_shares(cells: pa.Table, movies: pa.Table, penalty: float) -> pa.Table:
-    totals = [0, 0, 0]
+    totals = None
     for slab, _, factors in _solved_slabs(cells, movies, penalty):
-        added = _sums(
-            slab, _terms(factors), slab.customer, lambda v: np.bincount(slab.movie, v, len(movies))
-        )
-        totals = [total + more for total, more in zip(totals, added)]
+        order = np.argsort(slab.movie)
+        starts = np.flatnonzero(np.diff(slab.movie[order], prepend=-1))
+        partners = factors.take(slab.customer[order], axis=0)
+        added = sums_of_runs(starts, partners, *(w[order] for w in _weights(slab.cells)))
+        totals = totals or [np.zeros((len(movies), *more.shape[1:])) for more in added]
+        for total, more in zip(totals, added):
+            total[slab.movie[order[starts]]] += more
     n_train, gram, moment = totals
     sums = {"n_train": n_train.astype(np.int64), "gram": to_lists(gram), "moment": to_lists(moment)}
     return pa.table({"block": movies["block"], "movie_id": movies["movie_id"], **sums})
@@ -161,18 +163,5 @@ def _movie_vectors(shares: pa.Table, penalty: float) -> pa.Table:
     return pa.table({"block": shares["block"], "movie_id": shares["movie_id"], **answers})
 
 
-def _terms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The upper triangle of each vector's outer product, and the vector, as a column per vector."""
-    numbers = np.ascontiguousarray(vectors.T)
-    i, j = np.triu_indices(len(numbers))
-    return numbers[i] * numbers[j], numbers
-
-
-def _sums(slab: Slab, terms: tuple, other: np.ndarray, add_up) -> tuple[np.ndarray, ...]:
-    """One side's normal equations, from the `terms` of the `other` id of each cell."""
-    weights = slab.cells["n"].to_numpy(), slab.cells["stars"].to_numpy()
-    gram, moment = (
-        np.array([add_up(row[other] * weight) for row in rows]).T
-        for rows, weight in zip(terms, weights)
-    )
-    return add_up(weights[0]), gram, moment
+def _weights(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return cells["n"].to_numpy(), cells["stars"].to_numpy()

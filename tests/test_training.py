@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from starmill.model.factors import AlsSettings, FactorModel
+from starmill.model.least_squares import sums_of_runs
 from starmill.model.segments import taste_segments
 from starmill.model.training import fit_model, training_set
 from starmill.model.updating import fold_in_customers
@@ -19,6 +20,20 @@ from tests import brute_force
 from tests.support import PAIR_RATINGS, bag, plan_of, rows, trains, usable_rows
 
 
+@pytest.mark.parametrize("rank", [1, 4])
+def test_stacked_runs_give_the_sums_of_each_run_alone(rank):
+    rng = np.random.default_rng(5)
+    bounds = np.cumsum([0, 1, 900, 1, *rng.integers(1, 40, 200)])
+    partners, n = rng.normal(size=(bounds[-1], rank)), rng.integers(1, 4, bounds[-1]).astype(float)
+    stars = n * rng.integers(1, 6, len(n))
+    found = zip(*sums_of_runs(bounds[:-1], partners, n, stars))
+    for run, (n_train, gram, moment) in zip(map(slice, bounds, bounds[1:]), found, strict=True):
+        products = partners[run].T * n[run] @ partners[run]
+        assert n_train == n[run].sum()
+        assert gram == pytest.approx(products[np.triu_indices(rank)])
+        assert moment == pytest.approx(stars[run] @ partners[run])
+
+
 def test_every_training_id_gets_its_best_vector(fitted):
     train, _ = brute_force.split(usable_rows(fitted.data_dir))
     customers, movies = brute_force.vectors_of(fitted.model)
