@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.calendar import MONTHS, WEEKDAYS, weekday_number
 from starmill.operators.joins import look_up, measured
-from starmill.operators.ordering import with_row_index
+from starmill.operators.ordering import with_group_rank, with_row_index
 from starmill.storage.scratch import materialize
 
 CUBE_AXES = ["rated_year", "month_no", "weekday_no"]
@@ -58,18 +58,19 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
         .groupBy("movie_id", F.trunc("rated_on", "month").alias("month_start"))
         .agg(*_count_and_stars())
     )
-    # Both windows see monthly totals only: a row per month, or a row per catalogue movie.
+    # The window sees one row per month, however popular a movie is.
     to_date = Window.partitionBy("movie_id").orderBy("month_start")
-    chart = Window.partitionBy("month_start").orderBy(F.desc("n"), "movie_id")
-    return monthly.select(
+    trend = monthly.select(
         "movie_id",
         "month_start",
         "n",
         (F.col("stars") / F.col("n")).alias("mean"),
         F.sum("n").over(to_date).alias("n_to_date"),
         (F.sum("stars").over(to_date) / F.sum("n").over(to_date)).alias("mean_to_date"),
-        F.row_number().over(chart).alias("month_rank"),
     )
+    order = [F.desc("n"), "movie_id"]
+    chart = with_group_rank(materialize(trend, "trend"), "month_start", order, "month_rank")
+    return chart.withColumn("month_rank", F.col("month_rank").cast("int"))
 
 
 def cohort_retention(ratings: DataFrame) -> DataFrame:

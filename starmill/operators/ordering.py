@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import look_up
+from starmill.operators.joins import look_up, measured
 from starmill.session import map_concurrently
 from starmill.sources.tables import local_table
 from starmill.storage.scratch import materialize
@@ -73,6 +73,14 @@ def with_row_index(rows: DataFrame, order: Order, name: str = "row_idx") -> Data
     return look_up(stored, shifts, "_range").select(index, *rows.columns)
 
 
+def with_group_rank(rows: DataFrame, group: str, order: Order, name: str = "rank") -> DataFrame:
+    """Number the rows of each non-null `group` from 1. A large group spans several tasks."""
+    numbered = with_row_index(rows, [group, *order], name)
+    firsts = numbered.groupBy(group).agg(F.min(name).alias("_first"))
+    rank = (F.col(name) - F.col("_first") + 1).alias(name)
+    return look_up(numbered, measured(firsts), group).select(*rows.columns, rank)
+
+
 def zip_by_position(
     left: DataFrame, right: DataFrame, left_order: Order, right_order: Order
 ) -> DataFrame:

@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import look_up, salted_join
-from starmill.operators.ordering import top_per_group, with_row_index, zip_by_position
+from starmill.operators.ordering import (
+    top_per_group,
+    with_group_rank,
+    with_row_index,
+    zip_by_position,
+)
 from starmill.operators.quality import profile_split
 from starmill.operators.quantiles import exact_quantiles
 from starmill.operators.splitting import train_validation_split, with_holdout_flag
@@ -50,6 +55,15 @@ def test_salting_spreads_identical_rows_and_null_keys(spark, skewed):
         assert largest_partition_share(salted) < 0.3
 
 
+def test_ranks_restart_in_each_group_even_if_one_holds_most_rows(spark):
+    grouped = spark.range(0, 3000, 1, 5).selectExpr("id", "if(id < 2500, 7, id % 5) AS group")
+    ranked = with_group_rank(grouped, "group", [F.desc("id")])
+    by_window = F.expr("row_number() OVER (PARTITION BY group ORDER BY id DESC)")
+    assert bag(ranked) == bag(grouped.withColumn("rank", by_window))
+    with configured(spark, FIXED_PARTITIONS):
+        assert bag(with_group_rank(grouped, "group", [F.desc("id")])) == bag(ranked)
+
+
 def test_known_sizes_save_the_pass_that_finds_heavy_keys(spark, skewed):
     sizes = local_table(spark, [(1, 1500), (None, 1200), (9, 1)], "key bigint, count bigint")
     lookup = spark.range(9).toDF("key")
