@@ -14,11 +14,12 @@ from tests.support import write_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
-    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     os.environ.setdefault("SPARK_SUBMIT_OPTS", jvm_options)
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
