@@ -3,7 +3,7 @@
 Tokens that a template writes together occur equally often on every page of a host, so they share an
 occurrence vector and form an equivalence class (Arasu and Garcia-Molina, "Extracting Structured
 Data from Web Pages", 2003). Large and frequent classes that keep their order and nest are the
-template. What is left fills its slots, and the slot that holds most of it is the main text.
+template. What is left fills its slots, and the box around the fullest ones is the main text.
 
 Vectors are compared by a checksum that adds up page by page. All pages of a host therefore count,
 without ever meeting in one task.
@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType
 from starmill.llm.batches import text_function, text_slices, to_python, use_small_batches
 from starmill.llm.columns import text_or_empty
 from starmill.llm.html_tokens import tokenise
-from starmill.llm.page_template import Template
+from starmill.llm.page_template import MAIN_SLOT_SHARE, Template
 from starmill.operators.joins import look_up
 from starmill.storage.scratch import materialize
 
@@ -31,7 +31,6 @@ MIN_SHARE_OF_PAGES = 0.1
 # A class that leaves less of its pages' text is a copied article, not a template.
 _MIN_TEXT_LEFT = 0.1
 _MAX_MISPLACED_SHARE = 0.2
-_MAIN_SLOT_SHARE = 0.5
 
 
 def host_of(url: str = "url") -> Column:
@@ -61,7 +60,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         misplaced = F.filter("found", lambda t: t["weight"].isNull() & (t["pages"] > limit))
         return entry.withField("roles", F.array_except(entry["roles"], misplaced["key"]))
 
-    least_weight = _MAIN_SLOT_SHARE * F.col("found")[0]["weight"]
+    least_weight = MAIN_SLOT_SHARE * F.col("found")[0]["weight"]
     templates = candidates.join(tallies, "host").select(
         "host",
         F.transform("classes", valid_part).alias("classes"),

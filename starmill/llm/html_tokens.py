@@ -14,7 +14,7 @@ from typing import NamedTuple
 from xxhash import xxh3_64_intdigest
 
 # Boxes may hold the main text. A bare one has neither class nor id.
-ARTICLE, NAMED_BOX, BARE_BOX, OPEN, CLOSE, TEXT, HEADLINE = range(7)
+ARTICLE, NAMED_BOX, NAMED_SECTION, BARE_BOX, OPEN, CLOSE, TEXT, HEADLINE = range(8)
 
 _BOXES = set("body center div form main section td".split())
 _PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
@@ -142,6 +142,8 @@ class _Page:
             kind = OPEN if tag not in _BOXES else NAMED_BOX if name else BARE_BOX
             if tag == "article":
                 element.article, kind = element, ARTICLE
+            elif tag == "section" and name:
+                kind = NAMED_SECTION
             self._tokens.append((Token(element.role, kind), None))
 
     def close(self, tag: str) -> None:

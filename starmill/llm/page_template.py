@@ -2,9 +2,21 @@
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from starmill.llm.html_tokens import ARTICLE, BARE_BOX, CLOSE, HEADLINE, OPEN, TEXT, Token
+from starmill.llm.html_tokens import (
+    ARTICLE,
+    BARE_BOX,
+    CLOSE,
+    HEADLINE,
+    NAMED_BOX,
+    OPEN,
+    TEXT,
+    Token,
+)
+
+# A slot is a main one if it weighs more than this share of the heaviest.
+MAIN_SLOT_SHARE = 0.5
 
 # How much text counts in an article, under a headline, and in a box that repeats as comments do.
 _IN_ARTICLE, _UNDER_HEADLINE, _IN_REPEATED_BOX = 3.0, 2.0, 0.4
@@ -12,7 +24,11 @@ _IN_ARTICLE, _UNDER_HEADLINE, _IN_REPEATED_BOX = 3.0, 2.0, 0.4
 
 @dataclass(slots=True)
 class Slot:
-    """The tokens `start` to `end` of a box. `weight` counts text that no inner slot holds."""
+    """The tokens `start` to `end` of a box. `weight` counts text that no inner slot holds.
+
+    `listed` maps those of its blocks that lie in boxes that repeat as comments do to their depth
+    there, which is 1 for the box's own text.
+    """
 
     key: int
     start: int
@@ -21,6 +37,7 @@ class Slot:
     article: "Slot | None" = None
     bonus: float = 1.0
     weight: float = 0.0
+    listed: dict[int, int] = field(default_factory=dict)
 
 
 class Template:
@@ -34,7 +51,7 @@ class Template:
             for number, roles in enumerate(self._classes)
             for rank, role in enumerate(roles)
         }
-        self._main_slots = main_slots or ()
+        self._main_rank = {key: rank for rank, key in enumerate(main_slots or ())}
 
     def misplaced(self, roles: Sequence[int]) -> Iterator[int]:
         """The roles that break their class's order on a page, or the nesting of two classes.
@@ -59,43 +76,80 @@ class Template:
         """The page's nested slots. A box outside the template has one if it occurs once."""
         counts, seen = Counter(roles), Counter()
         slots = [Slot(0, 0, len(roles))]
-        stack = [(slots[0], 1.0, False)]
+        stack = [(slots[0], 1.0, False, 0)]
         for position, (role, kind, size) in enumerate(zip(roles, kinds, sizes)):
-            slot, factor, is_own = stack[-1]
+            slot, factor, is_own, depth = stack[-1]
+            deeper = depth and depth + 1
             if kind >= TEXT:
                 if role not in self._place:
                     slot.bonus = _UNDER_HEADLINE if kind == HEADLINE else slot.bonus
                     slot.weight += size * factor * slot.bonus
+                    if depth:
+                        slot.listed[position] = depth
             elif kind == CLOSE:
                 slot.end = position if is_own else slot.end
                 stack.pop()
             elif kind == OPEN:
-                stack.append((slot, factor, False))
+                stack.append((slot, factor, False, deeper))
             elif self._is_steady.get(role, counts[role] == 1):
                 seen[role] += kind == BARE_BOX
                 key, is_known = role + seen[role], role in self._place
                 slots.append(Slot(key, position, position, is_known, slot.article, slot.bonus))
                 if kind == ARTICLE:
                     slots[-1].article, factor = slots[-1], factor * _IN_ARTICLE
-                stack.append((slots[-1], factor, True))
+                stack.append((slots[-1], factor, True, deeper))
             else:
-                stack.append((slot, factor * _IN_REPEATED_BOX, False))
+                deeper = deeper or int(kind in (ARTICLE, NAMED_BOX))
+                stack.append((slot, factor * _IN_REPEATED_BOX, False, deeper))
         return slots
 
     def main_text(self, tokens: Sequence[Token]) -> str:
-        """The blocks of the main slot or its article, less the template's own, under the headline.
+        """The blocks of the article in page order, less the template's own and the comments.
 
-        The main slot is the best one of the host that this page has, else the page's heaviest.
+        The article is the smallest box around all main slots and their headline, or the
+        `<article>` that this box lies in.
         """
         roles, kinds, texts = zip(*tokens) if tokens else ((), (), ())
         slots = self.slots(roles, kinds, list(map(len, texts)))
-        present = {slot.key for slot in slots}
-        heaviest = max(slots, key=lambda slot: slot.weight).key
-        main = next((key for key in self._main_slots if key in present), heaviest)
-        extents = [slot.article or slot for slot in slots if slot.key == main]
-        inside = set().union(*{range(extent.start, extent.end) for extent in extents})
+        main = self._main_of(slots)
+        inside = _positions(main)
         data = [i for i, kind in enumerate(kinds) if kind >= TEXT and roles[i] not in self._place]
         blocks = [i for i in data if i in inside]
-        if blocks and all(kinds[i] != HEADLINE for i in blocks):
+        if not blocks:
+            return ""
+        if all(kinds[i] != HEADLINE for i in blocks):
             blocks = [i for i in data if i < blocks[0] and kinds[i] == HEADLINE][-1:] + blocks
-        return "\n".join(texts[i] for i in blocks)
+        box = next(s for s in reversed(slots) if s.start <= blocks[0] and blocks[-1] < s.end)
+        article = _positions([box]) - _comments(slots, main)
+        return "\n".join(texts[i] for i in data if i in article)
+
+    def _main_of(self, slots: Sequence[Slot]) -> list[Slot]:
+        """The host's main slots that a page has, else the page's own. The best comes first."""
+        if main := [slot for slot in slots if slot.key in self._main_rank]:
+            return sorted(main, key=lambda slot: self._main_rank[slot.key])
+        least = MAIN_SLOT_SHARE * max(slot.weight for slot in slots)
+        return sorted((s for s in slots if s.weight > least), key=lambda slot: -slot.weight)
+
+
+def _positions(slots: Sequence[Slot]) -> set[int]:
+    """The tokens of some slots, or of their articles. Nested slots are passed only once."""
+    positions, done = set(), 0
+    for extent in sorted((slot.article or slot for slot in slots), key=lambda slot: slot.start):
+        positions.update(range(max(extent.start, done), extent.end))
+        done = max(done, extent.end)
+    return positions
+
+
+def _comments(slots: Sequence[Slot], main: Sequence[Slot]) -> set[int]:
+    """The blocks in repeated boxes after the best slot.
+
+    In a main slot, such a box that holds its text directly is a paragraph instead.
+    """
+    end = max((slot.article or slot).end for slot in main if slot.key == main[0].key)
+    keys = {slot.key for slot in main}
+    return {
+        position
+        for slot in slots
+        for position, depth in slot.listed.items()
+        if position > end and (depth > 1 or slot.key not in keys)
+    }

@@ -32,6 +32,17 @@ LAYOUTS = {
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>{notice}</table>",
 }
 
+# Articles that are spread over several boxes, with no `<article>` around them.
+SPREAD_LAYOUTS = {
+    "lead": "<main><h1>{title}</h1><div class=lead>{short}</div><div class=body>{a}</div></main>",
+    "sections": "<main><h1>{title}</h1><section>{a}</section><section>{b}</section>"
+    "<section>{c}</section></main>",
+    "untitled": "<main><section>{a}</section><section>{b}</section><section>{short}</section>"
+    "</main>",
+    "discussed": "<div class=q1><div class=q2><h1>{title}</h1></div><div class=q3>{a}</div>"
+    "<p>{short}</p><aside>{noise}</aside><div class=q4>{comments}</div></div>",
+}
+
 
 def alone(page: str) -> str:
     return Template(None).main_text(tokenise(page))
@@ -67,6 +78,31 @@ def test_templates_find_what_single_pages_do_not_show(spark, settings):
     assert sum(alone(page or "") != text for _, page, text in made) > 30
 
 
+@pytest.mark.parametrize("layout", SPREAD_LAYOUTS.values(), ids=SPREAD_LAYOUTS)
+def test_an_article_in_several_boxes_is_returned_whole(spark, layout):
+    rng = random.Random(4)
+    sizes = {"title": 5, "short": 12, "a": 80, "b": 80, "c": 80}
+    values, expected = [], {}
+    for page_id in range(30):
+        parts = {name: " ".join(prose(rng, size)) for name, size in sizes.items()}
+        noise, *said = (" ".join(prose(rng, size)) for size in [10] + [50] * (page_id % 6))
+        comments = "".join(f"<div class=c><p>{text}</div>" for text in said)
+        page = layout.format(**parts, noise=noise, comments=comments)
+        values.append((page_id, "//a.example", f"<body>{page}<div class=q9>{noise}</div>"))
+        names = re.findall(r"{(\w+)}", layout)
+        expected[page_id] = "\n".join(parts[name] for name in names if name in parts)
+    found = rows(extract_main_text(local_table(spark, values, PAGES)))
+    assert {page_id: text for page_id, _, text in found} == expected
+
+
+def test_a_page_without_a_template_keeps_its_lead_and_its_sections():
+    page = (
+        "<main><h1>T</h1><div class=lead>A</div><div class=body>The longer body</div>"
+        "<section class=part><p>B</section><section class=part><p>C</section></main><div>x</div>"
+    )
+    assert alone(page) == "T\nA\nThe longer body\nB\nC"
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
