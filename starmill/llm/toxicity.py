@@ -24,6 +24,8 @@ MAX_E_VALUE = 0.05
 STEM_LENGTH = 5
 STEM_MARK = "*"
 
+# Fainter words add to the score of a passage, but do not widen its span.
+_EDGE_SCORE = math.log(2)
 _SCAN = "surprise double, passages array<struct<start:int, end:int, score:double, e_value:double>>"
 
 
@@ -85,8 +87,13 @@ class Lexicon:
         after = np.cumsum(scores) + self.background * others_before
         chance = math.log(self.k * n_tokens)
         segments = maximal_segments((after - scores).tolist(), after.tolist())
+
+        def span(first: int, last: int) -> np.ndarray:
+            clear = first + np.flatnonzero(scores[first : last + 1] >= _EDGE_SCORE)
+            return positions[clear[[0, -1]] if len(clear) else [first, last]]
+
         return [
-            (positions[first], positions[last], high - low, high - low - chance)
+            (*span(first, last), high - low, high - low - chance)
             for first, last, low, high in segments
             if chance - (high - low) <= math.log(MAX_E_VALUE)
         ]

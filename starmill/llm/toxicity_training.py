@@ -22,9 +22,8 @@ FOLDS = 4
 # The prior adds this many tokens at the pooled frequencies, and a little to every word.
 PRIOR_TOKENS = 100.0
 PRIOR_PER_WORD = 0.25
-# An entry needs these log-odds, and this value of the log-likelihood ratio test.
+# An entry needs these log-odds. However few documents attest them, they are shrunk but not dropped.
 MIN_LOG_ODDS = 2.0
-MIN_G = 20.0
 
 _COUNTS = [f"{label}_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
 _COPY_BANDS, _COPY_BAND_WIDTH, _COPY_SHINGLE_WORDS = 6, 4, 3
@@ -99,7 +98,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 def _lexicons(counts: DataFrame, max_entries: int) -> list[Lexicon]:
     """A lexicon without each fold in turn, and last one from all folds.
 
-    Words that are too rare to tell are pooled by their stem, which may still be telling.
+    Words that are too rare to tell are pooled by their stem, which may still be telling. An
+    entry's toxic rate is drawn towards its clean one as far as their difference may be chance.
     """
     totals = counts.where("word = ''").first() or dict.fromkeys(_COUNTS, 0)
 
@@ -116,16 +116,18 @@ def _lexicons(counts: DataFrame, max_entries: int) -> list[Lexicon]:
     )
     stem = F.concat(F.substring("word", 1, STEM_LENGTH), F.lit(STEM_MARK))
     log_odds = F.log(_rate("toxic") / _rate("clean"))
-    is_telling = (_g_statistic() >= MIN_G) & (log_odds >= MIN_LOG_ODDS)
+    leans_toxic = (F.col("toxic") > 0) & (log_odds >= MIN_LOG_ODDS)
+    is_telling = leans_toxic & (_credence() >= 0.5)
+    shrunk_rate = _rate("clean") + _credence() * (_rate("toxic") - _rate("clean"))
     entries = (
         words.where("n_toxic > 0 AND n_clean > 0")
         .withColumn("entry", F.when(is_telling, F.col("word")).otherwise(stem))
         .groupBy("held", "n_toxic", "n_clean", "entry")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(is_telling)
+        .where(leans_toxic)
         .orderBy(_g_statistic().desc(), "entry", "held")
         .limit((FOLDS + 1) * max_entries)
-        .select("held", "entry", _rate("toxic"), _rate("clean"))
+        .select("held", "entry", shrunk_rate, _rate("clean"))
     )
     rates: list[dict] = [{} for _ in range(FOLDS + 1)]
     for held, entry, *both in entries.collect():
@@ -151,6 +153,12 @@ def _g_statistic() -> Column:
     return 2 * (term("toxic") + term("clean"))
 
 
+def _credence() -> Column:
+    """The posterior probability that a word's two rates differ, by Schwarz's approximation."""
+    odds_against = F.sqrt(F.col("n_toxic") + F.col("n_clean")) * F.exp(-_g_statistic() / 2)
+    return 1 / (1 + odds_against)
+
+
 def _surprises(examples: DataFrame, lexicons: list[Lexicon]) -> np.ndarray:
     """Rows of label, surprise and count. Each example is scanned by a lexicon that never saw it."""
 

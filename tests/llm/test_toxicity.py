@@ -64,6 +64,17 @@ def test_clean_rows_stay_even_with_words_of_a_much_copied_toxic_text(spark, mode
     assert rows(score_toxicity(documents(spark, []), model)) == []
 
 
+def test_words_of_only_three_toxic_examples_still_count(spark):
+    rng = random.Random(5)
+    texts = [(i, " ".join(prose(rng, 100) + INSULTS * (i < 3))) for i in range(40)]
+    labels = local_table(spark, [(i, int(i < 3)) for i in range(40)], LABELS)
+    thin = fit_toxicity(documents(spark, texts), labels)
+    unseen = [(i, " ".join(prose(rng, 100) + INSULTS * 2 * (i == 0))) for i in range(30)]
+    toxic, *clean = score_toxicity(documents(spark, unseen), thin).orderBy("doc_id").collect()
+    assert toxic.toxic_passages and toxic.toxicity >= THRESHOLD
+    assert all(row.toxicity < THRESHOLD for row in clean)
+
+
 @pytest.mark.parametrize("labels", [[], [(3, 1), (4, 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, WITH_ODD_IDS)
