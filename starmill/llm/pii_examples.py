@@ -59,6 +59,12 @@ _DECOYS = (
     "invoice {phone}|commit {secret}|id: {secret}|in {last_four}|number {last_four}|Version 3.|"
     "call it {last}|card games|the phone. {last}|a secret of {last}|card of {last}|call 2 times"
 ).split("|")
+# Cues in their everyday sense, before ordinary words.
+_EVERYDAY = (
+    "contact us|in contact with|my dear friend|the name of|name is not|call me|call us|a phone|"
+    "the card|a token of|the secret of|a secret|your password and|password is not|the bearer of|"
+    "written by the|signed by the|write to the|by email|as regards|mobile|a visa|number is"
+).split("|")
 
 _KINDS = {
     "first": "name",
@@ -74,6 +80,11 @@ _PHONE_FORMS = ("###-###-####", "### ### ####", "###.###.####", "0### #######",
 _CARD_FORMS = ("################", "#### #### #### ####", "####-####-####-####")
 # Some texts have an address made of an ordinary word, and some are all in capitals.
 _ROLE_ADDRESS_SHARE, _SHOUTED_SHARE = 0.3, 0.05
+# Some names and secrets are written in lower case, and some, like some texts, without case.
+_LOWER_CASE_SHARE, _CASELESS_SHARE = 0.25, 0.15
+_TO_CASELESS = {ord(letter): 0x5D0 + i % 26 for i, letter in enumerate(string.ascii_letters)}
+# In these wordings, only its capital tells a name from an ordinary word.
+_NEEDS_CAPITALS = re.compile("Dear|Regards|Sincerely| by |[Cc]ontact|Herr|Frau|señor|{email}")
 _PLAIN_LINE = "The report is here. Report to me at once. Es ist mein Buch. Je le lis. Me lo dio."
 
 
@@ -90,24 +101,32 @@ def _plant(rng: random.Random, background: str) -> Example:
     phrases = []
     for topic in ("person", rng.choice(list(_INTRODUCTIONS))):
         introductions, echoes = (wordings.split("|") for wordings in _INTRODUCTIONS[topic])
-        introduction, real, decoy = rng.choice(introductions), _invent(rng), _invent(rng)
+        introduction = rng.choice(introductions)
+        real, decoy = (_respell(rng, _invent(rng), introduction) for _ in range(2))
         revealed = introduction.format(**real).lower()
         known = [
             echo
             for echo in echoes
             if all(real[slot].lower() in revealed for slot in re.findall(r"{(\w+)}", echo))
         ]
-        for wording in (introduction, *rng.choices(known, k=rng.choice((0, 0, 1, 2, 5)))):
-            phrases.append(_fill(wording, real, _KINDS))
+        phrases.append(_fill(introduction, real, _KINDS))
+        names = () if "{email}" in introduction else ("first", "last")
+        lowered = real | {slot: real[slot].lower() for slot in names}
+        for wording in rng.choices(known, k=rng.choice((0, 0, 1, 2, 5))):
+            is_lowered = rng.random() < _LOWER_CASE_SHARE
+            phrases.append(_fill(wording, lowered if is_lowered else real, _KINDS))
         lookalikes = rng.choices(_DECOYS, k=rng.randint(0, 1))
         for wording in (*lookalikes, *rng.choices(echoes, k=rng.randint(0, 3))):
             phrases.append(_fill(wording, decoy, {}))
+    phrases.append([(rng.choice(_EVERYDAY), None)])
     if rng.random() < _ROLE_ADDRESS_SHARE:
         word = rng.choice(re.findall("[a-z]+", background) or ["sales"])
         address = [(f"{word}@{_invent(rng)['last'].lower()}.example", "email")]
         phrases += [address, [(word, None)], *[[(word.capitalize(), None)]] * rng.randint(1, 4)]
     if rng.random() < _SHOUTED_SHARE:
         background = background.upper()
+    elif rng.random() < _CASELESS_SHARE:
+        background = background.translate(_TO_CASELESS)
     parts = [[(word, None)] for word in re.findall(r"\S+\s*", background + " ")]
     for phrase in phrases:
         ending = rng.choice((" ", " ", " ", ". ", ", ", "\n"))
@@ -148,3 +167,13 @@ def _invent(rng: random.Random) -> dict[str, str]:
         "last_four": card[-4:],
         "secret": "".join(rng.choices(alphabet, k=rng.choice((8, 14, 30, 38)))) + "a1",
     }
+
+
+def _respell(rng: random.Random, values: dict[str, str], wording: str) -> dict[str, str]:
+    """Now and then, the same values without capitals, if the wording gives them away even so."""
+    words = {"first": values["first"], "last": values["last"], "secret": _invent(rng)["last"]}
+    if "{email}" not in wording and rng.random() < _CASELESS_SHARE:
+        return values | {slot: word.translate(_TO_CASELESS) for slot, word in words.items()}
+    if not _NEEDS_CAPITALS.search(wording) and rng.random() < _LOWER_CASE_SHARE:
+        return values | {slot: word.lower() for slot, word in words.items()}
+    return values

@@ -1,10 +1,10 @@
 """The skip-chain graph of a slice of texts.
 
-A token can be personal data only if it has a capital or a digit or lies in a pattern match, and if
-evidence reaches it: a cue or a match in its own run of such tokens, or in the run of a repeat. All
-others are clamped to `other` and need no node. Chain edges join neighbouring nodes. Skip edges join
-the repeats of a token in one text as a binary tree, which keeps their number linear and any two
-repeats a few hops apart. Repeated phrases close loops.
+A token of any case or script can be personal data if evidence reaches it or one of its repeats: it
+follows a cue, lies in a pattern match, or is in a run of tokens with capitals or digits that has
+such evidence. All others are clamped to `other` and need no node. Chain edges join neighbouring
+nodes of like case. Skip edges join the repeats of a token in one text as a binary tree, which keeps
+their number linear and any two repeats a few hops apart. Repeated phrases close loops.
 """
 
 from dataclasses import dataclass
@@ -24,8 +24,14 @@ _GAPS = _BREAK, _SPACE, _JOINER, _FULL_STOP, _COMMA, _COLON, _QUOTE, _OTHER_GAP
 # Chain edges have their gap's potential. Skip edges link equal tokens, or ones that differ in case
 # or share their last four digits, and the direction says which end is the plainer one.
 _EQUAL, _TO_PLAINER, _FROM_PLAINER = range(len(_GAPS), len(_GAPS) + 3)
-
-_LOWER, _CAPITALISED, _UPPER, _MIXED_CASE, _NUMBER = range(5)
+# Each potential comes in three sets: for tokens that both stand out by a capital, digit or match,
+# for plain words of one shape, and for any other pair.
+_N_POTENTIALS, _N_SETS = _FROM_PLAINER + 1, 3
+
+_LOWER, _CASELESS, _CAPITALISED, _UPPER, _MIXED_CASE, _NUMBER = range(6)
+# A cue weighs differently for a lower-case word, a caseless one, a token that stands out, and a
+# plain word that a token of another shape parts from the cue.
+_STANDS_OUT, _PARTED, _N_CASES = range(_CASELESS + 1, _CASELESS + 4)
 _LENGTH_STEPS = (2, 3, 4, 5, 9, 13, 20)
 _ALPHANUMERIC = _NUMBER + len(_LENGTH_STEPS) + 1
 _N_SHAPES = _ALPHANUMERIC + len(_LENGTH_STEPS) + 1
@@ -46,7 +52,7 @@ class TokenGraph:
 
 def blank_field(vocabulary: pa.Array) -> Field:
     unary = np.zeros((len(LABELS), sum(_template_sizes(vocabulary))))
-    return Field(unary, np.zeros((_FROM_PLAINER + 1, len(LABELS), len(LABELS))))
+    return Field(unary, np.zeros((_N_SETS * _N_POTENTIALS, len(LABELS), len(LABELS))))
 
 
 def build_graph(texts: pa.Array, vocabulary: pa.Array) -> TokenGraph:
@@ -66,23 +72,31 @@ def build_graph(texts: pa.Array, vocabulary: pa.Array) -> TokenGraph:
         inside = at >= words.bounds[text_of_word[tokens]]
         return np.where(inside, known.take(at, mode="clip"), len(vocabulary))
 
-    is_candidate = (shapes[words.codes] != _LOWER) | (matched > 0)
-    candidates = np.flatnonzero(is_candidate)
-    has_evidence = (cues_of(candidates) < len(vocabulary)).any(0) | (matched[candidates] > 0)
-    run = np.cumsum(np.diff(candidates, prepend=-2) > 1)
-    reached = family[candidates[np.isin(run, run[has_evidence])]]
+    stands_out = (shapes[words.codes] > _CASELESS) | (matched > 0)
+    marked = np.flatnonzero(stands_out)
+    has_evidence = (cues_of(marked) < len(vocabulary)).any(0) | (matched[marked] > 0)
+    run = np.cumsum(np.diff(marked, prepend=-2) > 1)
+    cue = np.flatnonzero(known < len(vocabulary))
+    ahead = cue + np.array([[1], [2], [3]])
+    cued = ahead[ahead < words.bounds[text_of_word[cue] + 1]]
+    reached = family[np.append(marked[np.isin(run, run[has_evidence])], cued)]
     is_reached = pc.is_in(family, pa.array(reached)).to_numpy(zero_copy_only=False)
-    nodes = np.flatnonzero(is_reached & is_candidate)
+    nodes = np.flatnonzero(is_reached)
 
     text, shape, cues = text_of_word[nodes], shapes[words.codes[nodes]], cues_of(nodes)
     before, after = _gaps_before(words, nodes, text), _gaps_before(words, nodes + 1, text)
-    is_plain_word = np.isin(family[nodes], family[is_reached & ~is_candidate])
+    is_plain_word = np.isin(family[nodes], family[is_reached & ~stands_out])
+    is_in_match = np.isin(family[nodes], family[matched > 0])
     forms = [
         shape * len(_GAPS) + before,
         shape * len(_GAPS) + after,
-        shape * 2 + is_plain_word,
+        shape * 4 + is_in_match * 2 + is_plain_word,
     ]
-    templates = [cues[0] * len(_GAPS) + before, *cues[1:], *forms]
+    contexts = np.array([cues[0] * len(_GAPS) + before, *cues[1:]])
+    case = np.where(stands_out[nodes], _STANDS_OUT, shape)
+    keeps_shape = shapes[words.codes[nodes - 1]] == shape
+    far_case = np.where(stands_out[nodes] | keeps_shape, case, _PARTED)
+    templates = [*(contexts * _N_CASES + [case, case, far_case, far_case]), *forms]
     features = np.array(templates) + bounds_of(_template_sizes(vocabulary))[:-1, None]
     edges, n_repeats = _skip_edges(words, nodes, family[nodes], shape)
     # However often a token is repeated, its form counts once, and so does each distinct cue.
@@ -92,12 +106,14 @@ def build_graph(texts: pa.Array, vocabulary: pa.Array) -> TokenGraph:
     ]
 
     follows = np.diff(nodes, prepend=-2) == 1
+    # Chained to a much-repeated name, the ordinary words beside it would outvote its cue.
+    is_chained = follows & (case == np.roll(case, 1))
     for gap in set(_GAPS) - {_BREAK}:
-        targets = np.flatnonzero(follows & (before == gap))
+        targets = np.flatnonzero(is_chained & (before == gap))
         edges.append(Edges(gap, targets - 1, targets))
     continues = follows & np.isin(before, (_SPACE, _JOINER, _OTHER_GAP))
     allowed = _allowed_labels(shape, matched[nodes])
-    graph = Graph(allowed, features, np.array(values), [e for e in edges if len(e.sources)])
+    graph = Graph(allowed, features, np.array(values), _in_sets(edges, case))
     return TokenGraph(words, nodes, text, matches, matched[nodes], continues, graph)
 
 
@@ -112,8 +128,8 @@ def label_tokens(starts: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> np.
 
 
 def _template_sizes(vocabulary: pa.Array) -> list[int]:
-    words, gaps = len(vocabulary) + 1, len(_GAPS)
-    return [words * gaps, *[words] * 3, *[_N_SHAPES * gaps] * 2, _N_SHAPES * 2]
+    words, gaps = (len(vocabulary) + 1) * _N_CASES, len(_GAPS)
+    return [words * gaps, *[words] * 3, *[_N_SHAPES * gaps] * 2, _N_SHAPES * 4]
 
 
 def _allowed_labels(shape: np.ndarray, matched: np.ndarray) -> np.ndarray:
@@ -124,7 +140,7 @@ def _allowed_labels(shape: np.ndarray, matched: np.ndarray) -> np.ndarray:
         "card": is_number,
         "phone": is_number,
         "name": shape < _NUMBER,
-        "secret": shape >= _MIXED_CASE,
+        "secret": (shape <= _CASELESS) | (shape >= _MIXED_CASE),
     }
     return np.array(
         [
@@ -134,6 +150,17 @@ def _allowed_labels(shape: np.ndarray, matched: np.ndarray) -> np.ndarray:
     )
 
 
+def _in_sets(edges: list[Edges], case: np.ndarray) -> list[Edges]:
+    """The same edges, each with the potential of the set that the cases of its ends call for."""
+    split = []
+    for potential, sources, targets in edges:
+        sets = np.where(case[sources] == case[targets], case[sources] != _STANDS_OUT, 2)
+        for number in np.unique(sets):
+            own = sets == number
+            split.append(Edges(number * _N_POTENTIALS + potential, sources[own], targets[own]))
+    return split
+
+
 def _once_each(family: np.ndarray, feature: np.ndarray, is_active: np.ndarray) -> np.ndarray:
     """Strengths that add up to 1 over the active nodes with one family and feature."""
     keys = family[is_active] * (feature.max(initial=0) + 1) + feature[is_active]
@@ -158,7 +185,8 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     cases = [
         (pc.ascii_is_decimal(vocabulary), _NUMBER + size),
         (pc.match_substring_regex(vocabulary, "[0-9]"), _ALPHANUMERIC + size),
-        (pc.equal(pc.utf8_lower(vocabulary), vocabulary), _LOWER),
+        (pc.utf8_is_lower(vocabulary), _LOWER),
+        (pc.equal(pc.utf8_lower(vocabulary), vocabulary), _CASELESS),
         (pc.utf8_is_title(vocabulary), _CAPITALISED),
         (pc.utf8_is_upper(vocabulary), _UPPER),
     ]

@@ -89,6 +89,21 @@ def test_one_telling_mention_labels_its_repeats(tagger, text, expected):
     assert tagger.redacted(pa.array(neighbours))[1].as_py() == expected
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("password: correcthorse", "password: <SECRET>"),
+        ("Dr. Novak came. Later novak said so.", "Dr. <NAME> came. Later <NAME> said so."),
+        ("Dr. 王伟 came. Then 王伟 left.", "Dr. <NAME> came. Then <NAME> left."),
+        ("My name is محمد", "My name is <NAME>"),
+        ("Then novak and 王伟 left.", None),
+        ("Please contact us about the card game and call me later.", None),
+    ],
+)
+def test_words_without_capitals_are_labelled_by_their_evidence(tagger, text, expected):
+    assert tagger.redacted(pa.array(["password:", text]))[1].as_py() == expected
+
+
 def test_a_cue_reaches_across_a_long_text(tagger):
     text = f"Novak came. {LONG_TEXT} " + "so Novak said. " * 40 + "Thanks, Mrs. Novak"
     assert tagger.redacted(pa.array([text]))[0].as_py() == text.replace("Novak", "<NAME>")
