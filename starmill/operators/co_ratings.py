@@ -4,8 +4,8 @@ Joining ratings to themselves would make a row of every two ratings by one custo
 each customer travels as a compact array and products are added up inside tasks, so only a total
 per movie pair comes out. Customers are cut into shards, which spreads a popular movie, and movies
 into stripes, which spreads a customer who rated everything. A task takes one stripe of one shard.
-It streams its rows through one table of totals, so memory limits only the width of a stripe, and
-shards are so large that a task emits far fewer pairs than it multiplies.
+It adds its rows to the totals one step and one movie at a time, so memory limits only the width of
+a stripe, and shards are so large that a task emits far fewer pairs than it multiplies.
 """
 
 import math
@@ -13,14 +13,13 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.arrow import list_lengths, list_values
 from starmill.functions.buckets import hash_bucket
 
-CELLS_PER_STEP = 8_000_000
+CELLS_PER_STEP = 1_000_000
 PAIRS_PER_STRIPE = 2_000_000
 PRODUCTS_PER_TASK = 2_000_000_000
 MIN_PRODUCTS_PER_TASK = 1_000_000
@@ -55,9 +54,9 @@ def common_rater_sums(
     # With a single shard a task's totals are final, so it can apply the threshold itself.
     task_floor = min_common if n_shards == 1 else 1
 
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = _in_steps(batches, cells_per_step)
-        yield from _running_sums(steps, key[0].as_py() % n_stripes, sums, task_floor)
+        yield from _in_large_batches(_running_sums(steps, sums, task_floor))
 
     stripes = F.transform("movies", lambda movie: hash_bucket(n_stripes, movie))
     schema = "movie_a bigint, movie_b bigint, n_common bigint"
@@ -65,10 +64,9 @@ def common_rater_sums(
         rows.withColumn("stripes", stripes)
         .withColumn("stripe", F.explode(F.array_distinct("stripes")))
         .withColumn("task", hash_bucket(n_shards, "customer_id") * n_stripes + F.col("stripe"))
-        .select("task", "movies", "ratings", "stripes")
+        .select("task", "stripe", "movies", "ratings", "stripes")
         .repartitionById(n_shards * n_stripes, "task")
-        .groupBy("task")
-        .applyInArrow(add_up, schema + "".join(f", {name} double" for name in sums))
+        .mapInArrow(add_up, schema + "".join(f", {name} double" for name in sums))
     )
     if n_shards > 1:
         totals = totals.groupBy("movie_a", "movie_b").agg(
@@ -77,64 +75,67 @@ def common_rater_sums(
     return totals.where(F.col("n_common") >= min_common)
 
 
-def _in_steps(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[tuple[pa.Table, bool]]:
-    """Tables of about `n_cells` cells, each with whether it is the last."""
+def _in_steps(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.Table]:
+    """Tables of about `n_cells` cells, however long the rows of a batch are."""
     waiting, size = [], 0
     for batch in batches:
-        if size >= n_cells:
-            yield pa.Table.from_batches(waiting), False
-            waiting, size = [], 0
-        waiting.append(batch)
-        size += list_lengths(batch["movies"]).sum()
-    yield pa.Table.from_batches(waiting), True
+        while len(batch):
+            sizes = size + np.cumsum(list_lengths(batch["movies"]))
+            n_rows = min(len(batch), np.searchsorted(sizes, n_cells) + 1)
+            waiting.append(batch[:n_rows])
+            batch, size = batch[n_rows:], sizes[n_rows - 1]
+            if size >= n_cells:
+                yield pa.Table.from_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
-def _running_sums(
-    steps: Iterator[tuple[pa.Table, bool]], stripe: int, sums: Powers, floor: int
-) -> Iterator[pa.RecordBatch]:
+def _running_sums(steps: Iterator[pa.Table], sums: Powers, floor: int) -> Iterator[pa.RecordBatch]:
     """The totals of a stripe over all steps, for the pairs with `floor` common raters."""
-    pair, totals = ["movie_a", "movie_b"], []
-    for rows, is_last in steps:
-        is_whole = is_last and not totals
-        totals += _in_large_batches(_stripe_sums(rows, stripe, sums, floor if is_whole else 1))
-        if totals and not is_whole:
-            both = pa.Table.from_batches(totals)
-            added = [(name, "sum") for name in both.column_names[len(pair) :]]
-            merged = both.group_by(pair, use_threads=False).aggregate(added)
-            totals = merged.rename_columns(both.column_names).to_batches(ROWS_PER_BATCH)
-    return (batch.filter(pc.greater_equal(batch["n_common"], floor)) for batch in totals)
+    movies, totals = np.empty(0, np.int64), {}
+    for rows in steps:
+        # Known movies come first, so they keep their codes.
+        coded = pa.array(np.append(movies, list_values(rows["movies"]))).dictionary_encode()
+        movie_of, movies = coded.indices.to_numpy()[len(movies) :], coded.dictionary.to_numpy()
+        for movie, added in _stripe_sums(rows, movie_of, len(movies), sums):
+            if movie in totals:
+                partners, earlier = totals[movie]
+                for total, more in zip(added, earlier):
+                    total[partners] += more
+            partners = np.flatnonzero(added[0] > 0)
+            totals[movie] = partners, added.take(partners, axis=1)
+    while totals:
+        movie, (partners, total) = totals.popitem()
+        kept = np.flatnonzero(total[0] >= floor)
+        if len(kept):
+            pair = np.full(len(kept), movies[movie]), movies[partners[kept]]
+            columns = [*pair, total[0, kept].astype(np.int64), *total[1:].take(kept, axis=1)]
+            yield pa.record_batch(columns, ["movie_a", "movie_b", "n_common", *sums])
 
 
 def _stripe_sums(
-    shard: pa.Table, stripe: int, sums: Powers, floor: int
-) -> Iterator[pa.RecordBatch]:
-    """For each movie of a stripe, its totals with all later movies in its raters' rows."""
-    coded = pc.list_flatten(shard["movies"]).cast(pa.int64()).combine_chunks().dictionary_encode()
-    movies, movie_of = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-    rating_of = list_values(shard["ratings"])
-    row_ends = np.cumsum(list_lengths(shard["movies"]))
-    for own in _cells_of_each_movie(movie_of, list_values(shard["stripes"]) == stripe):
+    rows: pa.Table, movie_of: np.ndarray, n_movies: int, sums: Powers
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each movie of a stripe, with its counts and `sums` for the later movies of its raters."""
+    rating_of, lengths = list_values(rows["ratings"]), list_lengths(rows["movies"])
+    row_ends = np.cumsum(lengths)
+    in_stripe = list_values(rows["stripes"]) == np.repeat(rows["stripe"].to_numpy(), lengths)
+    for own in _cells_of_each_movie(movie_of, in_stripe):
         # A rater's later movies are the cells from this one to the end of the rater's row.
         end = row_ends[np.searchsorted(row_ends, own, side="right")]
         n_later = end - own - 1
         later = np.arange(n_later.sum()) + np.repeat(end - np.cumsum(n_later), n_later)
         partner_of = movie_of[later].astype(np.intp)
-        n_common = np.bincount(partner_of)
-        partners = np.flatnonzero(n_common >= max(floor, 1))
-        if not len(partners):
-            continue
-        totals = {
-            "movie_a": np.full(len(partners), movies[movie_of[own[0]]]),
-            "movie_b": movies[partners],
-            "n_common": n_common[partners],
-        }
+        totals = np.empty((1 + len(sums), n_movies))
+        totals[0] = np.bincount(partner_of, minlength=n_movies)
         rating_a, rating_b = rating_of[own].astype(float), rating_of[later].astype(float)
-        for name, (i, j) in sums.items():
+        for total, (i, j) in zip(totals[1:], sums.values()):
             products = np.repeat(rating_a**i, n_later)
             for _ in range(j):
                 products *= rating_b
-            totals[name] = np.bincount(partner_of, products)[partners]
-        yield pa.record_batch(totals)
+            total[:] = np.bincount(partner_of, products, n_movies)
+        yield int(movie_of[own[0]]), totals
 
 
 def _cells_of_each_movie(movie_of: np.ndarray, is_wanted: np.ndarray) -> list[np.ndarray]:
