@@ -95,9 +95,9 @@ def _each_tile(first: Column, count: int, step: int) -> Column:
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of an input partition, so that a much-repeated one floods no tile."""
-    if held := list(batches):
-        pairs = pa.Table.from_batches(held)
+    """The distinct pairs of each batch, so that a much-repeated one floods no tile."""
+    for batch in batches:
+        pairs = pa.table(batch)
         yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
 
 
