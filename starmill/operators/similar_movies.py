@@ -9,13 +9,15 @@ from starmill.functions.buckets import DEFAULT_SEED
 from starmill.functions.stars import LIKED_STARS, is_finite
 from starmill.operators.candidates import LIST_LENGTH, histories
 from starmill.operators.co_ratings import common_rater_sums
-from starmill.operators.joins import fan_out, look_up, measured
+from starmill.operators.joins import look_up, measured
 from starmill.operators.ordering import SCORE_DECIMALS, by_score, top_per_group
 from starmill.operators.selection import PAIR, listed_ratings, matrix_rows, usable_ratings
 from starmill.storage.scratch import materialize
 
 # A candidate is missed only if its estimate is this many standard deviations too low.
 SAFE_DEVIATIONS = 4
+# Most reasons are among a movie's closest few, so these are searched before all the others.
+CLOSEST_FEW = 128
 
 _PEARSON_SUMS = {"a": (1, 0), "b": (0, 1), "aa": (2, 0), "bb": (0, 2), "ab": (1, 1)}
 
@@ -68,21 +70,24 @@ def recommend_from_neighbours(
 def explain_scores(scores: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """For each scored movie that its customer has not rated, the most similar one that they liked.
 
-    Scored pairs are spread out before they meet the likes, so the longest history is shared among
-    all tasks. The reason is null if no liked movie has enough likers in common with the movie.
+    The reason is the first liked one of all the movie's matches, closest first. Both travel as
+    arrays, which cannot outgrow the catalogue, so a scored pair stays one row however long the
+    history is. The reason is null if no liked movie has enough likers in common with the movie.
     """
     usable = usable_ratings(ratings, movies)
     scored = listed_ratings(scores.where(is_finite()).select(*PAIR).dropna(), movies).distinct()
     unseen = materialize(scored.join(ratings.select(*PAIR).distinct(), PAIR, "anti"), "unseen")
     likes = usable.where(F.col("rating") >= LIKED_STARS).groupBy("customer_id")
     likes = measured(likes.agg(F.collect_set("movie_id").alias("liked")))
-    options = fan_out(look_up(unseen, likes, "customer_id"), *PAIR).select(
-        *PAIR, F.explode("liked").alias("because_movie_id")
-    )
+    pairs = materialize(co_liked_pairs(usable), "pairs")
+    matches, sizes = materialize(_all_matches(pairs), "matches"), unseen.groupBy("movie_id").count()
+    options = look_up(look_up(unseen, likes, "customer_id"), matches, "movie_id", sizes=sizes)
+    searched = F.slice("matches", 1, CLOSEST_FEW), F.col("matches")
+    first_liked = F.coalesce(*(F.get(F.array_intersect(some, "liked"), 0) for some in searched))
+    chosen = materialize(options.select(*PAIR, first_liked.alias("because_movie_id")), "chosen")
     both = ("movie_id", "because_movie_id")
-    options = options.withColumns({"movie_a": F.least(*both), "movie_b": F.greatest(*both)})
-    reasons = look_up(options, materialize(co_liked_pairs(usable), "pairs"), ["movie_a", "movie_b"])
-    best = top_per_group(reasons, PAIR, by_score("similarity", "because_movie_id"), 1)
+    pair = {"movie_a": F.least(*both), "movie_b": F.greatest(*both)}
+    best = look_up(chosen.dropna().withColumns(pair), pairs, list(pair))
     titles = movies.selectExpr("movie_id AS because_movie_id", "movie_title AS because_title")
     titled = look_up(materialize(best, "reasons"), titles, "because_movie_id")
     explained = unseen.join(titled, PAIR, "left")
@@ -145,11 +150,23 @@ def _with_both_movies(pairs: DataFrame, per_movie: DataFrame) -> DataFrame:
     return pairs
 
 
+def _both_ways(pairs: DataFrame, *measures: str) -> DataFrame:
+    return pairs.selectExpr(
+        "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, similar_movie_id)", *measures
+    )
+
+
+def _all_matches(pairs: DataFrame) -> DataFrame:
+    """Turn unordered pairs into each movie's array of `matches`, in the order of `by_score`."""
+    distances = pairs.withColumn("distance", -F.round("similarity", SCORE_DECIMALS))
+    in_order = F.sort_array(F.collect_list(F.struct("distance", "similar_movie_id")))
+    by_movie = _both_ways(distances, "distance").groupBy("movie_id")
+    return by_movie.agg(in_order["similar_movie_id"].alias("matches"))
+
+
 def _closest(pairs: DataFrame, n: int) -> DataFrame:
     """Turn unordered pairs into each movie's `n` most similar movies."""
     measures = pairs.drop("movie_a", "movie_b").columns
-    directed = pairs.selectExpr(
-        "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, similar_movie_id)", *measures
-    )
+    directed = _both_ways(pairs, *measures)
     ranked = top_per_group(directed, ["movie_id"], by_score("similarity", "similar_movie_id"), n)
     return ranked.select("movie_id", "rank", "similar_movie_id", *measures)
