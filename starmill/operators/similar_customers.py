@@ -9,12 +9,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.arrow import list_lengths, list_values, to_lists
 from starmill.functions.buckets import DEFAULT_SEED, each_number, hash_bucket
 from starmill.operators.joins import fan_out, look_up
+from starmill.operators.selection import PAIR
+from starmill.operators.sizing import distinct_rows, tasks_for
 from starmill.storage.scratch import materialize
 
 # Roughly how similar two unrelated customers are, just from having rated popular movies.
@@ -38,7 +40,7 @@ def near_duplicate_customers(
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
     customers = materialize(_customer_histories(ratings, min_movies), "histories")
     distinct = customers.groupBy("history").agg(
-        F.first("movies").alias("movies"), _tiles(members_per_tile)
+        F.first("movies").alias("movies"), _tiles(F.count("*"), members_per_tile)
     )
     histories = materialize(distinct, "distinct-histories")
     n_bands, hashes_per_band = _banding(histories.count(), threshold, miss_rate)
@@ -57,7 +59,8 @@ def _customer_histories(ratings: DataFrame, min_movies: int) -> DataFrame:
     """Each customer's distinct movies, which cannot outgrow the catalogue, and their digest."""
     movies = F.sort_array(F.collect_set("movie_id")).alias("movies")
     return (
-        ratings.groupBy("customer_id")
+        distinct_rows(ratings.select(*PAIR), "customer_id")
+        .groupBy("customer_id")
         .agg(movies)
         .where(F.size("movies") >= min_movies)
         .withColumn("history", F.unhex(F.md5(F.col("movies").cast("string"))))
@@ -82,9 +85,15 @@ def _sharing_a_band(
             yield pa.record_batch({"history": batch["history"], "bands": to_lists(bands)})
 
     signed = histories.mapInArrow(add_bands, "history binary, bands array<bigint>")
-    members = materialize(signed, "bands").select("history", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("size"), _tiles(members_per_tile))
-    members = look_up(members, materialize(shared.where("size > 1"), "shared-bands"), "band")
+    n_tasks = tasks_for(histories.sparkSession, histories.count() * n_bands)
+    in_shared_bands = (
+        signed.select("history", F.explode("bands").alias("band"))
+        .repartition(n_tasks, "band")
+        .withColumn("size", F.count("*").over(Window.partitionBy("band")))
+        .where("size > 1")
+        .select("history", "band", _tiles(F.col("size"), members_per_tile))
+    )
+    members = materialize(in_shared_bands, "shared-bands")
     own_tile, any_tile = hash_bucket(F.col("tiles"), "history"), each_number(0, F.col("tiles") - 1)
     first, second = (
         members.select(
@@ -131,8 +140,8 @@ def _customer_pairs(similar: DataFrame, customers: DataFrame, histories: DataFra
     )
 
 
-def _tiles(members_per_tile: int) -> Column:
-    return F.ceil(F.count("*") / members_per_tile).cast("int").alias("tiles")
+def _tiles(size: Column, members_per_tile: int) -> Column:
+    return F.ceil(size / members_per_tile).cast("int").alias("tiles")
 
 
 def _band_keys(histories: pa.Array, n_bands: int, hashes_per_band: int) -> np.ndarray:

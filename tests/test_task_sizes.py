@@ -6,6 +6,7 @@ import pytest
 
 from starmill.operators import sizing
 from starmill.operators.quality import audit
+from starmill.operators.similar_customers import _customer_histories
 from tests.support import plan_of, rows, table
 
 
@@ -31,3 +32,10 @@ def test_the_audit_counts_repeats_in_small_tasks(ratings, movies):
     assert re.search(r"hashpartitioning\(customer_id\S+ movie_id\S+ 12\)", plan_of(report))
     failed = {check: n for check, _, n in rows(report) if n}
     assert failed == {"repeated_row": 600, "repeated_pair": 600}
+
+
+def test_histories_are_collected_in_small_tasks(ratings):
+    histories = _customer_histories(ratings, 6).selectExpr("movies", "spark_partition_id()")
+    movies, tasks = zip(*rows(histories))
+    assert list(movies) == [list(range(6))] * 100
+    assert len(set(tasks)) == 12
