@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import look_up, measured
+from starmill.operators.sizing import tasks_for
 from starmill.session import map_concurrently
 from starmill.sources.tables import local_table
 from starmill.storage.scratch import materialize
@@ -53,7 +54,7 @@ def with_row_index(rows: DataFrame, order: Order, name: str = "row_idx") -> Data
     """
     in_ranges = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(tasks_for(rows.sparkSession, rows.count()), *order, "_origin")
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,
@@ -90,4 +91,6 @@ def zip_by_position(
         raise ValueError(f"Both tables have the columns {sorted(shared)}; rename them on one side")
     sides = [(left, left_order), (right, right_order)]
     left, right = map_concurrently(left.sparkSession, lambda side: with_row_index(*side), sides)
+    n_tasks = tasks_for(left.sparkSession, max(left.count(), right.count()))
+    left, right = (side.repartition(n_tasks, "row_idx") for side in (left, right))
     return left.join(right, "row_idx")

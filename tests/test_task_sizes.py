@@ -5,9 +5,10 @@ import re
 import pytest
 
 from starmill.operators import sizing
+from starmill.operators.ordering import with_row_index, zip_by_position
 from starmill.operators.quality import audit
 from starmill.operators.similar_customers import _customer_histories
-from tests.support import plan_of, rows, table
+from tests.support import NO_BROADCAST, configured, plan_of, rows, table
 
 
 @pytest.fixture(autouse=True)
@@ -39,3 +40,11 @@ def test_histories_are_collected_in_small_tasks(ratings):
     movies, tasks = zip(*rows(histories))
     assert list(movies) == [list(range(6))] * 100
     assert len(set(tasks)) == 12
+
+
+def test_tables_are_sorted_and_zipped_in_small_tasks(spark):
+    left, right = (spark.range(1200).toDF(name) for name in "ab")
+    assert len(with_row_index(left, ["a"]).inputFiles()) == 12
+    with configured(spark, NO_BROADCAST):
+        zipped = rows(zip_by_position(left, right, ["a"], ["b"]))
+    assert sorted(zipped) == [(n + 1, n, n) for n in range(1200)]
