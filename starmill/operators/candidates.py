@@ -10,6 +10,7 @@ from starmill.functions.stars import is_finite
 from starmill.operators.joins import fan_out, look_up, measured
 from starmill.operators.ordering import Order, by_score, top_per_group, with_row_index
 from starmill.operators.selection import PAIR, usable_ratings, with_titles
+from starmill.operators.sizing import distinct_rows
 from starmill.storage.scratch import materialize
 
 LIST_LENGTH = 10
@@ -106,7 +107,7 @@ def top_unseen_scores(
     """`top_scores` with titles, among the rated movies that the customer has no row for."""
     offered = measured(rated_movies(ratings, movies).select("movie_id"))
     candidates = _best_scores(look_up(scores, offered, "movie_id", "semi"))
-    unseen = candidates.join(ratings.select(*PAIR).dropna().distinct(), PAIR, "anti")
+    unseen = candidates.join(distinct_rows(ratings.select(*PAIR).dropna(), *PAIR), PAIR, "anti")
     return with_titles(_rank_scores(unseen, n), movies).select(
         "scorer", "customer_id", "rank", "movie_id", "movie_title", "prediction"
     )

@@ -12,6 +12,7 @@ from starmill.operators.co_ratings import common_rater_sums
 from starmill.operators.joins import look_up, measured
 from starmill.operators.ordering import SCORE_DECIMALS, by_score, top_per_group
 from starmill.operators.selection import PAIR, listed_ratings, matrix_rows, usable_ratings
+from starmill.operators.sizing import distinct_rows
 from starmill.storage.scratch import materialize
 
 # A candidate is missed only if its estimate is this many standard deviations too low.
@@ -76,7 +77,8 @@ def explain_scores(scores: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     """
     usable = usable_ratings(ratings, movies)
     scored = listed_ratings(scores.where(is_finite()).select(*PAIR).dropna(), movies).distinct()
-    unseen = materialize(scored.join(ratings.select(*PAIR).distinct(), PAIR, "anti"), "unseen")
+    rated = distinct_rows(ratings.select(*PAIR).dropna(), *PAIR)
+    unseen = materialize(scored.join(rated, PAIR, "anti"), "unseen")
     likes = usable.where(F.col("rating") >= LIKED_STARS).groupBy("customer_id")
     likes = measured(likes.agg(F.collect_set("movie_id").alias("liked")))
     pairs = materialize(co_liked_pairs(usable), "pairs")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from starmill.operators import sizing
+from starmill.operators.candidates import top_unseen_scores
 from starmill.operators.ordering import with_row_index, zip_by_position
 from starmill.operators.quality import audit
 from starmill.operators.similar_customers import _customer_histories
@@ -48,3 +49,12 @@ def test_tables_are_sorted_and_zipped_in_small_tasks(spark):
     with configured(spark, NO_BROADCAST):
         zipped = rows(zip_by_position(left, right, ["a"], ["b"]))
     assert sorted(zipped) == [(n + 1, n, n) for n in range(1200)]
+
+
+def test_rated_pairs_are_left_out_in_small_tasks(spark, ratings, movies):
+    scores = spark.range(99, 101).selectExpr(
+        "'alder' AS scorer", "id AS customer_id", "2L AS movie_id", "4d AS prediction"
+    )
+    lists = top_unseen_scores(scores, ratings, movies)
+    assert re.search(r"hashpartitioning\(customer_id\S+ movie_id\S+ 12\)", plan_of(lists))
+    assert rows(lists) == [("alder", 100, 1, 2, "Part 2", 4.0)]
