@@ -8,15 +8,18 @@ the second pass cuts at multiples of the sequence length. No token is shuffled.
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from starmill.functions.buckets import each_number
 from starmill.llm.batches import (
@@ -38,6 +41,7 @@ SEQUENCE_LENGTH = 4096
 ID_BYTES = 4
 
 _TEXTS_PER_CALL = 2048
+_WORDS_PER_LINE = 256
 # Marks that end a word. Those that occur in special tokens or contractions are left out.
 _PUNCTUATION = b'!"#$%&()*+,-./:;=?@'
 
@@ -47,33 +51,74 @@ class DocumentEncoder:
 
     Set `by_word` for a tokenizer that drops white space, and looks neither across it nor from a
     letter to the punctuation after it. It then runs once per distinct word, which gives the same
-    ids several times faster.
+    ids several times faster. Set `plain_words` too if it does nothing to a word of ASCII letters
+    but lower-case it, and its model marks the ends of words. Such words then go straight to the
+    model, many at a time.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False):
+    def __init__(
+        self, tokenizer_file: str, end_id: int, by_word: bool = False, plain_words: bool = False
+    ):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end_id = end_id
         self._memo = WordMemo() if by_word else None
-        self._tokenizer: Tokenizer | None = None
+        self._plain_words = plain_words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their bounds."""
         if self._memo:
             words = Words.between_spaces(texts, _PUNCTUATION)
-            ids, bounds = self._memo.encode(words, self._packed_ids)
+            encode_new = self._packed_words if self._plain_words else self._packed_ids
+            ids, bounds = self._memo.encode(words, encode_new)
         else:
             packed = pa.array(self._packed_ids(to_python(texts)), pa.large_binary())
             data, byte_bounds = raw_bytes(packed)
             ids, bounds = data.view(np.uint32), byte_bounds // ID_BYTES
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _bare_model(self) -> Tokenizer:
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        return bare
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        vocabulary, suffix = self._bare_model.get_vocab(), self._bare_model.model.end_of_word_suffix
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends_word
+
+    def _packed_words(self, words: list[str]) -> pa.Array:
+        column = pa.array(words, pa.string())
+        is_plain = pc.ascii_is_alpha(column).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        packed = [
+            self._packed_plain(to_python(pc.ascii_lower(column.take(plain)))),
+            pa.array(self._packed_ids(to_python(column.take(others))), pa.large_binary()),
+        ]
+        return pa.concat_arrays(packed).take(np.argsort(np.append(plain, others)))
+
+    def _packed_plain(self, words: list[str]) -> pa.Array:
+        found = array("I")
+        for start in range(0, len(words), _WORDS_PER_LINE):
+            line = " ".join(words[start : start + _WORDS_PER_LINE])
+            (encoding,) = self._bare_model.encode_batch_fast([line], add_special_tokens=False)
+            found.fromlist(encoding.ids)
+        ids = np.array(found, np.uint32)
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return from_raw_bytes(ids, bounds * ID_BYTES, pa.binary()).cast(pa.large_binary())
+
     def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
         return [
             array("I", encoding.ids).tobytes()
             for start in range(0, len(texts), _TEXTS_PER_CALL)

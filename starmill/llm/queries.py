@@ -51,7 +51,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of `docs` in sequences of 4,096 tokens, with their ids and a checksum of them."""
     vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    encoder = packing.DocumentEncoder(vocabulary, END_OF_DOCUMENT, by_word=True)
+    encoder = packing.DocumentEncoder(vocabulary, END_OF_DOCUMENT, by_word=True, plain_words=True)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.pack(docs, encoder).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"

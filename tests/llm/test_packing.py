@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,26 @@ def test_encoding_by_word_changes_no_id(both_encoders, parts):
     assert whole.tolist() == by_word.tolist()
 
 
+@pytest.fixture(scope="module")
+def plain_encoder():
+    return DocumentEncoder(queries.tokenizer_file("word_bpe_49k.json"), 2, True, plain_words=True)
+
+
+def test_plain_words_skip_the_full_tokenizer(both_encoders, plain_encoder, monkeypatch):
+    words = ["".join(letters) for letters in product("aQzé", repeat=6)] + ["Long" * 200]
+    texts, asked, encode = pa.array([" ".join(words), "", "x"]), [], plain_encoder._packed_ids
+    monkeypatch.setattr(plain_encoder, "_packed_ids", lambda new: asked.extend(new) or encode(new))
+    for found, expected in zip(plain_encoder.encode(texts), both_encoders[0].encode(texts)):
+        assert found.tolist() == expected.tolist()
+    assert set(asked) == {word for word in words if "é" in word}
+
+
+@given(st.lists(st.sampled_from([*"abZ7 .'\n\u0301", "<|endoftext|>", "</w>"]) | st.text()))
+def test_plain_words_change_no_id(both_encoders, plain_encoder, parts):
+    text = pa.array(["".join(parts)])
+    assert plain_encoder.encode(text)[0].tolist() == both_encoders[0].encode(text)[0].tolist()
+
+
 def test_the_report_has_the_checksums_of_the_tokenizers_ids(spark, tiny_dir):
     texts = sample_rows(tiny_dir, "documents", "doc_id", "text")
     expected = dict(expected_ids("word_bpe_49k.json", texts))
