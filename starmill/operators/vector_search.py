@@ -23,6 +23,7 @@ from starmill.operators.cluster_search import SEEKERS_PER_STEP, Clusters
 from starmill.operators.ordering import top_per_group
 
 MAX_VECTORS_PER_TILE = 100_000
+MAX_MATCHES_PER_TILE = 400_000
 MAX_SCORES_PER_TILE = 200_000_000
 MIN_SCORES_PER_TILE = 2_000_000
 SCORES_PER_STEP = 250_000
@@ -51,9 +52,13 @@ def best_matches(
     `targets` one row per `target` with a `vector`, and `excluded` any `seeker`, `target` pairs.
     With a `reach`, a tile skips the targets that `cluster_search.Clusters` rules out.
     """
-    n_seekers, longest = seekers.agg(F.count("*"), F.max("wanted")).first()
+    n_targets = targets.count()
+    length = F.greatest(F.least("wanted", F.lit(n_targets)), F.lit(0))
+    n_seekers, longest, n_matches = seekers.agg(F.count("*"), F.max(length), F.sum(length)).first()
     cores = seekers.sparkSession.sparkContext.defaultParallelism
-    height, width = _grid_shape(n_seekers, targets.count(), scores_per_tile, cores)
+    height, width = _grid_shape(n_seekers, n_targets, scores_per_tile, cores)
+    # A task holds all matches of its tile, so long lists need more blocks of seekers.
+    height = max(height, min(n_seekers, math.ceil((n_matches or 0) / MAX_MATCHES_PER_TILE)))
     row_start, column = hash_bucket(height, "seeker") * width, hash_bucket(width, "target")
     vector = F.col("vector").cast("array<float>")
     vectors = seekers.select(
