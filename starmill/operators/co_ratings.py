@@ -64,7 +64,7 @@ def common_rater_sums(
         rows.withColumn("stripes", stripes)
         .withColumn("stripe", F.explode(F.array_distinct("stripes")))
         .withColumn("task", hash_bucket(n_shards, "customer_id") * n_stripes + F.col("stripe"))
-        .select("task", "stripe", "movies", "ratings", "stripes")
+        .select("task", "stripe", "movies", "stripes", *(["ratings"] if sums else []))
         .repartitionById(n_shards * n_stripes, "task")
         .mapInArrow(add_up, schema + "".join(f", {name} double" for name in sums))
     )
@@ -104,7 +104,8 @@ def _running_sums(steps: Iterator[pa.Table], sums: Powers, floor: int) -> Iterat
                 for total, more in zip(added, earlier):
                     total[partners] += more
             partners = np.flatnonzero(added[0] > 0)
-            totals[movie] = partners, added.take(partners, axis=1)
+            codes = partners.astype(np.min_scalar_type(len(movies)))
+            totals[movie] = codes, added.take(partners, axis=1)
     while totals:
         movie, (partners, total) = totals.popitem()
         kept = np.flatnonzero(total[0] >= floor)
@@ -118,7 +119,8 @@ def _stripe_sums(
     rows: pa.Table, movie_of: np.ndarray, n_movies: int, sums: Powers
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each movie of a stripe, with its counts and `sums` for the later movies of its raters."""
-    rating_of, lengths = list_values(rows["ratings"]), list_lengths(rows["movies"])
+    rating_of = list_values(rows["ratings"]) if sums else None
+    lengths = list_lengths(rows["movies"])
     row_ends = np.cumsum(lengths)
     in_stripe = list_values(rows["stripes"]) == np.repeat(rows["stripe"].to_numpy(), lengths)
     for own in _cells_of_each_movie(movie_of, in_stripe):
@@ -129,12 +131,13 @@ def _stripe_sums(
         partner_of = movie_of[later].astype(np.intp)
         totals = np.empty((1 + len(sums), n_movies))
         totals[0] = np.bincount(partner_of, minlength=n_movies)
-        rating_a, rating_b = rating_of[own].astype(float), rating_of[later].astype(float)
-        for total, (i, j) in zip(totals[1:], sums.values()):
-            products = np.repeat(rating_a**i, n_later)
-            for _ in range(j):
-                products *= rating_b
-            total[:] = np.bincount(partner_of, products, n_movies)
+        if sums:
+            rating_a, rating_b = rating_of[own].astype(float), rating_of[later].astype(float)
+            for total, (i, j) in zip(totals[1:], sums.values()):
+                products = np.repeat(rating_a**i, n_later)
+                for _ in range(j):
+                    products *= rating_b
+                total[:] = np.bincount(partner_of, products, n_movies)
         yield int(movie_of[own[0]]), totals
 
 

@@ -3,7 +3,8 @@
 import pyarrow as pa
 
 from starmill.functions.arrow import list_values
-from starmill.operators.co_ratings import _in_steps
+from starmill.operators.co_ratings import _in_steps, common_rater_sums
+from tests.support import plan_of, rows
 
 
 def test_a_batch_of_long_histories_is_taken_in_small_steps():
@@ -12,3 +13,13 @@ def test_a_batch_of_long_histories_is_taken_in_small_steps():
     steps = list(_in_steps(iter(batches), 100))
     assert [len(step) for step in steps] == [3] * 16 + [2]
     assert [movie for step in steps for movie in list_values(step["movies"])] == list(range(2000))
+
+
+def test_counting_common_raters_sends_no_stars_to_the_tasks(spark):
+    histories = spark.range(3).selectExpr(
+        "id AS customer_id", "sequence(id, 299) AS movies", "sequence(id, 299) AS ratings"
+    )
+    counts = common_rater_sums(histories, {}, cells_per_step=100)
+    assert "ratings" not in plan_of(counts)
+    expected = [(a, b, min(a + 1, 3)) for a in range(300) for b in range(a + 1, 300)]
+    assert sorted(rows(counts)) == expected
