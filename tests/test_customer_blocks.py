@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from starmill.model.least_squares import solve
 from starmill.operators.customer_blocks import (
@@ -57,3 +58,18 @@ def test_many_systems_at_once_give_the_solution_of_each_alone(rank):
     i, j = np.triu_indices(rank)
     found = solve(np.full(3100, 3), gram[:, i, j], moment, 0.1)
     np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-12)
+
+
+def test_batches_are_limited_by_rows_alone_only_while_cells_are_packed(spark, monkeypatch):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def pack(batches):
+        if TaskContext.get().getLocalProperty(limit) != str(2**31 - 1):
+            raise RuntimeError("The batch is weighed after every cell")
+        return _packed_slabs(batches)
+
+    monkeypatch.setattr("starmill.operators.customer_blocks._packed_slabs", pack)
+    cells = spark.range(9).selectExpr("id AS customer_id", "1L AS movie_id")
+    with customer_blocks(cells) as blocks:
+        assert spark.conf.get(limit, None) is None
+        assert {movie for _, movie in rows(blocks.movie_links())} == {1}

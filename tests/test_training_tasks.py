@@ -8,8 +8,10 @@ import pytest
 
 from starmill.functions.arrow import to_lists
 from starmill.model import training
+from starmill.model.factors import AlsSettings
 from starmill.model.least_squares import best_of_runs
 from starmill.operators.customer_blocks import CELLS_PER_SLAB, _packed_slabs
+from tests.support import rows
 
 
 def test_customers_with_one_rating_need_no_matrix_each():
@@ -39,3 +41,22 @@ def test_short_and_long_runs_get_their_least_squares_vector(rank, longest):
         gram = own.T * n[run] @ own + 0.1 * n[run].sum() * np.eye(rank)
         assert n_train == n[run].sum()
         assert vector == pytest.approx(np.linalg.solve(gram, stars[run] @ own), abs=1e-10)
+
+
+def test_scopes_keep_integer_ids_and_get_the_vectors_of_disjoint_ones(spark):
+    ratings = spark.range(900).selectExpr(
+        "string(least(id div 40, 3)) AS scope",
+        "id % 53 AS customer_id",
+        "id % 7 AS movie_id",
+        "id * id % 5 + 1 AS rating",
+    )
+    qualified = (f"concat(scope, '/', {key}) AS {key}" for key in ("customer_id", "movie_id"))
+    settings = AlsSettings(iterations=2)
+    disjoint = training.fit_model(ratings.selectExpr(*qualified, "rating"), settings)
+    scoped = training.fit_model(ratings, settings, ["scope"])
+    for side in ("customer", "movie"):
+        expected = {key: [n, *vector] for key, n, vector in rows(disjoint.side(side))}
+        for scope, key, n, vector in rows(scoped.side(side)):
+            assert [n, *vector] == pytest.approx(expected.pop(f"{scope}/{key:d}"), abs=1e-6)
+        assert not expected
+    assert scoped.predict(ratings).count() == 900
