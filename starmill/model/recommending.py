@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from starmill.functions.vectors import dot, unit_vector
 from starmill.model.factors import FactorModel
 from starmill.operators.candidates import LIST_LENGTH
-from starmill.operators.joins import look_up
+from starmill.operators.joins import fits_broadcast, look_up
 from starmill.operators.ordering import top_rows
 from starmill.operators.selection import listed_ratings, with_titles
 from starmill.operators.vector_search import best_matches
 from starmill.storage.scratch import materialize
 
 REACH = 0.6
+FEW_CUSTOMERS = 0.2
 
 
 def recommend_to_customer(
@@ -44,8 +45,11 @@ def recommend_to_all(model: FactorModel, seen: DataFrame, n: int = LIST_LENGTH)
 def recommend_to_some(model: FactorModel, seen: DataFrame, wishes: DataFrame) -> DataFrame:
     """Lists for the distinct `customer_id`s in `wishes`, each as long as its `wanted`."""
     chosen = materialize(model.customers.join(wishes, "customer_id"), "chosen-customers")
-    theirs = look_up(seen, chosen.select("customer_id"), "customer_id", "semi")
-    return _lists(chosen, model.movies, theirs)
+    ids = chosen.select("customer_id")
+    # The search ignores other customers' pairs, so a shuffle to drop them must drop most to pay.
+    if fits_broadcast(ids) or ids.count() < FEW_CUSTOMERS * model.customers.count():
+        seen = look_up(seen, ids, "customer_id", "semi")
+    return _lists(chosen, model.movies, seen)
 
 
 def answer_requests(model: FactorModel, seen: DataFrame, requests: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.buckets import each_number, hash_bucket
 from starmill.functions.stars import is_finite
-from starmill.operators.joins import fan_out, look_up, measured
+from starmill.operators.joins import fan_out, fits_broadcast, look_up, measured
 from starmill.operators.ordering import Order, by_score, top_per_group, with_row_index
 from starmill.operators.selection import PAIR, usable_ratings, with_titles
 from starmill.operators.sizing import distinct_rows
@@ -15,6 +15,7 @@ from starmill.storage.scratch import materialize
 
 LIST_LENGTH = 10
 MOVIES_PER_BLOCK = 1024
+TOP_PLACES = 63
 
 
 def requesting_customers(requests: DataFrame) -> DataFrame:
@@ -65,11 +66,9 @@ def first_unseen(
     the work follows the length of the histories and not that of the chart.
     """
     places = with_row_index(chart, order, "place")
-    seen = look_up(histories(ratings, customers), places.select("movie_id", "place"), "movie_id")
-    seen_places = seen.groupBy("customer_id").agg(F.collect_list("place").alias("seen"))
     taken = F.coalesce("seen", F.array())
     free = F.slice(F.array_except(F.sequence(F.lit(1), F.size(taken) + n), taken), 1, n)
-    lists = customers.join(seen_places, "customer_id", "left").select(
+    lists = _seen_places(places.select("movie_id", "place"), ratings, customers, n).select(
         "customer_id", F.posexplode(free).alias("index", "place")
     )
     return look_up(lists, places, "place").select(
@@ -113,6 +112,28 @@ def top_unseen_scores(
     )
 
 
+def _seen_places(places: DataFrame, ratings: DataFrame, customers: DataFrame, n: int) -> DataFrame:
+    """Each customer with the places they have `seen`, at least up to their `n`-th free one.
+
+    The top places are added up as the bits of one number. Whole histories are collected only for
+    the customers who have fewer than `n` of those free.
+    """
+    customers = measured(customers.select("customer_id"))
+    if fits_broadcast(customers):
+        ratings = look_up(ratings, customers, "customer_id", "semi")
+    top = look_up(ratings, places.where(F.col("place") <= TOP_PLACES), "movie_id")
+    bits = top.groupBy("customer_id").agg(F.expr("bit_or(shiftleft(1L, int(place))) AS bits"))
+    marked = customers.join(bits, "customer_id", "left").withColumn("bits", F.zeroifnull("bits"))
+    marked = materialize(marked, "top-places")
+    n_needed = F.bit_count("bits").cast("bigint") + n
+    marks = F.filter(F.sequence(F.lit(1), n_needed), lambda place: F.bit_get("bits", place) == 1)
+    settled = marked.where(n_needed <= TOP_PLACES).select("customer_id", marks.alias("seen"))
+    others = marked.where(n_needed > TOP_PLACES).select("customer_id")
+    seen = look_up(histories(ratings, others), places, "movie_id")
+    whole = seen.groupBy("customer_id").agg(F.collect_list("place").alias("seen"))
+    return settled.unionByName(others.join(whole, "customer_id", "left"))
+
+
 def _best_scores(scores: DataFrame) -> DataFrame:
     finite = scores.where(is_finite()).dropna(subset=PAIR)
     return finite.groupBy("scorer", *PAIR).agg(F.max("prediction").alias("prediction"))
