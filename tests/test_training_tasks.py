@@ -11,6 +11,7 @@ from starmill.model import training
 from starmill.model.factors import AlsSettings
 from starmill.model.least_squares import best_of_runs
 from starmill.operators.customer_blocks import CELLS_PER_SLAB, _packed_slabs
+from tests import brute_force
 from tests.support import rows
 
 
@@ -60,3 +61,16 @@ def test_scopes_keep_integer_ids_and_get_the_vectors_of_disjoint_ones(spark):
             assert [n, *vector] == pytest.approx(expected.pop(f"{scope}/{key:d}"), abs=1e-6)
         assert not expected
     assert scoped.predict(ratings).count() == 900
+
+
+def test_only_the_repeats_of_busy_customers_are_merged(spark):
+    n_rows = 4 * CELLS_PER_SLAB
+    ratings = spark.range(n_rows).selectExpr(
+        "least(id div 6, 50) AS customer_id", "id % 3 AS movie_id", "id % 5 + 1 AS rating"
+    )
+    with training.training_set(ratings) as prepared:
+        assert prepared._blocks.n_cells == 50 * 6 + 3
+        model = prepared.fit(AlsSettings(iterations=1))
+    customers, movies = brute_force.vectors_of(model)
+    brute_force.assert_close(customers, brute_force.ridge_solutions(rows(ratings), movies))
+    assert rows(model.training_rows()) == [(n_rows,)]
