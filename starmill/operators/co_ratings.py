@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.arrow import list_lengths, list_values
+from starmill.functions.arrow import in_large_batches, list_lengths, list_values
 from starmill.functions.buckets import hash_bucket
 
 CELLS_PER_STEP = 1_000_000
@@ -24,7 +24,6 @@ PAIRS_PER_STRIPE = 2_000_000
 PRODUCTS_PER_TASK = 2_000_000_000
 MIN_PRODUCTS_PER_TASK = 1_000_000
 MIN_STRIPES = 8
-ROWS_PER_BATCH = 100_000
 
 Powers = Mapping[str, tuple[int, int]]
 
@@ -56,7 +55,7 @@ def common_rater_sums(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = _in_steps(batches, cells_per_step)
-        yield from _in_large_batches(_running_sums(steps, sums, task_floor))
+        yield from in_large_batches(_running_sums(steps, sums, task_floor))
 
     stripes = F.transform("movies", lambda movie: hash_bucket(n_stripes, movie))
     schema = "movie_a bigint, movie_b bigint, n_common bigint"
@@ -145,15 +144,3 @@ def _cells_of_each_movie(movie_of: np.ndarray, is_wanted: np.ndarray) -> list[np
     cells = np.flatnonzero(is_wanted)
     cells = cells[np.argsort(movie_of[cells], kind="stable")]
     return np.split(cells, np.flatnonzero(np.diff(movie_of[cells])) + 1)
-
-
-def _in_large_batches(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, n_rows = [], 0
-    for piece in pieces:
-        waiting.append(piece)
-        n_rows += len(piece)
-        if n_rows >= ROWS_PER_BATCH:
-            yield pa.concat_batches(waiting)
-            waiting, n_rows = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)

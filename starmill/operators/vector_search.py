@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.arrow import to_matrix
+from starmill.functions.arrow import in_large_batches, to_matrix
 from starmill.functions.buckets import hash_bucket
 from starmill.operators.cluster_search import SEEKERS_PER_STEP, Clusters
 from starmill.operators.ordering import top_per_group
@@ -67,9 +67,9 @@ def best_matches(
         targets.select(_each_tile(column, height, step=width), F.col("target").alias("id"), vector),
         allowMissingColumns=True,
     )
-    banned = excluded.select("seeker", "target").dropna()
-    banned = banned.mapInArrow(_without_repeats, banned.schema)
-    banned = banned.withColumn("tile", row_start + column)
+    pairs = excluded.select("seeker", "target").dropna()
+    schema = "tile int" + "".join(f", {name} array<{kind}>" for name, kind in pairs.dtypes)
+    banned = pairs.withColumn("tile", row_start + column).mapInArrow(_packed_by_tile, schema)
     vectors_by_tile, banned_by_tile = (
         rows.repartitionById(height * width, "tile").groupBy("tile") for rows in (vectors, banned)
     )
@@ -103,7 +103,17 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """The distinct pairs of each batch, so that a much-repeated one floods no tile."""
     for batch in batches:
         pairs = pa.table(batch)
-        yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+        distinct = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+        yield from distinct.combine_chunks().to_batches()
+
+
+def _packed_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many pairs as two arrays per tile, which cost far less to shuffle and sort than rows."""
+    for pairs in _without_repeats(in_large_batches(batches)):
+        pairs = pairs.take(pc.sort_indices(pairs["tile"]))
+        bounds = np.flatnonzero(np.diff(pairs["tile"].to_numpy(), prepend=-1, append=-1))
+        ids = {name: pa.ListArray.from_arrays(bounds, pairs[name]) for name in ("seeker", "target")}
+        yield pa.record_batch({"tile": pairs["tile"].take(bounds[:-1]), **ids})
 
 
 def _best_in_tile(vectors: pa.Table, banned: pa.Table, reach: float | None) -> pa.Table:
@@ -113,8 +123,8 @@ def _best_in_tile(vectors: pa.Table, banned: pa.Table, reach: float | None) -> p
     if not len(seekers) or not len(targets):
         return _MATCHES.empty_table()
     seeker_ids, target_ids = (side["id"].combine_chunks() for side in (seekers, targets))
-    banned_rows = pc.index_in(banned["seeker"], seeker_ids).cast(pa.int64())
-    banned_columns = pc.index_in(banned["target"], target_ids)
+    banned_rows = pc.index_in(pc.list_flatten(banned["seeker"]), seeker_ids).cast(pa.int64())
+    banned_columns = pc.index_in(pc.list_flatten(banned["target"]), target_ids)
     banned_cells = pc.add(pc.multiply(banned_rows, len(targets)), banned_columns).drop_null()
     banned_cells = np.sort(banned_cells.to_numpy())
 
