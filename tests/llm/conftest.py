@@ -1,5 +1,13 @@
+import pytest
 from hypothesis import settings
 
 # The first call of an Arrow function loads its kernels, which takes longer than any deadline.
 settings.register_profile("no deadline", deadline=None, derandomize=True)
 settings.load_profile("no deadline")
+
+
+@pytest.fixture(scope="package", autouse=True)
+def usual_batches_afterwards(spark):
+    """Text operators leave their batch size in the session, which the other tests share."""
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
