@@ -104,6 +104,13 @@ def test_spectrum_with_and_without_broadcast(spark, ratings, settings):
         check_spectrum(leading_singular_values(frame), ratings)
 
 
+def test_spectrum_of_a_catalogue_that_overfills_blocks_and_steps(spark, monkeypatch):
+    monkeypatch.setattr("starmill.operators.customer_blocks.MAX_MOVIES_PER_BLOCK", 30)
+    monkeypatch.setattr("starmill.operators.customer_blocks.SUMS_PER_STEP", 5)
+    ratings = random_ratings(8, 20, 90, 200)
+    check_spectrum(leading_singular_values(local_table(spark, ratings, PAIR_RATINGS)), ratings)
+
+
 def test_spectrum_without_variation(spark, empty_dir):
     constant = local_table(spark, [(1, 1, 4), (2, 2, 4), (3, 2, 4)], PAIR_RATINGS)
     assert rows(leading_singular_values(constant)) == [(1, 0.0, None), (2, 0.0, None)]
