@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.arrow import to_lists, to_matrix
+from starmill.functions.arrow import list_values, to_lists, to_matrix
 from starmill.operators.customer_blocks import CustomerBlocks, customer_blocks, slabs
 from starmill.operators.selection import PAIR
 from starmill.sources.tables import local_table
@@ -96,13 +96,7 @@ def _apply_gram(blocks: CustomerBlocks, mean: float, movies: DataFrame) -> DataF
     """A'A times `fresh`: each task adds up its customers' share, and Spark adds up the tasks."""
 
     def multiply(cells: pa.Table, sent: pa.Table) -> pa.Table:
-        vectors = np.ascontiguousarray(to_matrix(sent["fresh"]).T)
-        images = np.zeros_like(vectors)
-        for slab in slabs(cells, sent):
-            values = slab.cells["rating"].to_numpy() - mean
-            for vector, image in zip(vectors, images):
-                per_customer = np.add.reduceat(vector[slab.movie] * values, slab.starts)
-                image += np.bincount(slab.movie, per_customer[slab.customer] * values, len(sent))
+        images = _block_images(cells, sent, mean)
         return pa.table({"movie_id": sent["movie_id"], "vector": to_lists(images.T)})
 
     def add_up(shares: pa.Table) -> pa.Table:
@@ -116,6 +110,23 @@ def _apply_gram(blocks: CustomerBlocks, mean: float, movies: DataFrame) -> DataF
     return blocks.by_movie(blocks.meet(sent, multiply, schema), add_up, schema)
 
 
+def _block_images(cells: pa.Table, sent: pa.Table, mean: float) -> np.ndarray:
+    """One block's share of A'A times `fresh`, a row per vector.
+
+    The vectors are copied once, straight from their Arrow batches, and are freed on return.
+    """
+    width = len(sent["fresh"][0])
+    batches = [list_values(batch).reshape(-1, width).T for batch in sent["fresh"].chunks]
+    vectors = np.concatenate(batches, axis=1, out=np.empty((width, len(sent))))
+    images = np.zeros_like(vectors)
+    for slab in slabs(cells, sent):
+        values = slab.cells["rating"].to_numpy() - mean
+        for vector, image in zip(vectors, images):
+            per_customer = np.add.reduceat(vector[slab.movie] * values, slab.starts)
+            image += np.bincount(slab.movie, per_customer[slab.customer] * values, len(sent))
+    return images
+
+
 def _times(vectors: Column, matrix: np.ndarray) -> Column:
     def multiply(rows: pa.Array) -> pa.Array:
         return to_lists(to_matrix(rows) @ matrix)
