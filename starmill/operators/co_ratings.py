similar_movies_by_ratings: send tasks only the ratings they use

Symptom: On 8.1 million ratings (0.05 GB) the query shuffled 550 MB, and the copies of each history grew with the square of the catalogue.
Evidence: One exchange wrote 459 MB, because each of the 7 tasks that add up movie pairs got its customers' whole histories plus a stripe number per rating.
Fix: A task now takes the pairs between two stripes of movies and gets only the ratings of those two, so copies grow in line with the catalogue; it holds no more pairs than before and the results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 875 -> 745 s, shuffle 6.86 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.22 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 3713 -> 2904 s, shuffle 37.67 -> 13.53 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 7.32 GB, longest task 125 -> 77 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 562 -> 557 s, shuffle 5.07 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.07 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -3,9 +3,10 @@
 Joining ratings to themselves would make a row of every two ratings by one customer. Instead,
 each customer travels as a compact array and products are added up inside tasks, so only a total
 per movie pair comes out. Customers are cut into shards, which spreads a popular movie, and movies
-into stripes, which spreads a customer who rated everything. A task takes one stripe of one shard.
-It adds its rows to the totals one step and one movie at a time, so memory limits only the width of
-a stripe, and shards are so large that a task emits far fewer pairs than it multiplies.
+into stripes, which spreads a customer who rated everything. A task takes one tile of one shard:
+the pairs between two stripes, or within one, for which it needs no rating of any other stripe.
+It adds its rows to the totals one step and one movie at a time, so memory limits only the size of
+a tile, and shards are so large that a task emits far fewer pairs than it multiplies.
 """
 
 import math
@@ -20,10 +21,10 @@ from starmill.functions.arrow import in_large_batches, list_lengths, list_values
 from starmill.functions.buckets import hash_bucket
 
 CELLS_PER_STEP = 1_000_000
-PAIRS_PER_STRIPE = 2_000_000
+PAIRS_PER_TILE = 2_000_000
 PRODUCTS_PER_TASK = 2_000_000_000
 MIN_PRODUCTS_PER_TASK = 1_000_000
-MIN_STRIPES = 8
+MIN_TILES = 8
 
 Powers = Mapping[str, tuple[int, int]]
 
@@ -48,8 +49,11 @@ def common_rater_sums(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_products / products_per_task, min(cores, n_products / MIN_PRODUCTS_PER_TASK))
     n_pairs = min(n_movies**2 / 2, n_products)
-    n_stripes = math.ceil(max(n_pairs / PAIRS_PER_STRIPE, min(n_tasks, MIN_STRIPES)))
-    n_shards = math.ceil(n_tasks / n_stripes)
+    tiles_needed = math.ceil(max(n_pairs / PAIRS_PER_TILE, min(n_tasks, MIN_TILES)))
+    # The tile between two of n stripes holds 2 / n ** 2 of all pairs.
+    n_stripes = min(tiles_needed, math.ceil(math.sqrt(2 * tiles_needed)))
+    n_tiles = n_stripes * (n_stripes + 1) // 2
+    n_shards = math.ceil(n_tasks / tiles_needed)
     # With a single shard a task's totals are final, so it can apply the threshold itself.
     task_floor = min_common if n_shards == 1 else 1
 
@@ -57,14 +61,12 @@ def common_rater_sums(
         steps = _in_steps(batches, cells_per_step)
         yield from in_large_batches(_running_sums(steps, sums, task_floor))
 
-    stripes = F.transform("movies", lambda movie: hash_bucket(n_stripes, movie))
     schema = "movie_a bigint, movie_b bigint, n_common bigint"
     totals = (
-        rows.withColumn("stripes", stripes)
-        .withColumn("stripe", F.explode(F.array_distinct("stripes")))
-        .withColumn("task", hash_bucket(n_shards, "customer_id") * n_stripes + F.col("stripe"))
-        .select("task", "stripe", "movies", "stripes", *(["ratings"] if sums else []))
-        .repartitionById(n_shards * n_stripes, "task")
+        _tile_rows(rows, n_stripes, ["movies", "ratings"] if sums else ["movies"])
+        .withColumn("task", hash_bucket(n_shards, "customer_id") * n_tiles + F.col("tile"))
+        .drop("customer_id", "tile")
+        .repartitionById(n_shards * n_tiles, "task")
         .mapInArrow(add_up, schema + "".join(f", {name} double" for name in sums))
     )
     if n_shards > 1:
@@ -74,6 +76,40 @@ def common_rater_sums(
     return totals.where(F.col("n_common") >= min_common)
 
 
+def _tile_rows(rows: DataFrame, n_stripes: int, lists: list[str]) -> DataFrame:
+    """One row for each customer and `tile` in which they rated a pair.
+
+    Its `lists` hold the `n_first` cells of the tile's first stripe and then those of its second.
+    A tile within one stripe gets those cells once, and has an `n_first` of 0.
+    """
+    stripes = F.transform("movies", lambda movie: hash_bucket(n_stripes, movie))
+    by_stripe = F.transform(
+        F.array_distinct("cells.stripe"),
+        lambda stripe: F.filter("cells", lambda cell: cell["stripe"] == stripe),
+    )
+    # A plain explode would compute the parts again, only to see that there are some.
+    paired = (
+        rows.withColumn("cells", F.arrays_zip(stripes.alias("stripe"), *lists))
+        .select("customer_id", by_stripe.alias("parts"))
+        .withColumn("first", F.explode_outer("parts"))
+        .withColumn("second", F.explode_outer("parts"))
+    )
+    first, second = F.col("first"), F.col("second")
+    low, high = first[0]["stripe"], second[0]["stripe"]
+    between = low < high
+    within = (low == high) & (F.size(first) > 1)
+    cells = (
+        F.when(between, F.concat(first[name], second[name])).otherwise(first[name]).alias(name)
+        for name in lists
+    )
+    return paired.where(between | within).select(
+        "customer_id",
+        (high * (high + 1) / 2 + low).cast("int").alias("tile"),
+        F.when(between, F.size(first)).otherwise(0).alias("n_first"),
+        *cells,
+    )
+
+
 def _in_steps(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.Table]:
     """Tables of about `n_cells` cells, however long the rows of a batch are."""
     waiting, size = [], 0
@@ -91,13 +127,15 @@ def _in_steps(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.Ta
 
 
 def _running_sums(steps: Iterator[pa.Table], sums: Powers, floor: int) -> Iterator[pa.RecordBatch]:
-    """The totals of a stripe over all steps, for the pairs with `floor` common raters."""
+    """The totals of a tile over all steps, for the pairs with `floor` common raters."""
+    # Either stripe may hold the lower movie of a pair, so the powers are needed both ways round.
+    powers = sorted({way for i, j in sums.values() for way in [(i, j), (j, i)]})
     movies, totals = np.empty(0, np.int64), {}
     for rows in steps:
         # Known movies come first, so they keep their codes.
         coded = pa.array(np.append(movies, list_values(rows["movies"]))).dictionary_encode()
         movie_of, movies = coded.indices.to_numpy()[len(movies) :], coded.dictionary.to_numpy()
-        for movie, added in _stripe_sums(rows, movie_of, len(movies), sums):
+        for movie, added in _tile_sums(rows, movie_of, len(movies), powers):
             if movie in totals:
                 partners, earlier = totals[movie]
                 for total, more in zip(added, earlier):
@@ -109,30 +147,39 @@ def _running_sums(steps: Iterator[pa.Table], sums: Powers, floor: int) -> Iterat
         movie, (partners, total) = totals.popitem()
         kept = np.flatnonzero(total[0] >= floor)
         if len(kept):
-            pair = np.full(len(kept), movies[movie]), movies[partners[kept]]
-            columns = [*pair, total[0, kept].astype(np.int64), *total[1:].take(kept, axis=1)]
+            own, others = movies[movie], movies[partners[kept]]
+            sum_of = dict(zip(powers, total[1:].take(kept, axis=1)))
+            columns = [
+                np.minimum(own, others),
+                np.maximum(own, others),
+                total[0, kept].astype(np.int64),
+                *(np.where(own < others, sum_of[i, j], sum_of[j, i]) for i, j in sums.values()),
+            ]
             yield pa.record_batch(columns, ["movie_a", "movie_b", "n_common", *sums])
 
 
-def _stripe_sums(
-    rows: pa.Table, movie_of: np.ndarray, n_movies: int, sums: Powers
+def _tile_sums(
+    rows: pa.Table, movie_of: np.ndarray, n_movies: int, powers: list[tuple[int, int]]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each movie of a stripe, with its counts and `sums` for the later movies of its raters."""
-    rating_of = list_values(rows["ratings"]) if sums else None
-    lengths = list_lengths(rows["movies"])
+    """Each movie of a tile's first stripe, with its counts and sums for those of the second."""
+    rating_of = list_values(rows["ratings"]) if powers else None
+    lengths, n_first = list_lengths(rows["movies"]), rows["n_first"].to_numpy()
     row_ends = np.cumsum(lengths)
-    in_stripe = list_values(rows["stripes"]) == np.repeat(rows["stripe"].to_numpy(), lengths)
-    for own in _cells_of_each_movie(movie_of, in_stripe):
-        # A rater's later movies are the cells from this one to the end of the rater's row.
-        end = row_ends[np.searchsorted(row_ends, own, side="right")]
-        n_later = end - own - 1
+    second_starts = row_ends - lengths + n_first
+    first_ends = np.where(n_first > 0, second_starts, row_ends)
+    in_first = np.arange(len(movie_of)) < np.repeat(first_ends, lengths)
+    for own in _cells_of_each_movie(movie_of, in_first):
+        # A cell's partners are the cells of the second stripe that follow it in its row.
+        row = np.searchsorted(row_ends, own, side="right")
+        end = row_ends[row]
+        n_later = end - np.maximum(own + 1, second_starts[row])
         later = np.arange(n_later.sum()) + np.repeat(end - np.cumsum(n_later), n_later)
         partner_of = movie_of[later].astype(np.intp)
-        totals = np.empty((1 + len(sums), n_movies))
+        totals = np.empty((1 + len(powers), n_movies))
         totals[0] = np.bincount(partner_of, minlength=n_movies)
-        if sums:
+        if powers:
             rating_a, rating_b = rating_of[own].astype(float), rating_of[later].astype(float)
-            for total, (i, j) in zip(totals[1:], sums.values()):
+            for total, (i, j) in zip(totals[1:], powers):
                 products = np.repeat(rating_a**i, n_later)
                 for _ in range(j):
                     products *= rating_b

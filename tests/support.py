@@ -84,6 +84,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_steps(frame: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Run a plan and return the description and the metrics of each of its operators."""
+    frame.collect()
+    as_java = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    steps, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            metrics = {name: metric.value() for name, metric in as_java(node.metrics()).items()}
+            steps.append((node.simpleString(100), metrics))
+            waiting.extend(as_java(node.children()))
+    return steps
+
+
 def trains(customer: int, movie: int, percent: int = 80, seed: int = 12345) -> bool:
     """The holdout rule in Python's unbounded integers."""
     mixed = 1000003 * customer + 7919 * movie + seed

@@ -1,10 +1,31 @@
-"""How much a task holds while it adds up products of ratings."""
+"""How much a task receives and holds while it adds up products of ratings."""
+
+from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from starmill.functions.arrow import list_values
+from starmill.operators import co_ratings
 from starmill.operators.co_ratings import _in_steps, common_rater_sums
-from tests.support import plan_of, rows
+from starmill.operators.selection import matrix_rows
+from starmill.sources.tables import local_table
+from tests.support import PAIR_RATINGS, executed_steps, plan_of, rows
+
+
+@pytest.fixture
+def eight_tasks(spark, monkeypatch):
+    """Cut even a few pairs up as for eight cores."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(co_ratings, "MIN_PRODUCTS_PER_TASK", 1)
+
+
+@pytest.fixture
+def full_histories(spark):
+    """20 customers who rated the same 200 movies."""
+    return spark.range(20).selectExpr(
+        "id AS customer_id", "sequence(1L, 200L) AS movies", "array_repeat(3, 200) AS ratings"
+    )
 
 
 def test_a_batch_of_long_histories_is_taken_in_small_steps():
@@ -23,3 +44,31 @@ def test_counting_common_raters_sends_no_stars_to_the_tasks(spark):
     assert "ratings" not in plan_of(counts)
     expected = [(a, b, min(a + 1, 3)) for a in range(300) for b in range(a + 1, 300)]
     assert sorted(rows(counts)) == expected
+
+
+def test_a_rating_is_sent_only_to_the_tasks_that_multiply_it(eight_tasks, full_histories):
+    steps = executed_steps(common_rater_sums(full_histories, {"ab": (1, 1)}))
+    sent = sum(metrics["dataSize"] for step, metrics in steps if step.startswith("Exchange"))
+    one_copy = 20 * 200 * (8 + 4)
+    assert one_copy < sent < 5 * one_copy
+
+
+def test_the_pairs_of_long_histories_are_spread_over_the_tasks(eight_tasks, full_histories):
+    pairs = common_rater_sums(full_histories, {})
+    per_task = Counter(rows(pairs.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 200 * 199 / 2
+    assert max(per_task.values()) < per_task.total() / 6
+
+
+def test_repeats_nulls_and_lone_ratings_across_tiles(spark, eight_tasks):
+    low, high = -(2**63), 2**63 - 1
+    stars = {low: 1, 0: 2, 1: 3, 2: 4, 3: 2, high: 5}
+    cells = [(customer, *cell) for customer in (7, 7, None) for cell in stars.items()]
+    cells += [(7, high, 1), (7, low, None), (8, 0, 5)]
+    histories = matrix_rows(local_table(spark, cells, PAIR_RATINGS))
+    sums = {"a": (1, 0), "abb": (1, 2)}
+    assert sorted(rows(common_rater_sums(histories, sums))) == [
+        (a, b, 2, 2 * x, 2 * x * y * y) for a, x in stars.items() for b, y in stars.items() if a < b
+    ]
+    for no_pairs in (histories.where("customer_id = 8"), histories.limit(0)):
+        assert rows(common_rater_sums(no_pairs, sums)) == []
