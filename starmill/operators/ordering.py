@@ -10,6 +10,7 @@ from starmill.operators.joins import look_up, measured
 from starmill.operators.sizing import tasks_for
 from starmill.session import map_concurrently
 from starmill.sources.tables import local_table
+from starmill.storage.footers import WITH_STATISTICS, row_groups
 from starmill.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -44,32 +45,35 @@ def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     return best.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def with_row_index(rows: DataFrame, order: Order, name: str = "row_idx") -> DataFrame:
+def with_row_index(
+    rows: DataFrame, order: Order, name: str = "row_idx", n_rows: int | None = None
+) -> DataFrame:
     """Number all rows from 1 without gaps. Rows that tie take consecutive numbers.
 
     The table is sorted into ranges, numbered inside each range and shifted by the sizes of the
     earlier ranges. Range bounds are drawn anew by every run of a plan, so the sorted rows are
-    written once before they are counted. The input partition is the last sort key, which lets a
-    huge run of equal rows span several ranges.
+    written once, and the footers of those files give the sizes. The input partition is the last
+    sort key, which lets a huge run of equal rows span several ranges.
+
+    If the number of rows is roughly known, pass it as `n_rows` to save a pass over them.
     """
+    n_tasks = tasks_for(rows.sparkSession, rows.count() if n_rows is None else n_rows)
     in_ranges = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(tasks_for(rows.sparkSession, rows.count()), *order, "_origin")
+        .repartitionByRange(n_tasks, *order, "_origin")
         .sortWithinPartitions(*order)
         .select(
-            *rows.columns,
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_serial"),
+            *rows.columns,
         )
     )
-    stored = materialize(in_ranges, "sorted")
-    ranges = sorted(stored.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in ranges), initial=1)
-    shifts = local_table(
-        rows.sparkSession,
-        [(number, start - serial) for (number, serial, _), start in zip(ranges, starts)],
-        "_range int, _shift bigint",
-    )
+    stored = materialize(in_ranges, "sorted", **WITH_STATISTICS)
+    groups = sorted(row_groups(stored, n_columns=2))
+    starts = accumulate((size for _, _, size in groups), initial=1)
+    # The serials of a range have no gaps, so all its row groups give the same shift.
+    shift_of = {number: start - serial for (number, serial, _), start in zip(groups, starts)}
+    shifts = local_table(rows.sparkSession, shift_of.items(), "_range int, _shift bigint")
     index = (F.col("_serial") + F.col("_shift")).alias(name)
     return look_up(stored, shifts, "_range").select(index, *rows.columns)
 
@@ -89,8 +93,9 @@ def zip_by_position(
     shared = set(left.columns) & set(right.columns)
     if shared:
         raise ValueError(f"Both tables have the columns {sorted(shared)}; rename them on one side")
-    sides = [(left, left_order), (right, right_order)]
+    n_left, n_right = map_concurrently(left.sparkSession, lambda side: side.count(), [left, right])
+    sides = [(left, left_order, "row_idx", n_left), (right, right_order, "row_idx", n_right)]
     left, right = map_concurrently(left.sparkSession, lambda side: with_row_index(*side), sides)
-    n_tasks = tasks_for(left.sparkSession, max(left.count(), right.count()))
+    n_tasks = tasks_for(left.sparkSession, max(n_left, n_right))
     left, right = (side.repartition(n_tasks, "row_idx") for side in (left, right))
     return left.join(right, "row_idx")
