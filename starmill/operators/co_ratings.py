similar_movies_by_ratings: shuffle ids and stars in narrow types

Symptom: On 8.1 million ratings (0.05 GB) the query still shuffled 292 MB.
Evidence: The exchange that feeds the pair sums wrote 204 MB, with 8 bytes for every movie id and 4 for every rating, however small their values.
Fix: The pass that sizes the job also finds the range of both lists, and they are cast to the smallest integer type that holds it; large ids and fractional ratings keep their type, so results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 875 -> 745 s, shuffle 6.86 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.22 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 3713 -> 2904 s, shuffle 37.67 -> 13.53 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 7.32 GB, longest task 125 -> 77 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 562 -> 557 s, shuffle 5.07 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.07 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -14,8 +14,9 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from starmill.functions.arrow import in_large_batches, list_lengths, list_values
 from starmill.functions.buckets import hash_bucket
@@ -26,6 +27,8 @@ PRODUCTS_PER_TASK = 2_000_000_000
 MIN_PRODUCTS_PER_TASK = 1_000_000
 MIN_TILES = 8
 
+_INTEGER_LIMITS = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31}
+
 Powers = Mapping[str, tuple[int, int]]
 
 
@@ -44,8 +47,11 @@ def common_rater_sums(
     length = F.size("movies").cast("double")
     rows = rows.where(length > 1)
     movies = rows.select(F.explode("movies").alias("movie")).agg(F.approx_count_distinct("movie"))
-    products = rows.agg(F.sum(length * length / 2)).fillna(1)
-    n_products, n_movies = products.select("*", movies.scalar()).first()
+    lists = ["movies", "ratings"] if sums else ["movies"]
+    narrowest = (_narrowest_type(rows.schema[name]).alias(name) for name in lists)
+    products = rows.agg(F.sum(length * length / 2), *narrowest).fillna(1)
+    n_products, *types, n_movies = products.select("*", movies.scalar()).first()
+    rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in zip(lists, types)})
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_products / products_per_task, min(cores, n_products / MIN_PRODUCTS_PER_TASK))
     n_pairs = min(n_movies**2 / 2, n_products)
@@ -63,7 +69,7 @@ def common_rater_sums(
 
     schema = "movie_a bigint, movie_b bigint, n_common bigint"
     totals = (
-        _tile_rows(rows, n_stripes, ["movies", "ratings"] if sums else ["movies"])
+        _tile_rows(rows, n_stripes, lists)
         .withColumn("task", hash_bucket(n_shards, "customer_id") * n_tiles + F.col("tile"))
         .drop("customer_id", "tile")
         .repartitionById(n_shards * n_tiles, "task")
@@ -76,6 +82,19 @@ def common_rater_sums(
     return totals.where(F.col("n_common") >= min_common)
 
 
+def _narrowest_type(field: StructField) -> Column:
+    """Aggregate: the smallest type that holds every value of a list column exactly."""
+    present = F.lit(field.dataType.simpleString())
+    if not isinstance(field.dataType.elementType, IntegralType):
+        return present
+    lowest, highest = F.min(F.array_min(field.name)), F.max(F.array_max(field.name))
+    fitting = (
+        F.when((lowest >= -limit) & (highest < limit), f"array<{kind}>")
+        for kind, limit in _INTEGER_LIMITS.items()
+    )
+    return F.coalesce(*fitting, present)
+
+
 def _tile_rows(rows: DataFrame, n_stripes: int, lists: list[str]) -> DataFrame:
     """One row for each customer and `tile` in which they rated a pair.
 

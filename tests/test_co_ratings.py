@@ -22,9 +22,11 @@ def eight_tasks(spark, monkeypatch):
 
 @pytest.fixture
 def full_histories(spark):
-    """20 customers who rated the same 200 movies."""
+    """20 customers who rated the same 200 movies, with values that need 8 and 4 bytes."""
     return spark.range(20).selectExpr(
-        "id AS customer_id", "sequence(1L, 200L) AS movies", "array_repeat(3, 200) AS ratings"
+        "id AS customer_id",
+        "sequence(5000000001, 5000000200) AS movies",
+        "array_repeat(100000, 200) AS ratings",
     )
 
 
@@ -72,3 +74,22 @@ def test_repeats_nulls_and_lone_ratings_across_tiles(spark, eight_tasks):
     ]
     for no_pairs in (histories.where("customer_id = 8"), histories.limit(0)):
         assert rows(common_rater_sums(no_pairs, sums)) == []
+
+
+def test_small_ids_and_stars_travel_in_few_bytes(spark):
+    histories = spark.range(20).selectExpr(
+        "id AS customer_id", "sequence(1L, 200L) AS movies", "array_repeat(3, 200) AS ratings"
+    )
+    steps = executed_steps(common_rater_sums(histories, {"ab": (1, 1)}))
+    sent = sum(metrics["dataSize"] for step, metrics in steps if step.startswith("Exchange"))
+    assert 0 < sent < 20 * 200 * 4
+
+
+@pytest.mark.parametrize(
+    "low, high", [(-128, 127), (0, 128), (-129, 0), (0, 2**15), (-(2**31) - 1, 0), (0, 2**31)]
+)
+def test_values_at_the_edge_of_a_type_stay_exact(spark, low, high):
+    schema = "customer_id bigint, movies array<bigint>, ratings array<bigint>"
+    history = local_table(spark, [(1, [low, high], [low, high])], schema)
+    sums = common_rater_sums(history, {"a": (1, 0), "bb": (0, 2)})
+    assert rows(sums) == [(low, high, 1, low, high * high)]
